@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tagloom.functions.geohash import ALPHABET
 from tagloom.sources.spec import TableSpec
 
 NOON = datetime(2025, 3, 10, 12)
@@ -49,6 +50,17 @@ def log_rows(*rows: dict) -> list[dict]:
     return [{"log_id": number, "ts": NOON, "received_at": NOON} | row for number, row in enumerate(rows, 1)]
 
 
+def bisect_geohash(longitude: float, latitude: float, length: int = 8) -> str:
+    """The geohash by its definition: halve the ranges in turn, and write five choices per character."""
+    ranges, bits = [[-180.0, 180.0], [-90.0, 90.0]], ""
+    for turn in range(5 * length):
+        low_high, degrees = ranges[turn % 2], (longitude, latitude)[turn % 2]
+        middle = sum(low_high) / 2
+        bits += "01"[degrees >= middle]
+        low_high[degrees < middle] = middle
+    return "".join(ALPHABET[int(bits[start : start + 5], 2)] for start in range(0, len(bits), 5))
+
+
 def run_sql(statement: str, data_dir: Path) -> pa.Table:
     """Run a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as database:
