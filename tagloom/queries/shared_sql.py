@@ -35,16 +35,24 @@ def items(text: str) -> str:
 
 
 def components(memberships: str) -> str:
-    """A subquery of (node, component) for rows (grp, node), where nodes of one ``grp`` are linked."""
+    """A subquery of (node, component) for rows (grp, node), where nodes of one ``grp`` are linked.
+
+    Every step offers a node, and its label, the label of each neighbour's label, so chains halve.
+    """
     return f"""(
         WITH RECURSIVE memberships(grp, node) AS ({memberships}),
-        links AS (SELECT DISTINCT a.node AS here, b.node AS there FROM memberships a JOIN memberships b USING (grp)),
+        links AS MATERIALIZED (
+            SELECT DISTINCT a.node AS here, b.node AS there FROM memberships a JOIN memberships b USING (grp)),
         smallest(node, component) USING KEY (node) AS (
-            SELECT DISTINCT node, node FROM memberships
+            SELECT here, min(there) FROM links GROUP BY here
             UNION ALL
-            SELECT there, min(changed.component)
-            FROM smallest changed JOIN links ON here = changed.node JOIN recurring.smallest known ON known.node = there
-            WHERE changed.component < known.component GROUP BY there)
+            SELECT node, min(offer) FROM (
+                SELECT unnest([own.node, own.component]) AS node, beyond.component AS offer
+                FROM links JOIN recurring.smallest own ON own.node = here
+                JOIN recurring.smallest other ON other.node = there
+                JOIN recurring.smallest beyond ON beyond.node = other.component
+                WHERE offer < own.component
+            ) JOIN recurring.smallest USING (node) WHERE offer < component GROUP BY node)
         SELECT * FROM smallest)"""
 
 
