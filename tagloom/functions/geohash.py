@@ -4,7 +4,7 @@ A geohash names a rectangle of a regular grid. Its bits are those of the rectang
 west) and row (from the south) taken in turn, written five to a character.
 """
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The digits of the standard geohash.
@@ -47,30 +47,39 @@ def _spell_sql(column: str, row: str, bits: int, length: int) -> str:
     return f"coalesce(string(concat({', '.join(characters)})), '')"
 
 
-def _geohash_sql(longitude: str, latitude: str, length: int) -> str:
+def _geohash_sql(longitude: str, latitude: str, column: str, row: str, length: int) -> str:
     if not 1 <= length <= MAX_LENGTH:
         raise ValueError(f"a geohash has 1 to {MAX_LENGTH} characters, not {length}")
-    text = _spell_sql(_grid_position_sql(longitude, 180), _grid_position_sql(latitude, 90), _FINEST_BITS, length)
-    return f"if(abs({longitude}) <= 180 AND abs({latitude}) <= 90, {text}, NULL)"
+    on_earth = f"abs({longitude}) <= 180 AND abs({latitude}) <= 90"
+    return f"if({on_earth}, {_spell_sql(column, row, _FINEST_BITS, length)}, NULL)"
 
 
-def geohash(longitude: str = "longitude", latitude: str = "latitude", length: int = CELL_LENGTH) -> Column:
-    """The geohash of a position; null if a coordinate is null, NaN or out of range.
+def with_geohash(
+    rows: DataFrame, longitude: str = "longitude", latitude: str = "latitude", length: int = CELL_LENGTH
+) -> DataFrame:
+    """Add the ``geohash`` of each row's position; null if a coordinate is null, NaN or out of range.
 
     A point on a border belongs to the eastern or northern cell, except at 180 and 90 degrees.
     """
-    return F.expr(f"{_geohash_sql(longitude, latitude, length)} AS geohash")
+    # As columns of their own, the grid positions are computed once and not once per character.
+    column, row = _grid_position_sql(longitude, 180), _grid_position_sql(latitude, 90)
+    return (
+        rows.selectExpr("*", f"{column} AS _column", f"{row} AS _row")
+        .withColumn("geohash", F.expr(_geohash_sql(longitude, latitude, "_column", "_row", length)))
+        .drop("_column", "_row")
+    )
 
 
 def register_geohash(spark: SparkSession) -> None:
     """Offer ``geohash(longitude, latitude[, characters])`` to SQL text. Lengths outside 1 to 12 give null."""
+    column, row = _grid_position_sql("longitude", 180), _grid_position_sql("latitude", 90)
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION
             geohash(longitude DOUBLE, latitude DOUBLE, characters INT DEFAULT {CELL_LENGTH})
         RETURNS STRING
         RETURN if(
             characters >= 1 AND characters <= {MAX_LENGTH},
-            left({_geohash_sql("longitude", "latitude", MAX_LENGTH)}, characters),
+            left({_geohash_sql("longitude", "latitude", column, row, MAX_LENGTH)}, characters),
             NULL)
     """)
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def json_fields(text: str, fields: Iterable[str]) -> Column:
@@ -17,7 +17,7 @@ def json_fields(text: str, fields: Iterable[str]) -> Column:
     """
     struct = ", ".join(f"{name}: variant" for name in fields)
     wrapped = f"""concat('[', {text}, ',{{"_checksum":', xxhash64({text}), '}}]')"""
-    parsed = F.expr(f"from_json({wrapped}, 'array<struct<{struct}, _checksum: variant>>', {_STANDARD_JSON})")
+    parsed = F.expr(f"from_json({wrapped}, 'array<struct<{struct}, _checksum: variant>>', {STANDARD_JSON})")
 
     def only_object(values: Column) -> Column:
         return F.when(F.get(values, 1)["_checksum"].try_cast("bigint") == F.xxhash64(text), F.get(values, 0))

@@ -5,12 +5,8 @@ from pyspark.sql import functions as F
 
 
 def filled_sql(text: str) -> str:
-    """SQL that is true if ``text`` has a character other than white space, and null if it is null.
-
-    Nearly all values start with a printable ASCII character, so the range test spares them the
-    regular expression.
-    """
-    return rf"(({text} >= '!' AND {text} < '~') OR {text} RLIKE r'\P{{javaWhitespace}}')"
+    """SQL that is true if ``text`` has a character other than white space, and null if it is null."""
+    return rf"({text} RLIKE r'\P{{javaWhitespace}}')"
 
 
 def is_filled(text: str) -> Column:

@@ -7,7 +7,7 @@ null means that it should be looked up again.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.geohash import GRID_SIZE, cell_at, geohash, grid_position, is_cell
+from tagloom.functions.geohash import GRID_SIZE, cell_at, grid_position, is_cell, with_geohash
 from tagloom.functions.json_text import json_fields
 from tagloom.functions.text import list_items
 from tagloom.operators.skew import lookup_join
@@ -16,13 +16,13 @@ from tagloom.operators.skew import lookup_join
 def with_area(log: DataFrame, library: DataFrame) -> DataFrame:
     """Add each row's ``geohash``, the stored ``area`` and ``in_library``. No row is lost or multiplied."""
     stored = library.selectExpr("geohash", "area", "true AS in_library")
-    joined = lookup_join(log.select("*", geohash()), stored, "geohash", "left")
+    joined = lookup_join(with_geohash(log), stored, "geohash", "left")
     return joined.withColumn("in_library", F.isnotnull("in_library"))
 
 
 def log_cells(log: DataFrame) -> DataFrame:
     """Each cell of the log with the position of its first row and its ``row_count``."""
-    cells = log.groupBy(geohash()).agg(
+    cells = with_geohash(log).groupBy("geohash").agg(
         F.expr("min_by(longitude, log_id) AS longitude"),
         F.expr("min_by(latitude, log_id) AS latitude"),
         F.expr("count(*) AS row_count"),
@@ -97,7 +97,7 @@ def correct_library(library: DataFrame, updates: DataFrame) -> DataFrame:
 
 def library_coverage(log: DataFrame, library: DataFrame) -> DataFrame:
     """Per city, how many rows the library can name and why it can't name the others."""
-    cells = log.groupBy("region", "city", geohash()).count()
+    cells = with_geohash(log).groupBy("region", "city", "geohash").count()
     stored = library.where("area IS NOT NULL").select("geohash", F.size(list_items("area")).alias("names"))
     pending = "geohash IS NOT NULL AND names IS NULL"
     return (

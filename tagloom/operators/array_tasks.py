@@ -1,11 +1,11 @@
 """Vectorized work that a task does on its own, size-limited share of the rows.
 
-Graphs arrive as Arrow batches with a column ``members``: non-empty lists of node names, each of
-which links all its nodes to each other.
+Graphs arrive as Arrow batches with a column ``members``: lists of node names, each of which
+links all its nodes to each other.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +25,14 @@ def _numbered(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary.take(order).cast(texts.type), position[encoded.indices.to_numpy()]
 
 
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each ``node`` the smallest node that this task's rows connect it to, as ``component``."""
-    batches = [batch for batch in batches if batch.num_rows]
-    if not batches:
+def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each ``node`` the smallest node that these rows connect it to, as ``component``."""
+    members = pa.chunked_array([batch["members"] for batch in batches] or [pa.array([], pa.list_(pa.string()))])
+    sizes = pc.list_value_length(members).to_numpy()
+    sizes = sizes[sizes > 0]
+    if not sizes.size:
         return
-    members = pa.Table.from_batches(batches)["members"]
     names, nodes = _numbered(pc.list_flatten(members))
-    sizes = pc.list_value_length(members).to_numpy()
     left, right = nodes, np.repeat(nodes[np.cumsum(sizes) - sizes], sizes)
 
     root = np.arange(len(names))
@@ -45,6 +45,19 @@ def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"node": names, "component": names.take(root)})
 
 
+def label_in_shares(batches: Iterable[pa.RecordBatch], share_size: int) -> Iterator[pa.RecordBatch]:
+    """Apply ``label_components`` to one run of rows after another, each ending once it has that many members."""
+    share, room = [], share_size
+    for batch in batches:
+        sizes = pc.list_value_length(batch["members"]).to_numpy()
+        while (fitting := np.searchsorted(np.cumsum(sizes), room) + 1) <= len(sizes):
+            yield from label_components([*share, batch.slice(0, fitting)])
+            share, room, batch, sizes = [], share_size, batch.slice(fitting), sizes[fitting:]
+        share.append(batch)
+        room -= sizes.sum()
+    yield from label_components(share)
+
+
 def _spread(
     starts: np.ndarray, targets: np.ndarray, origins: np.ndarray, labels: np.ndarray, seen: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -3,57 +3,70 @@
 A graph is a frame with a column ``members`` of type ``array<string>``: each row links all its nodes.
 An edge is a row of two members and a lone node a row of one.
 
-Each pass cuts the graph into shares of at most ``rows_per_task`` members. A task merges whatever its
-share connects and names each piece by its smallest node. A node that lies in several shares links
-their pieces, and these links are the next, smaller graph. Small components disappear in the first
-passes and even a chain shrinks by a third per pass, so the work falls geometrically. A hub costs
-nothing extra: its rows are split like any others, and it leaves each task as a single row.
+Each pass deals the rows out to tasks, which work through them in shares of about ``rows_per_task``
+members. Whatever a share connects is merged into a piece, named by its smallest node. A node that lies
+in several shares links their pieces, and these links are the next, smaller graph. Small components
+disappear in the first passes and even a chain shrinks by a third per pass, so the work falls
+geometrically. A hub costs nothing extra: its rows are split like any others, and it leaves each share
+as a single row.
 """
 
-import math
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.operators.array_tasks import label_components
+from tagloom.operators.array_tasks import label_components, label_in_shares
 from tagloom.operators.skew import lookup_join
 from tagloom.settings import rows_per_task
 from tagloom.sources.scratch import materialize
 
+_LABELS = "node string, component string"
 
-def task_count(graph: DataFrame) -> int:
-    """How many tasks it takes to keep each share of a stored graph within the size limit."""
-    members = graph.selectExpr("coalesce(sum(size(members)), 0)").first()[0]
-    return max(1, math.ceil(members / rows_per_task(graph.sparkSession)))
 
-
-def _pieces(graph: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """(node, component) as each of ``tasks`` tasks sees it."""
-    if tasks == 1:
-        shares = graph.coalesce(1)
-    else:
-        # Rows go to their member with the smallest hash, which brings overlapping rows together. Ranges,
-        # unlike hash buckets, let the second column split the rows of a hub.
-        anchor = F.expr(f"array_min(transform(members, node -> xxhash64({seed}, node)))")
-        shares = graph.repartitionByRange(tasks, anchor, F.xxhash64("members"))
-    return shares.mapInArrow(label_components, "node string, component string")
+def _contract(graph: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with its smallest piece as ``component``, and the graph of the links between pieces."""
+    # Rows go to their member with the smallest hash, which brings overlapping rows together. Rebalancing
+    # splits the rows of a hub, and the full order gives a task that runs again the same shares.
+    anchor = F.expr(f"array_min(transform(members, node -> xxhash64({seed}, node)))")
+    pieces = (
+        graph.select("members")
+        .distinct()
+        .withColumn("anchor", anchor)
+        .hint("rebalance", "anchor")
+        .sortWithinPartitions("anchor", "members")
+        .mapInArrow(partial(label_in_shares, share_size=rows_per_task(graph.sparkSession)), _LABELS)
+    )
+    # A node has one row per share at most, which bounds this window.
+    of_node = Window.partitionBy("node").orderBy("component").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = materialize(
+        pieces.select(
+            F.when(F.row_number().over(of_node) == 1, F.col("node")).alias("node"),
+            F.first("component").over(of_node).alias("smallest"),
+            "component",
+        ).selectExpr("node", "smallest", "nullif(component, smallest) AS other")
+    )
+    return (
+        ranked.where("node IS NOT NULL").selectExpr("node", "smallest AS component"),
+        ranked.where("other IS NOT NULL").selectExpr("array(smallest, other) AS members"),
+    )
 
 
 def connected_components(graph: DataFrame) -> DataFrame:
     """A stored table of each ``node`` and its ``component``, the smallest node connected to it."""
-    graph = materialize(graph.select("members").distinct()).where("size(members) > 0")
-    contractions = []
-    while (tasks := task_count(graph)) > 1:
-        # A node has at most one piece per task, which bounds this list.
-        piece_names = F.sort_array(F.collect_set("component")).alias("members")
-        nodes = materialize(_pieces(graph, tasks, len(contractions)).groupBy("node").agg(piece_names))
-        contractions.append(nodes.selectExpr("node", "members[0] AS piece"))
-        graph = materialize(nodes.where("size(members) > 1").select("members").distinct())
+    passes = []
+    while True:
+        nodes, graph = _contract(graph, seed=len(passes))
+        passes.append(nodes)
+        link_count = graph.count()
+        if 2 * link_count <= rows_per_task(graph.sparkSession):
+            break
 
-    labels = materialize(_pieces(graph, tasks, len(contractions)))
-    for nodes in reversed(contractions):
-        merged = labels.where("node != component").withColumnRenamed("node", "piece")
-        relabelled = lookup_join(nodes, merged, "piece", "left")
+    # What is left of the graph now makes a single share.
+    labels = materialize(graph.repartition(1).mapInArrow(label_components, _LABELS)) if link_count else passes.pop()
+    for nodes in reversed(passes):
+        merged = labels.where("node != component").toDF("piece", "component")
+        relabelled = lookup_join(nodes.toDF("node", "piece"), merged, "piece", "left")
         labels = materialize(relabelled.selectExpr("node", "coalesce(component, piece) AS component"))
     return labels
 

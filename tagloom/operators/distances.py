@@ -5,6 +5,7 @@ the first few hops settle the dense core, and without it the graph falls apart.
 fits a task is then searched there to its end, and only larger pieces go on hop by hop.
 """
 
+import math
 from functools import partial, reduce
 from itertools import count
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.array_tasks import search_from_sources
-from tagloom.operators.components import connected_components, task_count
+from tagloom.operators.components import connected_components
 from tagloom.operators.skew import lookup_join
 from tagloom.settings import rows_per_task
 from tagloom.sources.scratch import materialize
@@ -28,23 +29,29 @@ def _without(graph: DataFrame, frontier: DataFrame) -> DataFrame:
     return materialize(rest.where("size(members) > 0").drop("linked"))
 
 
-def _search(shares: DataFrame, first_hop: int) -> DataFrame:
-    search = partial(search_from_sources, first_hop=first_hop)
-    return shares.select("members", "source").mapInArrow(search, "node string, hops int, source string")
+def _search_small_pieces(graph: DataFrame, first_hop: int) -> tuple[DataFrame, DataFrame]:
+    """Search the components that fit a task to their end. Returns their nodes, and the rows of larger ones.
 
-
-def _small_and_large_pieces(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of components that fit a task, and those of larger ones that the search has reached."""
+    Components that the search hasn't touched by now can never be reached, and are left out of both.
+    """
+    spark = graph.sparkSession
     labels = connected_components(graph)
     located = materialize(lookup_join(graph.withColumn("node", F.expr("members[0]")), labels, "node"))
-    sizes = located.groupBy("component").agg(
-        F.expr("sum(size(members)) AS size"), F.expr("count(source) > 0 AS reached")
+    reached = materialize(
+        located.groupBy("component")
+        .agg(F.expr("sum(size(members)) AS size"), F.expr("count(source) AS touched_rows"))
+        .where("touched_rows > 0")
     )
-    large = materialize(sizes.where(f"size > {rows_per_task(graph.sparkSession)}"))
-    return (
-        lookup_join(located, large, "component", "left_anti"),
-        lookup_join(located, large.where("reached"), "component", "left_semi"),
+    is_small = F.col("size") <= rows_per_task(spark)
+    small_size = reached.where(is_small).selectExpr("coalesce(sum(size), 0)").first()[0]
+    tasks = max(math.ceil(small_size / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+    found = (
+        lookup_join(located, reached.where(is_small), "component", "left_semi")
+        .repartition(tasks, "component")
+        .select("members", "source")
+        .mapInArrow(partial(search_from_sources, first_hop=first_hop), "node string, hops int, source string")
     )
+    return found, lookup_join(located, reached.where(~is_small), "component", "left_semi")
 
 
 def nearest_source(graph: DataFrame, sources: DataFrame) -> DataFrame:
@@ -59,14 +66,10 @@ def nearest_source(graph: DataFrame, sources: DataFrame) -> DataFrame:
     for hop in count(1):
         found.append(frontier.withColumn("hops", F.lit(hop - 1)))
         graph = _without(graph, frontier)
-        tasks = task_count(graph)
-        if tasks == 1:
-            found.append(_search(graph.coalesce(1), hop))
-            break
-        # Looking for pieces costs more than a hop, so it is tried at hops 2, 4, 8 and so on.
-        if hop > 1 and hop.bit_count() == 1:
-            small, graph = _small_and_large_pieces(graph)
-            found.append(_search(small.repartition(tasks, "component"), hop))
+        # Looking for pieces costs more than a hop, so it is tried at hops 1, 2, 4 and so on.
+        if hop.bit_count() == 1:
+            in_small_pieces, graph = _search_small_pieces(graph, hop)
+            found.append(in_small_pieces)
         touched = graph.where("source IS NOT NULL").selectExpr("explode(members) AS node", "source")
         frontier = materialize(touched.groupBy("node").agg(F.expr("min(source) AS source")))
         if frontier.isEmpty():

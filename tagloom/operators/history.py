@@ -138,27 +138,25 @@ def as_profiles(
     """Pack merged weights and all ids of each identity into rows that can serve as the next history.
 
     Tags are kept as a map, which unlike text holds any tag and any weight exactly. An oversized identity
-    is dealt out over several rows. Their common main id links them again, and each tag is in just one.
+    is dealt out over several rows, each tag to just one. These all have the identity's name as their main
+    id, which links them again.
     """
     ids = _typed_ids(log, history, identities)
     items = materialize(ids.unionByName(weights, allowMissingColumns=True))
-    ranked = F.when(F.isnotnull("id_value"), F.struct(priority_of("id_type").alias("priority"), "id_value"))
-    best_id = F.min(ranked)["id_value"]
-
-    sizes = items.groupBy("identity_id").agg(
-        F.expr(f"ceil(count(*) / {items_per_profile}) AS parts"), best_id.alias("common_main_id")
-    )
+    sizes = items.groupBy("identity_id").agg(F.expr(f"ceil(count(*) / {items_per_profile}) AS parts"))
     dealt = lookup_join(items, materialize(sizes.where("parts > 1")), "identity_id", "left")
-    part = F.expr("pmod(xxhash64(id_type, id_value, tag), coalesce(parts, 1)) AS part")
-    profiles = dealt.groupBy("identity_id", "common_main_id", part).agg(
-        best_id.alias("own_main_id"),
+
+    part = F.expr("pmod(xxhash64(id_type, id_value, tag), parts) AS part")
+    ranked = F.when(F.isnotnull("id_value"), F.struct(priority_of("id_type").alias("priority"), "id_value"))
+    profiles = dealt.groupBy("identity_id", part).agg(
+        F.min(ranked)["id_value"].alias("best_id"),
         F.expr("sort_array(collect_list(struct(id_type, id_value)) FILTER (WHERE tag IS NULL)) AS ids"),
         F.expr("sort_array(collect_list(struct(tag, weight)) FILTER (WHERE tag IS NOT NULL)) AS tags"),
     )
     return profiles.sortWithinPartitions("identity_id", "part").selectExpr(
         "monotonically_increasing_id() AS profile_id",
         f"DATE '{run_date}' AS profile_date",
-        "coalesce(common_main_id, own_main_id) AS main_id",
+        "if(part IS NULL, best_id, identity_id) AS main_id",
         "ids",
         "map_from_entries(tags) AS tags",
         "identity_id",

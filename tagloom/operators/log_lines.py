@@ -2,29 +2,26 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from tagloom.functions.json_text import json_fields
+from tagloom.functions.json_text import STANDARD_JSON, json_fields
 from tagloom.operators.ordering import top_per_group
 from tagloom.sources.schemas import LOG
 
 _TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}\z"
 
 
-def _typed_sql(column: StructField) -> str:
-    """The field as its column's type; null if it is null or doesn't fit."""
-    value, column_type = f"fields.{column.name}", column.dataType.simpleString()
-    json_type = f"schema_of_variant({value})"
+def _value_sql(name: str, column_type: str) -> str:
+    """The field as its column's type; null if it is null, or a number or time that doesn't fit."""
     if column_type == "timestamp_ntz":
-        value = f"string({value})"
-    fits = {
-        "string": f"{json_type} = 'STRING'",
-        "int": f"{json_type} = 'BIGINT'",
-        "bigint": f"{json_type} = 'BIGINT'",
-        "double": f"{json_type} NOT IN ('STRING', 'BOOLEAN')",
-        "timestamp_ntz": f"{value} RLIKE r'{_TIME_FORM}'",
-    }
-    return f"if({fits[column_type]}, try_cast({value} AS {column_type}), NULL) AS {column.name}"
+        return f"if(typed.{name} RLIKE r'{_TIME_FORM}', try_cast(typed.{name} AS timestamp_ntz), NULL) AS {name}"
+    return f"typed.{name}"
+
+
+def _misfit_sql(name: str, column_type: str) -> str:
+    """True if the line gives the field a value that doesn't fit its column."""
+    if column_type == "string":
+        return f"{name} IS NOT NULL AND schema_of_variant(fields.{name}) != 'STRING'"
+    return f"{name} IS NULL AND fields.{name} IS NOT NULL AND NOT is_variant_null(fields.{name})"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -32,17 +29,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Unknown fields are ignored. A value must have its column's JSON type: ``"12"`` is no number and
     ``12`` is no text. Only rejected lines keep their ``payload``.
+
+    A line is read twice, once for its JSON types and once for its values. That is faster than
+    converting each field from a variant.
     """
-    parsed = lines.withColumn("fields", json_fields("payload", LOG.names))
-    typed = parsed.selectExpr("*", *map(_typed_sql, LOG.schema))
-    misfits = " ".join(
-        f"WHEN {name} IS NULL AND string(fields.{name}) IS NOT NULL THEN 'bad_value:{name}'" for name in LOG.names
-    )
+    columns = {column.name: column.dataType.simpleString() for column in LOG.schema}
+    as_written = ", ".join(f"{name} {kind.replace('timestamp_ntz', 'string')}" for name, kind in columns.items())
+    misfits = " ".join(f"WHEN {_misfit_sql(name, kind)} THEN 'bad_value:{name}'" for name, kind in columns.items())
     reason = f"""
         CASE WHEN payload IS NULL THEN 'no_payload' WHEN fields IS NULL THEN 'not_a_json_object' {misfits}
              WHEN log_id IS NULL THEN 'missing:log_id' WHEN received_at IS NULL THEN 'missing:received_at' END"""
-    return typed.withColumn("reason", F.expr(reason)).selectExpr(
-        "line_id", "source_file", "reason", "if(reason IS NULL, NULL, payload) AS payload", *LOG.names
+    readings = {
+        "fields": json_fields("payload", columns),
+        "typed": F.expr(f"from_json(payload, '{as_written}', {STANDARD_JSON})"),
+    }
+    return (
+        lines.withColumns(readings)
+        .selectExpr("*", *(_value_sql(name, kind) for name, kind in columns.items()))
+        .withColumn("reason", F.expr(reason))
+        .selectExpr("line_id", "source_file", "reason", "if(reason IS NULL, NULL, payload) AS payload", *columns)
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.clock import MICROSECOND, epoch_micros
 from tagloom.functions.device_ids import main_id
 from tagloom.functions.funnel import CLICK
-from tagloom.functions.geohash import GRID_SIZE, geohash, grid_position, register_geohash
+from tagloom.functions.geohash import GRID_SIZE, grid_position, register_geohash, with_geohash
 from tagloom.functions.text import list_items
 from tagloom.operators.components import connected_components
 from tagloom.operators.identity import with_identity
@@ -45,7 +45,7 @@ def _visits(log: DataFrame, library: DataFrame, identities: DataFrame) -> DataFr
     """The log rows with a time, an identity and at least one area; ``names`` lists their areas."""
     named = library.select("geohash", list_items("area").alias("names")).where("size(names) > 0")
     timed = log.where("ts IS NOT NULL")
-    return with_identity(lookup_join(timed.select("*", geohash()), named, "geohash"), identities, keys_like=timed)
+    return with_identity(lookup_join(with_geohash(timed), named, "geohash"), identities, keys_like=timed)
 
 
 def footfall(log: DataFrame, library: DataFrame, identities: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def transitions(
 
 def usual_cells(log: DataFrame, library: DataFrame, identities: DataFrame) -> DataFrame:
     """The cell in which each identity is seen on the most days, then in the most rows, with its ``area``."""
-    placed = log.where("ts IS NOT NULL").select("*", geohash()).where("geohash IS NOT NULL")
+    placed = with_geohash(log).where("ts IS NOT NULL AND geohash IS NOT NULL")
     cells = (
         with_identity(placed, identities)
         .selectExpr("log_id", "identity_id", "geohash", "date(ts) AS day")
@@ -100,7 +100,8 @@ def usual_cells(log: DataFrame, library: DataFrame, identities: DataFrame) -> Da
 def hotspots(log: DataFrame, min_devices: int = 3) -> DataFrame:
     """Each cell with enough distinct main ids, and the group of touching such cells that it is part of."""
     busy = materialize(
-        log.select(geohash(), main_id())
+        with_geohash(log)
+        .select("geohash", main_id())
         .where("geohash IS NOT NULL")
         .groupBy("geohash")
         .agg(F.expr("count(DISTINCT main_id) AS main_id_count"))
@@ -120,7 +121,7 @@ def hotspots(log: DataFrame, min_devices: int = 3) -> DataFrame:
 
 def colocated(log: DataFrame, identities: DataFrame, max_visitors: int = 20, min_shared: int = 2) -> DataFrame:
     """Pairs of identities that share several quiet cells, those with at most ``max_visitors`` identities."""
-    placed = log.select("*", geohash()).where("geohash IS NOT NULL")
+    placed = with_geohash(log).where("geohash IS NOT NULL")
     visits = with_identity(placed, identities).select("geohash", "identity_id").distinct()
     # One visitor more than allowed proves that a cell isn't quiet, so no list gets longer than that.
     quiet = materialize(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.funnel import FUNNEL_COLUMNS, MEASURES, RATES, funnel_measures, funnel_rates, summed
-from tagloom.functions.geohash import geohash
+from tagloom.functions.funnel import MEASURES, RATES, funnel_measures, funnel_rates, summed
+from tagloom.functions.geohash import with_geohash
 from tagloom.functions.text import list_items
 
 PLACE = ("region", "city")
@@ -39,11 +39,7 @@ def funnel_with_subtotals(log: DataFrame) -> DataFrame:
 
 def funnel_by_area(log: DataFrame, library: DataFrame) -> DataFrame:
     """The measures per business area. A row counts fully under each of its cell's names."""
-    cells = (
-        log.select(geohash(), *FUNNEL_COLUMNS)
-        .groupBy("geohash")
-        .agg(F.expr("count(*) AS row_count"), *funnel_measures())
-    )
+    cells = with_geohash(log).groupBy("geohash").agg(F.expr("count(*) AS row_count"), *funnel_measures())
     return (
         cells.join(library, "geohash")
         .withColumn("area_name", F.explode(list_items("area")))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.functions.geohash import geohash
+from tagloom.functions.geohash import with_geohash
 from tagloom.operators.areas import with_area
 from tagloom.operators.identity import explode_ids, main_ids
 from tagloom.operators.log_quality import id_coverage
@@ -72,7 +72,7 @@ CHANNEL_ID_COVERAGE_SQL = statement("""
 
 def log_geohash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 8-character geohash cell of every log row; null without a valid position."""
-    return Inputs(spark, data_dir).log.select("log_id", geohash())
+    return with_geohash(Inputs(spark, data_dir).log).select("log_id", "geohash")
 
 
 LOG_GEOHASH_SQL = statement("SELECT log_id, geohash FROM log_rows")
