@@ -18,6 +18,29 @@ import tagloom.streaming
 from tagloom.plans.audiences import Tag
 from tagloom.plans.job import JOBS
 from tagloom.plans.reports import REPORTS, Report
+from tagloom.sources.spec import ConstraintViolation, SchemaMismatch
+
+# A parameter means the same in every job that has it.
+_OPTION_HELP = {
+    "log": "the request log",
+    "lines": "the collectors' raw JSON lines",
+    "library": "the business-area library",
+    "updates": "corrections to the library",
+    "replies": "the landed replies of the map service",
+    "history": "the stored profiles",
+    "rules": "the advertisers' segment definitions",
+    "denylist": "the id values that stand for no device",
+    "identities": "the output of publish-identities for this log; resolved anew if left out",
+    "weights": "the output of publish-tag-weights for this log; computed anew if left out",
+    "target": "where to publish the result",
+    "factor": "what each day multiplies a weight by",
+    "threshold": "the weight below which a tag is dropped",
+    "all_tags": "tags that a member must all hold, written like KW=fashion",
+    "any_tags": "tags of which a member must hold one",
+    "split_date": "the first date that the model must not learn from",
+    "files_per_batch": "the most files in one micro-batch",
+    "poll_seconds": "keep running and look for new files this often; if left out, stop once the files are done",
+}
 
 
 def _report(name: str) -> Report:
@@ -30,11 +53,13 @@ _READERS = {date: date.fromisoformat, Tag: Tag.parse, Report: _report}
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, options = parameter.annotation, {}
+    kind, options = parameter.annotation, {"help": _OPTION_HELP.get(parameter.name)}
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
     if typing.get_origin(kind) is Sequence:
         kind, options["nargs"] = typing.get_args(kind)[0], "+"
+    if typing.get_origin(kind) is typing.Literal:
+        kind, options["choices"] = str, typing.get_args(kind)
     options |= {"action": "store_true"} if kind is bool else {"type": _READERS.get(kind, kind)}
     options |= {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **options)
@@ -62,6 +87,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(parser.parse_args(arguments))
     name = options.pop("job")
     spark = SparkSession.builder.appName(f"tagloom {name}").getOrCreate()
-    outcome = jobs[name](spark, **options)
+    try:
+        outcome = jobs[name](spark, **options)
+    except (SchemaMismatch, ConstraintViolation) as problem:
+        outcome = {"status": "refused", "reason": str(problem)}
     print(json.dumps(outcome, default=str))
     return int(outcome["status"] == "refused")

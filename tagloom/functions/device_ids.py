@@ -50,6 +50,11 @@ def id_values(typed: bool = False, distinct: bool = True) -> Column:
     return F.expr(f"sort_array(array_distinct({filled}))" if distinct else f"sort_array({filled})")
 
 
+def untyped_sql(typed_id: str) -> str:
+    """SQL for the value of an id written ``type:value``."""
+    return f"substring({typed_id}, instr({typed_id}, ':') + 1)"
+
+
 def profile_id_values() -> Column:
     """The distinct non-blank id values of a stored profile, its main id included, in code point order."""
     values = "array_append(coalesce(ids.id_value, array()), main_id)"

@@ -29,8 +29,8 @@ _CHARACTERS = "".join(ALPHABET[_spaced(three) + 2 * _spaced(two)] for three in r
 
 def _grid_position_sql(degrees: str, limit: int) -> str:
     """Position on the finest grid. Dividing before shifting the origin keeps borders exact."""
-    step = 2 * limit / 2**_FINEST_BITS
-    return f"least(floor({degrees} / {step!r}D) + {2 ** (_FINEST_BITS - 1)}, {2**_FINEST_BITS - 1})"
+    half = 2 ** (_FINEST_BITS - 1)
+    return f"(least(floor({degrees} / {limit / half!r}D), {half - 1}) + {half})"
 
 
 def _spell_sql(column: str, row: str, bits: int, length: int) -> str:
@@ -47,7 +47,7 @@ def _spell_sql(column: str, row: str, bits: int, length: int) -> str:
     return f"coalesce(string(concat({', '.join(characters)})), '')"
 
 
-def _geohash_sql(longitude: str, latitude: str, column: str, row: str, length: int) -> str:
+def _checked_sql(longitude: str, latitude: str, column: str, row: str, length: int) -> str:
     if not 1 <= length <= MAX_LENGTH:
         raise ValueError(f"a geohash has 1 to {MAX_LENGTH} characters, not {length}")
     on_earth = f"abs({longitude}) <= 180 AND abs({latitude}) <= 90"
@@ -65,21 +65,26 @@ def with_geohash(
     column, row = _grid_position_sql(longitude, 180), _grid_position_sql(latitude, 90)
     return (
         rows.selectExpr("*", f"{column} AS _column", f"{row} AS _row")
-        .withColumn("geohash", F.expr(_geohash_sql(longitude, latitude, "_column", "_row", length)))
+        .withColumn("geohash", F.expr(_checked_sql(longitude, latitude, "_column", "_row", length)))
         .drop("_column", "_row")
     )
 
 
+def geohash_sql(longitude: str, latitude: str, length: int = CELL_LENGTH) -> str:
+    """The geohash as a single SQL expression, for the bodies of SQL functions."""
+    column, row = _grid_position_sql(longitude, 180), _grid_position_sql(latitude, 90)
+    return _checked_sql(longitude, latitude, column, row, length)
+
+
 def register_geohash(spark: SparkSession) -> None:
     """Offer ``geohash(longitude, latitude[, characters])`` to SQL text. Lengths outside 1 to 12 give null."""
-    column, row = _grid_position_sql("longitude", 180), _grid_position_sql("latitude", 90)
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION
             geohash(longitude DOUBLE, latitude DOUBLE, characters INT DEFAULT {CELL_LENGTH})
         RETURNS STRING
         RETURN if(
             characters >= 1 AND characters <= {MAX_LENGTH},
-            left({_geohash_sql("longitude", "latitude", column, row, MAX_LENGTH)}, characters),
+            left({geohash_sql("longitude", "latitude", MAX_LENGTH)}, characters),
             NULL)
     """)
 

@@ -7,10 +7,10 @@ null means that it should be looked up again.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.geohash import GRID_SIZE, cell_at, grid_position, is_cell, with_geohash
+from tagloom.functions.geohash import GRID_SIZE, cell_at, geohash_sql, grid_position, is_cell, with_geohash
 from tagloom.functions.json_text import json_fields
 from tagloom.functions.text import list_items
-from tagloom.operators.skew import lookup_join
+from tagloom.operators.skew import lookup_join, spread
 
 
 def with_area(log: DataFrame, library: DataFrame) -> DataFrame:
@@ -76,10 +76,24 @@ def best_replies(parsed: DataFrame) -> DataFrame:
 
 def look_up(cells: DataFrame, replies: DataFrame) -> DataFrame:
     """Add the ``area`` that the replies give to each cell of a stored table; null without replies."""
-    wanted = lookup_join(replies, cells.select("geohash"), "geohash", "left_semi")
+    wanted = lookup_join(spread(replies), cells.select("geohash"), "geohash", "left_semi")
     return cells.join(best_replies(parse_replies(wanted)).select("geohash", "area"), "geohash", "left")
 
 
+def register_fetch_area(replies: DataFrame) -> None:
+    """Offer ``fetch_area(longitude, latitude)`` to SQL text: the area that the landed replies give the cell.
+
+    Spark plans each call as a join on the cell, so ask for distinct cells rather than for single log rows.
+    """
+    best_replies(parse_replies(spread(replies))).select("geohash", "area").createOrReplaceTempView("fetched_areas")
+    replies.sparkSession.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION fetch_area(longitude DOUBLE, latitude DOUBLE) RETURNS STRING
+        RETURN (
+            SELECT max(fetched.area) FROM fetched_areas AS fetched
+            WHERE fetched.geohash = {geohash_sql("longitude", "latitude")})
+    """)
+
+
 def extend_library(library: DataFrame, pending: DataFrame, replies: DataFrame) -> DataFrame:
     """The library after looking up its stored ``pending_cells``, with the ``origin`` of every row."""
     origins = pending.selectExpr("geohash", "if(reason = 'absent', 'inserted', 'retried') AS origin")

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.device_ids import id_values
-from tagloom.operators.components import connected_components
+from tagloom.functions.device_ids import id_values, untyped_sql
 from tagloom.operators.distances import nearest_source
-from tagloom.operators.identity import describe_identities, id_graph, with_denied
+from tagloom.operators.identity import describe_identities, id_graph, resolve_typed, with_denied
 from tagloom.operators.skew import lookup_join
 from tagloom.sources.scratch import materialize
 
@@ -66,15 +65,12 @@ def cut_values(log: DataFrame, denylist: DataFrame, max_partners: int = MAX_PART
 
 def resolve_guarded(log: DataFrame, cut: DataFrame) -> DataFrame:
     """Identities of typed ids, named ``type:value``, without the values of the stored table ``cut``."""
-    id_type = "substring_index(node, ':', 1) AS id_type"
-    id_value = "substring(node, instr(node, ':') + 1) AS id_value"
-    rows = materialize(log.select(id_values(typed=True).alias("ids")).distinct())
+    rows = materialize(id_graph(log, typed=True).distinct())
     # The numbers are stable when a task runs again, because they are given while reading stored files.
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    nodes = numbered.selectExpr("row", "explode(ids) AS node").selectExpr("*", id_value)
+    nodes = numbered.selectExpr("row", "explode(members) AS node").withColumn("id_value", F.expr(untyped_sql("node")))
     kept = lookup_join(nodes, cut, "id_value", "left_anti")
-    graph = kept.groupBy("row").agg(F.expr("sort_array(collect_list(node)) AS members"))
-    return connected_components(graph).selectExpr(id_type, id_value, "component AS identity_id")
+    return resolve_typed(kept.groupBy("row").agg(F.expr("sort_array(collect_list(node)) AS members")))
 
 
 def size_distribution(log: DataFrame, identities: DataFrame) -> DataFrame:

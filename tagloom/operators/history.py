@@ -10,7 +10,7 @@ from tagloom.functions.device_ids import priority_of, profile_id_values
 from tagloom.functions.text import filled_sql, is_filled
 from tagloom.operators.identity import explode_ids
 from tagloom.operators.profiles import count_tags, with_area_and_identity
-from tagloom.operators.skew import lookup_join
+from tagloom.operators.skew import lookup_join, spread
 from tagloom.operators.tagging import explode_tags
 from tagloom.sources.scratch import materialize
 
@@ -95,7 +95,9 @@ def decayed_weights(history: DataFrame, run_date: date, decay: Decay, *keep: str
 
 
 def _decayed_by_identity(history: DataFrame, identities: DataFrame, run_date: date, decay: Decay) -> DataFrame:
-    profiles = lookup_join(history.withColumn("id_value", F.get(profile_id_values(), 0)), identities, "id_value")
+    # A merged profile names the identity that it had then, which new links may have renamed since.
+    by_any_id = spread(history).drop("identity_id").withColumn("id_value", F.get(profile_id_values(), 0))
+    profiles = lookup_join(by_any_id, identities, "id_value")
     return decayed_weights(profiles, run_date, decay, "identity_id").select("identity_id", "tag", "weight")
 
 

@@ -16,6 +16,7 @@ from tagloom.functions.device_ids import (
     main_id,
     main_id_priority,
     profile_id_values,
+    untyped_sql,
 )
 from tagloom.functions.text import is_filled
 from tagloom.operators.components import connected_components
@@ -47,9 +48,9 @@ def rows_without_id(log: DataFrame) -> DataFrame:
     return log.where(id_count() == 0)
 
 
-def id_graph(log: DataFrame) -> DataFrame:
-    """The graph in which each log row links its id values."""
-    return log.select(id_values().alias("members"))
+def id_graph(log: DataFrame, typed: bool = False) -> DataFrame:
+    """The graph in which each log row links its id values; if ``typed``, equal values of two types stay apart."""
+    return log.select(id_values(typed).alias("members"))
 
 
 def resolve_identities(log: DataFrame | None = None, history: DataFrame | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def resolve_by_main_ids(log: DataFrame) -> DataFrame:
     rows = materialize(log.select(main_id(), id_values().alias("ids")).distinct())
     pairs = rows.selectExpr("main_id", "explode(ids) AS other")
     links = lookup_join(pairs, rows.selectExpr("main_id AS other").distinct(), "other", "left_semi")
-    return connected_components(links.selectExpr("array(main_id, other) AS members")).toDF("main_id", "identity_id")
+    return connected_components(links.selectExpr("array(main_id, other) AS members")).toDF("id_value", "identity_id")
 
 
 def resolve_with_digests(log: DataFrame) -> DataFrame:
@@ -82,6 +83,13 @@ def resolve_with_digests(log: DataFrame) -> DataFrame:
     return connected_components(id_graph(log).unionByName(links)).toDF("id_value", "identity_id")
 
 
+def resolve_typed(graph: DataFrame) -> DataFrame:
+    """Each ``id_type`` and ``id_value`` with its ``identity_id``, from a graph of ids written ``type:value``."""
+    return connected_components(graph).selectExpr(
+        "substring_index(node, ':', 1) AS id_type", f"{untyped_sql('node')} AS id_value", "component AS identity_id"
+    )
+
+
 def with_identity(
     rows: DataFrame, identities: DataFrame, how: str = "inner", keys_like: DataFrame | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.json_text import STANDARD_JSON, json_fields
 from tagloom.operators.ordering import top_per_group
+from tagloom.operators.skew import spread
 from tagloom.sources.schemas import LOG
 
 _TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}\z"
@@ -44,7 +45,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "typed": F.expr(f"from_json(payload, '{as_written}', {STANDARD_JSON})"),
     }
     return (
-        lines.withColumns(readings)
+        spread(lines)
+        .withColumns(readings)
         .selectExpr("*", *(_value_sql(name, kind) for name, kind in columns.items()))
         .withColumn("reason", F.expr(reason))
         .selectExpr("line_id", "source_file", "reason", "if(reason IS NULL, NULL, payload) AS payload", *columns)

@@ -15,7 +15,7 @@ from tagloom.functions.text import is_filled
 from tagloom.operators.areas import with_area
 from tagloom.operators.components import connected_components
 from tagloom.operators.false_merges import pair_counts
-from tagloom.operators.skew import lookup_join
+from tagloom.operators.skew import lookup_join, spread
 from tagloom.sources.scratch import materialize
 
 # SQL for each trait of a log row, and how much agreement in it counts toward a link's score.
@@ -32,7 +32,7 @@ def id_traits(log: DataFrame, library: DataFrame) -> DataFrame:
     """Per id value, ``traits``: for each trait that it has, a map from the usual values to their shares."""
     stacked = ", ".join(f"{number}, {trait}" for number, trait in enumerate(TRAIT_WEIGHTS))
     counts = materialize(
-        with_area(log, library)
+        with_area(spread(log), library)
         .withColumn("id_value", F.explode(id_values()))
         .selectExpr("id_value", f"stack({len(TRAIT_WEIGHTS)}, {stacked}) AS (trait, value)")
         .where(is_filled("value"))

@@ -1,30 +1,43 @@
-"""Joins that stay balanced when one key, such as a placeholder id, holds much of the data."""
+"""Keeping tasks evenly loaded when one key, such as a placeholder id, or one file holds much of the data."""
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.settings import broadcast_bytes, rows_per_task
-from tagloom.sources.files import Files
+from tagloom.sources.files import file_sizes
 from tagloom.sources.scratch import materialize
 
 # Bounds the broadcast of hot keys. A key beyond these holds less than 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 100
 
+# The stored bytes that are worth a task of their own, and the usual limit of a Parquet row group.
+_LEAST_TASK_BYTES = 128 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether the files behind a table are small enough to broadcast it."""
-    files = stored.inputFiles()
     budget = broadcast_bytes(stored.sparkSession)
-    system = Files(stored.sparkSession, files[0]) if files else None
-    for file in files:
-        if budget < 0:
-            break
-        budget -= system.size(file)
-    return budget >= 0
+    totals = accumulate(file_sizes(stored.sparkSession, stored.inputFiles()), initial=0)
+    return all(total <= budget for total in totals)
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a table out to all cores if its files might leave some idle. Meant for work that is costly per row.
+
+    A scan can't divide a row group. A table that is sure to have one per core is returned as it is.
+    """
+    files, cores = stored.inputFiles(), stored.sparkSession.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return stored
+    size = sum(file_sizes(stored.sparkSession, files))
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return stored.repartition(tasks) if tasks > 2 * len(files) and size < cores * _ROW_GROUP_BYTES else stored
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from tagloom.operators.history import (
     tag_maps,
 )
 from tagloom.operators.identity import resolve_identities
+from tagloom.operators.skew import spread
 from tagloom.plans.job import identities_for, job
 from tagloom.sources.schemas import AREA_LIBRARY, LOG, MERGED_PROFILES, TEXT_PROFILES
 from tagloom.sources.tables import Table, beside, publish, read_table, require_table
@@ -25,6 +26,10 @@ def _as_history(rows: DataFrame) -> DataFrame:
     return (MERGED_PROFILES if "identity_id" in rows.columns else TEXT_PROFILES).conform(rows)
 
 
+def _require_history(spark: SparkSession, location: str) -> DataFrame:
+    return spread(_as_history(require_table(spark, location)))
+
+
 def read_history(spark: SparkSession, location: str | None) -> DataFrame:
     """Stored profiles, with tags as text or as ``merge_history`` writes them; none if the table is absent."""
     rows = read_table(spark, location) if location else None
@@ -41,7 +46,7 @@ def history_before(profiles: Table, starting_history: str | None) -> DataFrame:
 @job
 def parse_history(spark: SparkSession, history: str, target: str) -> None:
     """Publish stored profiles as one row per tag. Broken entries go to <target>_rejected."""
-    profiles = _as_history(require_table(spark, history))
+    profiles = _require_history(spark, history)
     publish(broken_entries(profiles), beside(target, "rejected"))
     publish(stored_weights(profiles), target)
 
@@ -49,7 +54,7 @@ def parse_history(spark: SparkSession, history: str, target: str) -> None:
 @job
 def merge_tag_maps(spark: SparkSession, history: str, target: str) -> None:
     """Add up the stored profiles of each main id; <target>_maps has them as one tag-to-weight map each."""
-    merged = publish(merge_by_main_id(_as_history(require_table(spark, history))), target)
+    merged = publish(merge_by_main_id(_require_history(spark, history)), target)
     publish(tag_maps(merged, "main_id"), beside(target, "maps"))
 
 
@@ -58,7 +63,7 @@ def decay_history(
     spark: SparkSession, history: str, target: str, run_date: date, factor: float = 0.95, threshold: float = 0.1
 ) -> None:
     """Publish what is left of each stored weight on the run date. The history itself isn't changed."""
-    profiles = _as_history(require_table(spark, history))
+    profiles = _require_history(spark, history)
     publish(decayed_weights(profiles, run_date, Decay(factor, threshold), "main_id"), target)
 
 

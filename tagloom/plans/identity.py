@@ -1,21 +1,28 @@
 """Jobs that publish which ids belong together."""
 
+from typing import Literal
+
 from pyspark.sql import SparkSession
 
 from tagloom.operators.false_merges import MAX_PARTNERS, cut_values, resolve_guarded
-from tagloom.operators.identity import identity_changes, resolve_identities, resolve_with_digests
+from tagloom.operators.identity import identity_changes, resolve_by_main_ids, resolve_identities, resolve_with_digests
 from tagloom.operators.persons import MIN_LINK_SCORE, link_scores, split_identities
 from tagloom.plans.history import read_history
 from tagloom.plans.job import identities_for, job
 from tagloom.sources.schemas import AREA_LIBRARY, ID_DENYLIST, IDENTITIES, LOG
 from tagloom.sources.tables import Table, beside, publish, require_table
 
+Linking = Literal["all_ids", "main_ids", "digests"]
+_RESOLVERS = {"all_ids": resolve_identities, "main_ids": resolve_by_main_ids, "digests": resolve_with_digests}
+
 
 @job
-def publish_identities(spark: SparkSession, log: str, target: str, link_digests: bool = False) -> None:
-    """Publish the id-to-identity table, which other jobs take as their identities instead of resolving again."""
-    rows = require_table(spark, log, LOG)
-    Table(spark, target, IDENTITIES).replace(resolve_with_digests(rows) if link_digests else resolve_identities(rows))
+def publish_identities(spark: SparkSession, log: str, target: str, link: Linking = "all_ids") -> None:
+    """Publish the id-to-identity table, which other jobs take as their identities instead of resolving again.
+
+    Rows are linked by all ids that they share, only by main ids, or also by digests of each other's plain ids.
+    """
+    Table(spark, target, IDENTITIES).replace(_RESOLVERS[link](require_table(spark, log, LOG)))
 
 
 @job

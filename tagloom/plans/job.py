@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators.identity import resolve_identities
 from tagloom.sources.schemas import IDENTITIES
+from tagloom.sources.scratch import scratch_scope
 from tagloom.sources.tables import MissingTable, require_table
 
 JOBS: dict[str, Callable[..., dict]] = {}
@@ -20,12 +21,14 @@ def job(run: Callable[..., dict | None]) -> Callable[..., dict]:
 
     The job returns a ``status`` and the figures that the function reports. If an input table is absent
     it is ``skipped``; functions open their inputs first, so nothing has been written by then.
+    Intermediate results are removed when the job ends.
     """
 
     @functools.wraps(run)
-    def guarded(*arguments, **named) -> dict:
+    def guarded(spark: SparkSession, *arguments, **named) -> dict:
         try:
-            outcome = {"status": "done", **(run(*arguments, **named) or {})}
+            with scratch_scope(spark):
+                outcome = {"status": "done", **(run(spark, *arguments, **named) or {})}
         except MissingTable as missing:
             outcome = {"status": "skipped", "missing_table": str(missing)}
         _logger.log(logging.INFO if outcome["status"] == "done" else logging.WARNING, "%s: %s", run.__name__, outcome)

@@ -4,7 +4,7 @@ import uuid
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.models.clicks import labelled_shows, predict_clicks, train_click_model
@@ -15,7 +15,7 @@ from tagloom.models.quality import classifier_quality
 from tagloom.models.sex import infer_sex
 from tagloom.models.suggestions import suggest_keywords
 from tagloom.operators.identity import with_identity
-from tagloom.operators.profiles import count_tags, tag_weights
+from tagloom.operators.profiles import tag_weights, weights_of_kinds
 from tagloom.plans.job import identities_for, job
 from tagloom.sources.schemas import AREA_LIBRARY, LOG
 from tagloom.sources.scratch import materialize
@@ -26,10 +26,6 @@ def _before(split_date: date) -> str:
     return f"ts < TIMESTAMP_NTZ '{split_date}'"
 
 
-def _weights(rows: DataFrame, identities: DataFrame, *kinds: str) -> DataFrame:
-    return count_tags(with_identity(rows, identities), ["identity_id"], kinds)
-
-
 @job
 def predict_show_clicks(
     spark: SparkSession, log: str, library: str, target: str, split_date: date, model: str | None = None
@@ -42,9 +38,10 @@ def predict_show_clicks(
     saved = require_table(spark, model) if model else None
     shows = materialize(labelled_shows(rows.where(f"NOT {_before(split_date)}") if model else rows, areas))
     if saved is None:
-        saved = publish(train_click_model(shows, split_date), beside(target, "model"))
+        model = beside(target, "model")
+        saved = publish(train_click_model(shows, split_date), model)
     scored = publish(predict_clicks(shows.where(f"NOT {_before(split_date)}"), saved), target)
-    return classifier_quality(scored, "clicked", "probability")
+    return {"model": model, **classifier_quality(scored, "clicked", "probability")}
 
 
 @job
@@ -67,7 +64,8 @@ def estimate_win_prices(
 def infer_sex_tags(spark: SparkSession, log: str, target: str, identities: str | None = None) -> dict:
     """Publish each identity's chance of being female, judged by its keywords, and report held-out quality."""
     rows = require_table(spark, log, LOG)
-    inferred = publish(infer_sex(_weights(rows, identities_for(spark, rows, identities), "KW", "GD")), target)
+    weights = weights_of_kinds(rows, identities_for(spark, rows, identities), "KW", "GD")
+    inferred = publish(infer_sex(weights), target)
     return classifier_quality(inferred, "known_sex = 'F'", "female_probability")
 
 
@@ -94,8 +92,9 @@ def find_lookalikes(
     seed_count = seeds.count()
 
     people = with_identity(early, resolved).select("identity_id").distinct().join(of_order, "identity_id", "left")
-    others = people.where(f"early IS NOT TRUE AND {seed_count} > 0").selectExpr("identity_id", "later IS TRUE AS later_click")
-    ranked = select_lookalikes(others, resemblance(materialize(tag_weights(early, areas, resolved)), seeds))
+    others = people.where("early IS NOT TRUE" if seed_count else "false")
+    candidates = others.selectExpr("identity_id", "later IS TRUE AS later_click")
+    ranked = select_lookalikes(candidates, resemblance(materialize(tag_weights(early, areas, resolved)), seeds))
     scored = publish(ranked.select("identity_id", "score", "selected", "later_click"), target)
     publish(scored.where("selected").select("identity_id", "score"), beside(target, "audience"))
     return {"order": order, "seeds": seed_count}
@@ -107,7 +106,7 @@ def cluster_interests(
 ) -> None:
     """Group people by their keywords; <target>_summary has each cluster's size and leading keywords."""
     rows = require_table(spark, log, LOG)
-    vectors = unit_vectors(_weights(rows, identities_for(spark, rows, identities), "KW"))
+    vectors = unit_vectors(weights_of_kinds(rows, identities_for(spark, rows, identities), "KW"))
     assigned = publish(cluster_vectors(vectors, clusters, iterations), target)
     publish(describe_clusters(vectors, assigned), beside(target, "summary"))
 
@@ -118,5 +117,5 @@ def suggest_keyword_tags(
 ) -> None:
     """Publish five new keyword tags for each person, learned from the rows before the split date."""
     rows = require_table(spark, log, LOG)
-    weights = _weights(rows.where(_before(split_date)), identities_for(spark, rows, identities), "KW")
+    weights = weights_of_kinds(rows.where(_before(split_date)), identities_for(spark, rows, identities), "KW")
     publish(suggest_keywords(weights), target)

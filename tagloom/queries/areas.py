@@ -8,7 +8,9 @@ from tagloom.operators.areas import (
     parse_replies,
     pending_cells,
     propose_from_neighbours,
+    register_fetch_area,
 )
+from tagloom.operators.skew import spread
 from tagloom.plans.areas import build_area_library, check_area_updates, correct_area_library
 from tagloom.queries.inputs import Inputs
 from tagloom.queries.shared_sql import GRID, items, statement
@@ -32,13 +34,24 @@ def stream_pending_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_area_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each geocoder reply as a comma list of area names, or as a failed call or an unreadable answer."""
-    parsed = parse_replies(Inputs(spark, data_dir).replies)
+    parsed = parse_replies(spread(Inputs(spark, data_dir).replies))
     return parsed.select("reply_id", "geohash", "outcome", "area").distinct()
 
 
 PARSE_AREA_REPLIES_SQL = statement("SELECT reply_id, geohash, outcome, area FROM read_replies")
 
 
+def pending_area_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the landed replies say about each pending cell, asked with the SQL function ``fetch_area``."""
+    data = Inputs(spark, data_dir)
+    register_fetch_area(data.replies)
+    lookup = "SELECT geohash, reason, fetch_area(longitude, latitude) AS area FROM {pending}"
+    return spark.sql(lookup, pending=pending_cells(data.log, data.library))
+
+
+PENDING_AREA_LOOKUP_SQL = statement("SELECT geohash, reason, area FROM pending LEFT JOIN best_replies USING (geohash)")
+
+
 def area_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The library as its first build saves it: every cell of the log with the area from its best reply."""
     return Inputs(spark, data_dir).result_of(build_area_library, library=None).select("geohash", "area")

@@ -19,8 +19,12 @@ QUERIES = {
 
 
 @job
-def run_query(spark: SparkSession, name: str, data_dir: str, target: str) -> None:
-    """Run a ready-made query on a folder of input tables and publish its result."""
+def run_query(spark: SparkSession, name: str, data_dir: str, target: str | None = None) -> None:
+    """Run a ready-made query on a folder of input tables and publish its result, or else show its first rows."""
     if name not in QUERIES:
         raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(QUERIES))}")
-    publish(QUERIES[name](spark, data_dir), target)
+    result = QUERIES[name](spark, data_dir)
+    if target:
+        publish(result, target)
+    else:
+        result.show()

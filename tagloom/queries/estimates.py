@@ -29,7 +29,9 @@ EXACT_TAG_REACH_WEEKLY_SQL = statement(
     SELECT kind, tag, day + later::INT AS event_date, count(*) FILTER (later = 0) AS row_count,
            count(DISTINCT main_id) AS reach_7d
     FROM dated_tags, range(7) days(later) GROUP BY ALL HAVING row_count > 0""",
-    dated_tags="SELECT t.*, ts::DATE AS day FROM row_tags t JOIN log_rows USING (row_key) WHERE ts IS NOT NULL",
+    dated_tags="""
+        SELECT t.*, ts::DATE AS day FROM row_tags t JOIN log_rows USING (row_key)
+        WHERE ts IS NOT NULL AND t.main_id IS NOT NULL""",
 )
 
 

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators.components import vertex_components
 from tagloom.operators.false_merges import hubs, id_edges, size_distribution, spread_of_denied_ids
-from tagloom.operators.identity import describe_identities, resolve_by_main_ids, resolve_with_digests
+from tagloom.operators.identity import (
+    describe_identities,
+    id_graph,
+    resolve_by_main_ids,
+    resolve_typed,
+    resolve_with_digests,
+)
 from tagloom.plans.identity import (
     publish_guarded_identities,
     publish_identities,
@@ -46,7 +52,7 @@ STREAM_IDENTITY_COMPONENTS_SQL = statement("""
 
 def identity_components_main_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stricter identities, tied together only by values that are some row's main id."""
-    return resolve_by_main_ids(Inputs(spark, data_dir).log)
+    return resolve_by_main_ids(Inputs(spark, data_dir).log).withColumnRenamed("id_value", "main_id")
 
 
 IDENTITY_COMPONENTS_MAIN_IDS_SQL = statement(f"""
@@ -54,6 +60,19 @@ IDENTITY_COMPONENTS_MAIN_IDS_SQL = statement(f"""
     FROM {components("SELECT row_key, id_value FROM row_ids WHERE id_value IN (SELECT main_id FROM log_rows)")}""")
 
 
+def identity_components_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identities in which ids keep their type, so that equal text in two id columns links nothing."""
+    return resolve_typed(id_graph(Inputs(spark, data_dir).log, typed=True))
+
+
+IDENTITY_COMPONENTS_TYPED_SQL = statement(
+    f"""
+    SELECT DISTINCT id_type, id_value, component AS identity_id
+    FROM typed_ids JOIN {components("SELECT row_key, node FROM typed_ids")} USING (node)""",
+    typed_ids="SELECT *, id_type || ':' || id_value AS node FROM row_ids",
+)
+
+
 def identity_components_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identities that resist false merges: ids keep their type, and denied or widely shared values are cut."""
     return Inputs(spark, data_dir).result_of(publish_guarded_identities)

@@ -6,10 +6,11 @@ from tagloom.functions.geohash import with_geohash
 from tagloom.operators.areas import with_area
 from tagloom.operators.identity import explode_ids, main_ids
 from tagloom.operators.log_quality import id_coverage
+from tagloom.operators.skew import spread
 from tagloom.operators.tagging import explode_tags, tag_texts_with_nulls
 from tagloom.plans.log import check_log, load_log, reject_rows_without_id
 from tagloom.queries.inputs import Inputs
-from tagloom.queries.shared_sql import filled, items, statement
+from tagloom.queries.shared_sql import IDS, filled, items, statement
 from tagloom.sources.schemas import LOG
 from tagloom.streaming.log import file_accounts, stream_log
 
@@ -109,10 +110,18 @@ ROW_MAIN_ID_SQL = statement("""
     ) USING (row_key)""")
 
 
+def rows_without_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of rejects: the log rows, whole, that can't be profiled because they have no device id."""
+    return Inputs(spark, data_dir).result_of(reject_rows_without_id)
+
+
+ROWS_WITHOUT_ID_SQL = f"SELECT * FROM ad_log WHERE NOT {filled(f'concat({IDS})')}"
+
+
 def row_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience tags of every log row, of all eight kinds, each with weight 1."""
     data = Inputs(spark, data_dir)
-    return explode_tags(with_area(data.log, data.library), ["log_id"]).selectExpr("*", "1 AS weight")
+    return explode_tags(with_area(spread(data.log), data.library), ["log_id"]).selectExpr("*", "1 AS weight")
 
 
 ROW_TAGS_SQL = statement("SELECT log_id, kind, tag, 1 AS weight FROM row_tags")
@@ -121,7 +130,7 @@ ROW_TAGS_SQL = statement("SELECT log_id, kind, tag, 1 AS weight FROM row_tags")
 def row_tags_literal_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row's tag texts in the older form, in which a missing attribute gives a tag such as GDnull."""
     data = Inputs(spark, data_dir)
-    return with_area(data.log, data.library).select("log_id", tag_texts_with_nulls().alias("tags"))
+    return with_area(spread(data.log), data.library).select("log_id", tag_texts_with_nulls().alias("tags"))
 
 
 ROW_TAGS_LITERAL_NULLS_SQL = statement(f"""

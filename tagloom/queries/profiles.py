@@ -5,11 +5,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators import profiles, tag_sets
-from tagloom.operators.identity import describe_identities, identity_names, with_identity
+from tagloom.operators.identity import describe_identities, identity_names
 from tagloom.operators.similarity import similar_pairs, typical_tags
+from tagloom.plans.identity import publish_identities
 from tagloom.plans.profiles import publish_tag_profiles, publish_tag_weights
 from tagloom.queries.inputs import Inputs
-from tagloom.queries.shared_sql import statement
+from tagloom.queries.shared_sql import components, statement
 
 
 def tag_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,22 @@ TAG_PROFILES_SQL = statement("""
     FROM described LEFT JOIN tag_weights USING (identity_id) GROUP BY ALL""")
 
 
+def tag_profiles_main_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tagging job over the stricter identities, in which a shared secondary id doesn't merge two people."""
+    data = Inputs(spark, data_dir)
+    return data.result_of(publish_tag_profiles, identities=data.run(publish_identities, link="main_ids"))
+
+
+TAG_PROFILES_MAIN_IDS_SQL = statement(
+    """
+    SELECT main_id, coalesce(string_agg(tag || ':' || weight, ',' ORDER BY tag, kind), '') AS tags
+    FROM described LEFT JOIN tag_weights USING (identity_id) GROUP BY ALL""",
+    identities=f"""
+        SELECT node AS id_value, component AS identity_id
+        FROM {components("SELECT row_key, id_value FROM row_ids WHERE id_value IN (SELECT main_id FROM log_rows)")}""",
+)
+
+
 def tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published long profile table: per identity and tag, the number of its rows that carry the tag."""
     return Inputs(spark, data_dir).result_of(publish_tag_weights)
@@ -57,7 +74,7 @@ PROFILE_TOP_TAGS_SQL = statement("""
 def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs and triples of interest, sex and age tags that five people and one in a hundred hold together."""
     data = Inputs(spark, data_dir)
-    weights = profiles.count_tags(with_identity(data.log, data.identities), ["identity_id"], ("KW", "GD", "AG"))
+    weights = profiles.weights_of_kinds(data.log, data.identities, "KW", "GD", "AG")
     population = identity_names(data.identities).count()
     return tag_sets.frequent_tag_sets(weights, population, min_holders=max(5, math.ceil(population / 100)))
 

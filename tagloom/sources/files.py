@@ -1,8 +1,9 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -22,8 +23,7 @@ class Files:
         return self._system.isFile(self._path(location))
 
     def size(self, file: str) -> int:
-        """The bytes of a file named by a URI, as ``DataFrame.inputFiles`` gives it."""
-        return self._system.getFileStatus(self._path(getattr(self._jvm, "java.net.URI")(file))).getLen()
+        return self._system.getFileStatus(self._path(file)).getLen()
 
     def names(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
@@ -72,3 +72,13 @@ class Files:
             stream.close()
         if self.exists(file) or not self._system.rename(draft, self._path(file)):
             raise FileExistsError(file)
+
+
+def file_sizes(spark: SparkSession, uris: Iterable[str]) -> Iterator[int]:
+    """The bytes of files as ``DataFrame.inputFiles`` names them. They may lie on different file systems."""
+    by_folder: dict[str, Files] = {}
+    for file in map(unquote, uris):
+        folder = file.rpartition("/")[0]
+        if folder not in by_folder:
+            by_folder[folder] = Files(spark, folder)
+        yield by_folder[folder].size(file)

@@ -7,7 +7,8 @@ created last, lists the folders that make up the table::
     <location>/version=0000000002-1f3a9c0e/report_date=2025-03-17/part-*.parquet
     <location>/_published/0000000002.json
 
-Published files are never changed or removed. A table has one writer at a time.
+Published files are never changed or removed; ``unused_folders`` lists those that may go. A table has
+one writer at a time.
 """
 
 import json
@@ -27,6 +28,7 @@ from tagloom.sources.spec import TableSpec, empty_frame
 WRITES_PER_MERGE = 8
 
 _UNPARTITIONED = ""
+_CATALOG_PREFIX = "table:"
 
 
 class MissingTable(FileNotFoundError):
@@ -109,6 +111,15 @@ class Table:
         versions = {version for versions in self._manifest.partitions.values() for version in versions}
         return sorted(f"{self.location}/{version}" for version in versions)
 
+    def unused_folders(self) -> list[str]:
+        """The version folders that neither the table, a repeat of its last step nor a running write needs."""
+        if not self.managed:
+            return []
+        needed = {*self.folders(), *Table(self.spark, self.location, step=self._manifest.step).folders()}
+        unpublished = f"version={self._last_number + 1:010d}"
+        versions = (name for name in self._files.names(self.location) if "version=" < name < unpublished)
+        return sorted({f"{self.location}/{version}" for version in versions} - needed)
+
     @property
     def _manifest_folder(self) -> str:
         return f"{self.location}/_published"
@@ -214,12 +225,16 @@ def publish(rows: DataFrame, location: str, *partition_by: str, **notes) -> Data
 
 
 def read_table(spark: SparkSession, location: str, spec: TableSpec | None = None) -> DataFrame | None:
-    """The rows of a published table or of plain Parquet files; ``None`` if there is no such table.
+    """The rows at a location; ``None`` if there is no such table.
 
-    With a ``spec``, only its columns are returned, and a table that doesn't fit it is refused.
+    A location is the path of a published table or of plain Parquet files, or ``table:NAME`` for a table
+    or view in the session's catalog. With a ``spec``, only its columns are returned, and a table that
+    doesn't fit it is refused.
     """
-    table = Table(spark, location)
-    if table.managed:
+    if location.startswith(_CATALOG_PREFIX):
+        name = location.removeprefix(_CATALOG_PREFIX)
+        rows = spark.table(name) if spark.catalog.tableExists(name) else None
+    elif (table := Table(spark, location)).managed:
         rows = table.read() if table.exists else None
     else:
         rows = spark.read.parquet(location) if Files(spark, location).has_content(location) else None
@@ -235,7 +250,12 @@ def require_table(spark: SparkSession, location: str, spec: TableSpec | None = N
 
 
 def table_location(spark: SparkSession, folder: str, name: str) -> str:
-    """Where the table of that name lies in a folder: ``name.parquet`` if that exists, else ``name``."""
+    """Where the table of that name lies in a folder: ``name.parquet`` if that exists, else ``name``.
+
+    ``table:DATABASE`` stands for a database of the session's catalog.
+    """
+    if folder.startswith(_CATALOG_PREFIX):
+        return f"{folder}.{name}"
     location = f"{folder.rstrip('/')}/{name}"
     return f"{location}.parquet" if Files(spark, folder).exists(f"{location}.parquet") else location
 

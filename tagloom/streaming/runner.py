@@ -44,6 +44,8 @@ def read_stream(spark: SparkSession, location: str, spec: TableSpec, files_per_b
     files = Files(spark, location)
     if not files.exists(location):
         raise MissingTable(location)
+    if Table(spark, location).managed:
+        raise ValueError(f"{location} is a published table, whose files repeat rows; stream the folder that feeds it")
     if files.is_file(location):
         # A file stream takes a folder or a pattern, so the file's name is turned into a pattern.
         folder, slash, name = location.rpartition("/")

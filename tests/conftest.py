@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tagloom.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from tests.odd_tables import odd_rows, write_tables
 from tests.support import settings
 
 
@@ -13,6 +14,9 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "8g")
+        # Many short queries spend their time compiling, which these two settings cut down.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -33,6 +37,12 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory) -> Path:
+    """A folder with all input tables, small and full of odd rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Limits so low that small tables take the paths meant for huge ones: salted joins and split graphs."""

@@ -1,32 +1,43 @@
 """Building small tables and comparing results."""
 
+import inspect
 import math
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tagloom.functions.geohash import ALPHABET
+from tagloom.queries.catalog import QUERIES
+from tagloom.sources.files import Files
 from tagloom.sources.spec import TableSpec
+from tagloom.sources.tables import require_table
 
 NOON = datetime(2025, 3, 10, 12)
 
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
+    """Change settings of the session for one block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def arrow_table(spec: TableSpec, rows: Iterable[dict]) -> pa.Table:
@@ -61,6 +72,11 @@ def bisect_geohash(longitude: float, latitude: float, length: int = 8) -> str:
     return "".join(ALPHABET[int(bits[start : start + 5], 2)] for start in range(0, len(bits), 5))
 
 
+def statement_of(query: str) -> str | None:
+    """The DuckDB statement that stands beside the named query, if it has one."""
+    return getattr(inspect.getmodule(QUERIES[query]), f"{query.upper()}_SQL", None)
+
+
 def run_sql(statement: str, data_dir: Path) -> pa.Table:
     """Run a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as database:
@@ -75,6 +91,29 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_sort_key)
 
 
+def published(spark: SparkSession, location: str | Path, *columns: str) -> list[tuple]:
+    """The ``tuples`` of the table at a location."""
+    return tuples(require_table(spark, str(location)), *columns)
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_before(table: str, publication: int = 1):
+    """Expect the block to stop after writing the files of a table's nth publication, but before they count."""
+    create_text = Files.create_text
+
+    def create_or_stop(files: Files, file: str, text: str) -> None:
+        if file.endswith(f"/{table}/_published/{publication:010d}.json"):
+            raise Stop("stopped for the test")
+        create_text(files, file, text)
+
+    with patch.object(Files, "create_text", create_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     def ordered(values: Iterable) -> list:
         return [(value is not None, value) for value in values]
