@@ -43,11 +43,11 @@ def id_count(columns: tuple[str, ...] = ID_COLUMNS) -> Column:
 
 
 def id_values(typed: bool = False, distinct: bool = True) -> Column:
-    """The row's non-blank id values in code point order; with ``typed``, written ``type:value``."""
+    """The row's non-blank id values in order of priority; with ``typed``, written ``type:value``."""
     values = {name: f"concat('{name}:', {name})" if typed else name for name in ID_COLUMNS}
     or_empty = ", ".join(f"if({filled_sql(name)}, {value}, '')" for name, value in values.items())
     filled = f"array_remove(array({or_empty}), '')"
-    return F.expr(f"sort_array(array_distinct({filled}))" if distinct else f"sort_array({filled})")
+    return F.expr(f"array_distinct({filled})" if distinct else filled)
 
 
 def untyped_sql(typed_id: str) -> str:

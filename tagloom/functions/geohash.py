@@ -47,11 +47,8 @@ def _spell_sql(column: str, row: str, bits: int, length: int) -> str:
     return f"coalesce(string(concat({', '.join(characters)})), '')"
 
 
-def _checked_sql(longitude: str, latitude: str, column: str, row: str, length: int) -> str:
-    if not 1 <= length <= MAX_LENGTH:
-        raise ValueError(f"a geohash has 1 to {MAX_LENGTH} characters, not {length}")
-    on_earth = f"abs({longitude}) <= 180 AND abs({latitude}) <= 90"
-    return f"if({on_earth}, {_spell_sql(column, row, _FINEST_BITS, length)}, NULL)"
+def _on_globe_sql(longitude: str, latitude: str) -> str:
+    return f"abs({longitude}) <= 180 AND abs({latitude}) <= 90"
 
 
 def with_geohash(
@@ -61,30 +58,32 @@ def with_geohash(
 
     A point on a border belongs to the eastern or northern cell, except at 180 and 90 degrees.
     """
+    if not 1 <= length <= MAX_LENGTH:
+        raise ValueError(f"a geohash has 1 to {MAX_LENGTH} characters, not {length}")
     # As columns of their own, the grid positions are computed once and not once per character.
     column, row = _grid_position_sql(longitude, 180), _grid_position_sql(latitude, 90)
+    text = _spell_sql("_column", "_row", _FINEST_BITS, length)
     return (
         rows.selectExpr("*", f"{column} AS _column", f"{row} AS _row")
-        .withColumn("geohash", F.expr(_checked_sql(longitude, latitude, "_column", "_row", length)))
+        .withColumn("geohash", F.expr(f"if({_on_globe_sql(longitude, latitude)}, {text}, NULL)"))
         .drop("_column", "_row")
     )
 
 
-def geohash_sql(longitude: str, latitude: str, length: int = CELL_LENGTH) -> str:
-    """The geohash as a single SQL expression, for the bodies of SQL functions."""
-    column, row = _grid_position_sql(longitude, 180), _grid_position_sql(latitude, 90)
-    return _checked_sql(longitude, latitude, column, row, length)
-
-
 def register_geohash(spark: SparkSession) -> None:
     """Offer ``geohash(longitude, latitude[, characters])`` to SQL text. Lengths outside 1 to 12 give null."""
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION spell_geohash(grid_column BIGINT, grid_row BIGINT) RETURNS STRING
+        RETURN {_spell_sql("grid_column", "grid_row", _FINEST_BITS, MAX_LENGTH)}
+    """)
+    text = f"spell_geohash({_grid_position_sql('longitude', 180)}, {_grid_position_sql('latitude', 90)})"
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION
             geohash(longitude DOUBLE, latitude DOUBLE, characters INT DEFAULT {CELL_LENGTH})
         RETURNS STRING
         RETURN if(
-            characters >= 1 AND characters <= {MAX_LENGTH},
-            left({geohash_sql("longitude", "latitude", MAX_LENGTH)}, characters),
+            {_on_globe_sql("longitude", "latitude")} AND characters >= 1 AND characters <= {MAX_LENGTH},
+            left({text}, characters),
             NULL)
     """)
 

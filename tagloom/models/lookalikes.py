@@ -38,7 +38,9 @@ def resemblance(weights: DataFrame, seeds: DataFrame) -> DataFrame:
     general, and the more the higher the identity's weight in it.
     """
     marked = lookup_join(weights, seeds.selectExpr("identity_id", "true AS is_seed"), "identity_id", "left")
-    tags = materialize(marked.groupBy("kind", "tag").agg(F.expr("count(is_seed) AS seeds"), F.expr("count(*) AS holders")))
+    tags = materialize(
+        marked.groupBy("kind", "tag").agg(F.expr("count(is_seed) AS seeds"), F.expr("count(*) AS holders"))
+    )
     usual = tags.selectExpr("(coalesce(sum(seeds), 0) + 1) / (coalesce(sum(holders), 0) + 1)").first()[0]
     affinity = f"ln((seeds / {usual}D + {_PRIOR_HOLDERS}) / (holders + {_PRIOR_HOLDERS})) AS affinity"
     typical = tags.selectExpr("kind", "tag", affinity).where("affinity > 0")

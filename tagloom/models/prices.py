@@ -33,10 +33,10 @@ def train_price_model(wins: DataFrame) -> PipelineModel:
     hasher = FeatureHasher(
         inputCols=list(PRICE_FACTORS), categoricalCols=["adspacetype"], outputCol="features", numFeatures=2**16
     )
-    regression = LinearRegression(
-        weightCol="wins", solver="l-bfgs", regParam=0.01, maxIter=30, tol=1e-4
-    )
-    examples = materialize(combinations.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
+    regression = LinearRegression(weightCol="wins", solver="l-bfgs", regParam=0.01, maxIter=30, tol=1e-4)
+    # In a fixed order, the solver's sums round the same way in every run.
+    examples = combinations.unionByName(prior, allowMissingColumns=True).hint("rebalance", *PRICE_FACTORS)
+    examples = materialize(examples.sortWithinPartitions(*PRICE_FACTORS, "wins"))
     return Pipeline(stages=[hasher, regression]).fit(examples)
 
 

@@ -38,7 +38,8 @@ def infer_sex(weights: DataFrame, folds: int = 5) -> DataFrame:
         *(f"({outside(fold, 'F')} + 1) / ({outside(fold, 'F')} + {outside(fold, 'M')} + 2)" for fold in range(folds))
     ).first()
     shifts = ", ".join(
-        f"ln(({outside(fold, 'F')} / {share}D + {_PRIOR_PEOPLE}) / ({outside(fold, 'M')} / {1 - share}D + {_PRIOR_PEOPLE}))"
+        f"ln({outside(fold, 'F')} / {share}D + {_PRIOR_PEOPLE}) - "
+        f"ln({outside(fold, 'M')} / {1 - share}D + {_PRIOR_PEOPLE})"
         for fold, share in enumerate(shares)
     )
     model = materialize(keywords.groupBy("tag").agg(F.expr(f"array({shifts}) AS shifts")))

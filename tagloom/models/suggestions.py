@@ -34,7 +34,8 @@ def suggest_keywords(weights: DataFrame, count: int = 5, interests: int = 5, nei
 
     proposed = lookup_join(main, model, "interest").drop("interest")
     # Among that many of the most popular tags, enough are sure to be new to the identity.
-    popular = held.groupBy("identity_id").count().selectExpr("identity_id", f"explode(sequence(1, count + {count})) AS place")
+    first_places = f"explode(sequence(1, count + {count})) AS place"
+    popular = held.groupBy("identity_id").count().selectExpr("identity_id", first_places)
     owned = held.selectExpr("identity_id", "place", "true AS owned")
     candidates = (
         proposed.unionByName(popular, allowMissingColumns=True)

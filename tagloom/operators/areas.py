@@ -7,7 +7,7 @@ null means that it should be looked up again.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.geohash import GRID_SIZE, cell_at, geohash_sql, grid_position, is_cell, with_geohash
+from tagloom.functions.geohash import GRID_SIZE, cell_at, grid_position, is_cell, register_geohash, with_geohash
 from tagloom.functions.json_text import json_fields
 from tagloom.functions.text import list_items
 from tagloom.operators.skew import lookup_join, spread
@@ -86,11 +86,15 @@ def register_fetch_area(replies: DataFrame) -> None:
     Spark plans each call as a join on the cell, so ask for distinct cells rather than for single log rows.
     """
     best_replies(parse_replies(spread(replies))).select("geohash", "area").createOrReplaceTempView("fetched_areas")
-    replies.sparkSession.sql(f"""
+    spark = replies.sparkSession
+    register_geohash(spark)
+    spark.sql("""
+        CREATE OR REPLACE TEMPORARY FUNCTION area_of_cell(cell STRING) RETURNS STRING
+        RETURN (SELECT max(area) FROM fetched_areas WHERE geohash = cell)
+    """)
+    spark.sql("""
         CREATE OR REPLACE TEMPORARY FUNCTION fetch_area(longitude DOUBLE, latitude DOUBLE) RETURNS STRING
-        RETURN (
-            SELECT max(fetched.area) FROM fetched_areas AS fetched
-            WHERE fetched.geohash = {geohash_sql("longitude", "latitude")})
+        RETURN area_of_cell(geohash(longitude, latitude))
     """)
 
 

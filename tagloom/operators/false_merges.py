@@ -5,47 +5,54 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.device_ids import id_values, untyped_sql
 from tagloom.operators.distances import nearest_source
-from tagloom.operators.identity import describe_identities, id_graph, resolve_typed, with_denied
+from tagloom.operators.identity import describe_identities, id_graph, with_denied
 from tagloom.operators.skew import lookup_join
 from tagloom.sources.scratch import materialize
 
 MAX_PARTNERS = 20
 
 
-def pair_counts(log: DataFrame) -> DataFrame:
-    """For each ordered pair of id values (``src``, ``dst``), the ``row_count`` of rows holding both.
+def _count_pairs(log: DataFrame, with_itself: bool) -> DataFrame:
+    """The ``row_count`` of each ``src`` <= ``dst`` in two id columns of a row, or ``with_itself`` also in one.
 
-    A value is paired with itself too, which gives its own number of rows. Rows with the same ids are
-    combined first, and a row has at most twelve, so the pairs don't grow with a value's traffic.
+    Rows with the same ids are combined first, and a row has at most twelve, so the pairs don't grow with
+    a value's traffic.
     """
+    later = f"slice(ids, int(array_position(ids, src)) + {int(not with_itself)}, size(ids))"
     return (
-        id_graph(log)
-        .groupBy("members")
+        log.groupBy(F.sort_array(id_values(distinct=False)).alias("ids"))
         .count()
-        .selectExpr("explode_outer(members) AS src", "members", "count")
-        .selectExpr("src", "explode_outer(members) AS dst", "count")
-        .where("src IS NOT NULL")
+        .selectExpr("explode_outer(array_distinct(ids)) AS src", "ids", "count")
+        .selectExpr("src", f"explode(array_distinct({later})) AS dst", "count")
         .groupBy("src", "dst")
         .agg(F.expr("sum(count) AS row_count"))
     )
 
 
+def _in_both_directions(pairs: DataFrame) -> DataFrame:
+    both = pairs.selectExpr("stack(2, src, dst, true, dst, src, src != dst) AS (src, dst, is_new)", "row_count")
+    return both.where("is_new").drop("is_new")
+
+
+def pair_counts(log: DataFrame) -> DataFrame:
+    """For each pair of id values with ``src`` <= ``dst``, the ``row_count`` of rows holding both.
+
+    A value is paired with itself too, which gives its own number of rows.
+    """
+    return _count_pairs(log, with_itself=True)
+
+
 def id_edges(log: DataFrame) -> DataFrame:
     """Which values were seen together in two id columns of a row, in both directions, and in how many rows."""
-    rows = log.groupBy(id_values(distinct=False).alias("ids")).count()
-    others = "if(size(array_remove(ids, src)) < size(ids) - 1, ids, array_remove(ids, src))"
-    return (
-        rows.selectExpr("explode(array_distinct(ids)) AS src", "ids", "count")
-        .selectExpr("src", f"explode(array_distinct({others})) AS dst", "count")
-        .groupBy("src", "dst")
-        .agg(F.expr("sum(count) AS row_count"))
-    )
+    return _in_both_directions(_count_pairs(log, with_itself=False))
 
 
 def value_statistics(log: DataFrame, denylist: DataFrame) -> DataFrame:
     """Per id value, its ``partner_count`` of other values seen with it, its ``row_count`` and ``denied``."""
-    values = pair_counts(log).groupBy(F.col("src").alias("id_value")).agg(
-        F.expr("count(*) - 1 AS partner_count"), F.expr("max(row_count) AS row_count")
+    values = (
+        _in_both_directions(pair_counts(log))
+        .groupBy(F.col("src").alias("id_value"))
+        .agg(F.expr("count(*) - 1 AS partner_count"), F.expr("max(row_count) AS row_count"))
     )
     return with_denied(values, denylist)
 
@@ -63,14 +70,23 @@ def cut_values(log: DataFrame, denylist: DataFrame, max_partners: int = MAX_PART
     return suspects.selectExpr("id_value", reason, "partner_count", "row_count")
 
 
-def resolve_guarded(log: DataFrame, cut: DataFrame) -> DataFrame:
-    """Identities of typed ids, named ``type:value``, without the values of the stored table ``cut``."""
+def guarded_graph(log: DataFrame, cut: DataFrame) -> DataFrame:
+    """Each distinct list of typed ``ids`` with the ``members`` that the stored table ``cut`` leaves, if any."""
     rows = materialize(id_graph(log, typed=True).distinct())
-    # The numbers are stable when a task runs again, because they are given while reading stored files.
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    nodes = numbered.selectExpr("row", "explode(members) AS node").withColumn("id_value", F.expr(untyped_sql("node")))
-    kept = lookup_join(nodes, cut, "id_value", "left_anti")
-    return resolve_typed(kept.groupBy("row").agg(F.expr("sort_array(collect_list(node)) AS members")))
+    nodes = rows.selectExpr("members AS ids", "explode(members) AS node")
+    kept = lookup_join(nodes.withColumn("id_value", F.expr(untyped_sql("node"))), cut, "id_value", "left_anti")
+    return kept.groupBy("ids").agg(F.expr("sort_array(collect_list(node)) AS members"))
+
+
+def with_guarded_identity(rows: DataFrame, graph: DataFrame, identities: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """The log rows that keep an id in the stored ``guarded_graph``, with the ``identity_id`` of that id.
+
+    A row's main id may have been cut, so rows are looked up by the whole list of their ids.
+    """
+    nodes = identities.selectExpr("id_type || ':' || id_value AS node", "identity_id")
+    owners = lookup_join(graph.selectExpr("ids", "members[0] AS node"), nodes, "node").drop("node")
+    ids = id_values(typed=True, distinct=False).alias("ids")
+    return lookup_join(rows.select("*", ids), owners, "ids", keys_like=keys_like.select(ids))
 
 
 def size_distribution(log: DataFrame, identities: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tagloom.functions.device_ids import (
     id_values,
     main_id,
     main_id_priority,
+    priority_of,
     profile_id_values,
     untyped_sql,
 )
@@ -50,7 +51,7 @@ def rows_without_id(log: DataFrame) -> DataFrame:
 
 def id_graph(log: DataFrame, typed: bool = False) -> DataFrame:
     """The graph in which each log row links its id values; if ``typed``, equal values of two types stay apart."""
-    return log.select(id_values(typed).alias("members"))
+    return log.select(id_values(typed, distinct=False).alias("members"))
 
 
 def resolve_identities(log: DataFrame | None = None, history: DataFrame | None = None) -> DataFrame:
@@ -133,6 +134,12 @@ def describe_identities(log: DataFrame, identities: DataFrame) -> DataFrame:
     )
 
 
+def describe_typed(identities: DataFrame) -> DataFrame:
+    """Per identity of typed ids, its ``main_id``, written ``type:value``."""
+    ranked = F.struct(priority_of("id_type"), F.expr("id_type || ':' || id_value AS main_id"))
+    return identities.groupBy("identity_id").agg(F.min(ranked)["main_id"].alias("main_id"))
+
+
 def identity_changes(log: DataFrame, old: DataFrame, current: DataFrame) -> DataFrame:
     """Map each old identity to the current one that contains it, and list current ones that are new.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tagloom.operators.areas import with_area
 from tagloom.operators.identity import identity_names, with_identity
 from tagloom.operators.ordering import top_per_group
-from tagloom.operators.skew import spread
 from tagloom.operators.tagging import TAG_KINDS, explode_tags
 from tagloom.sources.scratch import materialize
 
@@ -19,7 +18,7 @@ def with_area_and_identity(log: DataFrame, library: DataFrame, identities: DataF
     The identity comes last: if that join shuffles, it leaves each device's rows together, so their
     tags are added up before they are shuffled in turn.
     """
-    return with_identity(with_area(spread(log), library), identities, keys_like=log)
+    return with_identity(with_area(log, library), identities, keys_like=log)
 
 
 def count_tags(rows: DataFrame, by: Sequence[str], kinds: Sequence[str] = TAG_KINDS) -> DataFrame:
@@ -34,7 +33,7 @@ def tag_weights(log: DataFrame, library: DataFrame, identities: DataFrame) -> Da
 
 def weights_of_kinds(log: DataFrame, identities: DataFrame, *kinds: str) -> DataFrame:
     """The part of ``tag_weights`` for some kinds other than areas, which needs no library."""
-    return count_tags(with_identity(spread(log), identities, keys_like=log), ["identity_id"], kinds)
+    return count_tags(with_identity(log, identities), ["identity_id"], kinds)
 
 
 def profile_texts(weights: DataFrame, described: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def fits_broadcast(stored: DataFrame) -> bool:
 
 
 def spread(stored: DataFrame) -> DataFrame:
-    """Deal a table out to all cores if its files might leave some idle. Meant for work that is costly per row.
+    """Deal a table out to all cores if its files might leave some idle. The shuffle pays only before parsing text.
 
     A scan can't divide a row group. A table that is sure to have one per core is returned as it is.
     """

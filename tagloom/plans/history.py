@@ -17,7 +17,7 @@ from tagloom.operators.history import (
 )
 from tagloom.operators.identity import resolve_identities
 from tagloom.operators.skew import spread
-from tagloom.plans.job import identities_for, job
+from tagloom.plans.job import identities_for, job, side_by_side
 from tagloom.sources.schemas import AREA_LIBRARY, LOG, MERGED_PROFILES, TEXT_PROFILES
 from tagloom.sources.tables import Table, beside, publish, read_table, require_table
 
@@ -47,8 +47,11 @@ def history_before(profiles: Table, starting_history: str | None) -> DataFrame:
 def parse_history(spark: SparkSession, history: str, target: str) -> None:
     """Publish stored profiles as one row per tag. Broken entries go to <target>_rejected."""
     profiles = _require_history(spark, history)
-    publish(broken_entries(profiles), beside(target, "rejected"))
-    publish(stored_weights(profiles), target)
+    side_by_side(
+        spark,
+        lambda: publish(broken_entries(profiles), beside(target, "rejected")),
+        lambda: publish(stored_weights(profiles), target),
+    )
 
 
 @job

@@ -4,11 +4,17 @@ from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from tagloom.operators.false_merges import MAX_PARTNERS, cut_values, resolve_guarded
-from tagloom.operators.identity import identity_changes, resolve_by_main_ids, resolve_identities, resolve_with_digests
+from tagloom.operators.false_merges import MAX_PARTNERS, cut_values, guarded_graph
+from tagloom.operators.identity import (
+    identity_changes,
+    resolve_by_main_ids,
+    resolve_identities,
+    resolve_typed,
+    resolve_with_digests,
+)
 from tagloom.operators.persons import MIN_LINK_SCORE, link_scores, split_identities
 from tagloom.plans.history import read_history
-from tagloom.plans.job import identities_for, job
+from tagloom.plans.job import identities_for, job, side_by_side
 from tagloom.sources.schemas import AREA_LIBRARY, ID_DENYLIST, IDENTITIES, LOG
 from tagloom.sources.tables import Table, beside, publish, require_table
 
@@ -32,14 +38,16 @@ def publish_guarded_identities(
     """Publish identities that denied and widely shared values don't link; <target>_cut lists these values."""
     rows, denied = require_table(spark, log, LOG), require_table(spark, denylist, ID_DENYLIST)
     cut = publish(cut_values(rows, denied, max_partners), beside(target, "cut"))
-    publish(resolve_guarded(rows, cut), target)
+    publish(resolve_typed(guarded_graph(rows, cut)), target)
 
 
 @job
 def publish_identity_changes(spark: SparkSession, log: str, history: str, target: str) -> None:
     """Publish the map from the history's identities to current ones, for re-keying other stores."""
     rows, profiles = require_table(spark, log, LOG), read_history(spark, history)
-    old, current = resolve_identities(history=profiles), resolve_identities(rows, profiles)
+    old, current = side_by_side(
+        spark, lambda: resolve_identities(history=profiles), lambda: resolve_identities(rows, profiles)
+    )
     publish(identity_changes(rows, old, current), target)
 
 
@@ -55,6 +63,9 @@ def publish_persons(
 ) -> None:
     """Split identities into likely persons; <target>_links has the score of every link, kept or cut."""
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
-    denied, resolved = require_table(spark, denylist, ID_DENYLIST), identities_for(spark, rows, identities)
-    links = publish(link_scores(rows, areas, denied), beside(target, "links"))
+    denied = require_table(spark, denylist, ID_DENYLIST)
+    resolved, scores = side_by_side(
+        spark, lambda: identities_for(spark, rows, identities), lambda: link_scores(rows, areas, denied)
+    )
+    links = publish(scores, beside(target, "links"))
     publish(split_identities(resolved, links, min_score), target)

@@ -3,7 +3,10 @@
 import functools
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators.identity import resolve_identities
@@ -38,6 +41,16 @@ def job(run: Callable[..., dict | None]) -> Callable[..., dict]:
     return guarded
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that don't depend on each other as concurrent Spark jobs, and return their results.
+
+    One step then uses the cores that another leaves idle. If one fails, the others still finish.
+    """
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def identities_for(spark: SparkSession, log: DataFrame, location: str | None) -> DataFrame:
     """The table that ``publish_identities`` wrote for this log, or without a location a fresh one."""
     return require_table(spark, location, IDENTITIES) if location else resolve_identities(log)

@@ -8,7 +8,7 @@ from tagloom.operators.identity import rows_without_id
 from tagloom.operators.log_lines import parse_lines, rejected_lines, winning_lines
 from tagloom.operators.log_quality import column_quality
 from tagloom.operators.time_ranges import dates_in
-from tagloom.plans.job import job
+from tagloom.plans.job import job, side_by_side
 from tagloom.sources.schemas import LOG, LOG_LINES
 from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import Table, beside, publish, require_table
@@ -21,6 +21,11 @@ LOADED_LOG = LOG.plus(
 REJECTED_LINES = LOG_LINES.plus("reason string NOT NULL", verified=False)
 
 
+def within_log_ids(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows in the range of the arrived log ids. Where ids rise with time, the scan skips most files."""
+    return stored.where(F.col("log_id").between(*arrived.selectExpr("min(log_id)", "max(log_id)").first()))
+
+
 def merge_into_log(log: Table, winners: DataFrame) -> None:
     """Add ``winning_lines`` to the loaded log. Of two rows with one ``log_id`` the later line stays.
 
@@ -31,12 +36,10 @@ def merge_into_log(log: Table, winners: DataFrame) -> None:
         log.append(rows)
         return
     rows, stored = materialize(rows), log.read()
-    # Log ids rise with time, so the range lets the scan skip nearly all of the stored log.
-    nearby = stored.where(F.col("log_id").between(*rows.selectExpr("min(log_id)", "max(log_id)").first()))
     clashes = materialize(
-        nearby.join(rows.selectExpr("log_id", "line_id AS new_line_id"), "log_id").selectExpr(
-            "log_id", "received_date", "new_line_id > line_id AS superseded"
-        )
+        within_log_ids(stored, rows)
+        .join(rows.selectExpr("log_id", "line_id AS new_line_id"), "log_id")
+        .selectExpr("log_id", "received_date", "new_line_id > line_id AS superseded")
     )
     superseded = clashes.where("superseded")
     dates = dates_in(superseded, "received_date")
@@ -54,8 +57,11 @@ def set_aside_rows_without_id(log: DataFrame, location: str) -> dict:
 def load_log(spark: SparkSession, lines: str, target: str) -> None:
     """Load raw JSON lines into the typed log. Bad lines go to <target>_rejected with a reason."""
     parsed = materialize(parse_lines(require_table(spark, lines, LOG_LINES)))
-    Table(spark, beside(target, "rejected"), REJECTED_LINES).upsert(rejected_lines(parsed))
-    merge_into_log(Table(spark, target, LOADED_LOG), winning_lines(parsed))
+    side_by_side(
+        spark,
+        lambda: Table(spark, beside(target, "rejected"), REJECTED_LINES).upsert(rejected_lines(parsed)),
+        lambda: merge_into_log(Table(spark, target, LOADED_LOG), winning_lines(parsed)),
+    )
 
 
 @job

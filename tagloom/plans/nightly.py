@@ -6,6 +6,7 @@ these tables and reads them instead of working again.
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from tagloom.operators.log_lines import parse_lines, rejected_lines, winning_lin
 from tagloom.operators.skew import lookup_join
 from tagloom.plans.areas import EXTENDED_LIBRARY, extended_library, stored_library
 from tagloom.plans.history import history_before
-from tagloom.plans.job import job
-from tagloom.plans.log import REJECTED_LINES
-from tagloom.plans.reports import DAILY_REPORTS, publish_as_of
+from tagloom.plans.job import job, side_by_side
+from tagloom.plans.log import REJECTED_LINES, within_log_ids
+from tagloom.plans.reports import DAILY_REPORTS, Report, publish_as_of
 from tagloom.sources.schemas import GEOCODER_REPLIES, IDENTITIES, LOG, LOG_LINES, MERGED_PROFILES
 from tagloom.sources.scratch import materialize
 from tagloom.sources.spec import TableSpec
@@ -56,8 +57,10 @@ class _Night:
 def _load_new_lines(night: _Night, loaded: Table, lines: DataFrame, log: DataFrame) -> None:
     parsed = materialize(parse_lines(lines))
     night.table("rejected_lines", REJECTED_LINES).upsert(rejected_lines(parsed))
-    known = log.select("log_id").unionByName(loaded.read().select("log_id"))
-    loaded.append(night.dated(winning_lines(parsed).join(known.distinct(), "log_id", "left_anti")))
+    arrived = parsed.where("reason IS NULL").select("log_id").distinct()
+    stored = within_log_ids(log.select("log_id").unionByName(loaded.read().select("log_id")), parsed)
+    known = lookup_join(stored, arrived, "log_id", "left_semi").distinct()
+    loaded.append(night.dated(winning_lines(parsed).join(known, "log_id", "left_anti")))
 
 
 def _tonights_log(night: _Night, log: DataFrame, loaded: DataFrame, merged_until: str | None) -> DataFrame:
@@ -109,11 +112,22 @@ def run_night(
     def extend_areas(table: Table) -> None:
         table.replace(extended_library(rows, stored_library(spark, table.location, library), answers))
 
-    areas = night.stage("business_area", EXTENDED_LIBRARY, extend_areas)
-    for report in DAILY_REPORTS:
+    def publish_report(report: Report) -> None:
         night.stage(report.target, report.spec, lambda table: publish_as_of(report, rows, table, run_date))
-    night.stage("rows_without_id", LOG_BY_RUN, lambda table: table.append(night.dated(rows_without_id(rows))))
-    identities = night.stage("identities", IDENTITIES, lambda table: table.replace(resolve_identities(rows, earlier)))
+
+    def resolve(table: Table) -> None:
+        table.replace(resolve_identities(rows, earlier))
+
+    def set_aside(table: Table) -> None:
+        table.append(night.dated(rows_without_id(rows)))
+
+    areas, identities, *_ = side_by_side(
+        spark,
+        partial(night.stage, "business_area", EXTENDED_LIBRARY, extend_areas),
+        partial(night.stage, "identities", IDENTITIES, resolve),
+        partial(night.stage, "rows_without_id", LOG_BY_RUN, set_aside),
+        *(partial(publish_report, report) for report in DAILY_REPORTS),
+    )
 
     def merge_profiles(table: Table) -> None:
         weights = merged_weights(rows, areas, earlier, identities, run_date, decay)
@@ -123,4 +137,4 @@ def run_night(
 
     merged = night.stage("profiles", MERGED_PROFILES, merge_profiles)
     night.stage("profile_summary", PROFILE_SUMMARY, lambda table: table.replace(_summarize(merged, rows, identities)))
-    return {"skipped_stages": night.skipped}
+    return {"skipped_stages": sorted(night.skipped)}

@@ -2,11 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-from tagloom.operators.identity import describe_identities
-from tagloom.operators.profiles import profile_texts, tag_weights
-from tagloom.plans.job import identities_for, job
+from tagloom.operators.areas import with_area
+from tagloom.operators.false_merges import MAX_PARTNERS, cut_values, guarded_graph, with_guarded_identity
+from tagloom.operators.identity import describe_identities, describe_typed, resolve_typed
+from tagloom.operators.profiles import count_tags, profile_texts, tag_weights
+from tagloom.plans.job import identities_for, job, side_by_side
 from tagloom.plans.log import set_aside_rows_without_id
-from tagloom.sources.schemas import AREA_LIBRARY, LOG
+from tagloom.sources.schemas import AREA_LIBRARY, ID_DENYLIST, LOG
+from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import beside, publish, require_table
 
 
@@ -25,7 +28,23 @@ def publish_tag_profiles(
 ) -> dict:
     """Publish each person's main id and 'tag:weight' text. Rows without ids go to <target>_rejected."""
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
-    resolved = identities_for(spark, rows, identities)
-    figures = set_aside_rows_without_id(rows, beside(target, "rejected"))
+    resolved, figures = side_by_side(
+        spark,
+        lambda: identities_for(spark, rows, identities),
+        lambda: set_aside_rows_without_id(rows, beside(target, "rejected")),
+    )
     publish(profile_texts(tag_weights(rows, areas, resolved), describe_identities(rows, resolved)), target)
     return figures
+
+
+@job
+def publish_guarded_profiles(
+    spark: SparkSession, log: str, library: str, denylist: str, target: str, max_partners: int = MAX_PARTNERS
+) -> None:
+    """Publish profiles that no placeholder has merged. Rows with only denied or widely shared ids count nowhere."""
+    rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
+    cut = materialize(cut_values(rows, require_table(spark, denylist, ID_DENYLIST), max_partners))
+    graph = materialize(guarded_graph(rows, cut))
+    identities = resolve_typed(graph)
+    owned = with_guarded_identity(with_area(rows, areas), graph, identities, keys_like=rows)
+    publish(profile_texts(count_tags(owned, ["identity_id"]), describe_typed(identities)), target)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from tagloom.functions.clock import is_one_of, on_dates
 from tagloom.functions.funnel import MEASURES, RATES
 from tagloom.operators.reports import PLACE, active_funnel, counts_by_arrival, funnel, with_rates
 from tagloom.operators.time_ranges import dates_in
-from tagloom.plans.job import job
+from tagloom.plans.job import job, side_by_side
 from tagloom.sources.schemas import LOG
 from tagloom.sources.scratch import materialize
 from tagloom.sources.spec import TableSpec
@@ -91,7 +92,8 @@ def publish_by_day(
     """Publish a report for each unfinished date over that date's rows, and return those dates."""
     dated = rows.selectExpr("*", f"date({report.dated_by}) AS report_date")
     finished = set() if redo else table.partition_values()
-    due = sorted(day for day in (dates_in(dated, "report_date") if dates is None else dates) if str(day) not in finished)
+    wanted = dates_in(dated, "report_date") if dates is None else sorted(dates)
+    due = [day for day in wanted if str(day) not in finished]
     if due or not table.exists:
         _publish_dates(report, dated.where(on_dates(report.dated_by, due)), table, due)
     return due
@@ -132,18 +134,23 @@ def run_reports(
     Without dates, all dates of the source are due. Finished ones are left alone unless redo is set.
     With as_of, the whole source is reported under that one date instead.
     """
-    published, skipped = {}, []
-    for report in reports:
+
+    def run(report: Report) -> list[date] | None:
         rows = read_table(spark, table_location(spark, source_dir, report.source), report.source_spec)
-        table = Table(spark, f"{target_dir}/{report.target}", report.spec)
         if rows is None:
-            skipped.append(report.target)
-        elif as_of:
+            return None
+        table = Table(spark, f"{target_dir}/{report.target}", report.spec)
+        if as_of:
             publish_as_of(report, rows, table, as_of)
-            published[report.target] = [as_of]
-        else:
-            published[report.target] = publish_by_day(report, rows, table, dates, redo)
-    return {"published": published, "skipped": skipped}
+            return [as_of]
+        return publish_by_day(report, rows, table, dates, redo)
+
+    steps = {report.target: partial(run, report) for report in reports}
+    outcomes = dict(zip(steps, side_by_side(spark, *steps.values())))
+    return {
+        "published": {target: days for target, days in outcomes.items() if days is not None},
+        "skipped": [target for target, days in outcomes.items() if days is None],
+    }
 
 
 @job

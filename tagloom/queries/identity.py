@@ -78,13 +78,14 @@ def identity_components_guarded(spark: SparkSession, data_dir: str) -> DataFrame
     return Inputs(spark, data_dir).result_of(publish_guarded_identities)
 
 
+KEPT_IDS = """
+    SELECT *, id_type || ':' || id_value AS node
+    FROM row_ids ANTI JOIN id_denylist USING (id_value) ANTI JOIN hubs USING (id_value)"""
 IDENTITY_COMPONENTS_GUARDED_SQL = statement(
     f"""
     SELECT DISTINCT id_type, id_value, component AS identity_id
     FROM kept JOIN {components("SELECT row_key, node FROM kept")} USING (node)""",
-    kept="""
-        SELECT *, id_type || ':' || id_value AS node
-        FROM row_ids ANTI JOIN id_denylist USING (id_value) ANTI JOIN hubs USING (id_value)""",
+    kept=KEPT_IDS,
 )
 
 

@@ -8,7 +8,8 @@ from tagloom.operators import profiles, tag_sets
 from tagloom.operators.identity import describe_identities, identity_names
 from tagloom.operators.similarity import similar_pairs, typical_tags
 from tagloom.plans.identity import publish_identities
-from tagloom.plans.profiles import publish_tag_profiles, publish_tag_weights
+from tagloom.plans.profiles import publish_guarded_profiles, publish_tag_profiles, publish_tag_weights
+from tagloom.queries.identity import KEPT_IDS
 from tagloom.queries.inputs import Inputs
 from tagloom.queries.shared_sql import components, statement
 
@@ -39,6 +40,24 @@ TAG_PROFILES_MAIN_IDS_SQL = statement(
 )
 
 
+def tag_profiles_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tagging job without false merges: placeholders and widely shared ids neither link nor own rows."""
+    return Inputs(spark, data_dir).result_of(publish_guarded_profiles)
+
+
+TAG_PROFILES_GUARDED_SQL = statement(
+    """
+    SELECT main_id, coalesce(string_agg(tag || ':' || weight, ',' ORDER BY tag, kind), '') AS tags
+    FROM (SELECT component, first(node ORDER BY priority, id_value) AS main_id FROM owned GROUP BY ALL)
+    LEFT JOIN (
+        SELECT component, kind, tag, count(DISTINCT row_key) AS weight
+        FROM row_tags JOIN owned USING (row_key) GROUP BY ALL) USING (component)
+    GROUP BY ALL""",
+    kept=KEPT_IDS,
+    owned=f"SELECT * FROM kept JOIN {components('SELECT row_key, node FROM kept')} USING (node)",
+)
+
+
 def tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published long profile table: per identity and tag, the number of its rows that carry the tag."""
     return Inputs(spark, data_dir).result_of(publish_tag_weights)

@@ -99,7 +99,8 @@ _LOG_COLUMNS = {name: sql_type for sql_type, names in _LOG_TYPES.items() for nam
 
 def _json_field(name: str, sql_type: str) -> str:
     value = f"try_cast(doc ->> '$.{name}' AS {sql_type})"
-    json_types = {"VARCHAR": "'VARCHAR'", "DOUBLE": "'BIGINT', 'UBIGINT', 'DOUBLE'"}.get(sql_type, "'BIGINT', 'UBIGINT'")
+    integers = "'BIGINT', 'UBIGINT'"
+    json_types = {"VARCHAR": "'VARCHAR'", "DOUBLE": f"{integers}, 'DOUBLE'"}.get(sql_type, integers)
     fits = f"json_type(doc, '$.{name}') IN ({json_types})"
     if sql_type == "TIMESTAMP":
         fits = f"strftime({value}, '%Y-%m-%dT%H:%M:%S.%g') = (doc ->> '$.{name}')"
@@ -137,11 +138,13 @@ _TERMS = {
                     WHEN json_type(address) = 'OBJECT' OR json_type(beside) = 'ARRAY' THEN 'parsed'
                     ELSE 'unreadable' END AS outcome,
                CASE outcome WHEN 'failed' THEN '' WHEN 'parsed' THEN coalesce(array_to_string(
-                   [(name ->> '$') FOR name IN json_extract(if(json_type(inside) = 'ARRAY', inside, beside), '$[*].name')
+                   [(name ->> '$')
+                    FOR name IN json_extract(if(json_type(inside) = 'ARRAY', inside, beside), '$[*].name')
                     IF json_type(name) = 'VARCHAR'], ','), '') END AS area
         FROM (SELECT DISTINCT *, json_extract(if(json_valid(body), body, NULL), '$.regeocode') AS answer,
                      json_extract(answer, '$.addressComponent') AS address,
-                     json_extract(address, '$.businessAreas') AS inside, json_extract(answer, '$.businessAreas') AS beside
+                     json_extract(address, '$.businessAreas') AS inside,
+                     json_extract(answer, '$.businessAreas') AS beside
               FROM geocoder_replies)""",
     "best_replies": """
         SELECT * FROM read_replies QUALIFY row_number() OVER (
@@ -204,7 +207,8 @@ _TERMS = {
     "merged_identities": "SELECT node AS id_value, component AS identity_id FROM " + components("""
         SELECT 'row' || row_key, id_value FROM row_ids
         UNION ALL SELECT 'profile' || profile_id, id_value FROM profile_ids"""),
-    "profile_owners": "SELECT DISTINCT profile_id, identity_id FROM profile_ids JOIN merged_identities USING (id_value)",
+    "profile_owners": """
+        SELECT DISTINCT profile_id, identity_id FROM profile_ids JOIN merged_identities USING (id_value)""",
     "merged_weights": f"""
         SELECT identity_id, tag, sum(weight) AS weight FROM (
             SELECT identity_id, tag, 1::DOUBLE AS weight FROM row_tags JOIN merged_identities ON id_value = main_id

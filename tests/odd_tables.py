@@ -132,7 +132,7 @@ def _payload(rng: random.Random) -> str | None:
 
 def _body(rng: random.Random) -> str | None:
     """A geocoder answer; some are deliberately corrupted."""
-    elements = [{"name": "Quay"}, {"name": " Park"}, {"name": "é\"😀"}, {"name": ""}, {"name": None}, {"name": 5}, [], "x"]
+    elements = [*({"name": name} for name in ("Quay", " Park", 'é"😀', "", None, 5)), [], "x"]
     areas = rng.choices(elements, k=rng.randrange(4))
     answers = [
         *[{"addressComponent": {"businessAreas": areas}, "businessAreas": [{"name": "Beside"}]}] * 3,
@@ -152,7 +152,8 @@ def _profile(rng: random.Random, profile_id: int) -> dict:
     values = [*BLANKS, PLACEHOLDER, *(f"{prefix}{rng.randrange(90)}" for prefix in ("imei", "old", "old", "mac") * 3)]
     entries = [
         "KWfashion:3", "KWfashion:0.25", "GDF:40", "AG20:2", "KW16:9:7", "GDnull:1", "A:1", " KWcars :007.50", "KW😀:1",
-        "KWpets:0", "KWcars:0.1", ":1", " :1", "KWx", "12", "KWx:", "KWx:1.", "KWx:-1", "KWx:1e3", "KWx:١", "KWx:1\n", "",
+        "KWpets:0", "KWcars:0.1",
+        ":1", " :1", "KWx", "12", "KWx:", "KWx:1.", "KWx:-1", "KWx:1e3", "KWx:١", "KWx:1\n", "",
     ]
     ids = [
         rng.choice([None, *[{"id_type": rng.choice(["imei", "mac", None]), "id_value": rng.choice(values)}] * 5])

@@ -41,7 +41,8 @@ def test_later_builds_ask_again_only_for_unresolved_cells(spark, tmp_path):
         build_area_library(spark, log, str(replies), target)
     assert published(spark, target) == first_build
     build_area_library(spark, log, str(replies), target)
-    assert published(spark, target) == [(CELLS[0], "Quay", "kept"), (CELLS[1], "", "kept"), (CELLS[2], "Gate", "retried")]
+    second_build = [(CELLS[0], "Quay", "kept"), (CELLS[1], "", "kept"), (CELLS[2], "Gate", "retried")]
+    assert published(spark, target) == second_build
 
 
 def test_corrections_create_the_library_and_can_be_applied_twice(spark, tmp_path):
@@ -101,7 +102,7 @@ def test_cells_with_a_good_reply_are_not_asked_for_again(spark, tmp_path):
     def get(url: str):
         return (404, None) if "location=1." in url else (200, '{"regeocode": {"businessAreas": []}}')
 
-    pending = spark.range(3).selectExpr("string(id) AS geohash", "id * 1D AS longitude", "0D AS latitude", "id AS row_count")
+    pending = spark.sql("SELECT string(id) geohash, double(id) longitude, 0D latitude, id row_count FROM range(3)")
     service, landed = MapService(URL, 1000, get=get), Table(spark, str(tmp_path / "replies"), GEOCODER_REPLIES)
     assert land_replies(pending, service, landed, cells_per_write=2) == 3
     assert land_replies(pending, service, landed) == 1

@@ -8,7 +8,12 @@ from itertools import combinations
 import pytest
 
 from tagloom.operators.similarity import similar_pairs
-from tagloom.plans.sketches import estimate_audience_sizes, estimate_tag_reach, summarize_daily_reach, summarize_tag_holders
+from tagloom.plans.sketches import (
+    estimate_audience_sizes,
+    estimate_tag_reach,
+    summarize_daily_reach,
+    summarize_tag_holders,
+)
 from tagloom.queries import audiences, estimates, profiles
 from tagloom.queries.inputs import Inputs
 from tagloom.sources.spec import TableSpec
@@ -48,8 +53,8 @@ def test_weekly_tag_reach(spark, data):
 
 def test_stored_sketches_answer_for_any_span_of_days(spark, odd_data):
     inputs, last_date = Inputs(spark, odd_data), date(2025, 3, 10)
-    summaries = inputs.run(summarize_daily_reach)
-    spanned = inputs.result_of(estimate_tag_reach, summaries=summaries, first_date=date(2025, 3, 4), last_date=last_date)
+    week = {"first_date": date(2025, 3, 4), "last_date": last_date}
+    spanned = inputs.result_of(estimate_tag_reach, summaries=inputs.run(summarize_daily_reach), **week)
     estimated = keyed(spanned.toArrow(), "kind", "tag")
     exact = f"SELECT * FROM ({estimates.EXACT_TAG_REACH_WEEKLY_SQL}) WHERE event_date = '{last_date}'"
     for tag, row in keyed(run_sql(exact, odd_data), "kind", "tag").items():

@@ -103,7 +103,8 @@ def test_nobodys_own_sex_tag_informs_their_score(spark, tmp_path):
     others = [{"imei": f"i{n}", "sex": "FM"[n % 2], "keywords": f"k{n % 4}"} for n in range(20)]
     scores = set()
     for sex in "FM":
-        folder = write_tables(tmp_path / sex, {"ad_log": log_rows(*others, {"imei": "x", "sex": sex, "keywords": "k0"})})
+        rows = log_rows(*others, {"imei": "x", "sex": sex, "keywords": "k0"})
+        folder = write_tables(tmp_path / sex, {"ad_log": rows})
         scores.add(models.sex_tag_inference(spark, folder).where("identity_id = 'x'").first().female_probability)
     assert len(scores) == 1
 

@@ -125,11 +125,11 @@ def test_decay_refuses_settings_that_make_no_sense(settings):
 def test_a_stopped_night_resumes_and_the_next_night_adds_only_new_rows(spark, tmp_path):
     def night(run_date: date, new_ids: list[int]) -> dict:
         received = {"received_at": f"{run_date}T01:00:00.000", "region": "North", "city": "Alton", "mac": "m1"}
-        payloads = [json.dumps({"log_id": log_id} | received) for log_id in new_ids]
+        payloads = ["", *(json.dumps({"log_id": log_id} | received) for log_id in new_ids)]
         answer = json.dumps({"regeocode": {"businessAreas": [{"name": "Quay"}]}})
         tables = {
             "ad_log": ROWS,
-            "log_lines": [{"line_id": n, "source_file": "f", "payload": text} for n, text in enumerate(["", *payloads])],
+            "log_lines": [{"line_id": n, "source_file": "f", "payload": text} for n, text in enumerate(payloads)],
             "geocoder_replies": [
                 {"reply_id": 1, "geohash": "s0000000", "fetched_at": NOON, "http_status": 200, "body": answer}
             ],
