@@ -37,6 +37,7 @@ _OPTION_HELP = {
     "threshold": "the weight below which a tag is dropped",
     "all_tags": "tags that a member must all hold, written like KW=fashion",
     "any_tags": "tags of which a member must hold one",
+    "since": "read only the rows from this date on, and keep what is stored for earlier dates",
     "split_date": "the first date that the model must not learn from",
     "files_per_batch": "the most files in one micro-batch",
     "poll_seconds": "keep running and look for new files this often; if left out, stop once the files are done",
@@ -76,6 +77,7 @@ def all_jobs() -> dict[str, Callable[..., dict]]:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print its outcome as a line of JSON. The exit code is 1 if the job refused its input."""
     parser = argparse.ArgumentParser(prog="tagloom", description=tagloom.__doc__)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while the job runs")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     jobs = all_jobs()
     for name, run in jobs.items():
@@ -85,8 +87,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
             _add_option(command, parameter)
 
     options = vars(parser.parse_args(arguments))
-    name = options.pop("job")
-    spark = SparkSession.builder.appName(f"tagloom {name}").getOrCreate()
+    name, serve_ui = options.pop("job"), options.pop("ui")
+    builder = SparkSession.builder.appName(f"tagloom {name}").config("spark.ui.enabled", serve_ui)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
         outcome = jobs[name](spark, **options)
     except (SchemaMismatch, ConstraintViolation) as problem:

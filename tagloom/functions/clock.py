@@ -18,6 +18,11 @@ def epoch_micros(timestamp: str) -> Column:
     return F.expr(f"bigint(CAST({elapsed} AS DECIMAL(19, 6)) * 1000000)")
 
 
+def from_date(timestamp: str, first: date | None) -> Column:
+    """True from the start of a date on, and always if there is no date."""
+    return F.expr(f"{timestamp} >= TIMESTAMP_NTZ '{first}'" if first else "true")
+
+
 def on_dates(timestamp: str, dates: Collection[date]) -> Column:
     """True on the given dates. The range test reaches the Parquet scan, which a test of the date doesn't."""
     if not dates:

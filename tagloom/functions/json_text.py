@@ -1,6 +1,6 @@
 """Strict reading of JSON objects."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def json_fields(text: str, fields: Iterable[str]) -> Column:
-    """A struct of the named fields as variants; null unless the text is exactly one JSON object.
+def json_fields(text: str, types: Mapping[str, str]) -> Column:
+    """A struct of the named fields, each null if it lacks its type; null unless the text is one JSON object.
 
-    Variants keep each value's JSON type, so callers can tell ``"12"`` from ``12``. Spark's parser stops
-    after the first value and overlooks whatever follows it. The text is therefore parsed inside an
+    The type ``variant`` keeps a value's JSON type, so callers can tell ``"12"`` from ``12``. Spark's parser
+    stops after the first value and overlooks whatever follows it. The text is therefore parsed inside an
     array that ends with the text's own checksum, which comes second only if nothing else follows.
     """
-    struct = ", ".join(f"{name}: variant" for name in fields)
+    struct = ", ".join(f"{name}: {kind}" for name, kind in types.items())
     wrapped = f"""concat('[', {text}, ',{{"_checksum":', xxhash64({text}), '}}]')"""
     parsed = F.expr(f"from_json({wrapped}, 'array<struct<{struct}, _checksum: variant>>', {STANDARD_JSON})")
 

@@ -1,0 +1,42 @@
+"""A task's part in k-means.
+
+Vectors are Arrow lists, none of them empty, of structs with a ``dimension`` and its value ``x``.
+Centres are the columns of a matrix with one row per dimension.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# The functions travel with their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+DIMENSIONS = 2**15
+
+
+def _coordinates(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All dimensions and values, one vector after another, and how many each vector has."""
+    flat = vectors.flatten()
+    return flat.field("dimension").to_numpy(), flat.field("x").to_numpy(), vectors.value_lengths().to_numpy()
+
+
+def nearest_centres(vectors: pa.ListArray, centres: np.ndarray) -> np.ndarray:
+    """For each vector x, the number of the nearest centre c, which is the one with the greatest 2 x.c - c.c."""
+    dimensions, values, sizes = _coordinates(vectors)
+    products = np.add.reduceat(centres[dimensions] * values[:, None], np.cumsum(sizes) - sizes)
+    return np.argmax(2 * products - (centres**2).sum(axis=0), axis=1)
+
+
+def cluster_sums(batches: Iterable[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The ``total`` of each ``dimension`` over the vectors of each ``cluster``. One more dimension counts them."""
+    totals = np.zeros((DIMENSIONS + 1, centres.shape[1]), np.int64)
+    for batch in batches:
+        dimensions, values, sizes = _coordinates(batch["vector"])
+        clusters = nearest_centres(batch["vector"], centres)
+        np.add.at(totals, (dimensions, np.repeat(clusters, sizes)), values)
+        np.add.at(totals[DIMENSIONS], clusters, 1)
+    dimensions, clusters = np.nonzero(totals)
+    yield pa.record_batch({"dimension": dimensions, "cluster": clusters, "total": totals[dimensions, clusters]})

@@ -38,7 +38,7 @@ def labelled_shows(log: DataFrame, library: DataFrame) -> DataFrame:
     """Each matchable show once, with the columns that its features need and whether it was ``clicked``."""
     columns = ("log_id", "main_id", "adcreativeid", "adorderid", "ts", *TAGGED_COLUMNS)
     shows = materialize(matchable_rows(log).where("requestmode = 2").select(*columns).distinct())
-    matches = clicks_after_shows(shows, ad_events(log).where("is_click"))
+    matches = clicks_after_shows(shows, ad_events(log).where("is_click").distinct())
     labels = matches.selectExpr("show_id", "click_count > 0 AS clicked")
     return with_area(shows, library).withColumnRenamed("log_id", "show_id").join(labels, "show_id")
 

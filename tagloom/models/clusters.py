@@ -1,86 +1,90 @@
 """Interest segments by k-means on keyword vectors.
 
-Vectors and centres stay in long form, one row per keyword, so every keyword is a dimension of its
-own and no vocabulary has to fit one machine. Coordinates are whole millionths, which makes all sums,
-and with them the clusters, independent of the order of the rows.
+Keywords are hashed to a fixed number of dimensions, which bounds every vector and every centre. An
+iteration is one scan of the vectors, of which each task passes on only its sums. Coordinates are whole
+millionths and the start isn't random, so the clusters, unlike MLlib's, don't depend on how the rows
+are ordered or partitioned.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.models.centres import DIMENSIONS, cluster_sums, nearest_centres
 from tagloom.operators.ordering import top_per_group
-from tagloom.operators.skew import lookup_join
 from tagloom.sources.scratch import materialize
 
 _UNIT = 1_000_000
 
 
 def unit_vectors(weights: DataFrame, min_keywords: int = 3) -> DataFrame:
-    """A stored table of the identities with enough keywords, their weights scaled to length 1 as ``x``.
+    """A stored table of the identities with enough keywords, and their weights scaled to length 1.
 
-    One row of each identity ``is_first``, so that sums over coordinates can also count identities.
+    A ``vector`` lists each ``dimension`` that isn't 0 with its value ``x`` and a ``tag`` that stands for it.
     """
-    weights = materialize(weights.select("identity_id", "tag", "weight"))
-    lengths = weights.groupBy("identity_id").agg(
-        F.expr("count(*) AS keyword_count"), F.expr("sum(pow(weight, 2)) AS squares"), F.expr("min(tag) AS first")
-    )
-    scaled = lookup_join(weights, lengths.where(f"keyword_count >= {min_keywords}"), "identity_id")
-    x = f"floor(sqrt(pow(weight, 2) / squares) * {_UNIT}) AS x"
-    return materialize(scaled.selectExpr("identity_id", "keyword_count", "tag", x, "tag = first AS is_first"))
-
-
-def _closest(coordinates: DataFrame, closeness: list[str]) -> DataFrame:
-    """Put each identity in the cluster whose aggregate in ``closeness`` is greatest."""
-    cluster = "int(array_position(closeness, array_max(closeness)) - 1) AS cluster_id"
-    return (
-        coordinates.groupBy("identity_id", "keyword_count")
-        .agg(F.expr(f"array({', '.join(closeness)}) AS closeness"))
-        .selectExpr("identity_id", "keyword_count", cluster)
+    coordinate = f"struct(it.dimension, floor(sqrt(pow(it.weight, 2) / squares) * {_UNIT}) AS x, it.tag)"
+    return materialize(
+        weights.groupBy("identity_id", F.expr(f"int(pmod(xxhash64(tag), {DIMENSIONS})) AS dimension"))
+        .agg(F.expr("count(*) AS keywords"), F.expr("sum(weight) AS weight"), F.expr("min(tag) AS tag"))
+        .groupBy("identity_id")
+        .agg(
+            F.expr("sum(keywords) AS keyword_count"),
+            F.expr("sum(pow(weight, 2)) AS squares"),
+            F.expr("collect_list(struct(dimension, weight, tag)) AS weights"),
+        )
+        .where(f"keyword_count >= {min_keywords}")
+        .selectExpr("identity_id", "keyword_count", f"transform(weights, it -> {coordinate}) AS vector")
     )
 
 
-def _first_clusters(vectors: DataFrame, count: int) -> DataFrame:
-    """One cluster around each of the heaviest keywords."""
-    heaviest = vectors.groupBy("tag").agg(F.sum("x").alias("total")).orderBy(F.desc("total"), "tag").take(count)
-    axis = F.array_position(F.lit([row.tag for row in heaviest]).cast("array<string>"), F.col("tag")) - 1
-    return _closest(vectors.withColumn("axis", axis), [f"sum(if(axis = {n}, x, 0))" for n in range(count)])
+def _first_centres(vectors: DataFrame, count: int) -> np.ndarray:
+    """One centre on the axis of each of the heaviest keywords."""
+    totals = vectors.selectExpr("inline(vector)").groupBy("dimension").agg(F.expr("sum(x) AS total"))
+    heaviest = [row.dimension for row in totals.orderBy(F.desc("total"), "dimension").take(count)]
+    centres = np.zeros((DIMENSIONS, len(heaviest)), np.int64)
+    centres[heaviest, range(len(heaviest))] = _UNIT
+    return centres
 
 
-def _sums(vectors: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Per cluster and keyword, the ``total`` of its coordinates; ``members`` adds up to the cluster's size."""
-    return (
-        lookup_join(vectors, clusters.select("identity_id", "cluster_id"), "identity_id")
-        .groupBy("cluster_id", "tag")
-        .agg(F.expr("sum(x) AS total"), F.expr("count_if(is_first) AS members"))
+def _means(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of the vectors that are nearest to it, if there are any."""
+    sums = (
+        vectors.select("vector")
+        .mapInArrow(lambda batches: cluster_sums(batches, centres), "dimension bigint, cluster bigint, total bigint")
+        .groupBy("dimension", "cluster")
+        .agg(F.expr("sum(total) AS total"))
+        .toArrow()
     )
-
-
-def _improve(vectors: DataFrame, clusters: DataFrame, count: int) -> DataFrame:
-    """Move each vector x to the nearest mean c of a cluster: the one with the greatest 2 x.c - c.c."""
-    sums = materialize(_sums(vectors, clusters))
-    squares = F.expr("sum(CAST(total AS decimal(18, 0)) * total)")
-    closeness = ["bigint(NULL)"] * count
-    for n, size, square in sums.groupBy("cluster_id").agg(F.sum("members"), squares).collect():
-        closeness[n] = f"2 * sum(x * (totals[{n}] DIV {size})) - {int(square) // size**2}"
-    totals = ", ".join(f"sum(if(cluster_id = {n}, total, 0))" for n in range(count))
-    by_keyword = sums.groupBy("tag").agg(F.expr(f"array({totals}) AS totals"))
-    return _closest(lookup_join(vectors, by_keyword, "tag"), closeness)
+    totals = np.zeros((DIMENSIONS + 1, centres.shape[1]), np.int64)
+    totals[sums["dimension"].to_numpy(), sums["cluster"].to_numpy()] = sums["total"].to_numpy()
+    sizes = totals[DIMENSIONS]
+    return np.where(sizes > 0, totals[:DIMENSIONS] // np.maximum(sizes, 1), centres)
 
 
 def cluster_vectors(vectors: DataFrame, count: int = 12, iterations: int = 3) -> DataFrame:
-    """Each identity's ``keyword_count`` and ``cluster_id``, from 0 to ``count`` - 1."""
-    clusters = _first_clusters(vectors, count)
+    """Add each vector's ``cluster_id``, from 0 to ``count`` - 1."""
+    centres = _first_centres(vectors, count)
     for _ in range(iterations):
-        clusters = _improve(vectors, clusters, count)
-    return clusters
+        centres = _means(vectors, centres)
 
+    @F.arrow_udf("int")
+    def cluster_of(vector: pa.Array) -> pa.Array:
+        return pa.array(nearest_centres(vector, centres), pa.int32())
 
-def describe_clusters(vectors: DataFrame, clusters: DataFrame, keywords: int = 10) -> DataFrame:
+    return vectors.withColumn("cluster_id", cluster_of("vector"))
+
+
+def describe_clusters(clustered: DataFrame, keywords: int = 10) -> DataFrame:
     """Each cluster's ``size`` and its ``leading_keywords``, heaviest first."""
-    sums = _sums(vectors, clusters)
-    leading = top_per_group(sums, ["cluster_id"], [F.desc("total"), "tag"], keywords, "place").groupBy("cluster_id")
-    return (
-        sums.groupBy("cluster_id")
-        .agg(F.expr("sum(members) AS size"))
-        .join(leading.agg(F.expr("sort_array(collect_list(struct(place, tag))).tag AS leading_keywords")), "cluster_id")
+    sums = (
+        clustered.selectExpr("cluster_id", "posexplode(vector) AS (at, coordinate)")
+        .groupBy("cluster_id", "coordinate.tag")
+        .agg(F.expr("sum(coordinate.x) AS total"), F.expr("count_if(at = 0) AS members"))
+    )
+    leading = (
+        top_per_group(sums, ["cluster_id"], [F.desc("total"), "tag"], keywords, "place")
+        .groupBy("cluster_id")
+        .agg(F.expr("sort_array(collect_list(struct(place, tag))).tag AS leading_keywords"))
     )
+    return sums.groupBy("cluster_id").agg(F.expr("sum(members) AS size")).join(leading, "cluster_id")

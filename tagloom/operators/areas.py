@@ -12,6 +12,9 @@ from tagloom.functions.json_text import json_fields
 from tagloom.functions.text import list_items
 from tagloom.operators.skew import lookup_join, spread
 
+# The two places in a map service's answer where its list of areas can be.
+_ANSWER = {"regeocode": "struct<addressComponent: struct<businessAreas: variant>, businessAreas: variant>"}
+
 
 def with_area(log: DataFrame, library: DataFrame) -> DataFrame:
     """Add each row's ``geohash``, the stored ``area`` and ``in_library``. No row is lost or multiplied."""
@@ -49,11 +52,11 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     A ``failed`` call gives an empty area. An ``unreadable`` body gives null, so that the cell is asked
     for again. A ``parsed`` one gives its names, from inside the address or else from beside it.
     """
-    parts = replies.withColumn("_answer", json_fields("body", ["regeocode"])["regeocode"]).selectExpr(
+    parts = replies.withColumn("_answer", json_fields("body", _ANSWER)["regeocode"]).selectExpr(
         *replies.columns,
-        "try_variant_get(_answer, '$.addressComponent', 'map<string, variant>') AS _address",
-        "try_variant_get(_answer, '$.addressComponent.businessAreas', 'array<variant>') AS _inside",
-        "try_variant_get(_answer, '$.businessAreas', 'array<variant>') AS _beside",
+        "_answer.addressComponent AS _address",
+        "try_cast(_answer.addressComponent.businessAreas AS array<variant>) AS _inside",
+        "try_cast(_answer.businessAreas AS array<variant>) AS _beside",
     )
     outcome = """
         CASE WHEN http_status IS NULL OR http_status < 200 OR http_status > 299 THEN 'failed'

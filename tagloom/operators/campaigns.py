@@ -71,13 +71,13 @@ def matchable_rows(log: DataFrame) -> DataFrame:
 
 
 def ad_events(log: DataFrame) -> DataFrame:
-    """The matchable rows, once each, in the columns that matching needs."""
+    """The matchable rows in the columns that matching needs."""
     columns = ("log_id", "main_id", "adcreativeid", "ts", "requestmode = 3 AS is_click")
-    return matchable_rows(log).selectExpr(*columns).distinct()
+    return matchable_rows(log).selectExpr(*columns)
 
 
 def clicks_after_shows(shows: DataFrame, clicks: DataFrame, window: timedelta = CLICK_WINDOW) -> DataFrame:
-    """For each show among ``ad_events``, the clicks of its device on its creative within the window."""
+    """For each show among distinct ``ad_events``, the clicks of its device on its creative within the window."""
     keys = ["main_id", "adcreativeid"]
     probes = shows.select("log_id", *keys, epoch_micros("ts").alias("start"))
     events = clicks.select(*keys, epoch_micros("ts").alias("time"), F.col("log_id").alias("event_id"))

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from tagloom.functions.device_ids import priority_of, profile_id_values
 from tagloom.functions.text import filled_sql, is_filled
@@ -38,13 +39,17 @@ class Decay:
         return f"{weight} >= {self.threshold}D"
 
 
+def _has_tag_maps(history: DataFrame) -> bool:
+    return isinstance(history.schema["tags"].dataType, MapType)
+
+
 def tag_entries(history: DataFrame, *keep: str) -> DataFrame:
     """One row per non-blank ``entry`` of ``tags``, with its ``tag`` and a ``weight`` that is null if it is broken.
 
     ``tags`` is either a map or text of the form ``tag:weight,tag:weight``. An entry of text splits at
     its last colon, so tags may contain colons.
     """
-    if dict(history.dtypes)["tags"] != "string":
+    if _has_tag_maps(history):
         return history.selectExpr(*keep, "explode(tags) AS (tag, weight)").withColumn("entry", F.col("tag"))
     is_valid = f"{filled_sql('tag')} AND digits RLIKE r'{_WEIGHT_FORM}'"
     return (
@@ -63,6 +68,9 @@ def broken_entries(history: DataFrame) -> DataFrame:
 def stored_weights(history: DataFrame, *keep: str) -> DataFrame:
     """Per ``profile_id`` and ``tag``, the sum of its valid entries, with the profile's columns in ``keep``."""
     valid = tag_entries(history, "profile_id", *keep).where("weight IS NOT NULL")
+    if _has_tag_maps(history):
+        # A map can't repeat a tag, which spares every night but the first this shuffle.
+        return valid.drop("entry")
     return valid.groupBy("profile_id", *keep, "tag").agg(F.expr("sum(weight) AS weight"))
 
 

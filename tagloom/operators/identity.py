@@ -91,17 +91,19 @@ def resolve_typed(graph: DataFrame) -> DataFrame:
     )
 
 
-def with_identity(
-    rows: DataFrame, identities: DataFrame, how: str = "inner", keys_like: DataFrame | None = None
+def join_identity(
+    devices: DataFrame, identities: DataFrame, how: str = "inner", keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``main_id`` and ``identity_id`` to log rows. Rows without ids stay only if ``how`` is left.
+    """Add ``identity_id`` to rows that have a ``main_id``; see ``lookup_join`` for the other arguments.
 
-    All ids of a row share an identity, so its main id is enough to find it. If ``rows`` come out of
-    another join, pass the plain log rows as ``keys_like`` to find hot ids without running that join.
+    All ids of a log row share an identity, so its main id is enough to find it.
     """
-    sample = None if keys_like is None else keys_like.select(main_id())
-    lookup = identities.selectExpr("id_value AS main_id", "identity_id")
-    return lookup_join(rows.select("*", main_id()), lookup, "main_id", how, sample)
+    return lookup_join(devices, identities.selectExpr("id_value AS main_id", "identity_id"), "main_id", how, keys_like)
+
+
+def with_identity(log: DataFrame, identities: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``main_id`` and ``identity_id`` to log rows. Rows without ids stay only if ``how`` is left."""
+    return join_identity(log.select("*", main_id()), identities, how)
 
 
 def with_denied(values: DataFrame, denylist: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         CASE WHEN payload IS NULL THEN 'no_payload' WHEN fields IS NULL THEN 'not_a_json_object' {misfits}
              WHEN log_id IS NULL THEN 'missing:log_id' WHEN received_at IS NULL THEN 'missing:received_at' END"""
     readings = {
-        "fields": json_fields("payload", columns),
+        "fields": json_fields("payload", dict.fromkeys(columns, "variant")),
         "typed": F.expr(f"from_json(payload, '{as_written}', {STANDARD_JSON})"),
     }
     return (

@@ -12,7 +12,7 @@ from tagloom.functions.funnel import CLICK
 from tagloom.functions.geohash import GRID_SIZE, grid_position, register_geohash, with_geohash
 from tagloom.functions.text import list_items
 from tagloom.operators.components import connected_components
-from tagloom.operators.identity import with_identity
+from tagloom.operators.identity import device_rows, join_identity, with_identity
 from tagloom.operators.ordering import top_per_group, with_previous
 from tagloom.operators.skew import lookup_join
 from tagloom.sources.scratch import materialize
@@ -44,8 +44,8 @@ def traffic_density(log: DataFrame, lengths: Sequence[int] = (4, 6, 8)) -> DataF
 def _visits(log: DataFrame, library: DataFrame, identities: DataFrame) -> DataFrame:
     """The log rows with a time, an identity and at least one area; ``names`` lists their areas."""
     named = library.select("geohash", list_items("area").alias("names")).where("size(names) > 0")
-    timed = log.where("ts IS NOT NULL")
-    return with_identity(lookup_join(with_geohash(timed), named, "geohash"), identities, keys_like=timed)
+    timed = device_rows(log.where("ts IS NOT NULL"))
+    return join_identity(lookup_join(with_geohash(timed), named, "geohash"), identities, keys_like=timed)
 
 
 def footfall(log: DataFrame, library: DataFrame, identities: DataFrame) -> DataFrame:

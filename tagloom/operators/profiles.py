@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.areas import with_area
-from tagloom.operators.identity import identity_names, with_identity
+from tagloom.operators.identity import device_rows, identity_names, join_identity, with_identity
 from tagloom.operators.ordering import top_per_group
 from tagloom.operators.tagging import TAG_KINDS, explode_tags
 from tagloom.sources.scratch import materialize
@@ -15,10 +15,11 @@ from tagloom.sources.scratch import materialize
 def with_area_and_identity(log: DataFrame, library: DataFrame, identities: DataFrame) -> DataFrame:
     """The log rows that have an id, ready for tagging.
 
-    The identity comes last: if that join shuffles, it leaves each device's rows together, so their
-    tags are added up before they are shuffled in turn.
+    The order matters when the joins shuffle. Choosing the main id first leaves the twelve id columns behind.
+    Joining the identity last leaves each device's rows together, so their tags are added up on the spot.
     """
-    return with_identity(with_area(log, library), identities, keys_like=log)
+    devices = device_rows(log)
+    return join_identity(with_area(devices, library), identities, keys_like=devices)
 
 
 def count_tags(rows: DataFrame, by: Sequence[str], kinds: Sequence[str] = TAG_KINDS) -> DataFrame:

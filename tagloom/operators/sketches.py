@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.device_ids import ID_COLUMNS, id_values
@@ -27,6 +27,11 @@ _REACH = "hll_sketch_estimate(hll_union_agg(devices))"
 _MERGE_GROUPS = 256
 
 
+def _sort_key(*columns: str) -> Column:
+    """A first grouping key. Spark builds many sketches by sorting, which is fast only if that key decides."""
+    return F.xxhash64(*columns).alias("_sort_key")
+
+
 def region_reach(log: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct main ids of every city, every region and the whole log."""
     cities = device_rows(log).groupBy(*PLACE).agg(F.expr("count(*) AS row_count"), F.expr(_DEVICES))
@@ -39,8 +44,9 @@ def daily_tag_sketches(log: DataFrame, library: DataFrame) -> DataFrame:
     rows = with_area(timed, library).selectExpr("*", "date(ts) AS event_date")
     return (
         explode_tags(rows, ["main_id", "event_date"])
-        .groupBy("kind", "tag", "event_date")
+        .groupBy(_sort_key("tag", "event_date"), "kind", "tag", "event_date")
         .agg(F.expr("count(*) AS row_count"), F.expr(_DEVICES))
+        .drop("_sort_key")
     )
 
 
@@ -70,8 +76,10 @@ def audience_sketches(log: DataFrame, library: DataFrame, max_weight: int) -> Da
     weights = count_tags(with_area(rows, library), ["main_id"])
     return (
         weights.unionByName(rows.selectExpr("main_id", *EVERYBODY, "0 AS weight"))
-        .groupBy("kind", "tag", F.expr(f"int(least(weight, {max_weight})) AS weight"))
+        .withColumn("weight", F.expr(f"int(least(weight, {max_weight}))"))
+        .groupBy(_sort_key("tag", "weight"), "kind", "tag", "weight")
         .agg(F.expr(f"theta_sketch_agg(main_id, {THETA_BITS}) AS devices"))
+        .drop("_sort_key")
     )
 
 

@@ -1,6 +1,6 @@
 """Jobs that select audiences and hand them to the bidding platform."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators.history import Decay, merged_weights, remembered_weights
 from tagloom.operators.identity import describe_identities, identity_names, resolve_identities
-from tagloom.operators.profiles import tag_weights
+from tagloom.operators.profiles import tag_weights, weights_of_kinds
 from tagloom.operators.segments import member_ids, membership_changes, segment_members, single_rule
+from tagloom.operators.tagging import TAG_KINDS
 from tagloom.plans.history import read_history
 from tagloom.plans.job import identities_for, job
 from tagloom.sources.schemas import AREA_LIBRARY, AUDIENCE_RULES, ID_DENYLIST, LOG, TAG_WEIGHTS
@@ -27,17 +28,30 @@ class Tag(NamedTuple):
     def parse(cls, written: str) -> "Tag":
         """Read the command line form, ``KW=fashion``."""
         kind, value = written.split("=", 1)
+        if kind not in TAG_KINDS:
+            raise ValueError(f"{kind} is no kind of tag")
         return cls(kind, kind + value)
 
 
 def _profiled_log(
-    spark: SparkSession, log: str, library: str, identities: str | None, weights: str | None
+    spark: SparkSession,
+    log: str,
+    library: str,
+    identities: str | None,
+    weights: str | None,
+    kinds: Collection[str] = TAG_KINDS,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The log with its identities and their tag weights, each read if it has a location and else computed."""
+    """The log with its identities and their tag weights, each read if it has a location and else computed.
+
+    Weights of other ``kinds`` may be left out.
+    """
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
-    resolved = identities_for(spark, rows, identities)
-    profiles = require_table(spark, weights, TAG_WEIGHTS) if weights else tag_weights(rows, areas, resolved)
-    return rows, resolved, profiles
+    resolved, needed = identities_for(spark, rows, identities), [kind for kind in TAG_KINDS if kind in kinds]
+    if weights:
+        return rows, resolved, require_table(spark, weights, TAG_WEIGHTS)
+    if needed and "A" not in needed:
+        return rows, resolved, weights_of_kinds(rows, resolved, *needed)
+    return rows, resolved, tag_weights(rows, areas, resolved)
 
 
 @job
@@ -53,7 +67,8 @@ def select_audience(
     weights: str | None = None,
 ) -> None:
     """Publish the people who hold all tags of one list and any of the other, with main id and score."""
-    rows, resolved, profiles = _profiled_log(spark, log, library, identities, weights)
+    kinds = {kind for kind, _ in (*all_tags, *any_tags)}
+    rows, resolved, profiles = _profiled_log(spark, log, library, identities, weights, kinds)
     members = segment_members(profiles, single_rule(spark, all_tags, any_tags, min_weight), identity_names(resolved))
     named = members.join(describe_identities(rows, resolved), "identity_id")
     publish(named.select("identity_id", "main_id", "score"), target)
@@ -104,16 +119,16 @@ def publish_segment_changes(
     rules: str,
     history: str,
     target: str,
-    since: date,
+    last_export: date,
     run_date: date,
     factor: float = 0.95,
     threshold: float = 0.1,
 ) -> None:
-    """Publish who entered or left each segment between the history as of one date and its merge with the log."""
+    """Publish who entered or left each segment between the history at the last export and its merge with the log."""
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
     segments, earlier = require_table(spark, rules, AUDIENCE_RULES), read_history(spark, history)
     decay, identities = Decay(factor, threshold), resolve_identities(rows, earlier)
-    before = remembered_weights(earlier, identities, since, decay)
+    before = remembered_weights(earlier, identities, last_export, decay)
     after = merged_weights(rows, areas, earlier, identities, run_date, decay)
     changes = membership_changes(before, after, segments)
     publish(changes.sortWithinPartitions("movement", "segment_id"), target, "movement")

@@ -16,7 +16,7 @@ from tagloom.models.sex import infer_sex
 from tagloom.models.suggestions import suggest_keywords
 from tagloom.operators.identity import with_identity
 from tagloom.operators.profiles import tag_weights, weights_of_kinds
-from tagloom.plans.job import identities_for, job
+from tagloom.plans.job import identities_for, job, side_by_side
 from tagloom.sources.schemas import AREA_LIBRARY, LOG
 from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import beside, publish, require_table
@@ -85,7 +85,11 @@ def find_lookalikes(
     """
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
     resolved, early = identities_for(spark, rows, identities), rows.where(_before(split_date))
-    clicks = materialize(clickers(rows, resolved, _before(split_date)))
+    clicks, weights = side_by_side(
+        spark,
+        lambda: materialize(clickers(rows, resolved, _before(split_date))),
+        lambda: materialize(tag_weights(early, areas, resolved)),
+    )
     order = order or most_clicked_order(clicks)
     of_order = clicks.where(F.col("adorderid") == order)
     seeds = of_order.where("early")
@@ -94,7 +98,7 @@ def find_lookalikes(
     people = with_identity(early, resolved).select("identity_id").distinct().join(of_order, "identity_id", "left")
     others = people.where("early IS NOT TRUE" if seed_count else "false")
     candidates = others.selectExpr("identity_id", "later IS TRUE AS later_click")
-    ranked = select_lookalikes(candidates, resemblance(materialize(tag_weights(early, areas, resolved)), seeds))
+    ranked = select_lookalikes(candidates, resemblance(weights, seeds))
     scored = publish(ranked.select("identity_id", "score", "selected", "later_click"), target)
     publish(scored.where("selected").select("identity_id", "score"), beside(target, "audience"))
     return {"order": order, "seeds": seed_count}
@@ -107,8 +111,12 @@ def cluster_interests(
     """Group people by their keywords; <target>_summary has each cluster's size and leading keywords."""
     rows = require_table(spark, log, LOG)
     vectors = unit_vectors(weights_of_kinds(rows, identities_for(spark, rows, identities), "KW"))
-    assigned = publish(cluster_vectors(vectors, clusters, iterations), target)
-    publish(describe_clusters(vectors, assigned), beside(target, "summary"))
+    clustered = cluster_vectors(vectors, clusters, iterations)
+    side_by_side(
+        spark,
+        lambda: publish(clustered.drop("vector"), target),
+        lambda: publish(describe_clusters(clustered), beside(target, "summary")),
+    )
 
 
 @job

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.functions.clock import is_one_of, on_dates
+from tagloom.functions.clock import from_date, is_one_of, on_dates
 from tagloom.functions.funnel import MEASURES, RATES
 from tagloom.operators.reports import PLACE, active_funnel, counts_by_arrival, funnel, with_rates
 from tagloom.operators.time_ranges import dates_in
@@ -154,13 +154,13 @@ def run_reports(
 
 
 @job
-def restate_region_report(spark: SparkSession, log: str, target: str) -> dict:
+def restate_region_report(spark: SparkSession, log: str, target: str, since: date | None = None) -> dict:
     """Keep the region counts per event date right when rows arrive late.
 
     A new date first gets the report that it had at its own midnight. Then every date whose stored counts
     are out of date is corrected, and <target>_changes lists the groups that differ from their first report.
     """
-    counts = materialize(counts_by_arrival(require_table(spark, log, LOG)))
+    counts = materialize(counts_by_arrival(require_table(spark, log, LOG).where(from_date("ts", since))))
     report = Table(spark, target, REGION_REPORT.spec)
     key = list(report.spec.key)
 

@@ -4,17 +4,21 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tagloom.functions.clock import from_date
 from tagloom.operators.sketches import audience_sizes, audience_sketches, daily_tag_sketches, reach_between
 from tagloom.plans.job import job
 from tagloom.sources.schemas import AREA_LIBRARY, AUDIENCE_RULES, LOG
-from tagloom.sources.tables import Table, publish, require_table
+from tagloom.sources.tables import Table, publish, read_table, require_table
 
 
 @job
-def summarize_daily_reach(spark: SparkSession, log: str, library: str, target: str) -> None:
+def summarize_daily_reach(spark: SparkSession, log: str, library: str, target: str, since: date | None = None) -> None:
     """Store one sketch of devices per tag and day."""
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
-    publish(daily_tag_sketches(rows, areas), target)
+    sketches = daily_tag_sketches(rows.where(from_date("ts", since)), areas)
+    if since and (stored := read_table(spark, target)) is not None:
+        sketches = stored.where(f"event_date < DATE '{since}'").unionByName(sketches)
+    publish(sketches, target)
 
 
 @job

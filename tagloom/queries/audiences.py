@@ -58,7 +58,8 @@ SEGMENT_ID_EXPORT_SQL = statement("""
 
 def segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who entered or left each audience through decay and the merge with the log."""
-    changes = Inputs(spark, data_dir).result_of(publish_segment_changes, since=LAST_EXPORT_DATE, run_date=RUN_DATE)
+    data = Inputs(spark, data_dir)
+    changes = data.result_of(publish_segment_changes, last_export=LAST_EXPORT_DATE, run_date=RUN_DATE)
     return changes.select("segment_id", "identity_id", "movement")
 
 

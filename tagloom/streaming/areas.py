@@ -37,7 +37,8 @@ def stream_lookup_queue(
         pending = pending_cells(batch.rows, stored_library(queue.spark, library))
         queue.append(pending.join(queue.read(), "geohash", "left_anti"))
 
-    run(sink(read_stream(spark, log, LOG, files_per_batch), target, enqueue), poll_seconds=poll_seconds)
+    positions = read_stream(spark, log, LOG, files_per_batch).select("log_id", "longitude", "latitude")
+    run(sink(positions, target, enqueue), poll_seconds=poll_seconds)
 
 
 def _refresh(batch: Batch) -> None:

@@ -30,7 +30,7 @@ def _match(batch: Batch) -> None:
     Time is cut into blocks as long as the click window. An event affects only shows in its own block
     and the one before, and the clicks of these lie no further than one block after it.
     """
-    timed = ad_events(batch.rows).withColumn("time", epoch_micros("ts"))
+    timed = batch.rows.distinct().withColumn("time", epoch_micros("ts"))
     block = block_sql("time", CLICK_WINDOW // MICROSECOND)
     arrived = materialize(_EVENTS.conform(timed.selectExpr("*", f"{block} AS block", "date(ts) AS day")))
     events = batch.table(_EVENTS, "events")
@@ -55,4 +55,4 @@ def stream_click_matches(
     spark: SparkSession, log: str, target: str, files_per_batch: int = FILES_PER_BATCH, poll_seconds: int | None = None
 ) -> None:
     """Keep every show with the clicks that followed it, in whatever order shows and clicks arrive."""
-    run(sink(read_stream(spark, log, LOG, files_per_batch), target, _match), poll_seconds=poll_seconds)
+    run(sink(ad_events(read_stream(spark, log, LOG, files_per_batch)), target, _match), poll_seconds=poll_seconds)

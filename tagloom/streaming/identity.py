@@ -21,7 +21,7 @@ def _merge(batch: Batch) -> None:
     """
     table = batch.table(LIVE_IDENTITIES)
     stored, earliest = table.read(), F.expr("min(first_seen) AS first_seen")
-    rows = materialize(batch.rows.groupBy(id_values().alias("members")).agg(F.min("received_at").alias("first_seen")))
+    rows = materialize(batch.rows.groupBy("members").agg(earliest))
     values = rows.selectExpr("explode(members) AS id_value", "first_seen").groupBy("id_value").agg(earliest)
     known = materialize(lookup_join(stored, values, "id_value", "left_semi")) if table.exists else stored
 
@@ -42,4 +42,6 @@ def stream_identities(
     spark: SparkSession, log: str, target: str, files_per_batch: int = FILES_PER_BATCH, poll_seconds: int | None = None
 ) -> None:
     """Keep the id-to-identity table current, merging stored identities when a new row links them."""
-    run(sink(read_stream(spark, log, LOG, files_per_batch), target, _merge), poll_seconds=poll_seconds)
+    rows = read_stream(spark, log, LOG, files_per_batch)
+    links = rows.select(id_values(distinct=False).alias("members"), F.col("received_at").alias("first_seen"))
+    run(sink(links, target, _merge), poll_seconds=poll_seconds)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.funnel import summed
 from tagloom.operators.log_lines import parse_lines, rejected_lines, winning_lines
-from tagloom.plans.job import job
+from tagloom.plans.job import job, side_by_side
 from tagloom.plans.log import LOADED_LOG, REJECTED_LINES, merge_into_log
 from tagloom.sources.schemas import LOG_LINES
 from tagloom.sources.scratch import materialize
@@ -19,9 +19,12 @@ _LINE_COUNTS = TableSpec("source_file string, line_count bigint, rejected bigint
 def _load(batch: Batch) -> None:
     parsed = materialize(parse_lines(batch.rows))
     counts = parsed.groupBy("source_file").agg(F.expr("count(*) AS line_count"), F.expr("count(reason) AS rejected"))
-    batch.table(_LINE_COUNTS, "line_counts").append(counts)
-    batch.table(REJECTED_LINES, "rejected").upsert(rejected_lines(parsed))
-    merge_into_log(batch.table(LOADED_LOG), winning_lines(parsed))
+    side_by_side(
+        parsed.sparkSession,
+        lambda: batch.table(_LINE_COUNTS, "line_counts").append(counts),
+        lambda: batch.table(REJECTED_LINES, "rejected").upsert(rejected_lines(parsed)),
+        lambda: merge_into_log(batch.table(LOADED_LOG), winning_lines(parsed)),
+    )
 
 
 @job

@@ -11,7 +11,7 @@ from tagloom.operators.profiles import count_tags
 from tagloom.operators.segments import EVERYBODY, RULE_IS_MET, conditions
 from tagloom.operators.skew import lookup_join
 from tagloom.operators.tagging import TAGGED_COLUMNS, explode_tags
-from tagloom.plans.job import job
+from tagloom.plans.job import job, side_by_side
 from tagloom.sources.schemas import AREA_LIBRARY, AUDIENCE_RULES, LOG
 from tagloom.sources.scratch import materialize
 from tagloom.sources.spec import TableSpec
@@ -29,7 +29,7 @@ AUDIENCE_ENTRIES = TableSpec(
     verified=False,
 )
 _MILESTONES = TableSpec(
-    "main_id string, kind string, tag string, weight int, received_at timestamp_ntz, log_id bigint",
+    "main_id string, kind string, tag string, weight int, received_at timestamp_ntz, log_id bigint, depth int",
     (*_DEVICE_TAG, "weight"),
     verified=False,
 )
@@ -53,9 +53,7 @@ def stream_tag_weights(
     faded = decay.faded_sql("weight", "datediff(latest, last_seen)")
 
     def add(batch: Batch) -> None:
-        timed = device_rows(batch.rows.where("ts IS NOT NULL"))
-        needed = timed.selectExpr("log_id", "received_at", "main_id", "date(ts) AS last_seen", *TAGGED_COLUMNS)
-        daily = count_tags(with_area(first_deliveries(needed, batch), areas), ["main_id", "last_seen"])
+        daily = count_tags(with_area(first_deliveries(batch.rows, batch), areas), ["main_id", "last_seen"])
         weights = batch.table(DEVICE_WEIGHTS)
         if weights.exists:
             daily = materialize(daily)
@@ -66,7 +64,9 @@ def stream_tag_weights(
             .agg(F.expr(f"sum({faded}) AS weight"), F.expr("max(last_seen) AS last_seen"))
         )
 
-    run(sink(read_stream(spark, log, LOG, files_per_batch), target, add), poll_seconds=poll_seconds)
+    timed = device_rows(read_stream(spark, log, LOG, files_per_batch).where("ts IS NOT NULL"))
+    needed = timed.selectExpr("log_id", "received_at", "main_id", "date(ts) AS last_seen", *TAGGED_COLUMNS)
+    run(sink(needed, target, add), poll_seconds=poll_seconds)
 
 
 def _entries(milestones: DataFrame, asked: DataFrame) -> DataFrame:
@@ -95,25 +95,30 @@ def stream_audience_entries(
 ) -> None:
     """Record the row with which each device first meets each rule.
 
-    For every tag of the rules, a device's earliest rows are kept, as many as the greatest minimum weight.
+    For every tag of the rules, a device's earliest rows are kept, as many as any rule asks of that tag.
     That is all it takes to move an entry forward when a late row comes. Start a new target for new rules.
     """
     areas = require_table(spark, library, AREA_LIBRARY)
     asked = conditions(require_table(spark, rules, AUDIENCE_RULES))
-    depth = asked.selectExpr("greatest(max(min_weight), 1)").first()[0]
+    depths = asked.groupBy("kind", "tag").agg(F.expr("greatest(max(min_weight), 1) AS depth"))
+    deepest = asked.selectExpr("greatest(max(min_weight), 1)").first()[0]
     row = ("main_id", "received_at", "log_id")
 
     def record(batch: Batch) -> None:
-        rows = device_rows(batch.rows)
+        rows = materialize(batch.rows.distinct())
         carried = explode_tags(with_area(rows, areas), row).unionByName(rows.selectExpr(*row, *EVERYBODY))
-        seen = lookup_join(carried, asked.select("kind", "tag"), ["kind", "tag"], "left_semi")
+        seen = lookup_join(carried, depths, ["kind", "tag"])
         milestones = batch.table(_MILESTONES, "milestones")
         if milestones.exists:
-            seen = materialize(seen)
-            earlier = lookup_join(milestones.read(), seen.select("main_id").distinct(), "main_id", "left_semi")
-            seen = seen.unionByName(earlier.drop("weight"))
-        earliest = materialize(top_per_group(seen.distinct(), _DEVICE_TAG, ["received_at", "log_id"], depth, "weight"))
-        milestones.upsert(earliest)
-        batch.table(AUDIENCE_ENTRIES).upsert(_entries(earliest, asked))
-
-    run(sink(read_stream(spark, log, LOG, files_per_batch), target, record), poll_seconds=poll_seconds)
+            earlier = lookup_join(milestones.read(), rows.select("main_id").distinct(), "main_id", "left_semi")
+            seen = seen.unionByName(earlier.drop("weight")).distinct()
+        ranked = top_per_group(seen, _DEVICE_TAG, ["received_at", "log_id"], deepest, "weight")
+        earliest = materialize(ranked.where("weight <= depth"))
+        side_by_side(
+            rows.sparkSession,
+            lambda: milestones.upsert(earliest),
+            lambda: batch.table(AUDIENCE_ENTRIES).upsert(_entries(earliest, asked)),
+        )
+
+    needed = device_rows(read_stream(spark, log, LOG, files_per_batch)).select(*row, *TAGGED_COLUMNS)
+    run(sink(needed, target, record), poll_seconds=poll_seconds)

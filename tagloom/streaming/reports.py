@@ -22,6 +22,10 @@ HOURLY_FUNNEL = TableSpec(
 )
 
 
+def _set_aside(batch: Batch) -> None:
+    batch.table(LOG).append(batch.rows)
+
+
 @job
 def stream_region_counts(
     spark: SparkSession, log: str, target: str, files_per_batch: int = FILES_PER_BATCH, poll_seconds: int | None = None
@@ -35,7 +39,7 @@ def stream_region_counts(
     counts = rows.where(~has_null_key).groupBy(*REGION_COUNTS.key).count()
     run(
         sink(counts, target, lambda changed: changed.table(REGION_COUNTS).upsert(changed.rows)),
-        sink(rows.where(has_null_key), beside(target, "rejected"), lambda batch: batch.table(LOG).append(batch.rows)),
+        sink(rows.where(has_null_key), beside(target, "rejected"), _set_aside),
         poll_seconds=poll_seconds,
     )
 
@@ -57,10 +61,8 @@ def stream_hourly_funnel(
     hour_start = F.expr("make_timestamp_ntz(year(ts), month(ts), day(ts), hour(ts), 0, 0) AS hour_start")
 
     def count(batch: Batch) -> None:
-        batch.table(LOG, "diverted").append(batch.rows.where(~on_time))
-        counted = batch.rows.where(on_time).select("log_id", "received_at", hour_start, "region", *FUNNEL_COLUMNS)
         added = (
-            first_deliveries(counted, batch)
+            first_deliveries(batch.rows, batch)
             .groupBy(*HOURLY_FUNNEL.key)
             .agg(F.expr("count(*) AS row_count"), *funnel_measures(), F.lit(True).alias("changed"))
         )
@@ -72,4 +74,10 @@ def stream_hourly_funnel(
             .where("changed")
         )
 
-    run(sink(read_stream(spark, log, LOG, files_per_batch), target, count), poll_seconds=poll_seconds)
+    rows = read_stream(spark, log, LOG, files_per_batch)
+    counted = rows.where(on_time).select("log_id", "received_at", hour_start, "region", *FUNNEL_COLUMNS)
+    run(
+        sink(counted, target, count),
+        sink(rows.where(~on_time), beside(target, "diverted"), _set_aside),
+        poll_seconds=poll_seconds,
+    )

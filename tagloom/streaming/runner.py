@@ -54,7 +54,10 @@ def read_stream(spark: SparkSession, location: str, spec: TableSpec, files_per_b
 
 
 def sink(stream: DataFrame, target: str, handle: Callable[[Batch], None]) -> DataStreamWriter:
-    """A writer that hands each micro-batch to ``handle`` and records its progress in <target>_checkpoint."""
+    """A writer that hands each micro-batch to ``handle`` and records its progress in <target>_checkpoint.
+
+    A micro-batch is read with all columns of the stream, whichever ``handle`` uses, so select them before.
+    """
 
     def handle_in_scope(rows: DataFrame, number: int) -> None:
         with scratch_scope(rows.sparkSession):

@@ -2,7 +2,7 @@
 
 import random
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
@@ -16,8 +16,9 @@ from tagloom.plans.sketches import (
 )
 from tagloom.queries import audiences, estimates, profiles
 from tagloom.queries.inputs import Inputs
+from tagloom.sources.schemas import LOG
 from tagloom.sources.spec import TableSpec
-from tests.support import frame, run_sql
+from tests.support import NOON, frame, log_rows, published, run_sql, write
 
 
 @pytest.fixture(params=["odd", "sample"])
@@ -61,6 +62,14 @@ def test_stored_sketches_answer_for_any_span_of_days(spark, odd_data):
         assert estimated[tag]["reach"] == pytest.approx(row["reach_7d"], rel=0.05, abs=2)
 
 
+def test_sketches_of_earlier_days_are_kept(spark, odd_data, tmp_path):
+    library, target, next_noon = str(odd_data / "business_area.parquet"), str(tmp_path / "days"), NOON + timedelta(1)
+    for sex, since in [("F", None), ("M", next_noon.date())]:
+        rows = log_rows({"imei": "i", "sex": sex}, {"imei": "i", "sex": sex, "ts": next_noon})
+        summarize_daily_reach(spark, write(tmp_path / f"{sex}.parquet", LOG, rows), library, target, since)
+    assert published(spark, target, "tag", "event_date") == [("GDF", NOON.date()), ("GDM", next_noon.date())]
+
+
 def test_audience_sizes(spark, data):
     query, statement = estimates.approx_audience_size, estimates.EXACT_AUDIENCE_SIZE_SQL
     for estimated, exact in side_by_side(spark, data, query, statement, "segment_id"):

@@ -58,6 +58,7 @@ def test_late_rows_correct_their_own_date_once(spark, tmp_path):
     untouched = {file for file in require_table(spark, target).inputFiles() if f"={TOMORROW}" in file}
 
     write(log / "late.parquet", LOG, log_rows(ALTON | {"log_id": 3, "received_at": NEXT_NOON}))
+    assert restate_region_report(spark, str(log), target, since=TOMORROW)["corrected_dates"] == []
     assert restate_region_report(spark, str(log), target)["corrected_dates"] == [TODAY]
     assert restate_region_report(spark, str(log), target)["corrected_dates"] == []
     assert published(spark, target, "report_date", "count") == [(TODAY, 2), (TOMORROW, 1)]
