@@ -79,7 +79,7 @@ def best_replies(parsed: DataFrame) -> DataFrame:
 
 def look_up(cells: DataFrame, replies: DataFrame) -> DataFrame:
     """Add the ``area`` that the replies give to each cell of a stored table; null without replies."""
-    wanted = lookup_join(spread(replies), cells.select("geohash"), "geohash", "left_semi")
+    wanted = lookup_join(spread(replies, "reply_id"), cells.select("geohash"), "geohash", "left_semi")
     return cells.join(best_replies(parse_replies(wanted)).select("geohash", "area"), "geohash", "left")
 
 
@@ -88,8 +88,8 @@ def register_fetch_area(replies: DataFrame) -> None:
 
     Spark plans each call as a join on the cell, so ask for distinct cells rather than for single log rows.
     """
-    best_replies(parse_replies(spread(replies))).select("geohash", "area").createOrReplaceTempView("fetched_areas")
-    spark = replies.sparkSession
+    spark, fetched = replies.sparkSession, best_replies(parse_replies(spread(replies, "reply_id")))
+    fetched.select("geohash", "area").createOrReplaceTempView("fetched_areas")
     register_geohash(spark)
     spark.sql("""
         CREATE OR REPLACE TEMPORARY FUNCTION area_of_cell(cell STRING) RETURNS STRING

@@ -104,7 +104,7 @@ def decayed_weights(history: DataFrame, run_date: date, decay: Decay, *keep: str
 
 def _decayed_by_identity(history: DataFrame, identities: DataFrame, run_date: date, decay: Decay) -> DataFrame:
     # A merged profile names the identity that it had then, which new links may have renamed since.
-    by_any_id = spread(history).drop("identity_id").withColumn("id_value", F.get(profile_id_values(), 0))
+    by_any_id = spread(history, "profile_id").drop("identity_id").withColumn("id_value", F.get(profile_id_values(), 0))
     profiles = lookup_join(by_any_id, identities, "id_value")
     return decayed_weights(profiles, run_date, decay, "identity_id").select("identity_id", "tag", "weight")
 

@@ -36,16 +36,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     columns = {column.name: column.dataType.simpleString() for column in LOG.schema}
     as_written = ", ".join(f"{name} {kind.replace('timestamp_ntz', 'string')}" for name, kind in columns.items())
-    misfits = " ".join(f"WHEN {_misfit_sql(name, kind)} THEN 'bad_value:{name}'" for name, kind in columns.items())
-    reason = f"""
-        CASE WHEN payload IS NULL THEN 'no_payload' WHEN fields IS NULL THEN 'not_a_json_object' {misfits}
-             WHEN log_id IS NULL THEN 'missing:log_id' WHEN received_at IS NULL THEN 'missing:received_at' END"""
+    faults = {
+        "no_payload": "payload IS NULL",
+        "not_a_json_object": "fields IS NULL",
+        **{f"bad_value:{name}": _misfit_sql(name, kind) for name, kind in columns.items()},
+        **{f"missing:{column.name}": f"{column.name} IS NULL" for column in LOG.schema if not column.nullable},
+    }
+    # One CASE with all these branches would generate a method too large for the JIT.
+    found = ", ".join(f"if({test}, '{fault}', NULL)" for fault, test in faults.items())
+    reason = f"get(array_compact(array({found})), 0)"
     readings = {
         "fields": json_fields("payload", dict.fromkeys(columns, "variant")),
         "typed": F.expr(f"from_json(payload, '{as_written}', {STANDARD_JSON})"),
     }
     return (
-        spread(lines)
+        spread(lines, "line_id")
         .withColumns(readings)
         .selectExpr("*", *(_value_sql(name, kind) for name, kind in columns.items()))
         .withColumn("reason", F.expr(reason))

@@ -15,11 +15,17 @@ from tagloom.functions.text import is_filled
 from tagloom.operators.areas import with_area
 from tagloom.operators.components import connected_components
 from tagloom.operators.false_merges import pair_counts
-from tagloom.operators.skew import lookup_join
+from tagloom.operators.skew import lookup_join, spread
 from tagloom.sources.scratch import materialize
 
-# SQL for each trait of a log row, and how much agreement in it counts toward a link's score.
-TRAIT_WEIGHTS = {"age": 0.35, "sex": 0.15, "city": 0.2, "coalesce(nullif(area, ''), left(geohash, 6))": 0.1}
+# SQL for each trait of a log row, and how much agreement in it counts toward a link's score. Values
+# such as "unknown" say nothing about a person, so they count as missing.
+TRAIT_WEIGHTS = {
+    "if(try_cast(age AS int) > 0, trim(age), NULL)": 0.35,
+    "if(upper(trim(sex)) IN ('F', 'M'), upper(trim(sex)), NULL)": 0.15,
+    "lower(trim(city))": 0.2,
+    "coalesce(nullif(area, ''), left(geohash, 6))": 0.1,
+}
 TOGETHER_WEIGHT = 0.2
 MIN_LINK_SCORE = 0.6
 
@@ -32,10 +38,11 @@ def id_traits(log: DataFrame, library: DataFrame) -> DataFrame:
     """Per id value, ``traits``: for each trait that it has, a map from the usual values to their shares."""
     stacked = ", ".join(f"{number}, {trait}" for number, trait in enumerate(TRAIT_WEIGHTS))
     counts = materialize(
-        with_area(log, library)
-        .withColumn("id_value", F.explode(id_values()))
-        .selectExpr("id_value", f"stack({len(TRAIT_WEIGHTS)}, {stacked}) AS (trait, value)")
+        with_area(spread(log.withColumn("ids", id_values()), "log_id"), library)
+        .selectExpr("ids", f"stack({len(TRAIT_WEIGHTS)}, {stacked}) AS (trait, value)")
         .where(is_filled("value"))
+        .withColumn("id_value", F.explode_outer("ids"))
+        .where("id_value IS NOT NULL")
         .groupBy("id_value", "trait", "value")
         .count()
     )
@@ -54,7 +61,8 @@ def link_scores(log: DataFrame, library: DataFrame, denylist: DataFrame) -> Data
     """Each link (``src``, ``dst``) between values that aren't denied, with a ``score`` from 0 to 1.
 
     The score is a weighted mean of the share of their rows that the two have in common and, per trait
-    that both have, the chance that a row of one agrees with a row of the other.
+    that both have, the chance that a row of one agrees with a row of the other. A value and its own
+    digest are certain to be one device.
     """
     pairs = materialize(pair_counts(log))
     values = pairs.where("src = dst").selectExpr("src AS id_value", "row_count")
@@ -72,7 +80,9 @@ def link_scores(log: DataFrame, library: DataFrame, denylist: DataFrame) -> Data
             map_entries({ours}), 0D, (sum, entry) -> sum + entry.value * coalesce({theirs}[entry.key], 0))"""
         evidence.append(f"{weight}D * coalesce({agreement}, 0)")
         possible.append(f"if({ours} IS NULL OR {theirs} IS NULL, 0, {weight}D)")
-    return scored.selectExpr("src", "dst", "row_count", f"({' + '.join(evidence)}) / ({' + '.join(possible)}) AS score")
+    is_digest = "lower(dst) IN (md5(src), sha1(src)) OR lower(src) IN (md5(dst), sha1(dst))"
+    score = f"if({is_digest}, 1, ({' + '.join(evidence)}) / ({' + '.join(possible)})) AS score"
+    return scored.selectExpr("src", "dst", "row_count", score)
 
 
 def split_identities(identities: DataFrame, links: DataFrame, min_score: float = MIN_LINK_SCORE) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.areas import with_area
-from tagloom.operators.identity import device_rows, identity_names, join_identity, with_identity
+from tagloom.operators.identity import device_rows, identity_names, join_identity
 from tagloom.operators.ordering import top_per_group
+from tagloom.operators.skew import spread
 from tagloom.operators.tagging import TAG_KINDS, explode_tags
 from tagloom.sources.scratch import materialize
 
@@ -19,7 +20,7 @@ def with_area_and_identity(log: DataFrame, library: DataFrame, identities: DataF
     Joining the identity last leaves each device's rows together, so their tags are added up on the spot.
     """
     devices = device_rows(log)
-    return join_identity(with_area(devices, library), identities, keys_like=devices)
+    return join_identity(with_area(spread(devices, "log_id"), library), identities, keys_like=devices)
 
 
 def count_tags(rows: DataFrame, by: Sequence[str], kinds: Sequence[str] = TAG_KINDS) -> DataFrame:
@@ -34,7 +35,8 @@ def tag_weights(log: DataFrame, library: DataFrame, identities: DataFrame) -> Da
 
 def weights_of_kinds(log: DataFrame, identities: DataFrame, *kinds: str) -> DataFrame:
     """The part of ``tag_weights`` for some kinds other than areas, which needs no library."""
-    return count_tags(with_identity(log, identities), ["identity_id"], kinds)
+    devices = device_rows(log)
+    return count_tags(join_identity(spread(devices, "log_id"), identities, keys_like=devices), ["identity_id"], kinds)
 
 
 def profile_texts(weights: DataFrame, described: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tagloom.operators.identity import device_rows
 from tagloom.operators.profiles import count_tags
 from tagloom.operators.reports import PLACE, by_place_level
 from tagloom.operators.segments import EVERYBODY, conditions
-from tagloom.operators.skew import lookup_join
+from tagloom.operators.skew import lookup_join, spread
 from tagloom.operators.tagging import explode_tags
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%, and 2^15 Theta entries one of 0.55%.
@@ -40,7 +40,7 @@ def region_reach(log: DataFrame) -> DataFrame:
 
 def daily_tag_sketches(log: DataFrame, library: DataFrame) -> DataFrame:
     """Per tag and ``event_date``, the exact ``row_count`` and a HyperLogLog sketch of its ``devices``."""
-    timed = device_rows(log.where("ts IS NOT NULL"))
+    timed = spread(device_rows(log.where("ts IS NOT NULL")), "log_id")
     rows = with_area(timed, library).selectExpr("*", "date(ts) AS event_date")
     return (
         explode_tags(rows, ["main_id", "event_date"])
@@ -73,7 +73,7 @@ def audience_sketches(log: DataFrame, library: DataFrame, max_weight: int) -> Da
     minimum weight that they can answer for. One more sketch holds all main ids.
     """
     rows = device_rows(log)
-    weights = count_tags(with_area(rows, library), ["main_id"])
+    weights = count_tags(with_area(spread(rows, "log_id"), library), ["main_id"])
     return (
         weights.unionByName(rows.selectExpr("main_id", *EVERYBODY, "0 AS weight"))
         .withColumn("weight", F.expr(f"int(least(weight, {max_weight}))"))

@@ -27,17 +27,20 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return all(total <= budget for total in totals)
 
 
-def spread(stored: DataFrame) -> DataFrame:
-    """Deal a table out to all cores if its files might leave some idle. The shuffle pays only before parsing text.
+def spread(stored: DataFrame, row_id: str) -> DataFrame:
+    """Deal a table out to all cores if its files might leave most idle, before parsing or tagging its rows.
 
-    A scan can't divide a row group. A table that is sure to have one per core is returned as it is.
+    A scan can't divide a row group. A table that is sure to have enough of them is returned as it is.
     """
     files, cores = stored.inputFiles(), stored.sparkSession.sparkContext.defaultParallelism
     if len(files) >= cores:
         return stored
     size = sum(file_sizes(stored.sparkSession, files))
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return stored.repartition(tasks) if tasks > 2 * len(files) and size < cores * _ROW_GROUP_BYTES else stored
+    if tasks <= 2 * max(len(files), math.ceil(size / _ROW_GROUP_BYTES)):
+        return stored
+    # Hashing spares the sort that a round-robin shuffle needs. Copies of a row that lay apart stay apart.
+    return stored.repartition(tasks, row_id, F.spark_partition_id())
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -27,7 +27,7 @@ def _as_history(rows: DataFrame) -> DataFrame:
 
 
 def _require_history(spark: SparkSession, location: str) -> DataFrame:
-    return spread(_as_history(require_table(spark, location)))
+    return spread(_as_history(require_table(spark, location)), "profile_id")
 
 
 def read_history(spark: SparkSession, location: str | None) -> DataFrame:

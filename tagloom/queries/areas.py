@@ -34,7 +34,7 @@ def stream_pending_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_area_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each geocoder reply as a comma list of area names, or as a failed call or an unreadable answer."""
-    parsed = parse_replies(spread(Inputs(spark, data_dir).replies))
+    parsed = parse_replies(spread(Inputs(spark, data_dir).replies, "reply_id"))
     return parsed.select("reply_id", "geohash", "outcome", "area").distinct()
 
 

@@ -4,7 +4,7 @@ Writing Parquet in place leaves a half-written table behind when a job stops, an
 table that the same job reads. Every write here goes to a new folder instead, and a small manifest,
 created last, lists the folders that make up the table::
 
-    <location>/version=0000000002-1f3a9c0e/report_date=2025-03-17/part-*.parquet
+    <location>/table_version=0000000002-1f3a9c0e/report_date=2025-03-17/part-*.parquet
     <location>/_published/0000000002.json
 
 Published files are never changed or removed; ``unused_folders`` lists those that may go. A table has
@@ -27,6 +27,7 @@ from tagloom.sources.spec import TableSpec, empty_frame
 # This many small writes in a row are rewritten as one, so that streams don't pile up folders.
 WRITES_PER_MERGE = 8
 
+_VERSION = "table_version"
 _UNPARTITIONED = ""
 _CATALOG_PREFIX = "table:"
 
@@ -116,8 +117,8 @@ class Table:
         if not self.managed:
             return []
         needed = {*self.folders(), *Table(self.spark, self.location, step=self._manifest.step).folders()}
-        unpublished = f"version={self._last_number + 1:010d}"
-        versions = (name for name in self._files.names(self.location) if "version=" < name < unpublished)
+        unpublished = f"{_VERSION}={self._last_number + 1:010d}"
+        versions = (name for name in self._files.names(self.location) if f"{_VERSION}=" < name < unpublished)
         return sorted({f"{self.location}/{version}" for version in versions} - needed)
 
     @property
@@ -153,12 +154,12 @@ class Table:
         if not folders:
             return empty_frame(self.spark, schema)
         columns = [f"`{name}`" for name in schema.fieldNames()]
-        reader = self.spark.read.schema(schema.add("version", "string")).option("basePath", self.location)
+        reader = self.spark.read.schema(schema.add(_VERSION, "string")).option("basePath", self.location)
         rows = reader.parquet(*folders)
         key = manifest.upsert_key
         if key and any(len(versions) > 1 for versions in manifest.partitions.values()):
             values = F.struct(*(name for name in rows.columns if name not in key))
-            rows = rows.groupBy(*key).agg(F.max_by(values, "version").alias("_last")).select(*key, "_last.*")
+            rows = rows.groupBy(*key).agg(F.max_by(values, _VERSION).alias("_last")).select(*key, "_last.*")
         return rows.selectExpr(*columns)
 
     def _publish(
@@ -173,7 +174,7 @@ class Table:
         rows = self.spec.conform(rows)
         self._claim_location()
         number = self._last_number + 1
-        version = f"version={number:010d}-{uuid.uuid4().hex[:8]}"
+        version = f"{_VERSION}={number:010d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.location}/{version}"
         rows.write.partitionBy(*self.spec.partition_by).parquet(folder)
 

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from tagloom.operators.similarity import similar_pairs
+from tagloom.operators.sketches import audience_sizes, audience_sketches, heavy_ids, region_reach
 from tagloom.plans.sketches import (
     estimate_audience_sizes,
     estimate_tag_reach,
@@ -16,7 +17,7 @@ from tagloom.plans.sketches import (
 )
 from tagloom.queries import audiences, estimates, profiles
 from tagloom.queries.inputs import Inputs
-from tagloom.sources.schemas import LOG
+from tagloom.sources.schemas import AREA_LIBRARY, AUDIENCE_RULES, LOG
 from tagloom.sources.spec import TableSpec
 from tests.support import NOON, frame, log_rows, published, run_sql, write
 
@@ -102,6 +103,22 @@ def test_heavy_ids(spark, data):
         assert counts[value] >= rows / 2000 and abs(estimate - counts[value]) <= rows / 2000
 
 
+def test_estimates_hold_with_more_devices_than_a_sketch_can_list(spark):
+    rows, bots = 400_000, {"bot0": 40_000, "bot1": 400, "bot3": 400}
+    imei = "CASE WHEN id % 10 = 0 THEN 'bot0' WHEN id % 1000 IN (1, 3) THEN 'bot' || id % 10 ELSE string(id) END"
+    columns = ("id AS log_id", f"{imei} AS imei", "string(id % 3) AS sex", "string(id % 7) AS keywords")
+    log = spark.range(rows, numPartitions=2).selectExpr(*columns).unionByName(LOG.empty(spark), True)
+    devices = rows - sum(bots.values()) + len(bots)
+    assert dict(heavy_ids(log).collect()) == pytest.approx(bots, abs=rows / 2000)
+    assert region_reach(log).first().reach == pytest.approx(devices, rel=0.05)
+
+    any_tags = [{"kind": "KW", "tag": f"KW{number}"} for number in (1, 2)]
+    rule = {"segment_id": 1, "all_tags": [{"kind": "GD", "tag": "GD0"}], "any_tags": any_tags}
+    sketches = audience_sketches(log, AREA_LIBRARY.empty(spark), max_weight=1)
+    size = audience_sizes(sketches, frame(spark, AUDIENCE_RULES, [rule])).first().estimated_size
+    assert size == pytest.approx(devices * 2 / 21, abs=0.03 * devices * 11 / 21)
+
+
 def test_similar_profiles_are_exact_and_nearly_complete(spark, data):
     found = keyed(profiles.similar_profiles(spark, data).toArrow(), "identity_a", "identity_b")
     qualifying = keyed(run_sql(profiles.ALL_SIMILAR_PROFILES_SQL, data), "identity_a", "identity_b")

@@ -1,5 +1,6 @@
 """Tagging, audiences, the history merge and the nightly run, on a few people whose profiles are known."""
 
+import hashlib
 import json
 from datetime import date, timedelta
 from pathlib import Path
@@ -79,7 +80,9 @@ def test_guarded_identities_say_why_each_value_was_cut(spark, people):
 
 
 def test_people_who_share_an_id_are_split_but_a_device_that_resets_its_id_is_not(spark, tmp_path):
-    traits = [{"age": str(20 + n), "sex": "FM"[n % 2], "city": f"city{n}", "mac": "shared"} for n in range(4)]
+    digest = hashlib.md5(b"shared").hexdigest()
+    shared = {"mac": "shared", "macmd5": digest}
+    traits = [{"age": str(20 + n), "sex": "FM"[n % 2], "city": f"city{n}"} | shared for n in range(4)]
     rows = [trait | {"imei": f"{n}-imei", "idfa": f"{n}-idfa"} for n, trait in enumerate(traits[1:], 1)] * 30
     rows += [traits[0] | {"imei": "0-imei", "idfa": f"0-reset{number}"} for number in range(30)]
     split = Inputs(spark, write_tables(tmp_path, {"ad_log": log_rows(*rows)})).result_of(publish_persons).collect()
@@ -89,7 +92,8 @@ def test_people_who_share_an_id_are_split_but_a_device_that_resets_its_id_is_not
         ("1", "1-idfa"),
         ("2", "2-idfa"),
         ("3", "3-idfa"),
-        ("s", "shared"),
+        ("s", digest),
+        (digest[0], digest),
     }
 
 

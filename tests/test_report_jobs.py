@@ -6,6 +6,8 @@ from datetime import date, timedelta
 from tagloom.plans.reports import (
     ADS_REGION_REPORT,
     REGION_REPORT,
+    Report,
+    dated_spec,
     publish_region_report,
     register_funnel_views,
     restate_region_report,
@@ -51,6 +53,15 @@ def test_the_runner_finishes_what_a_stop_left_and_skips_absent_sources(spark, tm
     assert counts == [(TODAY, 1), (TOMORROW, 1)]
 
 
+def test_a_new_report_needs_no_change_to_the_runner(spark, tmp_path):
+    write(tmp_path / "ad_log.parquet", LOG, log_rows({"age": "20"}, {"age": "20"}, {}))
+    spec = dated_spec("age string NOT NULL, count bigint", "age")
+    by_age = Report("report_age", spec, lambda log: log.groupBy("report_date", "age").count())
+    run_reports(spark, str(tmp_path), str(tmp_path), [by_age])
+    assert published(spark, tmp_path / "report_age") == [(TODAY, "20", 2)]
+    assert published(spark, tmp_path / "report_age_rejected") == [(TODAY, None, 1)]
+
+
 def test_late_rows_correct_their_own_date_once(spark, tmp_path):
     log, target = tmp_path / "log", str(tmp_path / "report")
     write(log / "on_time.parquet", LOG, log_rows(ALTON, ALTON | {"ts": NEXT_NOON, "received_at": NEXT_NOON}))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.areas import with_area
 from tagloom.operators.identity import rows_without_id
+from tagloom.operators.log_lines import parse_lines
 from tagloom.operators.ordering import top_per_group, with_position, with_previous
 from tagloom.operators.reports import PLACE, funnel
 from tagloom.operators.skew import fits_broadcast, lookup_join, pairs_sharing, spread
@@ -57,13 +58,15 @@ def test_only_small_tables_are_broadcast(spark, tmp_path):
             assert not fits_broadcast(stored)
 
 
-def test_only_a_table_with_too_few_files_is_spread(spark):
+def test_only_a_table_with_too_few_files_is_spread(spark, capsys):
     cores = spark.sparkContext.defaultParallelism
-    rows = spark.range(100_000, numPartitions=1).selectExpr("md5(string(id)) AS text")
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id", "md5(string(id)) AS digest")
     one_file, many_files = materialize(rows), materialize(rows.repartition(cores))
-    assert spread(many_files) is many_files
-    assert spread(one_file).count() == 100_000
-    assert cores <= 2 or spread(one_file).select(F.spark_partition_id()).distinct().count() > 2
+    assert spread(many_files, "id") is many_files
+    dealt = spread(one_file, "id").select("id")
+    assert dealt.count() == 100_000
+    assert cores <= 2 or dealt.select(F.spark_partition_id()).distinct().count() > 2
+    assert "digest" not in plan_of(dealt, capsys, "formatted")
 
 
 def test_no_pair_of_a_crowded_key_is_left_out(spark, as_on_a_cluster):
@@ -95,9 +98,9 @@ def test_reports_and_cells_read_only_their_columns_and_run_no_python(spark, odd_
         assert plan.count("hashpartitioning") <= 1
 
 
-def test_tagging_generates_methods_that_the_jit_compiles(spark, odd_data, capsys):
+def test_loading_and_tagging_generate_methods_that_the_jit_compiles(spark, odd_data, capsys):
     data = Inputs(spark, odd_data)
-    for rows in (data.weights, data.members, rows_without_id(data.log)):
+    for rows in (parse_lines(data.table("lines")), data.weights, data.members, rows_without_id(data.log)):
         with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, capsys, "codegen"))
         assert max(map(int, sizes)) < JIT_LIMIT
