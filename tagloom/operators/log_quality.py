@@ -34,9 +34,10 @@ def column_quality(log: DataFrame) -> DataFrame:
 
 def id_coverage(log: DataFrame, denylist: DataFrame, by: str = "channelid") -> DataFrame:
     """Per value of ``by``, the rows without ids, with hashed ids only and with denied ids only."""
-    kinds_of_row = log.groupBy(
-        by, main_id(), id_values().alias("ids"), (id_count(PLAIN_ID_COLUMNS) == 0).alias("no_plain_id")
-    ).count()
+    rows = with_denied(log.select("*", main_id()).withColumn("id_value", F.col("main_id")), denylist)
+    # Only a row whose main id is denied needs to carry its other ids through the shuffle.
+    ids = F.when(F.col("denied"), id_values()).alias("ids")
+    kinds_of_row = rows.groupBy(by, "main_id", ids, (id_count(PLAIN_ID_COLUMNS) == 0).alias("no_plain_id")).count()
     judged = (
         with_denied(kinds_of_row.withColumn("id_value", F.explode_outer("ids")), denylist)
         .groupBy(*kinds_of_row.columns)

@@ -1,9 +1,9 @@
 """Traffic and ad funnel reports. Each is one scan and one pre-aggregated shuffle of the log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.funnel import MEASURES, RATES, funnel_measures, funnel_rates, summed
+from tagloom.functions.funnel import COUNTS, MEASURES, RATES, funnel_measures, funnel_rates, summed
 from tagloom.functions.geohash import with_geohash
 from tagloom.functions.text import list_items
 
@@ -25,16 +25,18 @@ def active_funnel(log: DataFrame, *by: str) -> DataFrame:
     return with_rates(funnel(log, *by).where(active))
 
 
-def by_place_level(cities: DataFrame, *aggregates) -> DataFrame:
+def by_place_level(cities: DataFrame, *aggregates: Column) -> DataFrame:
     """Roll one row per city up to regions and the total; ``rollup_level`` tells subtotals from nulls."""
-    level = F.expr("CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'region' ELSE 'total' END AS rollup_level")
-    levels = cities.rollup(*PLACE).agg(*aggregates, level)
-    return levels.select("rollup_level", *levels.columns[:-1])
+    level = F.expr("if(grouping(city) = 0, 'city', 'region') AS rollup_level")
+    places = cities.groupingSets([PLACE, ["region"]], *PLACE).agg(*aggregates, level)
+    # Unlike a rollup's, this total has its row even for an empty log. It reuses the shuffle of the cities.
+    total = cities.agg(*aggregates, F.expr("'total' AS rollup_level"))
+    return places.unionByName(total, allowMissingColumns=True).select("rollup_level", *places.columns[:-1])
 
 
 def funnel_with_subtotals(log: DataFrame) -> DataFrame:
     """Measures and rates of every city, every region and the whole log."""
-    return with_rates(by_place_level(funnel(log, *PLACE), *summed(*MEASURES)))
+    return with_rates(by_place_level(funnel(log, *PLACE), *summed(*MEASURES)).fillna(0, list(COUNTS)))
 
 
 def funnel_by_area(log: DataFrame, library: DataFrame) -> DataFrame:

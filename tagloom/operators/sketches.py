@@ -35,7 +35,7 @@ def _sort_key(*columns: str) -> Column:
 def region_reach(log: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct main ids of every city, every region and the whole log."""
     cities = device_rows(log).groupBy(*PLACE).agg(F.expr("count(*) AS row_count"), F.expr(_DEVICES))
-    return by_place_level(cities, *summed("row_count"), F.expr(f"{_REACH} AS reach"))
+    return by_place_level(cities, *summed("row_count"), F.expr(f"{_REACH} AS reach")).fillna(0, ["row_count"])
 
 
 def daily_tag_sketches(log: DataFrame, library: DataFrame) -> DataFrame:
@@ -136,7 +136,9 @@ def heavy_ids(log: DataFrame, one_in: int = 1000) -> DataFrame:
         log.select((F.spark_partition_id() % _MERGE_GROUPS).alias("group"), F.explode(id_values()).alias("value"))
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"))
-        .selectExpr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_values}) AS top")
+        # Combining no sketches at all is an error. With a constant key, no input makes no group.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_values}) AS top"))
         .selectExpr("inline_outer(top) AS (id_value, estimated_rows)")
         .where(f"estimated_rows * {one_in} >= {rows}")
     )

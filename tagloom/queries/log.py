@@ -39,7 +39,7 @@ def log_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOG_COLUMN_CHECK_SQL = f"""
-    SELECT column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+    SELECT column_name, count(is_row) AS row_count, count(is_row) - count(value) AS null_count,
            count(*) FILTER (NOT {filled("value")}) AS blank_count,
            count(*) FILTER (CASE
                WHEN column_name = 'longitude' THEN number NOT BETWEEN -180 AND 180
@@ -49,7 +49,8 @@ LOG_COLUMN_CHECK_SQL = f"""
                WHEN column_name IN ('winprice', 'adpayment') THEN number < 0 OR NOT isfinite(number)
            END) AS invalid_count
     FROM (SELECT *, try_cast(value AS DOUBLE) AS number
-          FROM (SELECT COLUMNS(*)::VARCHAR FROM ad_log) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))
+          FROM (SELECT COLUMNS(*)::VARCHAR, true AS is_row FROM ad_log UNION ALL BY NAME SELECT NULL AS is_row)
+          UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (is_row)))))
     GROUP BY ALL"""
 
 

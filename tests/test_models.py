@@ -6,7 +6,9 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tagloom.models.clusters import cluster_vectors, unit_vectors
 from tagloom.models.quality import classifier_quality
 from tagloom.plans.models import cluster_interests, estimate_win_prices, find_lookalikes, predict_show_clicks
 from tagloom.queries import models
@@ -153,6 +155,16 @@ def test_interest_clusters(spark, data, learnable):
         assert count - (squares / sizes).sum() <= 0.92 * around_mean
 
 
+def test_clusters_do_not_depend_on_the_order_or_partitioning_of_rows(spark):
+    weights = spark.sql("""
+        SELECT string(id DIV 5) AS identity_id, 'KW' || pmod(xxhash64(id), 40) AS tag, count(*) AS weight
+        FROM range(2000) GROUP BY ALL""")
+    vectors = unit_vectors(weights)
+    shuffled = vectors.withColumn("vector", F.reverse("vector")).repartition(3)
+    assert_same_rows(*(cluster_vectors(rows, count=4).drop("vector") for rows in (vectors, shuffled)))
+    assert cluster_vectors(vectors.where("false")).isEmpty()
+
+
 def test_keyword_suggestions(spark, data, learnable):
     dated_keywords = statement(f"""
         SELECT DISTINCT identity_id, tag, ts < '{INTEREST_SPLIT}' AS early

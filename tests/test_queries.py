@@ -29,10 +29,21 @@ def test_strategies_for_huge_tables_give_the_same_rows(spark, odd_data, as_on_a_
     assert_same_rows(QUERIES[name](spark, str(odd_data)), run_sql(statement_of(name), odd_data))
 
 
-@pytest.mark.parametrize("name", ["daily_reports", "tag_profiles", "nightly_run", "denied_id_spread"])
+@pytest.mark.parametrize(
+    "name", ["daily_reports", "tag_profiles", "nightly_run", "denied_id_spread", "approx_heavy_ids"]
+)
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert QUERIES[name](spark, str(write_tables(tmp_path, {}))).isEmpty()
 
 
+def test_totals_of_an_empty_log_are_zero(spark, tmp_path):
+    folder = write_tables(tmp_path, {})
+    for name, row_count in [("ads_kpi_rollup", 1), ("log_column_check", 35)]:
+        totals = QUERIES[name](spark, str(folder)).toArrow()
+        assert totals.num_rows == row_count
+        assert_same_rows(totals, run_sql(statement_of(name), folder))
+    assert QUERIES["approx_region_reach"](spark, str(folder)).collect() == [("total", None, None, 0, 0)]
+
+
 def test_every_query_says_what_it_returns():
     assert [name for name, query in QUERIES.items() if not inspect.getdoc(query)] == []

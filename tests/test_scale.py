@@ -10,7 +10,8 @@ from tagloom.operators.areas import with_area
 from tagloom.operators.identity import rows_without_id
 from tagloom.operators.log_lines import parse_lines
 from tagloom.operators.ordering import top_per_group, with_position, with_previous
-from tagloom.operators.reports import PLACE, funnel
+from tagloom.operators.reports import PLACE, funnel, funnel_with_subtotals
+from tagloom.operators.sketches import region_reach
 from tagloom.operators.skew import fits_broadcast, lookup_join, pairs_sharing, spread
 from tagloom.queries.inputs import Inputs
 from tagloom.settings import BROADCAST_BYTES
@@ -98,6 +99,13 @@ def test_reports_and_cells_read_only_their_columns_and_run_no_python(spark, odd_
         assert plan.count("hashpartitioning") <= 1
 
 
+@pytest.mark.parametrize("subtotals", [funnel_with_subtotals, region_reach])
+def test_all_levels_of_a_report_share_one_scan(spark, odd_data, capsys, subtotals):
+    levels = subtotals(Inputs(spark, odd_data).log)
+    levels.collect()
+    assert plan_of(levels, capsys, "simple").split("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_loading_and_tagging_generate_methods_that_the_jit_compiles(spark, odd_data, capsys):
     data = Inputs(spark, odd_data)
     for rows in (parse_lines(data.table("lines")), data.weights, data.members, rows_without_id(data.log)):
