@@ -25,6 +25,7 @@ from tagloom.sources.scratch import materialize
 from tagloom.sources.spec import TableSpec
 from tagloom.sources.tables import Table, require_table
 
+LOG_END = TableSpec("received_until timestamp_ntz")
 LOG_BY_RUN = LOG.plus("run_date date", partition_by=("run_date",))
 PROFILE_SUMMARY = TableSpec(
     "identity_id string, id_count bigint, log_rows bigint, tag_count bigint, total_weight double"
@@ -54,6 +55,13 @@ class _Night:
         return rows.selectExpr("*", f"DATE '{self.run_date}' AS run_date")
 
 
+def _end_of_log(night: _Night, log: DataFrame, merged_until: str | None) -> str:
+    """When the night's last row was received. Rows that land between a stop and a restart wait for the next night."""
+    latest = f"greatest(max(received_at), TIMESTAMP_NTZ '{merged_until or date.min}') AS received_until"
+    end = night.stage("log_end", LOG_END, lambda table: table.replace(log.selectExpr(latest)))
+    return end.selectExpr("string(received_until)").first()[0]
+
+
 def _load_new_lines(night: _Night, loaded: Table, lines: DataFrame, log: DataFrame) -> None:
     parsed = materialize(parse_lines(lines))
     night.table("rejected_lines", REJECTED_LINES).upsert(rejected_lines(parsed))
@@ -104,8 +112,12 @@ def run_night(
     answers, decay = require_table(spark, replies, GEOCODER_REPLIES), Decay(factor, threshold)
     night = _Night(spark, target, run_date)
     last_profiles = night.table("profiles", MERGED_PROFILES)
+    if (last_begun := night.table("log_end", LOG_END).last_step) not in (None, last_profiles.last_step):
+        raise ValueError(f"the night of {last_begun} isn't finished; run it again first")
     earlier, merged_until = history_before(last_profiles, history), last_profiles.notes.get("merged_until")
 
+    received_until = _end_of_log(night, collected, merged_until)
+    collected = collected.where(f"received_at <= TIMESTAMP_NTZ '{received_until}'")
     loaded = night.stage("loaded_log", LOG_BY_RUN, lambda table: _load_new_lines(night, table, raw, collected))
     rows = _tonights_log(night, collected, loaded, merged_until)
 
@@ -131,9 +143,7 @@ def run_night(
 
     def merge_profiles(table: Table) -> None:
         weights = merged_weights(rows, areas, earlier, identities, run_date, decay)
-        newest = collected.selectExpr("string(max(received_at))").first()[0]
-        profiles = as_profiles(weights, rows, earlier, identities, run_date)
-        table.replace(profiles, merged_until=max(newest or "", merged_until or str(date.min)))
+        table.replace(as_profiles(weights, rows, earlier, identities, run_date), merged_until=received_until)
 
     merged = night.stage("profiles", MERGED_PROFILES, merge_profiles)
     night.stage("profile_summary", PROFILE_SUMMARY, lambda table: table.replace(_summarize(merged, rows, identities)))

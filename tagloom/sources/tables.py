@@ -75,6 +75,11 @@ class Table:
     def exists(self) -> bool:
         return self._manifest.schema is not None
 
+    @property
+    def last_step(self) -> int | str | None:
+        """The step that published these rows."""
+        return self._manifest.step
+
     @property
     def notes(self) -> dict:
         """What the writer recorded together with these rows."""
@@ -116,7 +121,7 @@ class Table:
         """The version folders that neither the table, a repeat of its last step nor a running write needs."""
         if not self.managed:
             return []
-        needed = {*self.folders(), *Table(self.spark, self.location, step=self._manifest.step).folders()}
+        needed = {*self.folders(), *Table(self.spark, self.location, step=self.last_step).folders()}
         unpublished = f"{_VERSION}={self._last_number + 1:010d}"
         versions = (name for name in self._files.names(self.location) if f"{_VERSION}=" < name < unpublished)
         return sorted({f"{self.location}/{version}" for version in versions} - needed)

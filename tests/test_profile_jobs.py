@@ -132,7 +132,7 @@ def test_a_stopped_night_resumes_and_the_next_night_adds_only_new_rows(spark, tm
         payloads = ["", *(json.dumps({"log_id": log_id} | received) for log_id in new_ids)]
         answer = json.dumps({"regeocode": {"businessAreas": [{"name": "Quay"}]}})
         tables = {
-            "ad_log": ROWS,
+            "ad_log": log,
             "log_lines": [{"line_id": n, "source_file": "f", "payload": text} for n, text in enumerate(payloads)],
             "geocoder_replies": [
                 {"reply_id": 1, "geohash": "s0000000", "fetched_at": NOON, "http_status": 200, "body": answer}
@@ -145,9 +145,12 @@ def test_a_stopped_night_resumes_and_the_next_night_adds_only_new_rows(spark, tm
         inputs = {name: data.location(name) for name in ("log", "lines", "replies", "history")}
         return run_night(spark, target=str(warehouse), run_date=run_date, factor=0.5, **inputs)
 
-    warehouse = tmp_path / "warehouse"
+    warehouse, tomorrow, log = tmp_path / "warehouse", TODAY + timedelta(days=1), list(ROWS)
     with stopping_before("identities"):
         night(TODAY, [1, 5])
+    with pytest.raises(ValueError, match=f"{TODAY} isn't finished"):
+        night(tomorrow, [])
+    log += log_rows({"log_id": 7, "imei": "late", "sex": "M", "received_at": NOON + timedelta(microseconds=1)})
     with stopping_before("profile_summary"):
         night(TODAY, [1, 5])
     assert "profiles" in night(TODAY, [1, 5])["skipped_stages"]
@@ -156,10 +159,10 @@ def test_a_stopped_night_resumes_and_the_next_night_adds_only_new_rows(spark, tm
     assert stored_weights(spark, warehouse / "profiles") == {("a1", tag): weight for tag, weight in first.items()}
     assert published(spark, warehouse / "profile_summary") == [("a1", 3, 3, 5, 10.0)]
 
-    tomorrow = TODAY + timedelta(days=1)
     assert night(tomorrow, [1, 5, 6])["skipped_stages"] == []
     second = {"KWcars": 3, "AQuay": 0.5, "GDF": 0.5, "PNNorth": 1.5, "CNAlton": 1.5}
-    assert stored_weights(spark, warehouse / "profiles") == {("a1", tag): weight for tag, weight in second.items()}
+    with_late_row = {("a1", tag): weight for tag, weight in second.items()} | {("late", "GDM"): 1}
+    assert stored_weights(spark, warehouse / "profiles") == with_late_row
     assert published(spark, warehouse / "loaded_log", "log_id", "run_date") == [(5, TODAY), (6, tomorrow)]
     assert published(spark, warehouse / "report_data_region", "report_date", "count") == [(TODAY, 1), (tomorrow, 1)]
     assert published(spark, warehouse / "rows_without_id", "log_id") == [(4,)]
