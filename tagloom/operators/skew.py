@@ -2,10 +2,10 @@
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tagloom.settings import broadcast_bytes, rows_per_task
 from tagloom.sources.files import file_sizes
@@ -20,11 +20,33 @@ _LEAST_TASK_BYTES = 128 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the files behind a table are small enough to broadcast it."""
-    budget = broadcast_bytes(stored.sparkSession)
-    totals = accumulate(file_sizes(stored.sparkSession, stored.inputFiles()), initial=0)
-    return all(total <= budget for total in totals)
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The room that a value takes in memory: a word, and its content if that has no fixed size."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.expr("0L"), lambda total, item: total + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        return F.expr("8L")
+    return F.expr("8L") + F.coalesce(content, F.lit(0))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are small enough to broadcast.
+
+    They are measured as they are in memory. The size of their files says little: it hides what compression
+    saved and what was exploded after the scan, and includes what was filtered out.
+    """
+    budget = broadcast_bytes(rows.sparkSession)
+    if budget <= 0:
+        return False
+    row_bytes = 8 + sum(_bytes_of(rows[position], field.dataType) for position, field in enumerate(rows.schema))
+    return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= budget
 
 
 def spread(stored: DataFrame, row_id: str) -> DataFrame:
@@ -64,10 +86,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a table that has few rows per key.
 
-    ``lookup`` must be a stored table or about as large as one, because its size is judged by its
-    files; ``materialize`` anything else first. A small one is broadcast. Otherwise both sides are
-    shuffled, with hot and null keys spread over many tasks. ``keys_like`` may give a frame with the
-    same keys as ``rows`` that is cheaper to sample. ``how`` is inner, left, left_semi or left_anti.
+    ``lookup`` is measured before it is joined, so ``materialize`` one that is costly to compute. A small
+    one is broadcast. Otherwise both sides are shuffled, with hot and null keys spread over many tasks.
+    ``keys_like`` may give a frame with the same keys as ``rows`` that is cheaper to sample. ``how`` is
+    inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
@@ -85,6 +107,7 @@ def lookup_join(
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_tasks")
     every_salt = F.expr("explode(sequence(0, coalesce(_tasks, 1) - 1))")
     copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_tasks")
+    # The lookup has proved too large, but Spark would judge it by its compressed files and might broadcast it.
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -96,7 +119,7 @@ def pairs_sharing(rows: DataFrame, key: str, item: str) -> DataFrame:
     """
     block_size = math.isqrt(rows_per_task(rows.sparkSession))
     shared = rows.groupBy(key).count().where("count > 1").selectExpr(key, f"ceil(count / {block_size}) AS blocks")
-    placed = materialize(lookup_join(rows, shared, key))
+    placed = materialize(lookup_join(rows, materialize(shared), key))
 
     def side(own: str, other: str) -> DataFrame:
         return placed.selectExpr(

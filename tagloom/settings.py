@@ -12,7 +12,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest stored size of a table that may be broadcast; -1 if the session forbids broadcasts."""
+    """The largest uncompressed size of a table that may be broadcast; -1 if the session forbids broadcasts."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_BYTES, str(16 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
