@@ -85,6 +85,14 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy(), offsets
 
 
+def positions_in(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each of some distinct words stands among many known ones, or -1. Only the few are put in a hash table."""
+    found = pc.index_in(known, words).fill_null(-1).to_numpy()
+    places = np.full(len(words), -1)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return places
+
+
 def hashed(words: pa.Array) -> np.ndarray:
     values = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
@@ -120,10 +128,7 @@ class TokenCache:
         """The token ids of texts in the form of ``split_words``, and the texts' offsets among them."""
         if self._words is None or len(self._words) > self._capacity:
             self._words, self._ids = pa.array([], vocabulary.type), pa.array([], pa.list_(pa.int32()))
-        # Probing with the cached words builds a hash table only of the chunk's words, which are far fewer.
-        found = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        places = positions_in(vocabulary, self._words)
         if (new := np.flatnonzero(places < 0)).size:
             places[new] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
