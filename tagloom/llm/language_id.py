@@ -54,7 +54,7 @@ def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words' features of one level, and the word that each belongs to."""
     if level == _WORDS:
         return hashed(words).view(np.int64), np.arange(len(words))
-    points, offsets = code_points(padded(words))
+    points, offsets = code_points(padded(words) if level > 1 else words)
     counts = np.maximum(np.diff(offsets) - level + 1, 0)
     starts = ranges(offsets[:-1], counts)
     hashes = np.zeros(len(starts), np.uint64)
