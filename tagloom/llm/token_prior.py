@@ -31,11 +31,10 @@ class TokenPrior:
         self.class_chances = (chances + shared_out).astype(np.float32)
 
     def _cluster(self, previous: np.ndarray, following: np.ndarray, counts: np.ndarray, classes: int) -> np.ndarray:
-        """K-means by likelihood, starting from the most frequent tokens: each token joins the class that best
-        predicts what stands before it."""
-        size = len(self.by_frequency)
+        """The most frequent tokens get a class each. Any other joins the one that best predicts its predecessors."""
+        size, seeds = len(self.by_frequency), self.by_frequency[:classes]
         class_of = np.full(size, -1)
-        class_of[self.by_frequency[:classes]] = np.arange(classes)
+        class_of[seeds] = np.arange(classes)
         usual = (np.bincount(previous, counts, size) + 1) / (counts.sum() + size)
         for _ in range(_CLUSTERING_STEPS):
             fits, of_pair = [], class_of[following]
@@ -44,6 +43,7 @@ class TokenPrior:
                 likelihood = np.log(0.99 * before / max(before.sum(), 1) + 0.01 * usual)
                 fits.append(np.bincount(following, counts * likelihood[previous], size))
             class_of = np.argmax(fits, axis=0)
+            class_of[seeds] = np.arange(classes)
         return class_of
 
     def chance(self, previous: np.ndarray, following: np.ndarray) -> np.ndarray:
