@@ -10,6 +10,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 
@@ -50,14 +51,18 @@ def _prefix_tree(examples: Sequence[bytes]) -> tuple[_State, Counter]:
     return root, wild
 
 
+def _gap(left: _State, right: _State) -> float:
+    """The largest difference between the shares that a symbol has in two states."""
+    n, m = left.counts.total(), right.counts.total()
+    return max(abs(left.counts[symbol] / n - right.counts[symbol] / m) for symbol in {*left.counts, *right.counts})
+
+
 def _compatible(kept: _State, tree: _State, significance: float) -> bool:
     """Whether no symbol's share differs, by Hoeffding's bound, in these states or any pair of their successors."""
     margin, pending = math.sqrt(math.log(2 / significance) / 2), [(kept, tree)]
     while pending:
         left, right = pending.pop()
-        n, m = left.counts.total(), right.counts.total()
-        gap = max(abs(left.counts[symbol] / n - right.counts[symbol] / m) for symbol in {*left.counts, *right.counts})
-        if gap > margin * (n**-0.5 + m**-0.5):
+        if _gap(left, right) > margin * (left.counts.total() ** -0.5 + right.counts.total() ** -0.5):
             return False
         pending += [(left.children[edge], child) for edge, child in right.children.items() if edge in left.children]
     return True
@@ -74,12 +79,13 @@ def _fold(kept: _State, tree: _State) -> None:
 
 
 def _merged_states(root: _State, significance: float) -> dict[_State, int]:
-    """Merge the tree's states, best supported first, each into the first compatible one. Numbers those left."""
+    """Merge the tree's states, best supported first, each into the nearest compatible one. Numbers those left."""
     kept = {root: 0}
     while frontier := [(state, edge) for state in kept for edge, child in state.children.items() if child not in kept]:
         parent, symbol = max(frontier, key=lambda edge: edge[0].counts[edge[1]])
         tree = parent.children[symbol]
-        if twin := next((state for state in kept if _compatible(state, tree, significance)), None):
+        by_likeness = sorted(kept, key=partial(_gap, tree))
+        if twin := next((state for state in by_likeness if _compatible(state, tree, significance)), None):
             parent.children[symbol] = twin
             _fold(twin, tree)
         else:
