@@ -125,7 +125,8 @@ def _pack(batches: Iterator[pa.RecordBatch], capacity: int, open_bins: int) -> I
         lengths = batch["length"].fill_null(0).to_numpy()
         if ((lengths < 0) | (lengths > capacity)).any():
             raise ValueError(f"pieces must have 0 to {capacity} tokens")
-        order = np.lexsort((-lengths, np.arange(len(lengths)) // open_bins))
+        run = np.linspace(0, -(-len(lengths) // open_bins), len(lengths), endpoint=False, dtype=int)
+        order = np.lexsort((-lengths, run))
         numbers, offsets = np.empty((2, len(lengths)), np.int64)
         for row, length in zip(order.tolist(), lengths[order].tolist()):
             numbers[row], offsets[row] = bins.place(length)
@@ -138,7 +139,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: i
 
     The pieces are shuffled into evenly sized streams. A stream keeps ``open_bins`` sequences open, puts
     each piece into the one where it leaves the least room, and closes the fullest when there is one too
-    many. Each run of ``open_bins`` pieces arrives longest first, which leaves the short ones to fill gaps.
+    many. Each run of up to ``open_bins`` pieces arrives longest first, which leaves the short ones to fill gaps.
     A hash of the whole row orders the stream and breaks ties, so a task that runs again packs alike.
 
     Repeated rows each get a place, a null length takes no room, and no pieces give no rows. Other columns
