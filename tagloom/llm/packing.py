@@ -134,7 +134,7 @@ def _pack(batches: Iterator[pa.RecordBatch], capacity: int, open_bins: int) -> I
         yield placed.append_column("offset", pa.array(offsets))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = 1024) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = 4096) -> DataFrame:
     """Add to each piece, by its ``length``, a ``sequence_id`` and its ``offset`` there, without gaps.
 
     The pieces are shuffled into evenly sized streams. A stream keeps ``open_bins`` sequences open, puts
