@@ -17,8 +17,9 @@ import numpy as np
 # Strings are ASCII. Two more symbols stand for the end of a string and for any character without its own edge.
 END, WILDCARD = 128, 129
 
-# A character gets its own edge if it follows in this share of a state's examples, and in this many at least.
-_LITERAL_SHARE, _LITERAL_EXAMPLES = 0.3, 5
+# A character gets its own edge if it follows in this share of a state's examples, and if its frequency in the
+# whole format would bring that about by chance at most this often.
+_LITERAL_SHARE, _LITERAL_CHANCE = 0.3, 1e-5
 # The count that each character is given among the wildcard's before any is seen.
 _UNSEEN_COUNT = 0.01
 
@@ -29,17 +30,28 @@ class _State:
     children: dict[int, "_State"] = field(default_factory=dict)
 
 
+def _is_literal(count: int, total: int, frequency: float) -> bool:
+    """Judges by a bound on the binomial tail: the ways to choose the examples, times the chance of each way."""
+    if count < _LITERAL_SHARE * total:
+        return False
+    return math.log(math.comb(total, count)) + count * math.log(frequency) <= math.log(_LITERAL_CHANCE)
+
+
 def _prefix_tree(examples: Sequence[bytes]) -> tuple[_State, Counter]:
     """The tree's root, and the characters that took wildcard edges."""
-    root, wild = _State(), Counter()
+    root, wild, overall = _State(), Counter(), Counter(b"".join(examples))
     pending = [(root, 0, examples)]
     while pending:
         state, depth, strings = pending.pop()
         symbols = [string[depth] if depth < len(string) else END for string in strings]
-        seen, enough = Counter(symbols), max(_LITERAL_EXAMPLES, _LITERAL_SHARE * len(strings))
+        own = {
+            symbol
+            for symbol, count in Counter(symbols).items()
+            if symbol == END or _is_literal(count, len(strings), overall[symbol] / overall.total())
+        }
         branches = defaultdict(list)
         for string, symbol in zip(strings, symbols):
-            if symbol != END and seen[symbol] < enough:
+            if symbol not in own:
                 wild[symbol] += 1
                 symbol = WILDCARD
             branches[symbol].append(string)
