@@ -140,6 +140,8 @@ def _weigh_ngrams(rows: pa.Table, sizes: np.ndarray, limit: int) -> pa.Table:
 
 
 def _choose_features(examples: DataFrame, sizes: np.ndarray, limit: int) -> NgramFeatures:
+    if not sizes.all():
+        return NgramFeatures(np.empty(0, np.int64), np.empty(0))
     best = (
         examples.mapInArrow(_count_ngrams, "first bigint, counts binary")
         .groupBy("first")
@@ -167,16 +169,15 @@ def train_toxicity(examples: DataFrame, max_features: int = 4096, penalty: float
     """Fit a model on a ``labelled_sample``, giving both classes the same total weight.
 
     Spark counts the n-grams and computes the features. Only the sample's values of the ``max_features``
-    most telling n-grams are gathered for the regression. Without examples of both classes, all texts get
-    one score: above 0.5 if there are only toxic examples, and otherwise below it.
+    most telling n-grams are gathered for the regression. If no n-gram tells the classes apart, or one has no
+    example, all texts get one score, which is above 0.5 only if most examples are toxic.
     """
     found = dict(examples.groupBy("toxic").count().collect())
     sizes = np.array([found.get(0, 0), found.get(1, 0)])
-    if not sizes.all():
-        no_features = NgramFeatures(np.empty(0, np.int64), np.empty(0))
-        return ToxicityModel(no_features, np.empty(0), math.log((sizes[1] + 0.5) / (sizes[0] + 1)))
-
     features = _choose_features(examples, sizes, max_features)
+    if not features.hashes.size:
+        return ToxicityModel(features, np.empty(0), math.log((sizes[1] + 0.5) / (sizes[0] + 1)))
+
     sparse = chunked_udf(partial(_sparse_rows, features), "features array<int>, values array<float>", _CHUNK_BYTES)
     rows = examples.select(sparse("text").alias("row"), "toxic", F.xxhash64("text").alias("order"))
     rows = rows.select("row.*", "toxic", "order").toArrow().sort_by("order")
