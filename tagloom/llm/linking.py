@@ -9,7 +9,6 @@ component then meet its other blocks.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
