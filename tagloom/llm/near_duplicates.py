@@ -123,18 +123,21 @@ def _thin_out_crowds(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, sim
     if crowds.isEmpty():
         return buckets
     sets = materialize(_with_shingles(nodes.join(crowds, "node", "left_semi"), texts, similarity))
-    entries = sets.select("node", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("group"))
-    repeated = materialize(entries.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"))
-    from_last = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), F.desc("group")))
+    entries = sets.select("node", F.explode("shingles").alias("group"))
+    counted = entries.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("node"))
+    rare = materialize(counted.where(~is_crowd))
+    # Frequent shingles come last in every set, so they needn't be joined back. Unique ones come first.
+    unique = rare.where("size = 1").groupBy("node", "size").agg(F.count("*").alias("shingles"))
+    repeated = lookup_join(entries, rare.where("size > 1").drop("node"), "group").withColumn("shingles", F.lit(1))
+    place = F.sum("shingles").over(Window.partitionBy("node").orderBy("size", "group"))
     shared, of = similarity.threshold.as_integer_ratio()
-    first_parts = materialize(
-        lookup_join(entries, repeated, "group")
-        .withColumn("from_last", from_last)
-        .where(f"from_last * {of}L >= n_shingles * {shared}L")
-    )
-    staying = crowds.join(first_parts.where(is_crowd), "node", "left_semi")
-    rare = _shared_buckets(first_parts.where(~is_crowd).select("group", "node"))
-    return materialize(buckets.where(~is_crowd).unionByName(staying).unionByName(rare))
+    first_part = f"size(shingles) * {of - shared}L DIV {of}L + 1 AS first_part"
+    ranked = unique.unionByName(repeated, allowMissingColumns=True).withColumn("place", place)
+    ranked = materialize(ranked.join(sets.selectExpr("node", first_part), "node"))
+
+    staying = crowds.join(ranked.where("place >= first_part"), "node", "left_anti")
+    small = _shared_buckets(ranked.where("size > 1 AND place <= first_part").select("group", "node"))
+    return materialize(buckets.where(~is_crowd).unionByName(staying).unionByName(small))
 
 
 def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
