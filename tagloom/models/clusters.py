@@ -1,90 +1,82 @@
-"""Interest segments by k-means on keyword vectors.
+"""Interest segments by k-means on keyword vectors, with one dimension per exact tag.
 
-Keywords are hashed to a fixed number of dimensions, which bounds every vector and every centre. An
-iteration is one scan of the vectors, of which each task passes on only its sums. Coordinates are whole
-millionths and the start isn't random, so the clusters, unlike MLlib's, don't depend on how the rows
-are ordered or partitioned.
+Vectors and centres are both tables keyed by tag, so neither a person's keywords nor the vocabulary has to fit
+in one place. Coordinates are whole millionths and the start isn't random, so the clusters, unlike MLlib's,
+don't depend on how the rows are ordered or partitioned.
 """
 
-import numpy as np
-import pyarrow as pa
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.models.centres import DIMENSIONS, cluster_sums, nearest_centres
 from tagloom.operators.ordering import top_per_group
+from tagloom.operators.skew import lookup_join
 from tagloom.sources.scratch import materialize
 
+# K-means ends with the first pass that removes less than this share of the squared distances.
+TOLERANCE = 0.002
+
 _UNIT = 1_000_000
 
 
 def unit_vectors(weights: DataFrame, min_keywords: int = 3) -> DataFrame:
-    """A stored table of the identities with enough keywords, and their weights scaled to length 1.
-
-    A ``vector`` lists each ``dimension`` that isn't 0 with its value ``x`` and a ``tag`` that stands for it.
-    """
-    coordinate = f"struct(it.dimension, floor(sqrt(pow(it.weight, 2) / squares) * {_UNIT}) AS x, it.tag)"
-    return materialize(
-        weights.groupBy("identity_id", F.expr(f"int(pmod(xxhash64(tag), {DIMENSIONS})) AS dimension"))
-        .agg(F.expr("count(*) AS keywords"), F.expr("sum(weight) AS weight"), F.expr("min(tag) AS tag"))
-        .groupBy("identity_id")
-        .agg(
-            F.expr("sum(keywords) AS keyword_count"),
-            F.expr("sum(pow(weight, 2)) AS squares"),
-            F.expr("collect_list(struct(dimension, weight, tag)) AS weights"),
-        )
-        .where(f"keyword_count >= {min_keywords}")
-        .selectExpr("identity_id", "keyword_count", f"transform(weights, it -> {coordinate}) AS vector")
+    """A stored table of the identities with enough keywords: each ``tag`` and its weight ``x``, scaled to length 1."""
+    weights = materialize(weights.select("identity_id", "tag", "weight"))
+    squares = F.expr("double(sum(CAST(weight AS DECIMAL(18)) * CAST(weight AS DECIMAL(18)))) AS squares")
+    lengths = weights.groupBy("identity_id").agg(F.expr("count(*) AS keyword_count"), squares)
+    scaled = lookup_join(weights, materialize(lengths.where(f"keyword_count >= {min_keywords}")), "identity_id")
+    x = f"floor(sqrt(pow(weight, 2) / squares) * {_UNIT}) AS x"
+    return materialize(scaled.selectExpr("identity_id", "keyword_count", "tag", x))
+
+
+def _assign(vectors: DataFrame, centres: DataFrame, clusters: list[int]) -> DataFrame:
+    """Each identity's nearest ``cluster_id`` and its squared ``distance``, which is 1 + c.c - 2 x.c."""
+    lengths = centres.selectExpr(*(f"sum(c{n} * c{n})" for n in clusters)).first()
+    products = (F.expr(f"coalesce(sum(x * c{n}), 0) AS product{n}") for n in clusters)
+    options = ", ".join(
+        f"struct({_UNIT**2 + length}L - 2 * product{n} AS distance, {n} AS cluster_id)"
+        for n, length in zip(clusters, lengths)
     )
-
-
-def _first_centres(vectors: DataFrame, count: int) -> np.ndarray:
-    """One centre on the axis of each of the heaviest keywords."""
-    totals = vectors.selectExpr("inline(vector)").groupBy("dimension").agg(F.expr("sum(x) AS total"))
-    heaviest = [row.dimension for row in totals.orderBy(F.desc("total"), "dimension").take(count)]
-    centres = np.zeros((DIMENSIONS, len(heaviest)), np.int64)
-    centres[heaviest, range(len(heaviest))] = _UNIT
-    return centres
-
-
-def _means(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of the vectors that are nearest to it, if there are any."""
-    sums = (
-        vectors.select("vector")
-        .mapInArrow(lambda batches: cluster_sums(batches, centres), "dimension bigint, cluster bigint, total bigint")
-        .groupBy("dimension", "cluster")
-        .agg(F.expr("sum(total) AS total"))
-        .toArrow()
+    return materialize(
+        lookup_join(vectors, centres, "tag", "left")
+        .groupBy("identity_id", "keyword_count")
+        .agg(*products)
+        .selectExpr("identity_id", "keyword_count", f"inline(array(array_min(array({options}))))")
     )
-    totals = np.zeros((DIMENSIONS + 1, centres.shape[1]), np.int64)
-    totals[sums["dimension"].to_numpy(), sums["cluster"].to_numpy()] = sums["total"].to_numpy()
-    sizes = totals[DIMENSIONS]
-    return np.where(sizes > 0, totals[:DIMENSIONS] // np.maximum(sizes, 1), centres)
 
 
-def cluster_vectors(vectors: DataFrame, count: int = 12, iterations: int = 3) -> DataFrame:
-    """Add each vector's ``cluster_id``, from 0 to ``count`` - 1."""
-    centres = _first_centres(vectors, count)
-    for _ in range(iterations):
-        centres = _means(vectors, centres)
+def with_cluster(vectors: DataFrame, clustered: DataFrame) -> DataFrame:
+    return lookup_join(vectors, clustered.select("identity_id", "cluster_id"), "identity_id")
 
-    @F.arrow_udf("int")
-    def cluster_of(vector: pa.Array) -> pa.Array:
-        return pa.array(nearest_centres(vector, centres), pa.int32())
 
-    return vectors.withColumn("cluster_id", cluster_of("vector"))
+def cluster_vectors(vectors: DataFrame, count: int = 12, tolerance: float = TOLERANCE) -> DataFrame:
+    """A stored table of each identity's ``keyword_count`` and ``cluster_id``, from 0 to ``count`` - 1.
 
-
-def describe_clusters(clustered: DataFrame, keywords: int = 10) -> DataFrame:
+    The first centres lie on the axes of the heaviest keywords.
+    """
+    totals = vectors.groupBy("tag").agg(F.expr("sum(x) AS total"))
+    heaviest = [row.tag for row in totals.orderBy(F.desc("total"), "tag").take(count)] or [""]
+    axes = vectors.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(heaviest)).alias("axis", "tag"))
+    clusters, distances = list(range(len(heaviest))), math.inf
+    centres = axes.selectExpr("tag", *(f"if(axis = {n}, {_UNIT}L, 0) AS c{n}" for n in clusters))
+    while True:
+        clustered = _assign(vectors, materialize(centres), clusters)
+        found = clustered.groupBy("cluster_id").agg(F.count("*"), F.expr(f"sum(distance DIV {_UNIT})")).collect()
+        before, distances = distances, sum(total for *_, total in found)
+        if before - distances <= tolerance * distances or not found:
+            return clustered.drop("distance")
+        clusters = sorted(n for n, *_ in found)
+        means = (F.expr(f"sum(if(cluster_id = {n}, x, 0)) DIV {size} AS c{n}") for n, size, _ in sorted(found))
+        centres = with_cluster(vectors, clustered).groupBy("tag").agg(*means)
+
+
+def describe_clusters(vectors: DataFrame, clustered: DataFrame, keywords: int = 10) -> DataFrame:
     """Each cluster's ``size`` and its ``leading_keywords``, heaviest first."""
-    sums = (
-        clustered.selectExpr("cluster_id", "posexplode(vector) AS (at, coordinate)")
-        .groupBy("cluster_id", "coordinate.tag")
-        .agg(F.expr("sum(coordinate.x) AS total"), F.expr("count_if(at = 0) AS members"))
-    )
+    sums = with_cluster(vectors, clustered).groupBy("cluster_id", "tag").agg(F.expr("sum(x) AS total"))
     leading = (
         top_per_group(sums, ["cluster_id"], [F.desc("total"), "tag"], keywords, "place")
         .groupBy("cluster_id")
         .agg(F.expr("sort_array(collect_list(struct(place, tag))).tag AS leading_keywords"))
     )
-    return sums.groupBy("cluster_id").agg(F.expr("sum(members) AS size")).join(leading, "cluster_id")
+    return clustered.groupBy("cluster_id").agg(F.expr("count(*) AS size")).join(leading, "cluster_id")

@@ -1,48 +1,44 @@
-"""Suggesting keywords that a person is likely to show next: people with your main interests also have these."""
+"""Suggesting keywords that a person is likely to show next: people with interests like yours also have these."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.models.quality import exact_sum_sql
+from tagloom.models.clusters import cluster_vectors, unit_vectors, with_cluster
 from tagloom.operators.ordering import top_per_group, with_position
 from tagloom.operators.skew import lookup_join
 from tagloom.sources.scratch import materialize
 
+_EVERYBODY = -1
 
-def suggest_keywords(weights: DataFrame, count: int = 5, interests: int = 5, neighbours: int = 25) -> DataFrame:
+
+def _rankings(held: DataFrame) -> DataFrame:
+    """Each tag's ``place`` by its number of holders, within each ``cluster_id`` and among everybody."""
+    holders = held.selectExpr(f"explode(array(cluster_id, {_EVERYBODY})) AS cluster_id", "tag")
+    holders = materialize(holders.groupBy("cluster_id", "tag").count())
+    numbered = materialize(with_position(holders, ["cluster_id", F.desc("count"), "tag"], "position"))
+    # One row per cluster.
+    starts = F.broadcast(numbered.groupBy("cluster_id").agg(F.expr("min(position) - 1 AS start")))
+    return numbered.join(starts, "cluster_id").selectExpr("cluster_id", "position - start AS place", "tag")
+
+
+def suggest_keywords(weights: DataFrame, count: int = 5, interest_groups: int = 32) -> DataFrame:
     """For each identity, ``count`` tags that it lacks, by ``tag_rank``; fewer only if there are no more.
 
-    The model is the ``neighbours`` tags most often held by the people who have a tag among their strongest
-    ``interests``. Relating tags to these few, and not to all other tags of a person, keeps the work
-    linear in the profiles. Tags that the model doesn't propose follow in order of popularity.
+    People are grouped by all their keywords. Each is offered the tags that most people of their group hold,
+    and once those run out, the tags that most people hold at all. Every tag of every person counts and every
+    tag can be suggested, while the work stays linear in the profiles: no two tags are ever paired.
     """
-    held = materialize(weights.select("identity_id", "tag", "weight"))
-    popularity = with_position(held.groupBy("tag").count(), [F.desc("count"), "tag"], "place").select("tag", "place")
-    # From here on a tag goes by its place in popularity.
-    popularity = materialize(popularity)
-    held = lookup_join(held, popularity, "tag").drop("tag")
-
-    strongest = top_per_group(held, ["identity_id"], [F.desc("weight"), "place"], interests, "_rank")
-    main = materialize(strongest.selectExpr("identity_id", "place AS interest"))
-    together = lookup_join(held, main, "identity_id").groupBy("interest", "place").count()
-    # Everybody with an interest holds that tag itself, so the greatest count is their number.
-    model = materialize(
-        top_per_group(together, ["interest"], [F.desc("count"), "place"], neighbours + 1, "_rank").selectExpr(
-            "interest", "place", "count / (max(count) OVER (PARTITION BY interest) + 5) AS chance"
-        )
+    vectors = unit_vectors(weights, min_keywords=1)
+    grouped = cluster_vectors(vectors, interest_groups)
+    # Among that many places of a ranking, enough are sure to be new to the identity.
+    wanted = grouped.selectExpr("*", f"explode(sequence(1, keyword_count + {count})) AS place").selectExpr(
+        "identity_id", "place", f"explode(array(cluster_id, {_EVERYBODY})) AS cluster_id"
     )
-
-    proposed = lookup_join(main, model, "interest").drop("interest")
-    # Among that many of the most popular tags, enough are sure to be new to the identity.
-    first_places = f"explode(sequence(1, count + {count})) AS place"
-    popular = held.groupBy("identity_id").count().selectExpr("identity_id", first_places)
-    owned = held.selectExpr("identity_id", "place", "true AS owned")
-    candidates = (
-        proposed.unionByName(popular, allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("identity_id", "place")
-        .agg(F.expr(f"{exact_sum_sql('chance')} AS score"), F.expr("bool_or(owned) AS owned"))
-        .where("owned IS NULL")
+    new_tags = (
+        lookup_join(wanted, _rankings(with_cluster(vectors, grouped)), ["cluster_id", "place"])
+        .groupBy("identity_id", "tag")
+        .agg(F.expr(f"min(struct(cluster_id = {_EVERYBODY}, place)) AS standing"))
+        .join(vectors, ["identity_id", "tag"], "left_anti")
     )
-    best = top_per_group(candidates, ["identity_id"], [F.desc_nulls_last("score"), "place"], count, "tag_rank")
-    return lookup_join(best, popularity, "place", keys_like=proposed).select("identity_id", "tag_rank", "tag")
+    best = top_per_group(new_tags, ["identity_id"], ["standing"], count, "tag_rank")
+    return best.select("identity_id", "tag_rank", "tag")

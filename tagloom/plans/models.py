@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.models.clicks import labelled_shows, predict_clicks, train_click_model
-from tagloom.models.clusters import cluster_vectors, describe_clusters, unit_vectors
+from tagloom.models.clusters import TOLERANCE, cluster_vectors, describe_clusters, unit_vectors
 from tagloom.models.lookalikes import clickers, most_clicked_order, resemblance, select_lookalikes
 from tagloom.models.prices import estimate_prices, price_error, priced_wins, train_price_model
 from tagloom.models.quality import classifier_quality
@@ -106,24 +106,35 @@ def find_lookalikes(
 
 @job
 def cluster_interests(
-    spark: SparkSession, log: str, target: str, clusters: int = 12, iterations: int = 3, identities: str | None = None
+    spark: SparkSession,
+    log: str,
+    target: str,
+    clusters: int = 12,
+    tolerance: float = TOLERANCE,
+    identities: str | None = None,
 ) -> None:
     """Group people by their keywords; <target>_summary has each cluster's size and leading keywords."""
     rows = require_table(spark, log, LOG)
     vectors = unit_vectors(weights_of_kinds(rows, identities_for(spark, rows, identities), "KW"))
-    clustered = cluster_vectors(vectors, clusters, iterations)
+    clustered = cluster_vectors(vectors, clusters, tolerance)
     side_by_side(
         spark,
-        lambda: publish(clustered.drop("vector"), target),
-        lambda: publish(describe_clusters(clustered), beside(target, "summary")),
+        lambda: publish(clustered, target),
+        lambda: publish(describe_clusters(vectors, clustered), beside(target, "summary")),
     )
 
 
 @job
 def suggest_keyword_tags(
-    spark: SparkSession, log: str, target: str, split_date: date, identities: str | None = None
+    spark: SparkSession,
+    log: str,
+    target: str,
+    split_date: date,
+    count: int = 5,
+    interest_groups: int = 32,
+    identities: str | None = None,
 ) -> None:
-    """Publish five new keyword tags for each person, learned from the rows before the split date."""
+    """Publish a few new keyword tags for each person, learned from the rows before the split date."""
     rows = require_table(spark, log, LOG)
     weights = weights_of_kinds(rows.where(_before(split_date)), identities_for(spark, rows, identities), "KW")
-    publish(suggest_keywords(weights), target)
+    publish(suggest_keywords(weights, count, interest_groups), target)

@@ -6,10 +6,10 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tagloom.models.clusters import cluster_vectors, unit_vectors
 from tagloom.models.quality import classifier_quality
+from tagloom.models.suggestions import suggest_keywords
 from tagloom.plans.models import cluster_interests, estimate_win_prices, find_lookalikes, predict_show_clicks
 from tagloom.queries import models
 from tagloom.queries.campaigns import STREAM_SHOW_CLICK_MATCH_SQL
@@ -160,11 +160,38 @@ def test_clusters_do_not_depend_on_the_order_or_partitioning_of_rows(spark):
         SELECT string(id DIV 5) AS identity_id, 'KW' || pmod(xxhash64(id), 40) AS tag, count(*) AS weight
         FROM range(2000) GROUP BY ALL""")
     vectors = unit_vectors(weights)
-    shuffled = vectors.withColumn("vector", F.reverse("vector")).repartition(3)
-    assert_same_rows(*(cluster_vectors(rows, count=4).drop("vector") for rows in (vectors, shuffled)))
+    assert_same_rows(*(cluster_vectors(rows, count=4) for rows in (vectors, vectors.repartition(3))))
     assert cluster_vectors(vectors.where("false")).isEmpty()
 
 
+def test_every_keyword_is_a_dimension_of_its_own(spark):
+    vectors = unit_vectors(spark.range(40_000).selectExpr("'a' AS identity_id", "'KW' || id AS tag", "1L AS weight"))
+    assert vectors.groupBy("x").count().collect() == [(5000, 40_000)]
+
+
+def test_clustering_goes_on_until_nobody_is_nearer_to_another_mean(spark):
+    """The people thin out along a quarter circle, so the border between two clusters creeps for several passes."""
+    angles = np.linspace(0, 1, 200) ** 6 * np.pi / 2
+    points = np.rint(np.column_stack([np.cos(angles), np.sin(angles)]) * 10_000) + 1
+    rows = [(f"{n:03}", tag, int(weight)) for n, point in enumerate(points) for tag, weight in zip("ab", point)]
+    vectors = unit_vectors(spark.createDataFrame(rows, "identity_id string, tag string, weight bigint"), 2)
+    clusters = cluster_vectors(vectors, 2, tolerance=0).orderBy("identity_id").toPandas()["cluster_id"].to_numpy()
+    means = np.array([points[clusters == cluster].mean(axis=0) for cluster in (0, 1)])
+    assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == clusters).all()
+
+
+def test_a_persons_weakest_interests_inform_the_suggestions(spark):
+    """Everybody's five strongest tags are the same. Only the three others tell the two kinds of people apart."""
+    common = [(f"common{number}", 2) for number in range(5)]
+    kinds = {kind: [(f"{kind}{number}", 1) for number in range(4)] for kind in ("cars", "pets")}
+    people = {f"{kind}-{n}": common + kinds[kind] for kind, size in (("cars", 30), ("pets", 5)) for n in range(size)}
+    people |= {f"new-{kind}": common + tags[:3] for kind, tags in kinds.items()}
+    rows = [(name, *entry) for name, entries in people.items() for entry in entries]
+    weights = spark.createDataFrame(rows, "identity_id string, tag string, weight bigint")
+    suggested = suggest_keywords(weights, count=1, interest_groups=2).where("identity_id LIKE 'new%'")
+    assert sorted(suggested.collect()) == [("new-cars", 1, "cars3"), ("new-pets", 1, "pets3")]
+
+
 def test_keyword_suggestions(spark, data, learnable):
     dated_keywords = statement(f"""
         SELECT DISTINCT identity_id, tag, ts < '{INTEREST_SPLIT}' AS early
