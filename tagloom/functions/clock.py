@@ -27,8 +27,8 @@ def on_dates(timestamp: str, dates: Collection[date]) -> Column:
     """True on the given dates. The range test reaches the Parquet scan, which a test of the date doesn't."""
     if not dates:
         return F.lit(False)
-    start, end = min(dates), max(dates) + timedelta(days=1)
-    in_range = F.expr(f"{timestamp} >= TIMESTAMP_NTZ '{start}' AND {timestamp} < TIMESTAMP_NTZ '{end}'")
+    start, end = f"TIMESTAMP_NTZ '{min(dates)}'", f"TIMESTAMP_NTZ '{max(dates)} 23:59:59.999999'"
+    in_range = F.expr(f"{timestamp} >= {start} AND {timestamp} <= {end}")
     return in_range & is_one_of(f"date({timestamp})", dates)
 
 

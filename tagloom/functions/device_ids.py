@@ -56,6 +56,6 @@ def untyped_sql(typed_id: str) -> str:
 
 
 def profile_id_values() -> Column:
-    """The distinct non-blank id values of a stored profile, its main id included, in code point order."""
-    values = "array_append(coalesce(ids.id_value, array()), main_id)"
-    return F.expr(f"sort_array(array_distinct(filter({values}, value -> {filled_sql('value')})))")
+    """The distinct non-blank id values of a stored profile: its main id, then its other ids in their order."""
+    values = "array_prepend(coalesce(ids.id_value, array()), main_id)"
+    return F.expr(f"array_distinct(filter({values}, value -> {filled_sql('value')}))")

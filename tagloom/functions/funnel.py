@@ -1,6 +1,6 @@
 """The measures of the ad funnel: requests, bids, wins, shows, clicks and money."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What a log row stands for. Platforms from 100000 up bid in real time; orders up to 20000 and
@@ -44,17 +44,32 @@ def finite_sql(number: str) -> str:
 
 
 def money_sql(price: str) -> str:
-    """Whole money units for one show at a price per thousand; null unless the price is finite."""
-    return f"if({finite_sql(price)}, floor({price} / 1000), NULL)"
+    """Whole money units for one show at a price per thousand, as a decimal; null unless the price is finite.
+
+    An amount too large even for that is held at 10^25, which is still far beyond a bigint.
+    """
+    units = f"{price} / 1000"
+    huge = f"CAST(greatest(least({units}, 1e25), -1e25) AS DECIMAL(26))"
+    return f"CASE WHEN abs({units}) < 9.2e18 THEN floor({units}) WHEN {finite_sql(price)} THEN {huge} END"
 
 
 def funnel_measures() -> list[Column]:
-    """The eleven measures, as aggregates over log rows."""
+    """The eleven measures, as aggregates over log rows. Money is summed as a decimal, which no price overflows."""
     counts = [f"count_if({condition}) AS {name}" for name, condition in COUNTS.items()]
-    money = [f"sum(if({PAID_WIN}, {money_sql(price)}, 0)) AS {name}" for name, price in MONEY.items()]
+    unpaid = f"max(if({PAID_WIN}, NULL, 0))"
+    money = [
+        f"coalesce(sum({money_sql(price)}) FILTER (WHERE {PAID_WIN}), {unpaid}) AS {name}"
+        for name, price in MONEY.items()
+    ]
     return [F.expr(aggregate) for aggregate in counts + money]
 
 
+def whole_money(measures: DataFrame, *further: str) -> DataFrame:
+    """The rows with their sums of money, and any further ones, as bigints; null where a sum doesn't fit."""
+    sums = [name for name in measures.columns if name in (*MONEY, *further)]
+    return measures.withColumns({name: F.col(name).try_cast("bigint") for name in sums})
+
+
 def summed(*measures: str) -> list[Column]:
     """Aggregates that add up measures of smaller groups under the same names."""
     return [F.expr(f"sum({name}) AS {name}") for name in measures]

@@ -16,10 +16,11 @@ from tagloom.operators.skew import lookup_join, spread
 _ANSWER = {"regeocode": "struct<addressComponent: struct<businessAreas: variant>, businessAreas: variant>"}
 
 
-def with_area(log: DataFrame, library: DataFrame) -> DataFrame:
+def with_area(log: DataFrame, library: DataFrame, positions_like: DataFrame | None = None) -> DataFrame:
     """Add each row's ``geohash``, the stored ``area`` and ``in_library``. No row is lost or multiplied."""
     stored = library.selectExpr("geohash", "area", "true AS in_library")
-    joined = lookup_join(with_geohash(log), stored, "geohash", "left")
+    keys_like = None if positions_like is None else with_geohash(positions_like)
+    joined = lookup_join(with_geohash(log), stored, "geohash", "left", keys_like)
     return joined.withColumn("in_library", F.isnotnull("in_library"))
 
 
@@ -33,17 +34,17 @@ def log_cells(log: DataFrame) -> DataFrame:
     return cells.where("geohash IS NOT NULL")
 
 
-def pending_cells(log: DataFrame, library: DataFrame) -> DataFrame:
-    """The cells of the log that need a lookup, with the ``reason``: ``absent`` or ``null_area``."""
+def with_reason(cells: DataFrame, library: DataFrame) -> DataFrame:
+    """Those of some cells that need a lookup, with the ``reason``: ``absent`` or ``null_area``."""
     stored = library.selectExpr("geohash", "area IS NOT NULL AS settled")
-    return (
-        log_cells(log)
-        .join(stored, "geohash", "left")
-        .where("settled IS NOT TRUE")
-        .selectExpr(
-            "geohash", "if(settled IS NULL, 'absent', 'null_area') AS reason", "longitude", "latitude", "row_count"
-        )
-    )
+    unsettled = cells.join(stored, "geohash", "left").where("settled IS NOT TRUE")
+    reason = "if(settled IS NULL, 'absent', 'null_area') AS reason"
+    return unsettled.selectExpr("geohash", reason, *(name for name in cells.columns if name != "geohash"))
+
+
+def pending_cells(log: DataFrame, library: DataFrame) -> DataFrame:
+    """The ``log_cells`` that need a lookup, ``with_reason``."""
+    return with_reason(log_cells(log), library)
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -101,19 +102,10 @@ def register_fetch_area(replies: DataFrame) -> None:
     """)
 
 
-def extend_library(library: DataFrame, pending: DataFrame, replies: DataFrame) -> DataFrame:
-    """The library after looking up its stored ``pending_cells``, with the ``origin`` of every row."""
-    origins = pending.selectExpr("geohash", "if(reason = 'absent', 'inserted', 'retried') AS origin")
-    kept = library.join(pending, "geohash", "left_anti").selectExpr("geohash", "area", "'kept' AS origin")
-    return kept.unionByName(look_up(origins, replies))
-
-
-def correct_library(library: DataFrame, updates: DataFrame) -> DataFrame:
-    """The library with each cell's latest update applied as it is, and that update's id."""
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Per cell, the ``area`` of its latest update as it is, and that update's id."""
     latest = _greatest_per_cell(updates.where("geohash IS NOT NULL"), "updated_at", "update_id", "area")
-    return library.join(latest.withColumnRenamed("area", "new_area"), "geohash", "full").selectExpr(
-        "geohash", "if(update_id IS NULL, area, new_area) AS area", "update_id"
-    )
+    return latest.select("geohash", "area", "update_id")
 
 
 def library_coverage(log: DataFrame, library: DataFrame) -> DataFrame:

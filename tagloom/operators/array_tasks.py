@@ -105,15 +105,15 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def min_hash_bands(sets: pa.ListArray, bands: int, width: int) -> pa.ListArray:
-    """For each non-empty list of 64-bit hashes, ``bands`` digests of ``width`` MinHash values each."""
+def min_hash_bands(sets: pa.ListArray, bands: range, width: int) -> pa.ListArray:
+    """For each non-empty list of 64-bit hashes, the digests of the numbered bands of ``width`` MinHash values."""
     items = sets.flatten().to_numpy().view(np.uint64)
     sizes = sets.value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
-    seeds = _scrambled(np.arange(1, bands * width + 1, dtype=np.uint64)).reshape(bands, width)
-    digests = np.zeros((bands, len(sets)), np.uint64)
+    seeds = _scrambled(np.arange(bands.start * width, bands.stop * width, dtype=np.uint64) + 1).reshape(-1, width)
+    digests = np.zeros((len(bands), len(sets)), np.uint64)
     for band, band_seeds in enumerate(seeds):
         for seed in band_seeds:
             digests[band] = _scrambled(digests[band] + np.minimum.reduceat(_scrambled(items ^ seed), starts))
-    offsets = np.arange(len(sets) + 1, dtype=np.int32) * bands
+    offsets = np.arange(len(sets) + 1, dtype=np.int32) * len(bands)
     return pa.ListArray.from_arrays(offsets, digests.T.ravel().view(np.int64))

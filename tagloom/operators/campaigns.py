@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import EVENT_DATE, MICROSECOND, epoch_micros
-from tagloom.functions.funnel import CLICK, MONEY, PAID_WIN, SHOW, SHOW_OR_CLICK, money_sql, summed
+from tagloom.functions.funnel import CLICK, MONEY, PAID_WIN, SHOW, SHOW_OR_CLICK, money_sql, summed, whole_money
 from tagloom.operators.identity import device_rows, with_identity
 from tagloom.operators.time_ranges import events_within
 from tagloom.sources.scratch import materialize
@@ -22,7 +22,7 @@ CLICK_WINDOW = timedelta(minutes=30)
 def spend_by_day(log: DataFrame) -> DataFrame:
     """Per order and day, the money paid and charged for its paid wins, the margin and the charges so far."""
     money = [f"coalesce({money_sql(price)}, 0) AS {name}" for name, price in MONEY.items()]
-    return (
+    days = (
         log.where(PAID_WIN)
         .selectExpr("log_id", "adorderid", f"{EVENT_DATE} AS event_date", *money)
         .distinct()
@@ -34,6 +34,7 @@ def spend_by_day(log: DataFrame) -> DataFrame:
             "sum(dsp_cost_money) OVER (PARTITION BY adorderid ORDER BY event_date) AS cost_to_date",
         )
     )
+    return whole_money(days, "margin", "cost_to_date")
 
 
 def reach_and_frequency(log: DataFrame, identities: DataFrame) -> DataFrame:

@@ -86,7 +86,15 @@ def with_guarded_identity(rows: DataFrame, graph: DataFrame, identities: DataFra
     nodes = identities.selectExpr("id_type || ':' || id_value AS node", "identity_id")
     owners = lookup_join(graph.selectExpr("ids", "members[0] AS node"), nodes, "node").drop("node")
     ids = id_values(typed=True, distinct=False).alias("ids")
-    return lookup_join(rows.select("*", ids), owners, "ids", keys_like=keys_like.select(ids))
+    return lookup_join(rows.select("*", ids), owners, "ids", keys_like=keys_like.select("*", ids))
+
+
+def rows_left_out(log: DataFrame, tuples: DataFrame, graph: DataFrame) -> DataFrame:
+    """The log rows that keep no id in the ``guarded_graph`` of their ``id_tuples``, with the ``reason``."""
+    ids = id_values(typed=True, distinct=False).alias("ids")
+    ownerless = materialize(tuples.select(ids).distinct().join(graph, "ids", "left_anti"))
+    rows = lookup_join(log.select("*", ids), ownerless, "ids", "left_semi", keys_like=tuples.select("*", ids))
+    return rows.selectExpr(*log.columns, "if(size(ids) = 0, 'no_id', 'only_cut_ids') AS reason")
 
 
 def size_distribution(log: DataFrame, identities: DataFrame) -> DataFrame:

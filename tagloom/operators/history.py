@@ -1,22 +1,13 @@
-"""Stored profiles: reading them back, fading them with age and merging them with fresh tags."""
+"""Daily profiles stored as text: reading them back and fading them with age."""
 
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
-from tagloom.functions.device_ids import priority_of, profile_id_values
 from tagloom.functions.text import filled_sql, is_filled
-from tagloom.operators.identity import explode_ids
 from tagloom.operators.profiles import count_tags, with_area_and_identity
-from tagloom.operators.skew import lookup_join, spread
-from tagloom.operators.tagging import explode_tags
-from tagloom.sources.scratch import materialize
-
-# An identity with more ids and tags than this is stored as several profiles with the same main id.
-ITEMS_PER_PROFILE = 10_000
 
 _WEIGHT_FORM = r"\A[0-9]+(\.[0-9]+)?\z"
 
@@ -39,18 +30,11 @@ class Decay:
         return f"{weight} >= {self.threshold}D"
 
 
-def _has_tag_maps(history: DataFrame) -> bool:
-    return isinstance(history.schema["tags"].dataType, MapType)
-
-
 def tag_entries(history: DataFrame, *keep: str) -> DataFrame:
     """One row per non-blank ``entry`` of ``tags``, with its ``tag`` and a ``weight`` that is null if it is broken.
 
-    ``tags`` is either a map or text of the form ``tag:weight,tag:weight``. An entry of text splits at
-    its last colon, so tags may contain colons.
+    ``tags`` has the form ``tag:weight,tag:weight``. An entry splits at its last colon, so tags may contain colons.
     """
-    if _has_tag_maps(history):
-        return history.selectExpr(*keep, "explode(tags) AS (tag, weight)").withColumn("entry", F.col("tag"))
     is_valid = f"{filled_sql('tag')} AND digits RLIKE r'{_WEIGHT_FORM}'"
     return (
         history.selectExpr(*keep, "explode(split(tags, ',')) AS entry")
@@ -68,9 +52,6 @@ def broken_entries(history: DataFrame) -> DataFrame:
 def stored_weights(history: DataFrame, *keep: str) -> DataFrame:
     """Per ``profile_id`` and ``tag``, the sum of its valid entries, with the profile's columns in ``keep``."""
     valid = tag_entries(history, "profile_id", *keep).where("weight IS NOT NULL")
-    if _has_tag_maps(history):
-        # A map can't repeat a tag, which spares every night but the first this shuffle.
-        return valid.drop("entry")
     return valid.groupBy("profile_id", *keep, "tag").agg(F.expr("sum(weight) AS weight"))
 
 
@@ -102,77 +83,6 @@ def decayed_weights(history: DataFrame, run_date: date, decay: Decay, *keep: str
     )
 
 
-def _decayed_by_identity(history: DataFrame, identities: DataFrame, run_date: date, decay: Decay) -> DataFrame:
-    # A merged profile names the identity that it had then, which new links may have renamed since.
-    by_any_id = spread(history, "profile_id").drop("identity_id").withColumn("id_value", F.get(profile_id_values(), 0))
-    profiles = lookup_join(by_any_id, identities, "id_value")
-    return decayed_weights(profiles, run_date, decay, "identity_id").select("identity_id", "tag", "weight")
-
-
-def _add_up(weights: DataFrame) -> DataFrame:
-    return weights.groupBy("identity_id", "tag").agg(F.expr("sum(weight) AS weight"))
-
-
-def remembered_weights(history: DataFrame, identities: DataFrame, run_date: date, decay: Decay) -> DataFrame:
-    """Per identity and tag, what is left of the stored profiles on the run date."""
-    return _add_up(_decayed_by_identity(history, identities, run_date, decay))
-
-
-def merged_weights(
-    log: DataFrame, library: DataFrame, history: DataFrame, identities: DataFrame, run_date: date, decay: Decay
-) -> DataFrame:
-    """Per identity and tag text, the log's undecayed count plus the decayed stored weights.
-
-    ``identities`` must have been resolved over both the log and the history.
-    """
-    fresh = explode_tags(with_area_and_identity(log, library, identities), ["identity_id"])
-    remembered = _decayed_by_identity(history, identities, run_date, decay)
-    return _add_up(fresh.selectExpr("identity_id", "tag", "1D AS weight").unionByName(remembered))
-
-
-def _typed_ids(log: DataFrame, history: DataFrame, identities: DataFrame) -> DataFrame:
-    """Every known (id_type, id_value) with its identity. A value that was only ever a main id has no type."""
-    stored = history.selectExpr("inline(ids)").where("id_type IS NOT NULL")
-    typed = explode_ids(log).select("id_type", "id_value").unionByName(stored).distinct()
-    return identities.join(typed, "id_value", "left")
-
-
-def as_profiles(
-    weights: DataFrame,
-    log: DataFrame,
-    history: DataFrame,
-    identities: DataFrame,
-    run_date: date,
-    items_per_profile: int = ITEMS_PER_PROFILE,
-) -> DataFrame:
-    """Pack merged weights and all ids of each identity into rows that can serve as the next history.
-
-    Tags are kept as a map, which unlike text holds any tag and any weight exactly. An oversized identity
-    is dealt out over several rows, each tag to just one. These all have the identity's name as their main
-    id, which links them again.
-    """
-    ids = _typed_ids(log, history, identities)
-    items = materialize(ids.unionByName(weights, allowMissingColumns=True))
-    sizes = items.groupBy("identity_id").agg(F.expr(f"ceil(count(*) / {items_per_profile}) AS parts"))
-    dealt = lookup_join(items, materialize(sizes.where("parts > 1")), "identity_id", "left")
-
-    part = F.expr("pmod(xxhash64(id_type, id_value, tag), parts) AS part")
-    ranked = F.when(F.isnotnull("id_value"), F.struct(priority_of("id_type").alias("priority"), "id_value"))
-    profiles = dealt.groupBy("identity_id", part).agg(
-        F.min(ranked)["id_value"].alias("best_id"),
-        F.expr("sort_array(collect_list(struct(id_type, id_value)) FILTER (WHERE tag IS NULL)) AS ids"),
-        F.expr("sort_array(collect_list(struct(tag, weight)) FILTER (WHERE tag IS NOT NULL)) AS tags"),
-    )
-    return profiles.sortWithinPartitions("identity_id", "part").selectExpr(
-        "monotonically_increasing_id() AS profile_id",
-        f"DATE '{run_date}' AS profile_date",
-        "if(part IS NULL, best_id, identity_id) AS main_id",
-        "ids",
-        "map_from_entries(tags) AS tags",
-        "identity_id",
-    )
-
-
 def replay_daily_decay(log: DataFrame, library: DataFrame, identities: DataFrame, decay: Decay) -> DataFrame:
     """The weights that decaying, dropping and adding on every day of the log would have left.
 

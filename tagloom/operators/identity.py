@@ -16,13 +16,13 @@ from tagloom.functions.device_ids import (
     main_id,
     main_id_priority,
     priority_of,
-    profile_id_values,
     untyped_sql,
 )
 from tagloom.functions.text import is_filled
 from tagloom.operators.components import connected_components
-from tagloom.operators.skew import lookup_join
+from tagloom.operators.skew import STANDS_FOR, lookup_join
 from tagloom.sources.scratch import materialize
+from tagloom.sources.spec import ConstraintViolation
 
 
 def explode_ids(log: DataFrame, *keep: str) -> DataFrame:
@@ -49,26 +49,51 @@ def rows_without_id(log: DataFrame) -> DataFrame:
     return log.where(id_count() == 0)
 
 
+def id_tuples(log: DataFrame) -> DataFrame:
+    """A stored summary of the log: each combination of values in its id columns, once.
+
+    Every function that needs only a log's ids takes this in its place, which spares reading and testing
+    the twelve columns of each row again. It tells how many rows each tuple stands for and the position
+    of one of them, so that it also shows which ids and cells are hot.
+    """
+    anywhere = (F.any_value(name).alias(name) for name in ("longitude", "latitude"))
+    return materialize(log.groupBy(*ID_COLUMNS).agg(F.count("*").alias(STANDS_FOR), *anywhere))
+
+
 def id_graph(log: DataFrame, typed: bool = False) -> DataFrame:
     """The graph in which each log row links its id values; if ``typed``, equal values of two types stay apart."""
     return log.select(id_values(typed, distinct=False).alias("members"))
 
 
-def resolve_identities(log: DataFrame | None = None, history: DataFrame | None = None) -> DataFrame:
-    """A stored table of each ``id_value`` and its ``identity_id``, from the log, stored profiles or both."""
-    graph = None if log is None else id_graph(log)
-    if history is not None:
-        remembered = history.select(profile_id_values().alias("members"))
-        graph = remembered if graph is None else graph.unionByName(remembered)
+def link_all_ids(graph: DataFrame) -> DataFrame:
+    """A stored table of each ``id_value`` of a graph and its ``identity_id``."""
     return connected_components(graph).toDF("id_value", "identity_id")
 
 
+def link_main_ids(graph: DataFrame) -> DataFrame:
+    """Stricter identities, of only those values that stand first in some row of the graph."""
+    rows = materialize(graph.where("size(members) > 0").select("members").distinct())
+    pairs = rows.selectExpr("members[0] AS main_id", "explode(members) AS other")
+    links = lookup_join(pairs, materialize(rows.selectExpr("members[0] AS other").distinct()), "other", "left_semi")
+    return link_all_ids(links.selectExpr("array(main_id, other) AS members"))
+
+
+def resolve_identities(log: DataFrame) -> DataFrame:
+    """A stored table of each ``id_value`` of the log and its ``identity_id``."""
+    return link_all_ids(id_graph(log))
+
+
 def resolve_by_main_ids(log: DataFrame) -> DataFrame:
     """Stricter identities, in which only values that are some row's main id link anything."""
-    rows = materialize(log.select(main_id(), id_values().alias("ids")).distinct())
-    pairs = rows.selectExpr("main_id", "explode(ids) AS other")
-    links = lookup_join(pairs, rows.selectExpr("main_id AS other").distinct(), "other", "left_semi")
-    return connected_components(links.selectExpr("array(main_id, other) AS members")).toDF("id_value", "identity_id")
+    return link_main_ids(id_graph(log))
+
+
+def require_main_ids(identities: DataFrame, log: DataFrame) -> DataFrame:
+    """The identities, unless they lack a main id of the log, whose rows would then count for nobody."""
+    missing = device_rows(log).selectExpr("main_id AS id_value").distinct().join(identities, "id_value", "left_anti")
+    if examples := [row.id_value for row in missing.take(5)]:
+        raise ConstraintViolation(f"the identities lack ids of the log, such as {examples}; publish them again")
+    return identities
 
 
 def resolve_with_digests(log: DataFrame) -> DataFrame:
@@ -119,10 +144,11 @@ def identity_names(identities: DataFrame) -> DataFrame:
 
 def describe_identities(log: DataFrame, identities: DataFrame) -> DataFrame:
     """Per identity, its ``main_id`` (best priority, then smallest value) and how many ids and rows it has."""
+    rows = F.col(STANDS_FOR) if STANDS_FOR in log.columns else F.lit(1)
     as_main_id = (
-        log.select(main_id(), main_id_priority())
+        log.select(main_id(), main_id_priority(), rows.alias("row_count"))
         .groupBy(F.col("main_id").alias("id_value"))
-        .agg(F.expr("min(priority) AS priority"), F.expr("count(*) AS row_count"))
+        .agg(F.expr("min(priority) AS priority"), F.expr("sum(row_count) AS row_count"))
     )
     return (
         identities.join(as_main_id, "id_value", "left")
@@ -137,9 +163,10 @@ def describe_identities(log: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def describe_typed(identities: DataFrame) -> DataFrame:
-    """Per identity of typed ids, its ``main_id``, written ``type:value``."""
-    ranked = F.struct(priority_of("id_type"), F.expr("id_type || ':' || id_value AS main_id"))
-    return identities.groupBy("identity_id").agg(F.min(ranked)["main_id"].alias("main_id"))
+    """Per identity of typed ids, its ``main_id`` and that id's ``id_type``."""
+    ranked = F.struct(priority_of("id_type"), F.col("id_value").alias("main_id"), "id_type")
+    best = identities.groupBy("identity_id").agg(F.min(ranked).alias("best"))
+    return best.select("identity_id", "best.main_id", "best.id_type")
 
 
 def identity_changes(log: DataFrame, old: DataFrame, current: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ partners is too many, so a device that often resets an id stays whole, while an
 people share can still be cut.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.device_ids import id_values
@@ -24,20 +24,16 @@ TRAIT_WEIGHTS = {
     "if(try_cast(age AS int) > 0, trim(age), NULL)": 0.35,
     "if(upper(trim(sex)) IN ('F', 'M'), upper(trim(sex)), NULL)": 0.15,
     "lower(trim(city))": 0.2,
-    "coalesce(nullif(area, ''), left(geohash, 6))": 0.1,
+    "coalesce(nullif(area, ''), geohash)": 0.1,
 }
 TOGETHER_WEIGHT = 0.2
 MIN_LINK_SCORE = 0.6
 
-# Rarer values of a trait add next to nothing to an agreement. Without them, even a placeholder
-# has at most twenty values per trait.
-_MIN_TRAIT_SHARE = 0.05
-
 
 def id_traits(log: DataFrame, library: DataFrame) -> DataFrame:
-    """Per id value, ``traits``: for each trait that it has, a map from the usual values to their shares."""
+    """A stored table of the ``count`` of rows in which each ``id_value`` has each ``value`` of each ``trait``."""
     stacked = ", ".join(f"{number}, {trait}" for number, trait in enumerate(TRAIT_WEIGHTS))
-    counts = materialize(
+    return materialize(
         with_area(spread(log.withColumn("ids", id_values()), "log_id"), library)
         .selectExpr("ids", f"stack({len(TRAIT_WEIGHTS)}, {stacked}) AS (trait, value)")
         .where(is_filled("value"))
@@ -46,15 +42,26 @@ def id_traits(log: DataFrame, library: DataFrame) -> DataFrame:
         .groupBy("id_value", "trait", "value")
         .count()
     )
-    totals = counts.groupBy("id_value", "trait").agg(F.expr("sum(count) AS total"))
-    shares = lookup_join(counts, totals, ["id_value", "trait"]).withColumn("share", F.expr("count / total"))
 
-    def usual_values(number: int) -> str:
-        entries = f"collect_list(struct(value, share)) FILTER (WHERE trait = {number} AND share >= {_MIN_TRAIT_SHARE})"
-        return f"if(bool_or(trait = {number}), map_from_entries(sort_array({entries})), NULL)"
 
-    maps = ", ".join(map(usual_values, range(len(TRAIT_WEIGHTS))))
-    return shares.groupBy("id_value").agg(F.expr(f"array({maps}) AS traits"))
+def _per_trait(term: str) -> Column:
+    """An array with the exact sum of a term for each trait; null for a trait without rows."""
+    return F.array(*(F.expr(f"double(sum({term}) FILTER (WHERE trait = {n}))") for n in range(len(TRAIT_WEIGHTS))))
+
+
+def _agreements(links: DataFrame, traits: DataFrame) -> DataFrame:
+    """Per link and trait, the ``agreeing`` pairs of a row of one end and a row of the other.
+
+    The end with fewer values looks them up at the other, so a placeholder's many values are never multiplied
+    by its many links.
+    """
+    ends = links.selectExpr(
+        "src", "dst", "if(src_values <= dst_values, src, dst) AS id_value", "if(id_value = src, dst, src) AS other"
+    )
+    asked = materialize(lookup_join(ends, traits, "id_value").drop("id_value"))
+    met = lookup_join(asked, traits.toDF("other", "trait", "value", "other_count"), ["other", "trait", "value"])
+    pairs = _per_trait("CAST(count AS DECIMAL(14)) * CAST(other_count AS DECIMAL(14))")
+    return met.groupBy("src", "dst").agg(pairs.alias("agreeing"))
 
 
 def link_scores(log: DataFrame, library: DataFrame, denylist: DataFrame) -> DataFrame:
@@ -64,25 +71,26 @@ def link_scores(log: DataFrame, library: DataFrame, denylist: DataFrame) -> Data
     that both have, the chance that a row of one agrees with a row of the other. A value and its own
     digest are certain to be one device.
     """
-    pairs = materialize(pair_counts(log))
+    pairs, traits = materialize(pair_counts(log)), id_traits(log, library)
     values = pairs.where("src = dst").selectExpr("src AS id_value", "row_count")
     allowed = lookup_join(values, denylist.select("id_value"), "id_value", "left_anti")
-    known = materialize(allowed.join(id_traits(log, library), "id_value", "left"))
-    scored = links = pairs.where("src < dst")
+    totals = traits.groupBy("id_value").agg(F.count("*").alias("values"), _per_trait("count").alias("totals"))
+    known = materialize(allowed.join(totals, "id_value", "left"))
+    links = every_link = pairs.where("src < dst")
     for end in ("src", "dst"):
-        scored = lookup_join(scored, known.toDF(end, f"{end}_rows", f"{end}_traits"), end, keys_like=links)
+        of_end = known.toDF(end, f"{end}_rows", f"{end}_values", f"{end}_totals")
+        links = lookup_join(links, of_end, end, keys_like=every_link)
+    links = materialize(links)
 
     evidence = [f"{TOGETHER_WEIGHT}D * row_count / (src_rows + dst_rows - row_count)"]
     possible = [f"{TOGETHER_WEIGHT}D"]
     for number, weight in enumerate(TRAIT_WEIGHTS.values()):
-        ours, theirs = f"src_traits[{number}]", f"dst_traits[{number}]"
-        agreement = f"""aggregate(
-            map_entries({ours}), 0D, (sum, entry) -> sum + entry.value * coalesce({theirs}[entry.key], 0))"""
-        evidence.append(f"{weight}D * coalesce({agreement}, 0)")
-        possible.append(f"if({ours} IS NULL OR {theirs} IS NULL, 0, {weight}D)")
+        compared = f"(src_totals[{number}] * dst_totals[{number}])"
+        evidence.append(f"{weight}D * coalesce(agreeing[{number}] / {compared}, 0)")
+        possible.append(f"if({compared} IS NULL, 0, {weight}D)")
     is_digest = "lower(dst) IN (md5(src), sha1(src)) OR lower(src) IN (md5(dst), sha1(dst))"
     score = f"if({is_digest}, 1, ({' + '.join(evidence)}) / ({' + '.join(possible)})) AS score"
-    return scored.selectExpr("src", "dst", "row_count", score)
+    return links.join(_agreements(links, traits), ["src", "dst"], "left").selectExpr("src", "dst", "row_count", score)
 
 
 def split_identities(identities: DataFrame, links: DataFrame, min_score: float = MIN_LINK_SCORE) -> DataFrame:

@@ -13,14 +13,17 @@ from tagloom.operators.tagging import TAG_KINDS, explode_tags
 from tagloom.sources.scratch import materialize
 
 
-def with_area_and_identity(log: DataFrame, library: DataFrame, identities: DataFrame) -> DataFrame:
-    """The log rows that have an id, ready for tagging.
+def with_area_and_identity(
+    log: DataFrame, library: DataFrame, identities: DataFrame, tuples: DataFrame | None = None
+) -> DataFrame:
+    """The log rows that have an id, ready for tagging. With the log's ``id_tuples``, it is read only once.
 
     The order matters when the joins shuffle. Choosing the main id first leaves the twelve id columns behind.
     Joining the identity last leaves each device's rows together, so their tags are added up on the spot.
     """
     devices = device_rows(log)
-    return join_identity(with_area(spread(devices, "log_id"), library), identities, keys_like=devices)
+    located = with_area(spread(devices, "log_id"), library, tuples)
+    return join_identity(located, identities, keys_like=devices if tuples is None else device_rows(tuples))
 
 
 def count_tags(rows: DataFrame, by: Sequence[str], kinds: Sequence[str] = TAG_KINDS) -> DataFrame:
@@ -28,26 +31,29 @@ def count_tags(rows: DataFrame, by: Sequence[str], kinds: Sequence[str] = TAG_KI
     return explode_tags(rows, by, kinds).groupBy(*by, "kind", "tag").agg(F.expr("count(*) AS weight"))
 
 
-def tag_weights(log: DataFrame, library: DataFrame, identities: DataFrame) -> DataFrame:
+def tag_weights(
+    log: DataFrame, library: DataFrame, identities: DataFrame, tuples: DataFrame | None = None
+) -> DataFrame:
     """The long profile table: ``identity_id``, ``kind``, ``tag`` and ``weight``."""
-    return count_tags(with_area_and_identity(log, library, identities), ["identity_id"])
+    return count_tags(with_area_and_identity(log, library, identities, tuples), ["identity_id"])
 
 
-def weights_of_kinds(log: DataFrame, identities: DataFrame, *kinds: str) -> DataFrame:
+def weights_of_kinds(log: DataFrame, identities: DataFrame, *kinds: str, tuples: DataFrame | None = None) -> DataFrame:
     """The part of ``tag_weights`` for some kinds other than areas, which needs no library."""
     devices = device_rows(log)
-    return count_tags(join_identity(spread(devices, "log_id"), identities, keys_like=devices), ["identity_id"], kinds)
+    keys_like = devices if tuples is None else device_rows(tuples)
+    return count_tags(join_identity(spread(devices, "log_id"), identities, keys_like=keys_like), ["identity_id"], kinds)
 
 
-def profile_texts(weights: DataFrame, described: DataFrame) -> DataFrame:
-    """Each identity's ``main_id`` and its ``tags`` as ``tag:weight,tag:weight``, ordered by tag and kind.
+def profile_texts(weights: DataFrame, names: DataFrame) -> DataFrame:
+    """Each identity's columns in ``names`` and its ``tags`` as ``tag:weight,tag:weight``, ordered by tag and kind.
 
     A text has one entry per distinct tag, so it is bounded by the tag catalogue and not by traffic.
     """
     entries = "sort_array(collect_list(struct(tag, kind, weight)))"
     text = f"array_join(transform({entries}, entry -> entry.tag || ':' || entry.weight), ',') AS tags"
     texts = weights.groupBy("identity_id").agg(F.expr(text))
-    return described.join(texts, "identity_id", "left").selectExpr("main_id", "coalesce(tags, '') AS tags")
+    return names.join(texts, "identity_id", "left").fillna("", ["tags"]).drop("identity_id")
 
 
 def tag_reach(weights: DataFrame, identities: DataFrame) -> DataFrame:

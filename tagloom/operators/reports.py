@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.funnel import COUNTS, MEASURES, RATES, funnel_measures, funnel_rates, summed
+from tagloom.functions.funnel import COUNTS, MEASURES, RATES, funnel_measures, funnel_rates, summed, whole_money
 from tagloom.functions.geohash import with_geohash
 from tagloom.functions.text import list_items
 
@@ -11,7 +11,7 @@ PLACE = ("region", "city")
 
 
 def funnel(log: DataFrame, *by: str) -> DataFrame:
-    """The eleven funnel measures per group. Nulls form groups, and repeated rows count."""
+    """The eleven funnel measures per group. Nulls form groups, repeated rows count, and money is decimal."""
     return log.groupBy(*by).agg(*funnel_measures())
 
 
@@ -36,13 +36,14 @@ def by_place_level(cities: DataFrame, *aggregates: Column) -> DataFrame:
 
 def funnel_with_subtotals(log: DataFrame) -> DataFrame:
     """Measures and rates of every city, every region and the whole log."""
-    return with_rates(by_place_level(funnel(log, *PLACE), *summed(*MEASURES)).fillna(0, list(COUNTS)))
+    levels = by_place_level(funnel(log, *PLACE), *summed(*MEASURES))
+    return with_rates(whole_money(levels).fillna(0, list(COUNTS)))
 
 
 def funnel_by_area(log: DataFrame, library: DataFrame) -> DataFrame:
     """The measures per business area. A row counts fully under each of its cell's names."""
     cells = with_geohash(log).groupBy("geohash").agg(F.expr("count(*) AS row_count"), *funnel_measures())
-    return (
+    return whole_money(
         cells.join(library, "geohash")
         .withColumn("area_name", F.explode(list_items("area")))
         .groupBy("area_name")

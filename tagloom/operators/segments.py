@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions.device_ids import ID_COLUMNS
 from tagloom.operators.identity import explode_ids
-from tagloom.operators.skew import lookup_join
+from tagloom.operators.skew import fits_broadcast, lookup_join
+from tagloom.sources.scratch import materialize
 
 # Everybody is taken to hold the empty tag, with weight 0. A rule without conditions asks for it.
 EVERYBODY = ("'' AS kind", "'' AS tag")
@@ -76,13 +78,16 @@ def segment_members(weights: DataFrame, rules: DataFrame, everybody: DataFrame |
     tag = [name for name in ("kind", "tag") if name in weights.columns]
     holder = [name for name in weights.columns if name not in (*tag, "weight")]
     asked = conditions(rules, match_kind="kind" in tag)
-    # Spark moves this semi join below the aggregation of the weights, so other tags are never shuffled.
-    held = lookup_join(weights, asked.select(*tag), tag, "left_semi")
+    if few_rules := fits_broadcast(asked):
+        # Spark moves this semi join below the aggregation of the weights, so other tags are never shuffled.
+        held = weights.join(F.broadcast(asked), tag, "left_semi")
+    else:
+        held = materialize(weights)
     if everybody is not None:
         held = held.unionByName(everybody.selectExpr(*holder, *EVERYBODY, "0 AS weight").select(*held.columns))
+    matched = held.join(F.broadcast(asked), tag) if few_rules else lookup_join(held, asked, tag)
     return (
-        lookup_join(held, asked, tag)
-        .where("weight >= min_weight")
+        matched.where("weight >= min_weight")
         .groupBy("segment_id", *holder)
         .agg(F.expr("sum(weight) AS score"), F.expr(f"{RULE_IS_MET} AS is_member"))
         .where("is_member")
@@ -102,14 +107,39 @@ def membership_changes(before: DataFrame, after: DataFrame, rules: DataFrame) ->
     )
 
 
-def member_ids(members: DataFrame, log: DataFrame, identities: DataFrame, denylist: DataFrame) -> DataFrame:
-    """Every typed device id of each segment's members, from a stored table, except denied values."""
-    ids = explode_ids(log).select("id_type", "id_value").distinct()
-    allowed = lookup_join(ids, denylist.select("id_value"), "id_value", "left_anti").join(identities, "id_value")
+def member_ids(members: DataFrame, ids: DataFrame, denylist: DataFrame) -> DataFrame:
+    """The device ids of each segment's members, from a stored table, except unknown types and denied values.
+
+    ``ids`` has one row per ``identity_id``, ``id_type`` and ``id_value``.
+    """
+    typed = ids.where(F.col("id_type").isin(*ID_COLUMNS))
+    allowed = lookup_join(typed, denylist.select("id_value"), "id_value", "left_anti")
     exported = lookup_join(allowed, members.select("identity_id", "segment_id"), "identity_id")
     return exported.select("segment_id", "id_type", "id_value")
 
 
+def target_requests(requests: DataFrame, ids: DataFrame, members: DataFrame, denylist: DataFrame) -> DataFrame:
+    """Each stored request's ``log_id`` with the ``id_type``, ``identity_id`` and ``segment_ids`` of its best known id.
+
+    An id is known if ``ids`` has its value and the denylist doesn't. Requests without one get nulls and no segments.
+    """
+    asked = explode_ids(requests, "log_id")
+    values = lookup_join(asked.select("id_value").distinct(), denylist.select("id_value"), "id_value", "left_anti")
+    known = lookup_join(ids, materialize(values), "id_value", "left_semi").select("id_value", "identity_id")
+    known = materialize(known.distinct())
+    segments = materialize(
+        lookup_join(members, known.select("identity_id").distinct(), "identity_id", "left_semi")
+        .groupBy("identity_id")
+        .agg(F.expr("sort_array(collect_set(segment_id)) AS segment_ids"))
+    )
+    best = F.expr("min(struct(priority, id_type, identity_id)) AS best")
+    recognised = lookup_join(asked, known, "id_value").groupBy("log_id").agg(best).select("log_id", "best.*")
+    answers = lookup_join(materialize(recognised), segments, "identity_id", "left")
+    return requests.join(answers, "log_id", "left").selectExpr(
+        "log_id", "id_type", "identity_id", "coalesce(segment_ids, array()) AS segment_ids"
+    )
+
+
 def is_control(percent: int = 10, experiment: str = "holdout") -> Column:
     """Draws identities for a control group by a hash of their name, so the draw holds across runs and segments."""
     return F.pmod(F.xxhash64(F.lit(experiment), "identity_id"), F.lit(100)) < percent

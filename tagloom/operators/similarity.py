@@ -10,8 +10,10 @@ from tagloom.operators.array_tasks import min_hash_bands
 from tagloom.operators.skew import lookup_join, pairs_sharing
 from tagloom.sources.scratch import materialize
 
-# The Jaccard index that unrelated profiles reach through common tags such as sex and region.
-_UNRELATED_JACCARD = 0.15
+# MinHash values per band. Unrelated profiles reach a Jaccard index of about 0.15 through tags such as sex and
+# region, so each further value has a set meet a seventh as many of them per band, and takes two thirds more bands.
+BAND_WIDTH = 6
+_BANDS_PER_WAVE = 40
 _GROUP_SIZE = 100
 
 
@@ -23,7 +25,7 @@ def typical_tags(weights: DataFrame, described: DataFrame, min_share: float = 0.
     """
     row_counts = materialize(described.select("identity_id", "row_count"))
     return (
-        lookup_join(weights, row_counts, "identity_id")
+        lookup_join(materialize(weights), row_counts, "identity_id")
         .where(f"weight >= row_count * {min_share}D")
         .groupBy("identity_id")
         .agg(F.expr("sort_array(collect_list(kind || ':' || tag)) AS tags"))
@@ -31,17 +33,9 @@ def typical_tags(weights: DataFrame, described: DataFrame, min_share: float = 0.
     )
 
 
-def banding(set_count: int, min_jaccard: float, miss_chance: float) -> tuple[int, int]:
-    """The number of bands and of hashes per band.
-
-    Bands widen with the number of sets, so that a set meets about one unrelated set per band and the
-    work stays far below quadratic. There are enough of them to miss a pair at the threshold only with
-    ``miss_chance``.
-    """
-    width = max(2, math.ceil(math.log(max(set_count, 1), 1 / _UNRELATED_JACCARD)))
-    if min_jaccard == 1:
-        return 1, width
-    return math.ceil(math.log(miss_chance) / math.log1p(-(min_jaccard**width))), width
+def band_count(width: int, min_jaccard: float, miss_chance: float) -> int:
+    """How many bands it takes to miss a pair at the threshold only with ``miss_chance``."""
+    return 1 if min_jaccard == 1 else math.ceil(math.log(miss_chance) / math.log1p(-(min_jaccard**width)))
 
 
 def _groups(tag_sets: DataFrame) -> DataFrame:
@@ -49,34 +43,40 @@ def _groups(tag_sets: DataFrame) -> DataFrame:
     tag_sets = materialize(tag_sets)
     parts = tag_sets.groupBy("tags").agg(F.expr(f"ceil(count(*) / {_GROUP_SIZE}) AS parts"))
     return materialize(
-        lookup_join(tag_sets, parts.where("parts > 1"), "tags", "left")
+        lookup_join(tag_sets, materialize(parts.where("parts > 1")), "tags", "left")
         .groupBy("tags", F.expr("pmod(xxhash64(identity_id), coalesce(parts, 1))"))
         .agg(F.expr("collect_list(identity_id) AS identities"))
         .selectExpr("monotonically_increasing_id() AS group", "tags", "identities")
     )
 
 
-def _candidates(groups: DataFrame, min_jaccard: float, miss_chance: float) -> DataFrame:
-    """The pairs of groups that agree in a band of MinHash values."""
-    bands, width = banding(groups.count(), min_jaccard, miss_chance)
+def _candidates(groups: DataFrame, bands: range, width: int) -> DataFrame:
+    """The pairs of groups that agree in one of these bands. Only the buckets that several share are stored."""
 
     @F.arrow_udf("array<bigint>")
     def buckets(hashes: pa.Array) -> pa.Array:
         return min_hash_bands(hashes, bands, width)
 
     bucket = F.explode_outer(buckets(F.expr("transform(tags, tag -> xxhash64(tag))")))
-    return pairs_sharing(materialize(groups.select(bucket.alias("bucket"), "group")), "bucket", "group")
+    return pairs_sharing(groups.select(bucket.alias("bucket"), "group"), "bucket", "group")
 
 
-def similar_pairs(tag_sets: DataFrame, min_jaccard: float = 0.6, miss_chance: float = 0.005) -> DataFrame:
+def similar_pairs(
+    tag_sets: DataFrame, min_jaccard: float = 0.6, miss_chance: float = 0.005, band_width: int = BAND_WIDTH
+) -> DataFrame:
     """Pairs of identities whose sorted, non-empty ``tags`` reach the Jaccard index, with its exact value.
 
     Identities with equal sets are always found, and take part in the search together. Any other pair
-    is missed with at most ``miss_chance``, and with much less above the threshold.
+    is missed with at most ``miss_chance``, and with much less above the threshold. Whether it is depends on
+    its two sets alone. A good ``band_width`` is the logarithm to base 7 of the number of sets.
     """
     groups = _groups(tag_sets)
     with_itself = groups.where("size(identities) > 1").selectExpr("group AS group_a", "group AS group_b")
-    compared = candidates = materialize(_candidates(groups, min_jaccard, miss_chance).unionByName(with_itself))
+    candidates, bands = with_itself, range(band_count(band_width, min_jaccard, miss_chance))
+    for first in bands[::_BANDS_PER_WAVE]:
+        found = _candidates(groups, bands[first : first + _BANDS_PER_WAVE], band_width)
+        candidates = materialize(candidates.unionByName(found).distinct())
+    compared = candidates
     for side in "ab":
         details = groups.toDF(*(f"{name}_{side}" for name in groups.columns))
         compared = lookup_join(compared, details, f"group_{side}", keys_like=candidates)

@@ -15,6 +15,9 @@ from tagloom.sources.scratch import materialize
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 100
 
+# The column in which a summary tells how many rows each of its rows stands for.
+STANDS_FOR = "stands_for"
+
 # The stored bytes that are worth a task of their own, and the usual limit of a Parquet row group.
 _LEAST_TASK_BYTES = 128 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -72,7 +75,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     limit = rows_per_task(rows.sparkSession)
     sampled = min(limit, _SAMPLED_ROWS_PER_TASK)
-    counts = rows.select(*keys).sample(sampled / limit, seed=0).dropna().groupBy(*keys).count()
+    chance = (F.col(STANDS_FOR) if STANDS_FOR in rows.columns else F.lit(1)) * (sampled / limit)
+    sample = rows.select(*keys, chance.alias("_chance")).where("rand(0) < _chance").dropna()
+    counts = sample.groupBy(*keys).agg(F.expr("sum(greatest(_chance, 1)) AS count"))
     hottest = counts.where(f"count > {sampled}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return materialize(hottest.selectExpr(*keys, f"int(ceil(count / {sampled})) AS _tasks"))
 
@@ -88,8 +93,8 @@ def lookup_join(
 
     ``lookup`` is measured before it is joined, so ``materialize`` one that is costly to compute. A small
     one is broadcast. Otherwise both sides are shuffled, with hot and null keys spread over many tasks.
-    ``keys_like`` may give a frame with the same keys as ``rows`` that is cheaper to sample. ``how`` is
-    inner, left, left_semi or left_anti.
+    ``keys_like`` may give a frame or summary with the same keys as ``rows`` that is cheaper to sample.
+    ``how`` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
@@ -112,7 +117,7 @@ def lookup_join(
 
 
 def pairs_sharing(rows: DataFrame, key: str, item: str) -> DataFrame:
-    """The distinct pairs of items, ``<item>_a`` before ``<item>_b``, that share a key in a stored table.
+    """The distinct pairs of items, ``<item>_a`` before ``<item>_b``, that share a key.
 
     The items of a key are cut into blocks and each pair of blocks is a join key of its own, so the
     work for a crowded key is shared among tasks and no pair is left out.

@@ -1,13 +1,14 @@
 """Jobs that build and maintain the business-area library.
 
 Those that change it work on the library at ``target``. Until that exists, they start from the table at ``library``,
-which may be plain Parquet files, or else from nothing.
+which may be plain Parquet files, or else from nothing. The library is stored by zone, and a change rewrites
+and verifies only the zones that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators.areas import correct_library, extend_library, parse_replies, pending_cells
+from tagloom.operators.areas import latest_updates, look_up, parse_replies, pending_cells
 from tagloom.operators.ordering import with_position
 from tagloom.plans.job import job
 from tagloom.sources.map_service import MapService
@@ -15,10 +16,13 @@ from tagloom.sources.schemas import AREA_LIBRARY, AREA_UPDATES, GEOCODER_REPLIES
 from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import Table, beside, publish, read_table, require_table
 
-EXTENDED_LIBRARY = AREA_LIBRARY.plus("origin string NOT NULL")
-CORRECTED_LIBRARY = AREA_LIBRARY.plus("update_id bigint")
+# ``origin`` and ``update_id`` tell how a row last changed, and ``change`` in which of the library's changes.
+ZONED_LIBRARY = AREA_LIBRARY.plus("origin string, update_id bigint, change int, zone string", partition_by=("zone",))
 REJECTED_UPDATES = AREA_UPDATES.plus("reason string", key=("update_id",), verified=False)
 
+# A zone is a geohash of two characters, about 1,250 by 625 km at the equator. Keys that are no cell share one.
+_ZONE = "if(geohash RLIKE '^[0-9a-z]{2}', left(geohash, 2), 'other') AS zone"
+
 
 def stored_library(spark: SparkSession, *locations: str | None) -> DataFrame:
     """The library at the first of the locations that has one; empty if none has."""
@@ -28,17 +32,41 @@ def stored_library(spark: SparkSession, *locations: str | None) -> DataFrame:
     return AREA_LIBRARY.empty(spark)
 
 
-def extended_library(log: DataFrame, library: DataFrame, replies: DataFrame) -> DataFrame:
-    """The library with every pending cell of the log looked up, once each."""
-    return extend_library(library, materialize(pending_cells(log, library).select("geohash", "reason")), replies)
+def _rows_of(table: Table, starting_library: str | None) -> DataFrame:
+    return table.read() if table.exists else stored_library(table.spark, starting_library).selectExpr("*", _ZONE)
+
+
+def _save_cells(table: Table, starting_library: str | None, cells: DataFrame, rows: DataFrame) -> None:
+    """Replace or insert the ``rows`` of the cells in a stored table. Other zones keep their files."""
+    change = table.notes.get("change", 0) + 1
+    kept, zones = _rows_of(table, starting_library), []
+    if table.exists:
+        zones = [row.zone for row in cells.selectExpr(_ZONE).distinct().collect()]
+        kept = kept.where(F.col("zone").isin(zones))
+    saved = ZONED_LIBRARY.empty(table.spark)
+    for part in (kept.join(cells, "geohash", "left_anti"), rows.selectExpr("*", f"{change} AS change", _ZONE)):
+        saved = saved.unionByName(part, allowMissingColumns=True)
+    table.replace_partitions(saved.hint("rebalance", "zone"), zones, change=change)
+
+
+def look_up_pending(table: Table, starting_library: str | None, log: DataFrame, replies: DataFrame) -> None:
+    """Look up every pending cell of the log, once each, and save the answers into the library."""
+    origin = "if(reason = 'absent', 'inserted', 'retried') AS origin"
+    pending = materialize(pending_cells(log, _rows_of(table, starting_library)).selectExpr("geohash", origin))
+    _save_cells(table, starting_library, pending, look_up(pending, replies))
+
+
+def after_last_change(spark: SparkSession, location: str) -> DataFrame:
+    """A library that these jobs saved, with the ``origin`` of the rows that its last change left alone as kept."""
+    table = Table(spark, location)
+    return table.read().withColumn("origin", F.expr(f"if(change = {table.notes['change']}, origin, 'kept')"))
 
 
 @job
 def build_area_library(spark: SparkSession, log: str, replies: str, target: str, library: str | None = None) -> None:
     """Look up the log's new and unresolved cells in the landed replies; all its cells if there is no library."""
     rows, answers = require_table(spark, log, LOG), require_table(spark, replies, GEOCODER_REPLIES)
-    extended = extended_library(rows, stored_library(spark, target, library), answers)
-    Table(spark, target, EXTENDED_LIBRARY).replace(extended)
+    look_up_pending(Table(spark, target, ZONED_LIBRARY), library, rows, answers)
 
 
 @job
@@ -47,7 +75,8 @@ def correct_area_library(spark: SparkSession, updates: str, target: str, library
     batch = require_table(spark, updates, AREA_UPDATES)
     rejected = batch.where(AREA_LIBRARY.null_key).distinct().selectExpr("*", "'null_key' AS reason")
     Table(spark, beside(target, "rejected"), REJECTED_UPDATES).upsert(rejected)
-    Table(spark, target, CORRECTED_LIBRARY).replace(correct_library(stored_library(spark, target, library), batch))
+    corrected = materialize(latest_updates(batch)).selectExpr("*", "'corrected' AS origin")
+    _save_cells(Table(spark, target, ZONED_LIBRARY), library, corrected, corrected)
 
 
 @job

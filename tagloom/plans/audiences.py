@@ -6,16 +6,33 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.operators.history import Decay, merged_weights, remembered_weights
-from tagloom.operators.identity import describe_identities, identity_names, resolve_identities
+from tagloom.functions.device_ids import ID_COLUMNS
+from tagloom.functions.funnel import REQUEST
+from tagloom.operators.history import Decay
+from tagloom.operators.identity import describe_identities, explode_ids, id_tuples, identity_names
+from tagloom.operators.log_lines import parse_lines, rejected_lines, winning_lines
+from tagloom.operators.merging import Merge, added_up
 from tagloom.operators.profiles import tag_weights, weights_of_kinds
-from tagloom.operators.segments import member_ids, membership_changes, segment_members, single_rule
+from tagloom.operators.segments import member_ids, membership_changes, segment_members, single_rule, target_requests
+from tagloom.operators.skew import lookup_join
 from tagloom.operators.tagging import TAG_KINDS
-from tagloom.plans.history import read_history
-from tagloom.plans.job import identities_for, job
-from tagloom.sources.schemas import AREA_LIBRARY, AUDIENCE_RULES, ID_DENYLIST, LOG, TAG_WEIGHTS
+from tagloom.plans.history import read_history, require_profiles
+from tagloom.plans.job import identities_for, job, side_by_side
+from tagloom.sources.exports import export
+from tagloom.sources.schemas import (
+    AREA_LIBRARY,
+    AUDIENCE_RULES,
+    ID_DENYLIST,
+    LOG,
+    LOG_LINES,
+    SEGMENT_MEMBERS,
+    TAG_WEIGHTS,
+)
 from tagloom.sources.scratch import materialize
-from tagloom.sources.tables import Table, publish, require_table
+from tagloom.sources.spec import TableSpec
+from tagloom.sources.tables import beside, publish, require_table
+
+EXPORTED_IDS = TableSpec("segment_id bigint, id_type string, id_value string", partition_by=("segment_id", "id_type"))
 
 
 class Tag(NamedTuple):
@@ -41,17 +58,18 @@ def _profiled_log(
     weights: str | None,
     kinds: Collection[str] = TAG_KINDS,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The log with its identities and their tag weights, each read if it has a location and else computed.
+    """The log's ``id_tuples``, identities and tag weights; the last two are read if they have a location.
 
     Weights of other ``kinds`` may be left out.
     """
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
-    resolved, needed = identities_for(spark, rows, identities), [kind for kind in TAG_KINDS if kind in kinds]
+    tuples, needed = id_tuples(rows), [kind for kind in TAG_KINDS if kind in kinds]
+    resolved = identities_for(spark, tuples, identities)
     if weights:
-        return rows, resolved, require_table(spark, weights, TAG_WEIGHTS)
+        return tuples, resolved, require_table(spark, weights, TAG_WEIGHTS)
     if needed and "A" not in needed:
-        return rows, resolved, weights_of_kinds(rows, resolved, *needed)
-    return rows, resolved, tag_weights(rows, areas, resolved)
+        return tuples, resolved, weights_of_kinds(rows, resolved, *needed, tuples=tuples)
+    return tuples, resolved, tag_weights(rows, areas, resolved, tuples)
 
 
 @job
@@ -68,9 +86,11 @@ def select_audience(
 ) -> None:
     """Publish the people who hold all tags of one list and any of the other, with main id and score."""
     kinds = {kind for kind, _ in (*all_tags, *any_tags)}
-    rows, resolved, profiles = _profiled_log(spark, log, library, identities, weights, kinds)
-    members = segment_members(profiles, single_rule(spark, all_tags, any_tags, min_weight), identity_names(resolved))
-    named = members.join(describe_identities(rows, resolved), "identity_id")
+    tuples, resolved, profiles = _profiled_log(spark, log, library, identities, weights, kinds)
+    rule, everybody = single_rule(spark, all_tags, any_tags, min_weight), None if kinds else identity_names(resolved)
+    members = materialize(segment_members(profiles, rule, everybody))
+    their_ids = lookup_join(resolved, members.select("identity_id"), "identity_id", "left_semi")
+    named = members.join(describe_identities(tuples, their_ids), "identity_id")
     publish(named.select("identity_id", "main_id", "score"), target)
 
 
@@ -100,15 +120,39 @@ def export_segment_ids(
     target: str,
     identities: str | None = None,
     weights: str | None = None,
-) -> dict:
-    """Write the members' device ids into one folder per segment and id type, under a new export folder."""
+) -> None:
+    """Export the members' device ids as plain Parquet, in one folder per segment and id type."""
     segments, denied = require_table(spark, rules, AUDIENCE_RULES), require_table(spark, denylist, ID_DENYLIST)
-    rows, resolved, profiles = _profiled_log(spark, log, library, identities, weights)
+    tuples, resolved, profiles = _profiled_log(spark, log, library, identities, weights)
     members = materialize(segment_members(profiles, segments, identity_names(resolved)))
-    folders = ("segment_id", "id_type")
-    # Rebalancing gives small folders one file each and splits large ones among tasks.
-    publish(member_ids(members, rows, resolved, denied).hint("rebalance", *folders), target, *folders)
-    return {"export_folders": Table(spark, target).folders()}
+    ids = explode_ids(tuples).select("id_type", "id_value").distinct().join(resolved, "id_value")
+    export(member_ids(members, ids, denied), target, *EXPORTED_IDS.partition_by)
+
+
+@job
+def publish_history_segments(spark: SparkSession, profiles: str, rules: str, denylist: str, target: str) -> None:
+    """Publish every segment's members among the merged profiles, and export their device ids to <target>_export.
+
+    Merged profiles don't know the kinds of their tags, so rules match them by text alone.
+    """
+    segments, denied = require_table(spark, rules, AUDIENCE_RULES), require_table(spark, denylist, ID_DENYLIST)
+    merged = require_profiles(spark, profiles)
+    members = publish(segment_members(merged.weights(), segments, merged.names()), target)
+    export(member_ids(members, merged.ids, denied), beside(target, "export"), *EXPORTED_IDS.partition_by)
+
+
+@job
+def answer_requests(spark: SparkSession, lines: str, profiles: str, members: str, denylist: str, target: str) -> None:
+    """Publish the known person and the segments behind each ad request. Bad lines go to <target>_rejected."""
+    raw, denied = require_table(spark, lines, LOG_LINES), require_table(spark, denylist, ID_DENYLIST)
+    merged, segments = require_profiles(spark, profiles), require_table(spark, members, SEGMENT_MEMBERS)
+    parsed = materialize(parse_lines(raw))
+
+    def answer() -> None:
+        requests = materialize(winning_lines(parsed).where(REQUEST).select("log_id", *ID_COLUMNS))
+        publish(target_requests(requests, merged.ids, segments, denied), target)
+
+    side_by_side(spark, answer, lambda: publish(rejected_lines(parsed), beside(target, "rejected")))
 
 
 @job
@@ -127,8 +171,7 @@ def publish_segment_changes(
     """Publish who entered or left each segment between the history at the last export and its merge with the log."""
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
     segments, earlier = require_table(spark, rules, AUDIENCE_RULES), read_history(spark, history)
-    decay, identities = Decay(factor, threshold), resolve_identities(rows, earlier)
-    before = remembered_weights(earlier, identities, last_export, decay)
-    after = merged_weights(rows, areas, earlier, identities, run_date, decay)
-    changes = membership_changes(before, after, segments)
+    decay, merge = Decay(factor, threshold), Merge(rows, earlier)
+    before = added_up(earlier.remembered(merge.ownership, last_export, decay))
+    changes = membership_changes(before, merge.weights(areas, run_date, decay), segments)
     publish(changes.sortWithinPartitions("movement", "segment_id"), target, "movement")

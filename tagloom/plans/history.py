@@ -6,40 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators.history import (
     Decay,
-    as_profiles,
     broken_entries,
     decayed_weights,
     merge_by_main_id,
-    merged_weights,
     replay_daily_decay,
     stored_weights,
     tag_maps,
 )
-from tagloom.operators.identity import resolve_identities
+from tagloom.operators.merging import History, Merge, MergedProfiles, TextProfiles
+from tagloom.operators.ownership import LinkMode
 from tagloom.operators.skew import spread
 from tagloom.plans.job import identities_for, job, side_by_side
-from tagloom.sources.schemas import AREA_LIBRARY, LOG, MERGED_PROFILES, TEXT_PROFILES
+from tagloom.sources.schemas import AREA_LIBRARY, ID_DENYLIST, LOG, MERGED_PROFILES, TEXT_PROFILES
 from tagloom.sources.tables import Table, beside, publish, read_table, require_table
 
 
-def _as_history(rows: DataFrame) -> DataFrame:
-    return (MERGED_PROFILES if "identity_id" in rows.columns else TEXT_PROFILES).conform(rows)
+def _require_history(spark: SparkSession, location: str) -> DataFrame:
+    return spread(require_table(spark, location, TEXT_PROFILES), "profile_id")
 
 
-def _require_history(spark: SparkSession, location: str) -> DataFrame:
-    return spread(_as_history(require_table(spark, location)), "profile_id")
+def require_profiles(spark: SparkSession, location: str) -> MergedProfiles:
+    """The profiles that ``merge_history`` or ``run_night`` saved."""
+    return MergedProfiles(require_table(spark, location, MERGED_PROFILES))
 
 
-def read_history(spark: SparkSession, location: str | None) -> DataFrame:
+def read_history(spark: SparkSession, location: str | None) -> History:
     """Stored profiles, with tags as text or as ``merge_history`` writes them; none if the table is absent."""
     rows = read_table(spark, location) if location else None
-    return TEXT_PROFILES.empty(spark) if rows is None else _as_history(rows)
+    if rows is not None and "item" in rows.columns:
+        return MergedProfiles(MERGED_PROFILES.conform(rows))
+    return TextProfiles(TEXT_PROFILES.empty(spark) if rows is None else TEXT_PROFILES.conform(rows))
 
 
-def history_before(profiles: Table, starting_history: str | None) -> DataFrame:
+def history_before(profiles: Table, starting_history: str | None) -> History:
     """What an earlier run date left in the table of merged profiles, or else the starting history."""
     if profiles.exists or (starting_history or "").rstrip("/") == profiles.location:
-        return profiles.read()
+        return MergedProfiles(profiles.read())
     return read_history(profiles.spark, starting_history)
 
 
@@ -80,18 +82,32 @@ def merge_history(
     history: str | None = None,
     factor: float = 0.95,
     threshold: float = 0.1,
-) -> None:
+    link: LinkMode = "all_ids",
+    denylist: str | None = None,
+) -> dict:
     """Decay the profiles at the target and add the tags of a log that they don't contain yet.
 
     The first run starts from the given history, if there is one. A rerun for the same date starts from
-    the same profiles as the run that it replaces.
+    the same profiles as the run that it replaces. Denied values link nothing and aren't saved. Log rows left
+    without an id go to <target>_rejected, and such profiles are named in <target>_rejected_profiles.
     """
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
+    denied, decay = require_table(spark, denylist, ID_DENYLIST) if denylist else None, Decay(factor, threshold)
     profiles = Table(spark, target, MERGED_PROFILES, step=str(run_date))
-    earlier = history_before(profiles, history)
-    identities = resolve_identities(rows, earlier)
-    weights = merged_weights(rows, areas, earlier, identities, run_date, Decay(factor, threshold))
-    profiles.replace(as_profiles(weights, rows, earlier, identities, run_date))
+    merge = Merge(rows, history_before(profiles, history), link, denied)
+    _, row_count, profile_count = side_by_side(
+        spark,
+        lambda: profiles.replace(merge.profiles(areas, run_date, decay)),
+        lambda: publish(merge.rows_left_out(), beside(target, "rejected")).count(),
+        lambda: publish(merge.profiles_left_out(), beside(target, "rejected_profiles")).count(),
+    )
+    return {"rows_without_id": row_count, "profiles_without_id": profile_count}
+
+
+@job
+def publish_profile_texts(spark: SparkSession, profiles: str, target: str) -> None:
+    """Publish each merged profile as its main id and a 'tag:weight' text. The saved weights stay unrounded."""
+    publish(require_profiles(spark, profiles).texts(), target)
 
 
 @job

@@ -6,7 +6,10 @@ from pyspark.sql import SparkSession
 
 from tagloom.operators.false_merges import MAX_PARTNERS, cut_values, guarded_graph
 from tagloom.operators.identity import (
+    id_graph,
+    id_tuples,
     identity_changes,
+    link_all_ids,
     resolve_by_main_ids,
     resolve_identities,
     resolve_typed,
@@ -44,11 +47,11 @@ def publish_guarded_identities(
 @job
 def publish_identity_changes(spark: SparkSession, log: str, history: str, target: str) -> None:
     """Publish the map from the history's identities to current ones, for re-keying other stores."""
-    rows, profiles = require_table(spark, log, LOG), read_history(spark, history)
+    tuples, earlier = id_tuples(require_table(spark, log, LOG)), read_history(spark, history).graph()
     old, current = side_by_side(
-        spark, lambda: resolve_identities(history=profiles), lambda: resolve_identities(rows, profiles)
+        spark, lambda: link_all_ids(earlier), lambda: link_all_ids(earlier.union(id_graph(tuples)))
     )
-    publish(identity_changes(rows, old, current), target)
+    publish(identity_changes(tuples, old, current), target)
 
 
 @job

@@ -9,7 +9,7 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.operators.identity import resolve_identities
+from tagloom.operators.identity import require_main_ids, resolve_identities
 from tagloom.sources.schemas import IDENTITIES
 from tagloom.sources.scratch import scratch_scope
 from tagloom.sources.tables import MissingTable, require_table
@@ -52,5 +52,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 
 def identities_for(spark: SparkSession, log: DataFrame, location: str | None) -> DataFrame:
-    """The table that ``publish_identities`` wrote for this log, or without a location a fresh one."""
-    return require_table(spark, location, IDENTITIES) if location else resolve_identities(log)
+    """The table that ``publish_identities`` wrote, if it covers this log, or without a location a fresh one."""
+    return require_main_ids(require_table(spark, location, IDENTITIES), log) if location else resolve_identities(log)

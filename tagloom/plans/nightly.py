@@ -11,25 +11,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators.history import Decay, as_profiles, merged_weights
-from tagloom.operators.identity import describe_identities, resolve_identities, rows_without_id
+from tagloom.functions.clock import is_one_of, on_dates
+from tagloom.operators.arrivals import date_digests, rows_not_taken
+from tagloom.operators.history import Decay
 from tagloom.operators.log_lines import parse_lines, rejected_lines, winning_lines
-from tagloom.operators.skew import lookup_join
-from tagloom.plans.areas import EXTENDED_LIBRARY, extended_library, stored_library
+from tagloom.operators.merging import Merge, MergedProfiles, weight_sum
+from tagloom.operators.ownership import LinkMode
+from tagloom.operators.skew import lookup_join, spread
+from tagloom.operators.time_ranges import dates_in
+from tagloom.plans.areas import ZONED_LIBRARY, look_up_pending
 from tagloom.plans.history import history_before
 from tagloom.plans.job import job, side_by_side
 from tagloom.plans.log import REJECTED_LINES, within_log_ids
 from tagloom.plans.reports import DAILY_REPORTS, Report, publish_as_of
-from tagloom.sources.schemas import GEOCODER_REPLIES, IDENTITIES, LOG, LOG_LINES, MERGED_PROFILES
+from tagloom.sources.schemas import GEOCODER_REPLIES, ID_DENYLIST, IDENTITIES, LOG, LOG_LINES, MERGED_PROFILES
 from tagloom.sources.scratch import materialize
 from tagloom.sources.spec import TableSpec
 from tagloom.sources.tables import Table, require_table
 
-LOG_END = TableSpec("received_until timestamp_ntz")
+LOG_DATES = TableSpec("received_date date, row_count bigint, digest bigint")
+TAKEN_ROWS = TableSpec("log_id bigint, received_date date", partition_by=("received_date",))
 LOG_BY_RUN = LOG.plus("run_date date", partition_by=("run_date",))
-PROFILE_SUMMARY = TableSpec(
-    "identity_id string, id_count bigint, log_rows bigint, tag_count bigint, total_weight double"
-)
+PROFILES_BY_RUN = TableSpec("profile string, profile_date date, run_date date", partition_by=("run_date",))
+IDENTITY_SIZES = TableSpec("identity_id string, id_count bigint, log_rows bigint")
+PROFILE_SUMMARY = IDENTITY_SIZES.plus("tag_count bigint, total_weight double")
 
 
 class _Night:
@@ -40,6 +45,7 @@ class _Night:
         self.skipped: list[str] = []
 
     def table(self, name: str, spec: TableSpec) -> Table:
+        """The named table as it was before tonight."""
         return Table(self.spark, f"{self.warehouse}/{name}", spec, step=str(self.run_date))
 
     def stage(self, name: str, spec: TableSpec, write: Callable[[Table], None]) -> DataFrame:
@@ -51,100 +57,112 @@ class _Night:
         write(table)
         return table.read()
 
-    def dated(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"DATE '{self.run_date}' AS run_date")
+    def append(self, table: Table, rows: DataFrame) -> None:
+        table.append(rows.selectExpr("*", f"DATE '{self.run_date}' AS run_date"))
 
-
-def _end_of_log(night: _Night, log: DataFrame, merged_until: str | None) -> str:
-    """When the night's last row was received. Rows that land between a stop and a restart wait for the next night."""
-    latest = f"greatest(max(received_at), TIMESTAMP_NTZ '{merged_until or date.min}') AS received_until"
-    end = night.stage("log_end", LOG_END, lambda table: table.replace(log.selectExpr(latest)))
-    return end.selectExpr("string(received_until)").first()[0]
+    def added_to(self, name: str) -> DataFrame:
+        """The rows that a finished stage appended tonight."""
+        rows = Table(self.spark, f"{self.warehouse}/{name}").read()
+        return rows.where(f"run_date = DATE '{self.run_date}'").drop("run_date")
 
 
 def _load_new_lines(night: _Night, loaded: Table, lines: DataFrame, log: DataFrame) -> None:
     parsed = materialize(parse_lines(lines))
     night.table("rejected_lines", REJECTED_LINES).upsert(rejected_lines(parsed))
-    arrived = parsed.where("reason IS NULL").select("log_id").distinct()
-    stored = within_log_ids(log.select("log_id").unionByName(loaded.read().select("log_id")), parsed)
-    known = lookup_join(stored, arrived, "log_id", "left_semi").distinct()
-    loaded.append(night.dated(winning_lines(parsed).join(known, "log_id", "left_anti")))
-
-
-def _tonights_log(night: _Night, log: DataFrame, loaded: DataFrame, merged_until: str | None) -> DataFrame:
-    """Tonight's new lines and the rows of the log that no earlier night has added to the profiles."""
-    is_tonight = F.expr(f"run_date = DATE '{night.run_date}'")
-    if merged_until:
-        log = log.where(f"received_at > TIMESTAMP_NTZ '{merged_until}'")
-        log = lookup_join(log, loaded.where(~is_tonight).select("log_id"), "log_id", "left_anti")
-    return log.unionByName(loaded.where(is_tonight).drop("run_date"))
-
-
-def _summarize(profiles: DataFrame, log: DataFrame, identities: DataFrame) -> DataFrame:
-    totals = (
-        profiles.selectExpr("identity_id", "explode(map_values(tags)) AS weight")
-        .groupBy("identity_id")
-        .agg(F.expr("count(*) AS tag_count"), F.expr("sum(weight) AS total_weight"))
-    )
-    return totals.join(describe_identities(log, identities), "identity_id").withColumnRenamed("row_count", "log_rows")
+    winners = materialize(winning_lines(parsed))
+    stored = log.select("log_id").union(night.table("taken_rows", TAKEN_ROWS).read().select("log_id"))
+    known = lookup_join(within_log_ids(stored, winners), winners.select("log_id"), "log_id", "left_semi")
+    night.append(loaded, winners.join(known.distinct(), "log_id", "left_anti"))
+
+
+def _take_new_rows(night: _Night, log: DataFrame, lines: DataFrame) -> DataFrame:
+    """Store the night's log: the new lines, and the rows of the log that no earlier night took.
+
+    All later stages read this one table, so they agree even if rows land between a stop and a restart.
+    """
+    seen = night.table("log_dates", LOG_DATES)
+    dates = night.stage("log_dates", LOG_DATES, lambda table: table.replace(date_digests(log)))
+    loaded = night.stage("loaded_log", LOG_BY_RUN, lambda table: _load_new_lines(night, table, lines, log))
+
+    def take(table: Table) -> None:
+        rows = landed = log
+        if seen.exists:
+            changed = dates_in(dates.exceptAll(seen.read()), "received_date")
+            landed = log.where(on_dates("received_at", changed))
+            taken = night.table("taken_rows", TAKEN_ROWS).read().where(is_one_of("received_date", changed))
+            rows = rows_not_taken(landed, taken)
+        # A row that was loaded from its line has been counted, even if it reaches the log later.
+        if seen.exists or night.skipped:
+            in_both = landed.select("log_id").distinct().join(within_log_ids(loaded, landed), "log_id", "left_semi")
+            rows = lookup_join(rows, materialize(in_both), "log_id", "left_anti")
+        table.replace(spread(rows, "log_id").unionByName(night.added_to("loaded_log")))
+
+    return night.stage("night_log", LOG, take)
+
+
+def _summarize(profiles: MergedProfiles, sizes: DataFrame) -> DataFrame:
+    totals = F.expr("count(*) AS tag_count"), weight_sum().alias("total_weight")
+    return profiles.weights().groupBy("identity_id").agg(*totals).join(sizes, "identity_id")
 
 
 @job
 def run_night(
     spark: SparkSession,
     log: str,
-    lines: str,
     replies: str,
     target: str,
     run_date: date,
+    lines: str | None = None,
     library: str | None = None,
     history: str | None = None,
     factor: float = 0.95,
     threshold: float = 0.1,
+    link: LinkMode = "all_ids",
+    denylist: str | None = None,
 ) -> dict:
     """Load new lines, extend the area library, publish the reports, tag, and merge with the history.
 
     All tables are kept in the target folder. The given library and history are what the first night
-    starts from. Later nights go on from the folder's own, and take only those rows of the log that
-    were received since.
+    starts from. Later nights go on from the folder's own, and take every row of the log that no earlier
+    night took, whenever it was received.
     """
-    collected, raw = require_table(spark, log, LOG), require_table(spark, lines, LOG_LINES)
-    answers, decay = require_table(spark, replies, GEOCODER_REPLIES), Decay(factor, threshold)
+    collected, answers = require_table(spark, log, LOG), require_table(spark, replies, GEOCODER_REPLIES)
+    raw = require_table(spark, lines, LOG_LINES) if lines else LOG_LINES.empty(spark)
+    denied, decay = require_table(spark, denylist, ID_DENYLIST) if denylist else None, Decay(factor, threshold)
     night = _Night(spark, target, run_date)
-    last_profiles = night.table("profiles", MERGED_PROFILES)
-    if (last_begun := night.table("log_end", LOG_END).last_step) not in (None, last_profiles.last_step):
+    last_finished = night.table("profile_summary", PROFILE_SUMMARY).last_step
+    if (last_begun := night.table("log_dates", LOG_DATES).last_step) != last_finished:
         raise ValueError(f"the night of {last_begun} isn't finished; run it again first")
-    earlier, merged_until = history_before(last_profiles, history), last_profiles.notes.get("merged_until")
+    earlier = history_before(night.table("profiles", MERGED_PROFILES), history)
+    rows = _take_new_rows(night, collected, raw)
 
-    received_until = _end_of_log(night, collected, merged_until)
-    collected = collected.where(f"received_at <= TIMESTAMP_NTZ '{received_until}'")
-    loaded = night.stage("loaded_log", LOG_BY_RUN, lambda table: _load_new_lines(night, table, raw, collected))
-    rows = _tonights_log(night, collected, loaded, merged_until)
-
-    def extend_areas(table: Table) -> None:
-        table.replace(extended_library(rows, stored_library(spark, table.location, library), answers))
+    def record_taken(table: Table) -> None:
+        table.append(rows.selectExpr("log_id", "date(received_at) AS received_date").hint("rebalance", "received_date"))
 
     def publish_report(report: Report) -> None:
         night.stage(report.target, report.spec, lambda table: publish_as_of(report, rows, table, run_date))
 
-    def resolve(table: Table) -> None:
-        table.replace(resolve_identities(rows, earlier))
-
-    def set_aside(table: Table) -> None:
-        table.append(night.dated(rows_without_id(rows)))
-
-    areas, identities, *_ = side_by_side(
+    def extend_areas() -> DataFrame:
+        return night.stage("business_area", ZONED_LIBRARY, lambda table: look_up_pending(table, library, rows, answers))
+
+    def merge_profiles(profiles: Table) -> None:
+        areas, merge = side_by_side(spark, extend_areas, lambda: Merge(rows, earlier, link, denied))
+        accounts = [
+            ("identities", IDENTITIES, lambda table: table.replace(merge.ownership.identities)),
+            ("identity_sizes", IDENTITY_SIZES, lambda table: table.replace(merge.identity_sizes())),
+            ("rows_without_id", LOG_BY_RUN, partial(night.append, rows=merge.rows_left_out())),
+            ("profiles_without_id", PROFILES_BY_RUN, partial(night.append, rows=merge.profiles_left_out())),
+        ]
+        side_by_side(spark, *(partial(night.stage, *account) for account in accounts))
+        profiles.replace(merge.profiles(areas, run_date, decay))
+
+    merged, *_ = side_by_side(
         spark,
-        partial(night.stage, "business_area", EXTENDED_LIBRARY, extend_areas),
-        partial(night.stage, "identities", IDENTITIES, resolve),
-        partial(night.stage, "rows_without_id", LOG_BY_RUN, set_aside),
+        partial(night.stage, "profiles", MERGED_PROFILES, merge_profiles),
+        partial(night.stage, "taken_rows", TAKEN_ROWS, record_taken),
         *(partial(publish_report, report) for report in DAILY_REPORTS),
     )
-
-    def merge_profiles(table: Table) -> None:
-        weights = merged_weights(rows, areas, earlier, identities, run_date, decay)
-        table.replace(as_profiles(weights, rows, earlier, identities, run_date), merged_until=received_until)
-
-    merged = night.stage("profiles", MERGED_PROFILES, merge_profiles)
-    night.stage("profile_summary", PROFILE_SUMMARY, lambda table: table.replace(_summarize(merged, rows, identities)))
-    return {"skipped_stages": sorted(night.skipped)}
+    summary = _summarize(MergedProfiles(merged), require_table(spark, f"{night.warehouse}/identity_sizes"))
+    night.stage("profile_summary", PROFILE_SUMMARY, lambda table: table.replace(summary))
+    left_out = {name: night.added_to(name).count() for name in ("rows_without_id", "profiles_without_id")}
+    return {"rows": rows.count(), **left_out, "skipped_stages": sorted(night.skipped)}

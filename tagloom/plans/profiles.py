@@ -3,9 +3,10 @@
 from pyspark.sql import SparkSession
 
 from tagloom.operators.areas import with_area
-from tagloom.operators.false_merges import MAX_PARTNERS, cut_values, guarded_graph, with_guarded_identity
-from tagloom.operators.identity import describe_identities, describe_typed, resolve_typed
+from tagloom.operators.false_merges import MAX_PARTNERS, cut_values, guarded_graph, rows_left_out, with_guarded_identity
+from tagloom.operators.identity import describe_identities, describe_typed, id_tuples, resolve_typed
 from tagloom.operators.profiles import count_tags, profile_texts, tag_weights
+from tagloom.operators.similarity import BAND_WIDTH, similar_pairs, typical_tags
 from tagloom.plans.job import identities_for, job, side_by_side
 from tagloom.plans.log import set_aside_rows_without_id
 from tagloom.sources.schemas import AREA_LIBRARY, ID_DENYLIST, LOG
@@ -19,7 +20,8 @@ def publish_tag_weights(
 ) -> None:
     """Publish the long profile table, one row per identity and tag, which audience jobs read."""
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
-    publish(tag_weights(rows, areas, identities_for(spark, rows, identities)), target)
+    tuples = id_tuples(rows)
+    publish(tag_weights(rows, areas, identities_for(spark, tuples, identities), tuples), target)
 
 
 @job
@@ -28,23 +30,57 @@ def publish_tag_profiles(
 ) -> dict:
     """Publish each person's main id and 'tag:weight' text. Rows without ids go to <target>_rejected."""
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
-    resolved, figures = side_by_side(
-        spark,
-        lambda: identities_for(spark, rows, identities),
-        lambda: set_aside_rows_without_id(rows, beside(target, "rejected")),
-    )
-    publish(profile_texts(tag_weights(rows, areas, resolved), describe_identities(rows, resolved)), target)
-    return figures
+
+    def profile() -> None:
+        tuples = id_tuples(rows)
+        resolved = identities_for(spark, tuples, identities)
+        names = describe_identities(tuples, resolved).select("identity_id", "main_id")
+        publish(profile_texts(tag_weights(rows, areas, resolved, tuples), names), target)
+
+    return side_by_side(spark, lambda: set_aside_rows_without_id(rows, beside(target, "rejected")), profile)[0]
 
 
 @job
 def publish_guarded_profiles(
     spark: SparkSession, log: str, library: str, denylist: str, target: str, max_partners: int = MAX_PARTNERS
+) -> dict:
+    """Publish profiles that no placeholder has merged, each under a main id and that id's type.
+
+    Rows without ids, or with only denied or widely shared ones, go to <target>_rejected with the reason.
+    """
+    rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
+    denied, tuples = require_table(spark, denylist, ID_DENYLIST), id_tuples(rows)
+    graph = materialize(guarded_graph(tuples, materialize(cut_values(tuples, denied, max_partners))))
+
+    def profile() -> None:
+        identities = resolve_typed(graph)
+        owned = with_guarded_identity(with_area(rows, areas, tuples), graph, identities, keys_like=tuples)
+        publish(profile_texts(count_tags(owned, ["identity_id"]), describe_typed(identities)), target)
+
+    def set_aside() -> dict:
+        rejected = publish(rows_left_out(rows, tuples, graph), beside(target, "rejected"))
+        counts = dict(rejected.groupBy("reason").count().collect())
+        return {"rows_without_id": counts.get("no_id", 0), "rows_with_only_cut_ids": counts.get("only_cut_ids", 0)}
+
+    return side_by_side(spark, set_aside, profile)[0]
+
+
+@job
+def find_similar_profiles(
+    spark: SparkSession,
+    log: str,
+    library: str,
+    target: str,
+    min_jaccard: float = 0.6,
+    band_width: int = BAND_WIDTH,
+    identities: str | None = None,
 ) -> None:
-    """Publish profiles that no placeholder has merged. Rows with only denied or widely shared ids count nowhere."""
+    """Publish the pairs of identities with nearly the same typical tags.
+
+    At any band width, at most one in 200 pairs is missed. Use about 8 for ten million people, 11 for a billion.
+    """
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
-    cut = materialize(cut_values(rows, require_table(spark, denylist, ID_DENYLIST), max_partners))
-    graph = materialize(guarded_graph(rows, cut))
-    identities = resolve_typed(graph)
-    owned = with_guarded_identity(with_area(rows, areas), graph, identities, keys_like=rows)
-    publish(profile_texts(count_tags(owned, ["identity_id"]), describe_typed(identities)), target)
+    tuples = id_tuples(rows)
+    resolved = identities_for(spark, tuples, identities)
+    tag_sets = typical_tags(tag_weights(rows, areas, resolved, tuples), describe_identities(tuples, resolved))
+    publish(similar_pairs(tag_sets, min_jaccard, band_width=band_width), target)

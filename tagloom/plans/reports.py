@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.functions.clock import from_date, is_one_of, on_dates
-from tagloom.functions.funnel import MEASURES, RATES
+from tagloom.functions.funnel import MEASURES, MONEY, RATES, whole_money
 from tagloom.operators.reports import PLACE, active_funnel, counts_by_arrival, funnel, with_rates
 from tagloom.operators.time_ranges import dates_in
 from tagloom.plans.job import job, side_by_side
@@ -70,15 +70,23 @@ DIMENSION_REPORTS = tuple(map(dimension_report, ("channelid", "adspacetype", "ad
 REPORTS = {report.target: report for report in (*DAILY_REPORTS, *DIMENSION_REPORTS)}
 
 
-def _publish_dates(report: Report, dated_rows: DataFrame, table: Table, dates: Collection[date]) -> None:
-    """Replace the given dates of a report. Groups with a null key go to <target>_rejected."""
-    groups = materialize(report.spec.conform(report.compute(dated_rows)))
+def _publish_dates(report: Report, dated_rows: DataFrame, table: Table, dates: Collection[date], **notes) -> None:
+    """Replace the given dates of a report.
+
+    Groups with a null key, or with a sum of money that doesn't fit its column, go to <target>_rejected.
+    """
+    groups = report.compute(dated_rows)
+    sums = [name for name, kind in groups.dtypes if name in MONEY and kind.startswith("decimal")]
+    too_large = " OR ".join(f"{name} IS NOT NULL AND try_cast({name} AS bigint) IS NULL" for name in sums) or "false"
+    reason = f"CASE WHEN {report.spec.null_key} THEN 'null_key' WHEN {too_large} THEN 'money_out_of_range' END"
+    report.spec.conform(whole_money(groups))
+    groups = materialize(groups.selectExpr(*report.spec.names, f"{reason} AS reason"))
     rejects = TableSpec(groups.schema.toDDL(), partition_by=("report_date",))
     # The report comes last: a date that it lists is finished in both tables.
     Table(table.spark, beside(table.location, "rejected"), rejects).replace_partitions(
-        groups.where(report.spec.null_key), dates
+        groups.where("reason IS NOT NULL"), dates
     )
-    table.replace_partitions(groups.where(f"NOT ({report.spec.null_key})"), dates)
+    table.replace_partitions(whole_money(groups.where("reason IS NULL")), dates, **notes)
 
 
 def publish_as_of(report: Report, rows: DataFrame, table: Table, report_date: date) -> None:
@@ -89,20 +97,22 @@ def publish_as_of(report: Report, rows: DataFrame, table: Table, report_date: da
 def publish_by_day(
     report: Report, rows: DataFrame, table: Table, dates: Collection[date] | None, redo: bool
 ) -> list[date]:
-    """Publish a report for each unfinished date over that date's rows, and return those dates."""
+    """Publish a report for each date that has gained or lost rows since it was published, and return those dates."""
     dated = rows.selectExpr("*", f"date({report.dated_by}) AS report_date")
-    finished = set() if redo else table.partition_values()
-    wanted = dates_in(dated, "report_date") if dates is None else sorted(dates)
-    due = [day for day in wanted if str(day) not in finished]
+    wanted = dated.where("report_date IS NOT NULL" if dates is None else on_dates(report.dated_by, dates))
+    counts = dict.fromkeys(dates or (), 0) | dict(wanted.groupBy("report_date").count().collect())
+    published = table.notes.get("source_rows", {})
+    due = sorted(day for day, count in counts.items() if redo or published.get(str(day)) != count)
     if due or not table.exists:
-        _publish_dates(report, dated.where(on_dates(report.dated_by, due)), table, due)
+        source_rows = published | {str(day): counts[day] for day in due}
+        _publish_dates(report, dated.where(on_dates(report.dated_by, due)), table, due, source_rows=source_rows)
     return due
 
 
 def register_funnel_views(log: DataFrame) -> None:
     """Let SQL text query the log as ``ad_log`` and its measures per city as ``ads_region_kpi``."""
     log.createOrReplaceTempView("ad_log")
-    funnel(log, *PLACE).createOrReplaceTempView("ads_region_kpi")
+    whole_money(funnel(log, *PLACE)).createOrReplaceTempView("ads_region_kpi")
 
 
 @job
@@ -131,7 +141,8 @@ def run_reports(
 ) -> dict:
     """Publish each report, day by day, into its own table; a report whose source is absent is skipped.
 
-    Without dates, all dates of the source are due. Finished ones are left alone unless redo is set.
+    Without dates, all dates of the source are due. One whose number of rows hasn't changed since it was
+    published is left alone, unless redo is set.
     With as_of, the whole source is reported under that one date instead.
     """
 

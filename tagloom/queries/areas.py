@@ -11,7 +11,7 @@ from tagloom.operators.areas import (
     register_fetch_area,
 )
 from tagloom.operators.skew import spread
-from tagloom.plans.areas import build_area_library, check_area_updates, correct_area_library
+from tagloom.plans.areas import after_last_change, build_area_library, check_area_updates, correct_area_library
 from tagloom.queries.inputs import Inputs
 from tagloom.queries.shared_sql import GRID, items, statement
 from tagloom.sources.tables import beside, require_table
@@ -63,7 +63,7 @@ AREA_FULL_BUILD_SQL = statement("""
 
 def area_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored library after looking up only the log's new and unresolved cells."""
-    return Inputs(spark, data_dir).result_of(build_area_library)
+    return after_last_change(spark, Inputs(spark, data_dir).run(build_area_library)).select("geohash", "area", "origin")
 
 
 EXTENDED_LIBRARY = """
@@ -99,7 +99,7 @@ UPDATE_KEY_VIOLATIONS_SQL = """
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The library after saving each cell's latest correction into it."""
-    return Inputs(spark, data_dir).result_of(correct_area_library)
+    return Inputs(spark, data_dir).result_of(correct_area_library).select("geohash", "area", "update_id")
 
 
 KEYED_UPSERT_SQL = """

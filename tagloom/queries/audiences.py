@@ -8,15 +8,20 @@ from tagloom.operators.identity import identity_names
 from tagloom.operators.segment_insights import overlaps, performance, tag_affinity
 from tagloom.operators.segments import is_control, segment_members
 from tagloom.plans.audiences import (
+    EXPORTED_IDS,
     Tag,
+    answer_requests,
     export_segment_ids,
+    publish_history_segments,
     publish_segment_changes,
     publish_segments,
     select_audience,
 )
-from tagloom.queries.inputs import RUN_DATE, Inputs
-from tagloom.queries.shared_sql import decayed, meets_rule, statement
+from tagloom.plans.history import merge_history
+from tagloom.queries.inputs import Inputs
+from tagloom.queries.shared_sql import IDS, decayed, meets_rule, statement
 from tagloom.sources.scratch import materialize
+from tagloom.sources.tables import beside, require_table
 from tagloom.streaming.profiles import stream_audience_entries
 
 LAST_EXPORT_DATE = date(2025, 3, 3)
@@ -48,7 +53,8 @@ SEGMENT_MEMBERSHIP_SQL = statement("SELECT * FROM members")
 
 def segment_id_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device ids exported to the bidding platform for each segment."""
-    return Inputs(spark, data_dir).result_of(export_segment_ids)
+    folder = Inputs(spark, data_dir).run(export_segment_ids)
+    return spark.read.schema(EXPORTED_IDS.schema).parquet(folder).select(*EXPORTED_IDS.names)
 
 
 SEGMENT_ID_EXPORT_SQL = statement("""
@@ -56,10 +62,51 @@ SEGMENT_ID_EXPORT_SQL = statement("""
     JOIN identities USING (id_value) JOIN members USING (identity_id) ANTI JOIN id_denylist USING (id_value)""")
 
 
+def history_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every segment's members among the merged, decayed profiles, with the number of ids exported for each."""
+    data = Inputs(spark, data_dir)
+    profiles = data.run(merge_history, denylist=None)
+    target = data.run(publish_history_segments, profiles=profiles)
+    exported = spark.read.schema(EXPORTED_IDS.schema).parquet(beside(target, "export"))
+    owners = require_table(spark, profiles).where("item = 'id'")
+    counts = exported.join(owners, ["id_type", "id_value"]).groupBy("segment_id", "identity_id").count()
+    members = require_table(spark, target).join(counts, ["segment_id", "identity_id"], "left")
+    return members.selectExpr("segment_id", "identity_id", "score", "coalesce(count, 0) AS exported_ids")
+
+
+HISTORY_AUDIENCES_SQL = statement("""
+    SELECT segment_id, identity_id, score, coalesce(exported_ids, 0) AS exported_ids FROM merged_members LEFT JOIN (
+        SELECT identity_id, count(*) AS exported_ids
+        FROM merged_typed_ids ANTI JOIN id_denylist USING (id_value) GROUP BY ALL) USING (identity_id)""")
+
+
+def request_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ad request among the new lines, the known person behind it and that person's segments."""
+    data = Inputs(spark, data_dir)
+    profiles = data.run(merge_history, denylist=None)
+    members = data.run(publish_history_segments, profiles=profiles)
+    return data.result_of(answer_requests, profiles=profiles, members=members)
+
+
+REQUEST_TARGETING_SQL = statement(
+    """
+    SELECT log_id, id_type, identity_id, coalesce(segment_ids, []) AS segment_ids
+    FROM loaded_lines LEFT JOIN recognised USING (log_id) LEFT JOIN (
+        SELECT identity_id, list(segment_id ORDER BY segment_id) AS segment_ids FROM merged_members GROUP BY ALL
+    ) USING (identity_id) WHERE requestmode = 1""",
+    recognised=f"""
+        SELECT log_id, arg_min(id_type, priority) AS id_type, arg_min(identity_id, priority) AS identity_id FROM (
+            SELECT log_id, unnest(string_split('{IDS}', ', ')) AS id_type, unnest(range(12)) AS priority,
+                   unnest([{IDS}]) AS id_value FROM loaded_lines
+        ) JOIN merged_identities USING (id_value) SEMI JOIN merged_weights USING (identity_id)
+        ANTI JOIN id_denylist USING (id_value) GROUP BY ALL""",
+)
+
+
 def segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who entered or left each audience through decay and the merge with the log."""
     data = Inputs(spark, data_dir)
-    changes = data.result_of(publish_segment_changes, last_export=LAST_EXPORT_DATE, run_date=RUN_DATE)
+    changes = data.result_of(publish_segment_changes, last_export=LAST_EXPORT_DATE)
     return changes.select("segment_id", "identity_id", "movement")
 
 

@@ -2,10 +2,12 @@
 
 import importlib
 import inspect
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tagloom.plans.job import job
+from tagloom.queries.inputs import RUN_DATE_SETTING
 from tagloom.sources.tables import publish
 
 _TOPICS = "log reports areas places identity profiles history audiences campaigns estimates models".split()
@@ -19,8 +21,15 @@ QUERIES = {
 
 
 @job
-def run_query(spark: SparkSession, name: str, data_dir: str, target: str | None = None) -> None:
-    """Run a ready-made query on a folder of input tables and publish its result, or else show its first rows."""
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, target: str | None = None, run_date: date | None = None
+) -> None:
+    """Run a ready-made query on a folder of input tables and publish its result, or else show its first rows.
+
+    The run date is the one that reports are dated and profiles decayed to. It stays set for the session.
+    """
+    if run_date:
+        spark.conf.set(RUN_DATE_SETTING, str(run_date))
     if name not in QUERIES:
         raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(QUERIES))}")
     result = QUERIES[name](spark, data_dir)

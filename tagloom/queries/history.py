@@ -1,12 +1,25 @@
 """Queries on stored profiles, their decay and the nightly merge."""
 
+from functools import partial, reduce
+from typing import get_args
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.plans.history import backfill_profiles, decay_history, merge_history, merge_tag_maps, parse_history
+from tagloom.operators.ownership import LinkMode
+from tagloom.plans.history import (
+    backfill_profiles,
+    decay_history,
+    merge_history,
+    merge_tag_maps,
+    parse_history,
+    publish_profile_texts,
+    require_profiles,
+)
+from tagloom.plans.job import side_by_side
 from tagloom.plans.nightly import run_night
 from tagloom.queries.areas import EXTENDED_LIBRARY
 from tagloom.queries.inputs import RUN_DATE, Inputs
-from tagloom.queries.shared_sql import decayed, statement
+from tagloom.queries.shared_sql import components, decayed, filled, statement
 from tagloom.sources.tables import require_table
 from tagloom.streaming.profiles import stream_tag_weights
 
@@ -31,7 +44,7 @@ TAG_MAP_MERGE_SQL = statement("""
 
 def tag_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weights on the run date, faded by 0.95 per day and dropped below 0.1."""
-    return Inputs(spark, data_dir).result_of(decay_history, run_date=RUN_DATE)
+    return Inputs(spark, data_dir).result_of(decay_history)
 
 
 TAG_DECAY_SQL = statement(f"SELECT * FROM {decayed(str(RUN_DATE))}")
@@ -52,13 +65,58 @@ STREAM_TAG_DECAY_SQL = statement("""
 
 def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights in the saved merge of the decayed history and the log's fresh tags."""
-    merged = Inputs(spark, data_dir).result_of(merge_history, run_date=RUN_DATE)
-    return merged.selectExpr("identity_id", "explode(tags) AS (tag, weight)")
+    return require_profiles(spark, Inputs(spark, data_dir).run(merge_history, denylist=None)).weights()
 
 
 HISTORY_MERGE_SQL = statement("SELECT * FROM merged_weights")
 
 
+def history_link_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights in the saved merge without denied ids, once linked by all ids and once by main ids only."""
+
+    def merged(link: LinkMode) -> DataFrame:
+        saved = require_profiles(spark, Inputs(spark, data_dir).run(merge_history, link=link))
+        return saved.weights().selectExpr(f"'{link}' AS link_mode", "*")
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(merged, link) for link in get_args(LinkMode))))
+
+
+HISTORY_LINK_MODES_SQL = statement(
+    """
+    SELECT link_mode, component AS identity_id, tag, sum(weight) AS weight
+    FROM record_weights JOIN record_main_ids USING (record) JOIN owners USING (node) GROUP BY ALL""",
+    record_ids=f"""
+        SELECT * FROM (
+            SELECT 'row' || row_key AS record, priority AS place, id_value FROM row_ids
+            UNION ALL SELECT 'profile' || profile_id, 0, main_id FROM profile_history
+            UNION ALL
+            SELECT 'profile' || profile_id, generate_subscripts(ids, 1), unnest(ids).id_value FROM profile_history
+        ) ANTI JOIN id_denylist USING (id_value) WHERE {filled("id_value")}""",
+    record_main_ids="SELECT record, arg_min(id_value, place) AS node FROM record_ids GROUP BY record",
+    main_links="SELECT record, id_value FROM record_ids WHERE id_value IN (SELECT node FROM record_main_ids)",
+    owners=f"""
+        SELECT 'all_ids' AS link_mode, * FROM {components("SELECT record, id_value FROM record_ids")}
+        UNION ALL SELECT 'main_ids', * FROM {components("SELECT * FROM main_links")}""",
+    record_weights=f"""
+        SELECT 'row' || row_key AS record, tag, 1::DOUBLE AS weight FROM row_tags
+        UNION ALL SELECT 'profile' || profile_id, tag, weight FROM {decayed(str(RUN_DATE))}""",
+)
+
+
+def history_profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged profiles, each published as its main id and a 'tag:weight' text."""
+    data = Inputs(spark, data_dir)
+    return data.result_of(publish_profile_texts, profiles=data.run(merge_history, denylist=None))
+
+
+HISTORY_PROFILE_TEXT_SQL = statement("""
+    SELECT identity_id, coalesce(main_id, identity_id) AS main_id,
+           string_agg(tag || ':' || weight::VARCHAR::DECIMAL(38, 4), ',' ORDER BY tag) AS tags
+    FROM merged_weights LEFT JOIN (
+        SELECT identity_id, first(id_value ORDER BY priority, id_value) AS main_id FROM merged_typed_ids GROUP BY ALL
+    ) USING (identity_id) GROUP BY ALL""")
+
+
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles that a daily decay by 0.7, dropping weights below 0.1, would have left after the log."""
     return Inputs(spark, data_dir).result_of(backfill_profiles, factor=0.7, threshold=0.1)
@@ -79,7 +137,7 @@ HISTORY_BACKFILL_SQL = statement(
 
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the whole night's work and return the summary of the profiles that it published."""
-    warehouse = Inputs(spark, data_dir).run(run_night, run_date=RUN_DATE)
+    warehouse = Inputs(spark, data_dir).run(run_night, denylist=None)
     return require_table(spark, f"{warehouse}/profile_summary")
 
 

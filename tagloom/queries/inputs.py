@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.operators.identity import identity_names, resolve_identities
+from tagloom.operators.identity import id_tuples, identity_names, resolve_identities
 from tagloom.operators.profiles import tag_weights
 from tagloom.operators.segments import segment_members
 from tagloom.sources.schemas import AREA_LIBRARY, AUDIENCE_RULES, GEOCODER_REPLIES, ID_DENYLIST, LOG
@@ -15,6 +15,8 @@ from tagloom.sources.scratch import scratch_location
 from tagloom.sources.spec import TableSpec
 from tagloom.sources.tables import MissingTable, require_table, table_location
 
+# The session's setting for the date on which the queries run their jobs, and the date to use without it.
+RUN_DATE_SETTING = "spark.tagloom.runDate"
 RUN_DATE = date(2025, 3, 17)
 
 # The table behind each job parameter that takes an input location.
@@ -35,6 +37,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, str(data_dir)
+        self.run_date = date.fromisoformat(spark.conf.get(RUN_DATE_SETTING, str(RUN_DATE)))
 
     def location(self, name: str) -> str:
         return table_location(self.spark, self.data_dir, TABLE_NAMES.get(name, name))
@@ -43,8 +46,10 @@ class Inputs:
         return require_table(self.spark, self.location(name), spec)
 
     def run(self, job: Callable[..., dict], **arguments) -> str:
-        """Run a job on this folder's tables and return the scratch location that it wrote to."""
-        inputs = {name: self.location(name) for name in inspect.signature(job).parameters if name in TABLE_NAMES}
+        """Run a job on this folder's tables and the run date, and return the scratch location that it wrote to."""
+        parameters = inspect.signature(job).parameters
+        inputs = {name: self.location(name) for name in parameters if name in TABLE_NAMES}
+        inputs |= {name: self.run_date for name in ("run_date", "report_date") if name in parameters}
         target = scratch_location(self.spark, job.__name__)
         outcome = job(self.spark, target=target, **inputs | arguments)
         if outcome["status"] == "skipped":
@@ -75,13 +80,17 @@ class Inputs:
     def denylist(self) -> DataFrame:
         return self.table("denylist", ID_DENYLIST)
 
+    @cached_property
+    def tuples(self) -> DataFrame:
+        return id_tuples(self.log)
+
     @cached_property
     def identities(self) -> DataFrame:
-        return resolve_identities(self.log)
+        return resolve_identities(self.tuples)
 
     @cached_property
     def weights(self) -> DataFrame:
-        return tag_weights(self.log, self.library, self.identities)
+        return tag_weights(self.log, self.library, self.identities, self.tuples)
 
     @cached_property
     def members(self) -> DataFrame:

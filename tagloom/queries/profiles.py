@@ -5,10 +5,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators import profiles, tag_sets
-from tagloom.operators.identity import describe_identities, identity_names
-from tagloom.operators.similarity import similar_pairs, typical_tags
+from tagloom.operators.identity import identity_names
 from tagloom.plans.identity import publish_identities
-from tagloom.plans.profiles import publish_guarded_profiles, publish_tag_profiles, publish_tag_weights
+from tagloom.plans.profiles import (
+    find_similar_profiles,
+    publish_guarded_profiles,
+    publish_tag_profiles,
+    publish_tag_weights,
+)
 from tagloom.queries.identity import KEPT_IDS
 from tagloom.queries.inputs import Inputs
 from tagloom.queries.shared_sql import components, statement
@@ -47,8 +51,9 @@ def tag_profiles_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TAG_PROFILES_GUARDED_SQL = statement(
     """
-    SELECT main_id, coalesce(string_agg(tag || ':' || weight, ',' ORDER BY tag, kind), '') AS tags
-    FROM (SELECT component, first(node ORDER BY priority, id_value) AS main_id FROM owned GROUP BY ALL)
+    SELECT main_id, id_type, coalesce(string_agg(tag || ':' || weight, ',' ORDER BY tag, kind), '') AS tags
+    FROM (SELECT component, first(id_value ORDER BY priority, id_value) AS main_id,
+                 first(id_type ORDER BY priority) AS id_type FROM owned GROUP BY ALL)
     LEFT JOIN (
         SELECT component, kind, tag, count(DISTINCT row_key) AS weight
         FROM row_tags JOIN owned USING (row_key) GROUP BY ALL) USING (component)
@@ -93,7 +98,7 @@ PROFILE_TOP_TAGS_SQL = statement("""
 def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs and triples of interest, sex and age tags that five people and one in a hundred hold together."""
     data = Inputs(spark, data_dir)
-    weights = profiles.weights_of_kinds(data.log, data.identities, "KW", "GD", "AG")
+    weights = profiles.weights_of_kinds(data.log, data.identities, "KW", "GD", "AG", tuples=data.tuples)
     population = identity_names(data.identities).count()
     return tag_sets.frequent_tag_sets(weights, population, min_holders=max(5, math.ceil(population / 100)))
 
@@ -117,8 +122,7 @@ FREQUENT_TAG_SETS_SQL = statement(
 
 def similar_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of identities whose typical tags have a Jaccard index of 0.6 or more; about one in 500 is missed."""
-    data = Inputs(spark, data_dir)
-    return similar_pairs(typical_tags(data.weights, describe_identities(data.log, data.identities)))
+    return Inputs(spark, data_dir).result_of(find_similar_profiles)
 
 
 ALL_SIMILAR_PROFILES_SQL = statement(

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.functions.funnel import whole_money
 from tagloom.operators.reports import funnel_by_area, funnel_with_subtotals
 from tagloom.plans.reports import (
     DAILY_REPORTS,
@@ -27,7 +28,7 @@ _ACTIVE = "least(success_rtx_cnt, join_rtx_cnt, media_click_cnt, ad_click_cnt) >
 
 def region_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's published table of log rows per region and city."""
-    return Inputs(spark, data_dir).result_of(publish_region_report, report_date=RUN_DATE)
+    return Inputs(spark, data_dir).result_of(publish_region_report)
 
 
 REGION_REPORT_SQL = f"""
@@ -36,7 +37,7 @@ REGION_REPORT_SQL = f"""
 
 def ads_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's published table of funnel measures and rates, for cities that have bids, wins and clicks."""
-    return Inputs(spark, data_dir).result_of(publish_ads_region_report, report_date=RUN_DATE)
+    return Inputs(spark, data_dir).result_of(publish_ads_region_report)
 
 
 ADS_REGION_REPORT_SQL = f"""
@@ -93,7 +94,7 @@ ADS_KPI_ROLLUP_SQL = f"""
 def ads_dimension_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel by channel, by ad space and by ad platform, each published by the report runner."""
     folder = scratch_location(spark, "reports")
-    run_reports(spark, data_dir, folder, DIMENSION_REPORTS, as_of=RUN_DATE)
+    run_reports(spark, data_dir, folder, DIMENSION_REPORTS, as_of=Inputs(spark, data_dir).run_date)
     tables = [require_table(spark, f"{folder}/{report.target}") for report in DIMENSION_REPORTS]
     return reduce(DataFrame.unionByName, tables).drop("report_date")
 
@@ -140,7 +141,7 @@ STREAM_REGION_REPORT_SQL = f"""
 
 def stream_ads_kpi_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel per hour and region from the streamed log, without repeats and rows over an hour late."""
-    return Inputs(spark, data_dir).result_of(stream_hourly_funnel)
+    return whole_money(Inputs(spark, data_dir).result_of(stream_hourly_funnel))
 
 
 STREAM_ADS_KPI_HOURLY_SQL = f"""

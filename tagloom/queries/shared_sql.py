@@ -215,6 +215,17 @@ _TERMS = {
             UNION ALL
             SELECT identity_id, tag, weight FROM {decayed("2025-03-17")} JOIN profile_owners USING (profile_id))
         GROUP BY ALL""",
+    "merged_typed_ids": f"""
+        SELECT identity_id, id_type, id_value, list_position(string_split('{IDS}', ', '), id_type) AS priority
+        FROM (SELECT id_type, id_value FROM row_ids UNION SELECT unnest(ids, recursive := true) FROM profile_history)
+        JOIN merged_identities USING (id_value) WHERE priority IS NOT NULL""",
+    "merged_members": f"""
+        SELECT segment_id, identity_id, coalesce(score, 0) AS score
+        FROM audience_rules CROSS JOIN (SELECT DISTINCT identity_id FROM merged_weights) LEFT JOIN (
+            SELECT segment_id, identity_id, list(tag) AS held, sum(weight) AS score
+            FROM merged_weights JOIN (SELECT DISTINCT * EXCLUDE (kind) FROM rule_tags) USING (tag)
+            WHERE weight >= least_weight GROUP BY ALL) USING (segment_id, identity_id)
+        WHERE {meets_rule("held", text_only=True)}""",
 }
 
 

@@ -1,10 +1,18 @@
-"""Size limits that choose between execution strategies. They never change a result."""
+"""Settings that choose between execution strategies. They never change a result."""
 
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tagloom.rowsPerTask"
 BROADCAST_BYTES = "spark.tagloom.broadcastBytes"
 
+# What the command line adds to a session, unless spark-submit or the cluster's defaults say otherwise.
+SESSION_DEFAULTS = {
+    # A job runs many short queries, whose generated classes don't fit Spark's cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one join key, or members of a graph, one task should handle."""
@@ -15,4 +23,4 @@ def broadcast_bytes(spark: SparkSession) -> int:
     """The largest uncompressed size of a table that may be broadcast; -1 if the session forbids broadcasts."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(16 * 1024 * 1024)))

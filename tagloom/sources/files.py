@@ -35,6 +35,12 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def move(self, source: str, destination: str) -> None:
+        """Give a folder a name that isn't in use."""
+        self._system.mkdirs(self._path(destination).getParent())
+        if self.exists(destination) or not self._system.rename(self._path(source), self._path(destination)):
+            raise OSError(f"{source} couldn't be moved to {destination}")
+
     def _new_folder(self, parent: str) -> str:
         folder = f"{parent.rstrip('/')}/tagloom-{uuid.uuid4().hex}"
         self.make_folder(folder)

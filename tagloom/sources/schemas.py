@@ -26,15 +26,27 @@ GEOCODER_REPLIES = TableSpec("""
     http_status int, body string
 """)
 
-_PROFILE_COLUMNS = """
+TEXT_PROFILES = TableSpec(
+    """
     profile_id bigint NOT NULL, profile_date date NOT NULL, main_id string NOT NULL,
-    ids array<struct<id_type: string, id_value: string>>
-"""
-TEXT_PROFILES = TableSpec(f"{_PROFILE_COLUMNS}, tags string", key=("profile_id",))
+    ids array<struct<id_type: string, id_value: string>>, tags string
+    """,
+    key=("profile_id",),
+)
+
+# An identity has one row for its main id, one per id and one per tag. ``item`` is "main", "id" or "tag".
 MERGED_PROFILES = TableSpec(
-    f"{_PROFILE_COLUMNS}, tags map<string, double>, identity_id string", key=("profile_id",), verified=False
+    """
+    identity_id string NOT NULL, profile_date date NOT NULL, id_type string, id_value string,
+    tag string, weight double, item string NOT NULL
+    """,
+    key=("identity_id", "item", "id_type", "id_value", "tag"),
+    partition_by=("item",),
+    verified=False,
 )
 
+SEGMENT_MEMBERS = TableSpec("segment_id bigint, identity_id string", key=("segment_id", "identity_id"))
+
 IDENTITIES = TableSpec("id_value string, identity_id string", key=("id_value",), verified=False)
 
 TAG_WEIGHTS = TableSpec("identity_id string, kind string, tag string, weight bigint")

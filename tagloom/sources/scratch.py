@@ -13,7 +13,8 @@ _run_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, or else one in its warehouse, unless that is local to one of many machines."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
@@ -24,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _run_folder(spark: SparkSession) -> str:
-    shared = _shared_folder(spark)
+    shared = shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
     if run not in _run_folders:
         _run_folders[run] = Files(spark, shared).folder_until_exit(shared)

@@ -22,13 +22,15 @@ class TableSpec:
 
     ``columns`` is DDL and may mark columns ``NOT NULL``; the ``key`` is unique. ``verified`` tables
     have both checked on every write, at the price of one more shuffle of their keys. Switch that off
-    for large tables that a ``groupBy`` on the key has just produced.
+    for large tables that a ``groupBy`` on the key has just produced. Each file is written in the order
+    of ``sort_by``, so that a search for a few values skips nearly all of it.
     """
 
     columns: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     verified: bool = True
+    sort_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:

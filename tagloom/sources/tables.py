@@ -97,10 +97,10 @@ class Table:
         """Publish the rows in place of all earlier ones."""
         self._publish(rows, {}, notes=notes)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Iterable, **notes) -> None:
         """Empty the partitions with the given values and add the rows, in one change."""
         emptied = {f"{self.spec.partition_by[0]}={value}": {} for value in values}
-        self._publish(rows, self._manifest.partitions | emptied, self._manifest.upsert_key)
+        self._publish(rows, self._manifest.partitions | emptied, self._manifest.upsert_key, notes=notes)
         self._merge_small_writes()
 
     def append(self, rows: DataFrame) -> None:
@@ -177,6 +177,8 @@ class Table:
     ) -> None:
         """Write and check a new version, then make it and the ``kept`` folders the table."""
         rows = self.spec.conform(rows)
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by)
         self._claim_location()
         number = self._last_number + 1
         version = f"{_VERSION}={number:010d}-{uuid.uuid4().hex[:8]}"
@@ -218,7 +220,8 @@ class Table:
                 kept[name], due[name], merges[name] = older, latest, max(latest.values()) + 1
         if due:
             rows = self._read(_Manifest(schema=current.schema, partitions=due, upsert_key=current.upsert_key))
-            self._publish(rows.hint("rebalance", *self.spec.partition_by), kept, current.upsert_key, merges)
+            rows = rows.hint("rebalance", *self.spec.partition_by)
+            self._publish(rows, kept, current.upsert_key, merges, current.notes)
             self._merge_small_writes()
 
 

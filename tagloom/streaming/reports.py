@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import EVENT_DATE
-from tagloom.functions.funnel import FUNNEL_COLUMNS, MEASURES, funnel_measures, summed
+from tagloom.functions.funnel import FUNNEL_COLUMNS, MEASURES, MONEY, funnel_measures, summed
 from tagloom.plans.job import job
 from tagloom.plans.reports import REGION_REPORT
 from tagloom.sources.schemas import LOG
@@ -16,7 +16,8 @@ from tagloom.streaming.runner import FILES_PER_BATCH, Batch, first_deliveries, r
 
 REGION_COUNTS = replace(REGION_REPORT.spec, partition_by=(), verified=False)
 HOURLY_FUNNEL = TableSpec(
-    f"hour_start timestamp_ntz, region string, row_count bigint, {', '.join(f'{name} bigint' for name in MEASURES)}",
+    f"""hour_start timestamp_ntz, region string, row_count bigint,
+    {", ".join(f"{name} {'decimal(38, 0)' if name in MONEY else 'bigint'}" for name in MEASURES)}""",
     key=("hour_start", "region"),
     verified=False,
 )

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tagloom.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from tagloom.settings import BROADCAST_BYTES, ROWS_PER_TASK, SESSION_DEFAULTS
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import settings
 
@@ -13,14 +13,13 @@ from tests.support import settings
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
         # These settings only cut the overhead of many short queries: compiling, checksum files and plan texts.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -37,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at their three sizes."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

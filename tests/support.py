@@ -2,6 +2,7 @@
 
 import inspect
 import math
+from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import datetime
@@ -96,6 +97,19 @@ def published(spark: SparkSession, location: str | Path, *columns: str) -> list[
     return tuples(require_table(spark, str(location)), *columns)
 
 
+@contextmanager
+def rows_moved(spark: SparkSession):
+    """Yields a counter that afterwards tells how many rows the block's tasks ``read`` from files and ``shuffled``."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage, moved = context.dagScheduler().nextStageId(), Counter()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 class Stop(Exception):
     """Stands for a job that is killed."""
 

@@ -7,12 +7,18 @@ from unittest.mock import patch
 
 import pyarrow as pa
 
-from tagloom.plans.areas import build_area_library, check_area_updates, correct_area_library, land_replies
+from tagloom.plans.areas import (
+    after_last_change,
+    build_area_library,
+    check_area_updates,
+    correct_area_library,
+    land_replies,
+)
 from tagloom.sources import map_service
 from tagloom.sources.map_service import MapService, http_get
 from tagloom.sources.schemas import AREA_UPDATES, GEOCODER_REPLIES, LOG
 from tagloom.sources.tables import Table
-from tests.support import NOON, bisect_geohash, log_rows, published, stopping_before, tuples, write
+from tests.support import NOON, bisect_geohash, log_rows, published, rows_moved, stopping_before, tuples, write
 
 URL = "https://maps.invalid/reverse?location={longitude},{latitude}&key=$MAP_KEY"
 CELLS = [bisect_geohash(longitude, 0) for longitude in range(4)]
@@ -28,21 +34,25 @@ def updates(path, *rows: tuple) -> str:
     return write(path, AREA_UPDATES, numbered)
 
 
+def built(spark, library: str) -> list[tuple]:
+    return tuples(after_last_change(spark, library), "geohash", "area", "origin")
+
+
 def test_later_builds_ask_again_only_for_unresolved_cells(spark, tmp_path):
     log = write(tmp_path / "log.parquet", LOG, log_rows(*({"longitude": x, "latitude": 0} for x in (0, 0, 1, 2))))
     replies, target = tmp_path / "replies", str(tmp_path / "library")
     write(replies / "first.parquet", GEOCODER_REPLIES, [reply(1, CELLS[0], "Quay"), reply(2, CELLS[1], "Park", 503)])
     build_area_library(spark, log, str(replies), target)
     first_build = [(CELLS[0], "Quay", "inserted"), (CELLS[1], "", "inserted"), (CELLS[2], None, "inserted")]
-    assert published(spark, target) == first_build
+    assert built(spark, target) == first_build
 
     write(replies / "second.parquet", GEOCODER_REPLIES, [reply(3 + n, cell, "Gate") for n, cell in enumerate(CELLS)])
     with stopping_before("library", publication=2):
         build_area_library(spark, log, str(replies), target)
-    assert published(spark, target) == first_build
+    assert built(spark, target) == first_build
     build_area_library(spark, log, str(replies), target)
     second_build = [(CELLS[0], "Quay", "kept"), (CELLS[1], "", "kept"), (CELLS[2], "Gate", "retried")]
-    assert published(spark, target) == second_build
+    assert built(spark, target) == second_build
 
 
 def test_corrections_create_the_library_and_can_be_applied_twice(spark, tmp_path):
@@ -50,17 +60,29 @@ def test_corrections_create_the_library_and_can_be_applied_twice(spark, tmp_path
     target = str(tmp_path / "library")
     for _ in range(2):
         correct_area_library(spark, batch, target)
-        assert published(spark, target) == [("a", None, 2)]
+        assert published(spark, target, "geohash", "area", "update_id") == [("a", None, 2)]
         assert published(spark, f"{target}_rejected", "update_id", "reason") == [(3, "null_key")]
 
 
+def test_a_correction_leaves_the_files_of_other_zones_in_place(spark, tmp_path):
+    far_away = [(number, bisect_geohash(100 + number / 1000, 30), "Park") for number in range(2000)]
+    target = str(tmp_path / "library")
+    correct_area_library(spark, updates(tmp_path / "first.parquet", *far_away, (2000, CELLS[0], "Quay")), target)
+    before = set(Table(spark, target).read().inputFiles())
+    with rows_moved(spark) as moved:
+        correct_area_library(spark, updates(tmp_path / "second.parquet", (2001, CELLS[1], "Gate")), target)
+    library = Table(spark, target).read()
+    assert {"zone=s0" in file for file in before ^ set(library.inputFiles())} == {True}
+    assert library.count() == 2002 and 0 < moved.total() < 100
+
+
 def test_a_batch_that_breaks_the_key_is_refused_whole(spark, tmp_path):
     good = updates(tmp_path / "good.parquet", (1, "a", "Quay"))
     bad = updates(tmp_path / "bad.parquet", (2, "a", "Park"), (3, "b", None), (4, "b", ""))
     target = str(tmp_path / "library")
     assert check_area_updates(spark, good, target) == {"status": "done"}
     assert check_area_updates(spark, bad, target) == {"status": "refused", "bad_keys": 1}
-    assert published(spark, target) == [("a", "Quay", 1)]
+    assert published(spark, target, "geohash", "area", "update_id") == [("a", "Quay", 1)]
     assert published(spark, f"{target}_violations") == [("b", "conflicting_key", 2, 3)]
 
 

@@ -1,11 +1,13 @@
 """The command line."""
 
 import json
+from datetime import date
 
 import pytest
 
 from tagloom.cli import all_jobs, main
-from tests.support import published
+from tagloom.queries.inputs import RUN_DATE_SETTING
+from tests.support import published, settings
 
 
 def run(capsys, *arguments) -> tuple[int, dict]:
@@ -41,3 +43,10 @@ def test_an_absent_table_is_no_failure_but_a_wrong_one_is(spark, odd_data, tmp_p
 def test_a_query_without_a_target_is_shown(spark, odd_data, capsys):
     main(["run-query", "--name", "area_extents", "--data-dir", str(odd_data)])
     assert "Quay" in capsys.readouterr().out
+
+
+def test_a_query_runs_for_any_date(spark, odd_data, tmp_path, capsys):
+    query = ("--name", "region_report", "--data-dir", odd_data, "--target", tmp_path / "report")
+    with settings(spark, {RUN_DATE_SETTING: "2025-01-01"}):
+        run(capsys, "run-query", *query, "--run-date", "2026-02-03")
+    assert set(published(spark, tmp_path / "report", "report_date")) == {(date(2026, 2, 3),)}

@@ -137,6 +137,16 @@ def test_a_crowd_of_equal_profiles_is_paired_completely(spark):
     assert len(found) == len(set(found)) >= 0.97 * len(qualifying)
 
 
+def test_unrelated_people_do_not_change_which_pairs_are_found(spark):
+    def found(strangers: int) -> set:
+        tags = "transform(sequence(1, 8), n -> concat(if(id < 400 AND n > 2, id DIV 2, -id - 1), ':', n))"
+        sets = spark.range(400 + strangers).selectExpr("string(id) AS identity_id", f"sort_array({tags}) AS tags")
+        return set(similar_pairs(sets, miss_chance=0.3).collect())
+
+    alone = found(strangers=0)
+    assert 100 < len(alone) < 200 and found(strangers=5000) == alone
+
+
 def test_a_tenth_of_the_identities_is_held_out_of_all_their_segments(spark, sample_data):
     members = audiences.segment_holdout(spark, sample_data / "sf0.01").toPandas()
     assert (members.groupby("identity_id")["is_control"].nunique() == 1).all()

@@ -1,27 +1,21 @@
-"""Tagging, audiences, the history merge and the nightly run, on a few people whose profiles are known."""
+"""Tagging and audiences, on a few people whose profiles are known."""
 
 import hashlib
-import json
-from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tagloom.operators.history import Decay, as_profiles, remembered_weights
-from tagloom.operators.identity import resolve_identities
 from tagloom.plans.audiences import Tag, export_segment_ids, select_audience
-from tagloom.plans.history import merge_history
 from tagloom.plans.identity import publish_guarded_identities, publish_identities, publish_persons
-from tagloom.plans.nightly import run_night
-from tagloom.plans.profiles import publish_tag_profiles, publish_tag_weights
+from tagloom.plans.profiles import publish_guarded_profiles, publish_tag_profiles, publish_tag_weights
 from tagloom.queries.inputs import Inputs
-from tagloom.sources.schemas import AUDIENCE_RULES, LOG, TEXT_PROFILES
-from tagloom.sources.scratch import materialize
+from tagloom.sources.schemas import AUDIENCE_RULES, ID_DENYLIST, LOG
+from tagloom.sources.spec import ConstraintViolation
 from tagloom.sources.tables import require_table
 from tests.odd_tables import write_tables
-from tests.support import NOON, assert_same_rows, frame, log_rows, published, stopping_before, write
+from tests.support import assert_same_rows, frame, log_rows, published, write
 
-TODAY = date(2025, 3, 17)
 ROWS = log_rows(
     {"imei": "i2", "mac": "m1", "sex": "F", "keywords": "cars,cars"},
     {"mac": "m1", "idfa": "a1", "keywords": "cars", "longitude": 0.0, "latitude": 0.0},
@@ -41,11 +35,6 @@ def people(spark, tmp_path) -> Inputs:
     return Inputs(spark, write_tables(tmp_path / "data", tables))
 
 
-def stored_weights(spark, location) -> dict:
-    profiles = require_table(spark, str(location)).collect()
-    return {(profile.identity_id, tag): weight for profile in profiles for tag, weight in profile.tags.items()}
-
-
 def test_tagging_unites_a_persons_rows_and_sets_aside_those_without_id(spark, people, tmp_path):
     log, library, target = people.location("log"), people.location("library"), str(tmp_path / "profiles")
     assert publish_tag_profiles(spark, log, str(tmp_path / "absent"), target)["status"] == "skipped"
@@ -62,15 +51,39 @@ def test_audiences_come_from_published_tables_and_exports_leave_no_stale_ids(spa
     audience = people.run(select_audience, any_tags=[Tag.parse("KW=cars"), Tag.parse("GD=F")], min_weight=2, **stored)
     assert published(spark, audience) == [("a1", "i2", 2)]
 
-    target = str(tmp_path / "export")
-    for segment_id in (1, 2):
+    def exported(segment_id: int, denied: str, target: Path = tmp_path / "export") -> list[tuple]:
         rule = {"segment_id": segment_id, "all_tags": [{"kind": "A", "tag": "AQuay"}]}
         rules = write(tmp_path / f"rules{segment_id}.parquet", AUDIENCE_RULES, [rule])
-        locations = {name: people.location(name) for name in ("log", "library", "denylist")}
-        [folder] = export_segment_ids(spark, rules=rules, target=target, **locations, **stored)["export_folders"]
-    assert published(spark, target) == [(2, "idfa", "a1"), (2, "imei", "i2")]
-    exported = {str(file.parent.relative_to(folder)) for file in Path(folder).rglob("*.parquet")}
-    assert exported == {"segment_id=2/id_type=idfa", "segment_id=2/id_type=imei"}
+        denylist = write(tmp_path / f"denied{segment_id}.parquet", ID_DENYLIST, [{"id_value": denied}])
+        export_segment_ids(spark, *map(people.location, ("log", "library")), rules, denylist, str(target), **stored)
+        return sorted(
+            (str(file.parent.relative_to(target)), value)
+            for file in target.rglob("*.parquet")
+            for value in pq.read_table(file)["id_value"].to_pylist()
+        )
+
+    assert exported(1, denied="m1") == [("segment_id=1/id_type=idfa", "a1"), ("segment_id=1/id_type=imei", "i2")]
+    assert exported(2, denied="i2") == [("segment_id=2/id_type=idfa", "a1"), ("segment_id=2/id_type=mac", "m1")]
+    assert spark.read.parquet(str(tmp_path / "export")).count() == 2
+    with pytest.raises(FileExistsError):
+        exported(3, "m1", target=tmp_path / "data")
+
+
+def test_profiled_and_rejected_rows_add_up_to_the_log(spark, tmp_path):
+    ids = [{"imei": "i1", "mac": "denied"}, {"idfa": "i1"}, {"mac": "denied", "idfa": "a1"}, {"mac": "denied"}, {}, {}]
+    tables = {"ad_log": log_rows(*(row | {"sex": "F"} for row in ids)), "id_denylist": [{"id_value": "denied"}]}
+    data, target = Inputs(spark, write_tables(tmp_path, tables)), str(tmp_path / "profiles")
+    outcome = publish_guarded_profiles(spark, *map(data.location, ("log", "library", "denylist")), target)
+    assert outcome == {"status": "done", "rows_without_id": 2, "rows_with_only_cut_ids": 1}
+    assert published(spark, target) == [("a1", "idfa", "GDF:1"), ("i1", "idfa", "GDF:1"), ("i1", "imei", "GDF:1")]
+    rejected = published(spark, f"{target}_rejected", "log_id", "reason")
+    assert rejected == [(4, "only_cut_ids"), (5, "no_id"), (6, "no_id")]
+
+
+def test_identities_that_lack_a_person_of_the_log_are_refused(spark, people, tmp_path):
+    outdated = people.run(publish_identities, log=write(tmp_path / "earlier.parquet", LOG, ROWS[:2]))
+    with pytest.raises(ConstraintViolation, match="o1"):
+        people.run(publish_tag_profiles, identities=outdated)
 
 
 def test_guarded_identities_say_why_each_value_was_cut(spark, people):
@@ -97,73 +110,8 @@ def test_people_who_share_an_id_are_split_but_a_device_that_resets_its_id_is_not
     }
 
 
-def test_a_rerun_of_the_merge_neither_adds_nor_decays_twice(spark, people, tmp_path):
-    library, target = people.location("library"), str(tmp_path / "history")
-    merge_history(spark, people.location("log"), library, target, TODAY, history=str(tmp_path / "absent"))
-    assert stored_weights(spark, target) == {("a1", "AQuay"): 1, ("a1", "GDF"): 1, ("a1", "KWcars"): 2}
-
-    later_log = write(tmp_path / "later.parquet", LOG, log_rows({"imei": "i2", "mac": "a0", "keywords": "cars"}))
-    for _ in range(2):
-        merge_history(spark, later_log, library, target, TODAY + timedelta(days=2), factor=0.5, threshold=0.3)
-        assert stored_weights(spark, target) == {("a0", "KWcars"): 1.5}
-
-
-def test_an_oversized_identity_is_stored_in_parts_that_read_back_as_one(spark):
-    log = frame(spark, LOG, log_rows(*({"mac": "hub", "imei": f"i{number}"} for number in range(40))))
-    weights = spark.range(60).selectExpr("'hub' AS identity_id", "'KW,:' || id AS tag", "id / 7 AS weight")
-    identities = resolve_identities(log)
-    profiles = materialize(as_profiles(weights, log, TEXT_PROFILES.empty(spark), identities, TODAY, 10))
-    assert profiles.selectExpr("max(size(ids) + size(tags))").first()[0] < 25
-
-    remembered = resolve_identities(history=profiles)
-    assert_same_rows(remembered, identities)
-    assert_same_rows(remembered_weights(profiles, remembered, TODAY, Decay(threshold=0)), weights)
-
-
-@pytest.mark.parametrize("settings", [{"factor": 1.1}, {"factor": -0.1}, {"threshold": -1}])
-def test_decay_refuses_settings_that_make_no_sense(settings):
-    with pytest.raises(ValueError):
-        Decay(**settings)
-
-
-def test_a_stopped_night_resumes_and_the_next_night_adds_only_new_rows(spark, tmp_path):
-    def night(run_date: date, new_ids: list[int]) -> dict:
-        received = {"received_at": f"{run_date}T01:00:00.000", "region": "North", "city": "Alton", "mac": "m1"}
-        payloads = ["", *(json.dumps({"log_id": log_id} | received) for log_id in new_ids)]
-        answer = json.dumps({"regeocode": {"businessAreas": [{"name": "Quay"}]}})
-        tables = {
-            "ad_log": log,
-            "log_lines": [{"line_id": n, "source_file": "f", "payload": text} for n, text in enumerate(payloads)],
-            "geocoder_replies": [
-                {"reply_id": 1, "geohash": "s0000000", "fetched_at": NOON, "http_status": 200, "body": answer}
-            ],
-            "profile_history": [
-                {"profile_id": 1, "profile_date": TODAY - timedelta(days=1), "main_id": "i2", "tags": "KWcars:8"}
-            ],
-        }
-        data = Inputs(spark, write_tables(tmp_path / str(run_date), tables))
-        inputs = {name: data.location(name) for name in ("log", "lines", "replies", "history")}
-        return run_night(spark, target=str(warehouse), run_date=run_date, factor=0.5, **inputs)
-
-    warehouse, tomorrow, log = tmp_path / "warehouse", TODAY + timedelta(days=1), list(ROWS)
-    with stopping_before("identities"):
-        night(TODAY, [1, 5])
-    with pytest.raises(ValueError, match=f"{TODAY} isn't finished"):
-        night(tomorrow, [])
-    log += log_rows({"log_id": 7, "imei": "late", "sex": "M", "received_at": NOON + timedelta(microseconds=1)})
-    with stopping_before("profile_summary"):
-        night(TODAY, [1, 5])
-    assert "profiles" in night(TODAY, [1, 5])["skipped_stages"]
-
-    first = {"KWcars": 6, "AQuay": 1, "GDF": 1, "PNNorth": 1, "CNAlton": 1}
-    assert stored_weights(spark, warehouse / "profiles") == {("a1", tag): weight for tag, weight in first.items()}
-    assert published(spark, warehouse / "profile_summary") == [("a1", 3, 3, 5, 10.0)]
-
-    assert night(tomorrow, [1, 5, 6])["skipped_stages"] == []
-    second = {"KWcars": 3, "AQuay": 0.5, "GDF": 0.5, "PNNorth": 1.5, "CNAlton": 1.5}
-    with_late_row = {("a1", tag): weight for tag, weight in second.items()} | {("late", "GDM"): 1}
-    assert stored_weights(spark, warehouse / "profiles") == with_late_row
-    assert published(spark, warehouse / "loaded_log", "log_id", "run_date") == [(5, TODAY), (6, tomorrow)]
-    assert published(spark, warehouse / "report_data_region", "report_date", "count") == [(TODAY, 1), (tomorrow, 1)]
-    assert published(spark, warehouse / "rows_without_id", "log_id") == [(4,)]
-    assert published(spark, warehouse / "rejected_lines", "line_id") == [(0,)]
+def test_every_exact_place_counts_toward_the_agreement_of_two_ids(spark, tmp_path):
+    """The forty cells lie a few metres apart, and each holds a fortieth of the rows."""
+    rows = ({"imei": "i", "mac": "m", "longitude": n % 8 / 2000, "latitude": n // 8 / 2000} for n in range(40))
+    target = Inputs(spark, write_tables(tmp_path, {"ad_log": log_rows(*rows)})).run(publish_persons)
+    assert published(spark, f"{target}_links", "score") == [(pytest.approx((0.2 + 0.1 / 40) / 0.3),)]

@@ -29,7 +29,7 @@ def test_a_rerun_replaces_only_its_own_date_and_null_keys_are_set_aside(spark, t
     for log, report_date in [(first, TODAY), (first, TOMORROW), (second, TOMORROW)]:
         publish_region_report(spark, log, target, report_date)
     assert published(spark, target) == [(TODAY, "North", "Alton", 2), (TOMORROW, "", "", 1)]
-    assert published(spark, f"{target}_rejected") == [(TODAY, None, "Alton", 1)]
+    assert published(spark, f"{target}_rejected") == [(TODAY, None, "Alton", 1, "null_key")]
 
 
 def test_an_absent_log_ends_the_job_without_writing(spark, tmp_path):
@@ -53,13 +53,26 @@ def test_the_runner_finishes_what_a_stop_left_and_skips_absent_sources(spark, tm
     assert counts == [(TODAY, 1), (TOMORROW, 1)]
 
 
+def test_a_published_date_is_published_again_when_it_gains_rows(spark, tmp_path):
+    def run(file: str, *rows: dict, **options) -> list[date]:
+        write(tmp_path / "ad_log" / f"{file}.parquet", LOG, log_rows(*rows))
+        outcome = run_reports(spark, str(tmp_path), str(tmp_path), [REGION_REPORT], **options)
+        return outcome["published"][REGION_REPORT.target]
+
+    assert run("first", ALTON, ALTON | {"received_at": NEXT_NOON}) == [TODAY, TOMORROW]
+    assert run("second", *[ALTON] * 9) == [TODAY]
+    assert run("third") == []
+    assert run("fourth", ALTON, dates=[TODAY, TOMORROW]) == [TODAY]
+    assert published(spark, tmp_path / REGION_REPORT.target, "report_date", "count") == [(TODAY, 11), (TOMORROW, 1)]
+
+
 def test_a_new_report_needs_no_change_to_the_runner(spark, tmp_path):
     write(tmp_path / "ad_log.parquet", LOG, log_rows({"age": "20"}, {"age": "20"}, {}))
     spec = dated_spec("age string NOT NULL, count bigint", "age")
     by_age = Report("report_age", spec, lambda log: log.groupBy("report_date", "age").count())
     run_reports(spark, str(tmp_path), str(tmp_path), [by_age])
     assert published(spark, tmp_path / "report_age") == [(TODAY, "20", 2)]
-    assert published(spark, tmp_path / "report_age_rejected") == [(TODAY, None, 1)]
+    assert published(spark, tmp_path / "report_age_rejected") == [(TODAY, None, 1, "null_key")]
 
 
 def test_late_rows_correct_their_own_date_once(spark, tmp_path):

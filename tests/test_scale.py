@@ -7,16 +7,19 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tagloom.operators.areas import with_area
-from tagloom.operators.identity import rows_without_id
+from tagloom.operators.identity import id_tuples, rows_without_id
 from tagloom.operators.log_lines import parse_lines
 from tagloom.operators.ordering import top_per_group, with_position, with_previous
 from tagloom.operators.reports import PLACE, funnel, funnel_with_subtotals
 from tagloom.operators.sketches import region_reach
-from tagloom.operators.skew import fits_broadcast, lookup_join, pairs_sharing, spread
+from tagloom.operators.skew import fits_broadcast, hot_keys, lookup_join, pairs_sharing, spread
+from tagloom.queries.catalog import QUERIES
 from tagloom.queries.inputs import Inputs
-from tagloom.settings import BROADCAST_BYTES
+from tagloom.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from tagloom.sources.schemas import LOG
 from tagloom.sources.scratch import materialize
-from tests.support import assert_same_rows, settings
+from tests.odd_tables import write_tables
+from tests.support import assert_same_rows, frame, log_rows, rows_moved, settings
 
 # HotSpot interprets, and never compiles, methods with more bytes than this.
 JIT_LIMIT = 8000
@@ -50,13 +53,35 @@ def test_salted_lookup_splits_hot_and_null_keys_among_tasks(spark, skewed, as_on
     assert max(task_sizes) < 500
 
 
-def test_only_small_tables_are_broadcast(spark, tmp_path):
-    spark.range(1000).write.parquet(str(tmp_path / "a folder + 100%"))
-    stored = spark.read.parquet(str(tmp_path / "a folder + 100%"))
-    assert fits_broadcast(stored)
-    for limit in ({BROADCAST_BYTES: "1000"}, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        with settings(spark, limit):
-            assert not fits_broadcast(stored)
+def test_a_lookup_is_broadcast_by_its_own_size_and_not_by_that_of_its_files(spark, capsys):
+    def is_broadcast(lookup) -> bool:
+        return "SortMergeJoin" not in plan_of(lookup_join(spark.range(9), lookup, "id"), capsys, "simple")
+
+    compressible = materialize(spark.range(4000).selectExpr("id", "array(struct(repeat('x', 10000))) AS text"))
+    large = materialize(spark.range(50_000).selectExpr("id", "sha1(string(id)) AS text"))
+    tiny = large.where("id < 10")
+    with settings(spark, {BROADCAST_BYTES: "1000000"}):
+        assert is_broadcast(tiny) and not is_broadcast(large) and not is_broadcast(compressible)
+        assert not fits_broadcast(tiny.selectExpr("*", "explode(sequence(1, 10000))"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not fits_broadcast(tiny)
+
+
+@pytest.mark.parametrize(("query", "scans"), [("tag_profiles", 3), ("history_merge", 3), ("audience_by_tags", 2)])
+def test_the_log_is_scanned_few_times_even_when_joins_shuffle(spark, tmp_path, query, scans):
+    """The log dwarfs all other tables and all intermediate results, so the rows read count its scans."""
+    person = {"sex": "F", "age": "20", "keywords": "fashion", "longitude": 0.0, "latitude": 0.0}
+    rows = log_rows({}, *(person | {"imei": f"i{number % 3}"} for number in range(4999)))
+    folder = write_tables(tmp_path, {"ad_log": rows, "business_area": [{"geohash": "s0000000", "area": "Quay"}]})
+    with settings(spark, {BROADCAST_BYTES: "0", ROWS_PER_TASK: "500"}), rows_moved(spark) as moved:
+        assert QUERIES[query](spark, folder).collect()
+    assert 0 < moved["read"] // len(rows) <= scans
+
+
+def test_hot_keys_are_found_in_a_summary_of_the_log(spark):
+    rows = log_rows(*({"imei": "hot" if number % 3 == 0 else f"i{number}"} for number in range(6000)))
+    with settings(spark, {ROWS_PER_TASK: "500"}):
+        assert hot_keys(id_tuples(frame(spark, LOG, rows)), ["imei"]).collect() == [("hot", 4)]
 
 
 def test_only_a_table_with_too_few_files_is_spread(spark, capsys):

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tagloom.sources.scratch import materialize, scratch_location, scratch_scope
+from tagloom.sources.scratch import materialize, scratch_scope, shared_folder
 from tagloom.sources.spec import ConstraintViolation, SchemaMismatch, TableSpec
 from tagloom.sources.tables import WRITES_PER_MERGE, Table, read_table, table_location
 from tests.support import frame, published, stopping_before, tuples, write
@@ -108,7 +108,15 @@ def test_intermediate_results_lie_in_the_checkpoint_folder_until_their_scope_end
     assert not file.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_location(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"}, sparkContext=context))
+
+
+@pytest.mark.parametrize(("master", "warehouse"), [("yarn", "hdfs:///warehouse"), ("local[2]", "file:/warehouse")])
+def test_without_a_checkpoint_folder_the_warehouse_serves_if_all_executors_reach_it(master, warehouse):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+    assert shared_folder(session) == f"{warehouse}/_scratch"
