@@ -19,7 +19,7 @@ from tagloom.plans.identity import (
 )
 from tagloom.queries.inputs import Inputs
 from tagloom.queries.shared_sql import components, statement
-from tagloom.streaming.identity import stream_identities
+from tagloom.streaming.identity import live_identities, stream_identities
 
 
 def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ IDENTITY_COMPONENTS_SQL = statement("SELECT * FROM identities")
 
 def stream_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id-to-identity table after following the whole log as a stream, with each value's first arrival."""
-    return Inputs(spark, data_dir).result_of(stream_identities)
+    return live_identities(spark, Inputs(spark, data_dir).run(stream_identities))
 
 
 STREAM_IDENTITY_COMPONENTS_SQL = statement("""
@@ -109,7 +109,7 @@ IDENTITY_HASH_LINKING_SQL = statement(
 def identity_main_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identity's stable main id, with the number of its ids and rows."""
     data = Inputs(spark, data_dir)
-    return describe_identities(data.log, data.identities)
+    return describe_identities(data.tuples, data.identities)
 
 
 IDENTITY_MAIN_ID_SQL = statement("SELECT * FROM described")
@@ -147,7 +147,7 @@ IDENTITY_HUBS_SQL = statement("SELECT * FROM hubs")
 def identity_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many identities there are of each size, and their share of the traffic."""
     data = Inputs(spark, data_dir)
-    return size_distribution(data.log, data.identities)
+    return size_distribution(data.tuples, data.identities)
 
 
 IDENTITY_SIZE_DISTRIBUTION_SQL = statement("""

@@ -1,25 +1,23 @@
 """Keeping the area library, and the queue of cells to look up, current."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from tagloom.operators.areas import best_replies, parse_replies, pending_cells
-from tagloom.operators.skew import lookup_join
+from tagloom.functions.geohash import with_geohash
+from tagloom.operators.areas import best_replies, parse_replies, with_reason
 from tagloom.plans.areas import stored_library
 from tagloom.plans.job import job
 from tagloom.sources.schemas import AREA_LIBRARY, GEOCODER_REPLIES, LOG
 from tagloom.sources.scratch import materialize
 from tagloom.sources.spec import TableSpec
-from tagloom.sources.tables import Table
-from tagloom.streaming.runner import FILES_PER_BATCH, Batch, read_stream, run, sink
+from tagloom.sources.tables import Table, beside
+from tagloom.streaming.runner import FILES_PER_BATCH, Batch, read_stream, rows_touched, run, sink
 
 LOOKUP_QUEUE = TableSpec("geohash string, reason string, longitude double, latitude double")
-REFRESHED_LIBRARY = AREA_LIBRARY.plus("reply_id bigint, fetched_at timestamp_ntz, standing int", verified=False)
+REFRESHED_LIBRARY = AREA_LIBRARY.plus("reply_id bigint", verified=False, sort_by=("geohash",))
 
 _UNREADABLE_REPLIES = GEOCODER_REPLIES.plus("outcome string", key=("reply_id",), verified=False)
 
-# An answer gives way only to one of higher standing, or to a later one of the same standing.
-_UNRESOLVED, _BAD_REPLY, _STORED, _PARSED_REPLY = range(4)
-
 
 @job
 def stream_lookup_queue(
@@ -30,27 +28,41 @@ def stream_lookup_queue(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> None:
-    """Queue each cell that the library can't answer for as soon as traffic shows it, and only once."""
+    """Queue each cell that the library can't answer for as soon as traffic shows it, and only once.
+
+    Spark's state store knows in which batch each cell first came, so the queue itself is never read.
+    """
 
     def enqueue(batch: Batch) -> None:
-        queue = batch.table(LOOKUP_QUEUE)
-        pending = pending_cells(batch.rows, stored_library(queue.spark, library))
-        queue.append(pending.join(queue.read(), "geohash", "left_anti"))
+        cells = materialize(batch.rows)
+        stored = rows_touched(stored_library(cells.sparkSession, library), cells, "geohash")
+        batch.table(LOOKUP_QUEUE).append(with_reason(cells, stored))
 
-    positions = read_stream(spark, log, LOG, files_per_batch).select("log_id", "longitude", "latitude")
-    run(sink(positions, target, enqueue), poll_seconds=poll_seconds)
+    # Unlike dropDuplicates, an aggregate combines a busy cell's rows before the shuffle. A batch keeps its
+    # timestamp when it runs again.
+    new_cells = (
+        with_geohash(read_stream(spark, log, LOG, files_per_batch))
+        .selectExpr("geohash", "log_id", "longitude", "latitude", "current_timestamp() AS batch_time")
+        .groupBy("geohash")
+        .agg(
+            F.expr("min_by(longitude, log_id) AS longitude"),
+            F.expr("min_by(latitude, log_id) AS latitude"),
+            F.expr("min(batch_time) = max(batch_time) AS new"),
+        )
+        .where("new AND geohash IS NOT NULL")
+    )
+    run(sink(new_cells, target, enqueue), poll_seconds=poll_seconds)
 
 
 def _refresh(batch: Batch) -> None:
-    parsed = materialize(parse_replies(batch.rows))
-    batch.table(_UNREADABLE_REPLIES, "rejected").upsert(parsed.where("outcome = 'unreadable'").distinct())
+    """Save each cell's best reply so far, unless it is a bad one and the library came with an answer."""
+    best, library = materialize(batch.rows), batch.table(REFRESHED_LIBRARY)
+    stored = rows_touched(library.read(), best.where("NOT is_parsed"), "geohash")
+    library.upsert(best.join(stored.where("reply_id IS NULL AND area IS NOT NULL"), "geohash", "left_anti"))
+
 
-    library = batch.table(REFRESHED_LIBRARY)
-    offered = best_replies(parsed).selectExpr("*", f"if(is_parsed, {_PARSED_REPLY}, {_BAD_REPLY}) AS standing")
-    rank = "struct(standing, fetched_at, reply_id)"
-    held = lookup_join(library.read(), offered.select("geohash"), "geohash", "left_semi")
-    compared = offered.join(held.selectExpr("geohash", f"{rank} AS held"), "geohash", "left")
-    library.upsert(compared.where(f"held IS NULL OR {rank} > held"))
+def _set_aside(batch: Batch) -> None:
+    batch.table(_UNREADABLE_REPLIES).upsert(batch.rows.distinct())
 
 
 @job
@@ -64,12 +76,14 @@ def stream_replies_into_library(
 ) -> None:
     """Refresh a copy of the library from arriving replies. No failure or older reply replaces a good answer.
 
-    Unreadable replies go to <target>_rejected.
+    Spark's state store holds each cell's best reply. Unreadable replies go to <target>_rejected.
     """
-    arriving = read_stream(spark, replies, GEOCODER_REPLIES, files_per_batch)
+    parsed = parse_replies(read_stream(spark, replies, GEOCODER_REPLIES, files_per_batch))
     refreshed = Table(spark, target, REFRESHED_LIBRARY)
     if not refreshed.exists:
-        no_reply = ("bigint(NULL) AS reply_id", "CAST(NULL AS timestamp_ntz) AS fetched_at")
-        standing = f"if(area IS NULL, {_UNRESOLVED}, {_STORED}) AS standing"
-        refreshed.replace(stored_library(spark, library).selectExpr("*", *no_reply, standing))
-    run(sink(arriving, target, _refresh), poll_seconds=poll_seconds)
+        refreshed.replace(stored_library(spark, library).selectExpr("*", "bigint(NULL) AS reply_id"))
+    run(
+        sink(best_replies(parsed), target, _refresh),
+        sink(parsed.where("outcome = 'unreadable'"), beside(target, "rejected"), _set_aside),
+        poll_seconds=poll_seconds,
+    )

@@ -1,47 +1,70 @@
-"""Keeping the id-to-identity table current."""
+"""Keeping the id-to-identity table current.
 
-from pyspark.sql import SparkSession
+An id is stored once, with the name that its identity had when the id came. When identities merge, their members
+aren't rewritten. Instead <target>_aliases leads from each former name to the present one.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.device_ids import id_values
 from tagloom.operators.components import connected_components
 from tagloom.operators.skew import lookup_join
 from tagloom.plans.job import job
-from tagloom.sources.schemas import IDENTITIES, LOG
+from tagloom.sources.schemas import LOG
 from tagloom.sources.scratch import materialize
-from tagloom.streaming.runner import FILES_PER_BATCH, Batch, read_stream, run, sink
+from tagloom.sources.spec import TableSpec
+from tagloom.sources.tables import Table, beside
+from tagloom.streaming.runner import FILES_PER_BATCH, Batch, read_stream, rows_touched, run, sink
 
-LIVE_IDENTITIES = IDENTITIES.plus("first_seen timestamp_ntz")
+_IDS = TableSpec(
+    "id_value string, name string, first_seen timestamp_ntz", ("id_value",), verified=False, sort_by=("id_value",)
+)
+# Rows are only added. Names only ever get smaller, so the smallest one that a name leads to is the present one.
+_ALIASES = TableSpec("name string, later_name string", sort_by=("name",))
 
 
-def _merge(batch: Batch) -> None:
-    """Resolve the batch's own graph, in which each stored identity that it touches is a single node.
+def _with_identity(ids: DataFrame, aliases: DataFrame) -> DataFrame:
+    present = materialize(aliases.groupBy("name").agg(F.expr("min(later_name) AS present")))
+    named = lookup_join(ids, present, "name", "left")
+    return named.selectExpr("id_value", "coalesce(present, name) AS identity_id", "first_seen")
 
-    Only new values, values seen earlier than was known and values of renamed identities are written.
-    """
-    table = batch.table(LIVE_IDENTITIES)
-    stored, earliest = table.read(), F.expr("min(first_seen) AS first_seen")
+
+def live_identities(spark: SparkSession, target: str) -> DataFrame:
+    """Each ``id_value`` that ``stream_identities`` has seen, with its present ``identity_id`` and ``first_seen``."""
+    ids = Table(spark, target, _IDS).read()
+    return _with_identity(ids, Table(spark, beside(target, "aliases"), _ALIASES).read())
+
+
+def _merge(batch: Batch) -> None:
+    """Resolve the batch's own graph, in which each stored identity that it touches is a single node."""
+    ids, aliases = batch.table(_IDS), batch.table(_ALIASES, "aliases")
+    earliest = F.expr("min(first_seen) AS first_seen")
     rows = materialize(batch.rows.groupBy("members").agg(earliest))
-    values = rows.selectExpr("explode(members) AS id_value", "first_seen").groupBy("id_value").agg(earliest)
-    known = materialize(lookup_join(stored, values, "id_value", "left_semi")) if table.exists else stored
+    values = rows.selectExpr("explode(members) AS id_value", "first_seen")
+    values = materialize(values.groupBy("id_value").agg(earliest))
+    stored = materialize(rows_touched(ids.read(), values, "id_value"))
+    known = _with_identity(stored, rows_touched(aliases.read(), stored, "name"))
 
     graph = rows.select("members").unionByName(known.selectExpr("array(identity_id, id_value) AS members"))
-    labels = connected_components(graph)
-    renamed = lookup_join(stored, labels.where("node != component").toDF("identity_id", "component"), "identity_id")
-    arrived = (
-        values.join(known.selectExpr("id_value", "first_seen AS known_since"), "id_value", "left")
-        .where("known_since IS NULL OR first_seen < known_since")
-        .join(labels.toDF("id_value", "component"), "id_value")
-    )
-    changes = arrived.unionByName(renamed, allowMissingColumns=True).groupBy("id_value", "component").agg(earliest)
-    table.upsert(changes.withColumnRenamed("component", "identity_id"))
+    labels = connected_components(graph).toDF("id_value", "name")
+    was_a_name = known.selectExpr("identity_id AS id_value").distinct()
+    renamed = materialize(labels.where("id_value != name").join(was_a_name, "id_value").toDF("later_name", "present"))
+    former = lookup_join(rows_touched(aliases.read(), renamed, "later_name"), renamed, "later_name")
+    aliases.append(renamed.union(former.select("name", "present")).toDF(*_ALIASES.names))
+
+    arrived = values.join(stored.selectExpr("id_value", "first_seen AS known_since"), "id_value", "left")
+    ids.upsert(arrived.where("known_since IS NULL OR first_seen < known_since").join(labels, "id_value"))
 
 
 @job
 def stream_identities(
     spark: SparkSession, log: str, target: str, files_per_batch: int = FILES_PER_BATCH, poll_seconds: int | None = None
 ) -> None:
-    """Keep the id-to-identity table current, merging stored identities when a new row links them."""
+    """Keep the id-to-identity table current, merging stored identities when a new row links them.
+
+    Read it with live_identities, which applies the merges recorded in <target>_aliases.
+    """
     rows = read_stream(spark, log, LOG, files_per_batch)
     links = rows.select(id_values(distinct=False).alias("members"), F.col("received_at").alias("first_seen"))
     run(sink(links, target, _merge), poll_seconds=poll_seconds)

@@ -16,12 +16,15 @@ from tagloom.sources.schemas import AREA_LIBRARY, AUDIENCE_RULES, LOG
 from tagloom.sources.scratch import materialize
 from tagloom.sources.spec import TableSpec
 from tagloom.sources.tables import require_table
-from tagloom.streaming.runner import FILES_PER_BATCH, Batch, first_deliveries, read_stream, run, sink
+from tagloom.streaming.runner import FILES_PER_BATCH, Batch, first_deliveries, read_stream, rows_touched, run, sink
 
 _DEVICE_TAG = ("main_id", "kind", "tag")
 
 DEVICE_WEIGHTS = TableSpec(
-    "main_id string, kind string, tag string, weight double, last_seen date", _DEVICE_TAG, verified=False
+    "main_id string, kind string, tag string, weight double, last_seen date",
+    _DEVICE_TAG,
+    verified=False,
+    sort_by=("main_id",),
 )
 AUDIENCE_ENTRIES = TableSpec(
     "segment_id bigint, main_id string, log_id bigint, entered_at timestamp_ntz",
@@ -32,6 +35,7 @@ _MILESTONES = TableSpec(
     "main_id string, kind string, tag string, weight int, received_at timestamp_ntz, log_id bigint, depth int",
     (*_DEVICE_TAG, "weight"),
     verified=False,
+    sort_by=("main_id",),
 )
 
 
@@ -57,7 +61,8 @@ def stream_tag_weights(
         weights = batch.table(DEVICE_WEIGHTS)
         if weights.exists:
             daily = materialize(daily)
-            daily = daily.unionByName(lookup_join(weights.read(), daily, _DEVICE_TAG, "left_semi"))
+            stored = rows_touched(weights.read(), daily, "main_id")
+            daily = daily.unionByName(lookup_join(stored, daily.select(*_DEVICE_TAG), _DEVICE_TAG, "left_semi"))
         weights.upsert(
             daily.selectExpr("*", f"max(last_seen) OVER (PARTITION BY {', '.join(_DEVICE_TAG)}) AS latest")
             .groupBy(*_DEVICE_TAG)
@@ -110,7 +115,7 @@ def stream_audience_entries(
         seen = lookup_join(carried, depths, ["kind", "tag"])
         milestones = batch.table(_MILESTONES, "milestones")
         if milestones.exists:
-            earlier = lookup_join(milestones.read(), rows.select("main_id").distinct(), "main_id", "left_semi")
+            earlier = rows_touched(milestones.read(), rows, "main_id")
             seen = seen.unionByName(earlier.drop("weight")).distinct()
         ranked = top_per_group(seen, _DEVICE_TAG, ["received_at", "log_id"], deepest, "weight")
         earliest = materialize(ranked.where("weight <= depth"))

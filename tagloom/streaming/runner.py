@@ -1,15 +1,18 @@
 """Running a stream into tables, exactly once.
 
-Late and repeated rows must be handled however late they come, which rules out watermarks. Rather than
-in a state store that only grows, per-device and per-row state is therefore kept in tables, of which a
-micro-batch reads the part that it touches and to which it writes only its changes. Each table is written
+Late and repeated rows must be handled however late they come, which rules out watermarks. What a built-in
+aggregate can hold is kept in Spark's state store. Other state is kept in tables that are sorted by key, of which
+a micro-batch fetches the rows that it touches and to which it writes only its changes. Each table is written
 under the number of the micro-batch, so a batch that runs again after a stop replaces its first attempt.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagloom.functions.clock import is_one_of
@@ -22,7 +25,10 @@ from tagloom.sources.tables import MissingTable, Table, beside
 
 FILES_PER_BATCH = 1000
 
-_DELIVERED = TableSpec("log_id bigint, received_date date", partition_by=("received_date",))
+_DELIVERED = TableSpec("log_id bigint, received_date date", partition_by=("received_date",), sort_by=("log_id",))
+
+# Up to this many keys are named in the scan's filter. With more, most pages of a file would be read anyway.
+_NAMED_KEYS = 200
 
 
 @dataclass(frozen=True)
@@ -80,6 +86,19 @@ def run(*writers: DataStreamWriter, poll_seconds: int | None) -> None:
             query.stop()
 
 
+def rows_touched(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in a batch, which should be a stored table too.
+
+    A few keys go into the scan, which skips the pages of a sorted table that can't hold them. More are
+    broadcast if they fit. Either way they filter the state before any shuffle.
+    """
+    keys = arrived.select(key).dropna().distinct()
+    if len(named := keys.take(_NAMED_KEYS + 1)) > _NAMED_KEYS:
+        return lookup_join(stored, keys, key, "left_semi")
+    # Parquet checks a long IN list only by its smallest and largest value.
+    return stored.where(reduce(or_, (F.col(key) == value for (value,) in named), F.lit(False)))
+
+
 def first_deliveries(rows: DataFrame, batch: Batch) -> DataFrame:
     """Those of a batch's log rows that haven't come before, once each, as a stored table.
 
@@ -90,7 +109,6 @@ def first_deliveries(rows: DataFrame, batch: Batch) -> DataFrame:
     fresh = materialize(rows.selectExpr("*", "date(received_at) AS received_date").distinct())
     if delivered.exists:
         same_dates = delivered.read().where(is_one_of("received_date", dates_in(fresh, "received_date")))
-        repeated = lookup_join(same_dates, fresh.select("log_id"), "log_id", "left_semi")
-        fresh = materialize(fresh.join(repeated, "log_id", "left_anti"))
+        fresh = materialize(fresh.join(rows_touched(same_dates, fresh, "log_id"), "log_id", "left_anti"))
     delivered.append(fresh.select("log_id", "received_date").hint("rebalance", "received_date"))
     return fresh.drop("received_date")

@@ -1,20 +1,35 @@
 """Streams fed in several batches, out of order and with a stop, end with the same tables as one batch would."""
 
+from inspect import signature
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tagloom.functions.funnel import whole_money
 from tagloom.queries import areas, audiences, campaigns, history, identity, log, reports
-from tagloom.queries.inputs import TABLE_NAMES
+from tagloom.queries.inputs import TABLE_NAMES, Inputs
+from tagloom.sources.schemas import GEOCODER_REPLIES, LOG
 from tagloom.sources.tables import publish, require_table
 from tagloom.streaming.areas import stream_lookup_queue, stream_replies_into_library
 from tagloom.streaming.clicks import stream_click_matches
-from tagloom.streaming.identity import stream_identities
+from tagloom.streaming.identity import live_identities, stream_identities
 from tagloom.streaming.log import file_accounts, stream_log
 from tagloom.streaming.profiles import stream_audience_entries, stream_tag_weights
 from tagloom.streaming.reports import stream_hourly_funnel, stream_region_counts
-from tests.support import assert_same_rows, bisect_geohash, published, run_sql, stopping_before
+from tests.odd_tables import write_tables
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    bisect_geohash,
+    log_rows,
+    published,
+    rows_moved,
+    run_sql,
+    settings,
+    stopping_before,
+    write,
+)
 
 
 class Replay:
@@ -40,7 +55,8 @@ class Replay:
     def check(self, statement: str, suffix: str = "") -> None:
         expected = run_sql(statement, self.data)
         assert expected.num_rows > 0
-        assert_same_rows(require_table(self.spark, self.target + suffix).select(*expected.column_names), expected)
+        stored = whole_money(require_table(self.spark, self.target + suffix))
+        assert_same_rows(stored.select(*expected.column_names), expected)
 
 
 @pytest.fixture
@@ -91,9 +107,9 @@ def test_tag_weights(replay):
     replay.check(history.STREAM_TAG_DECAY_SQL)
 
 
-def test_identities(replay):
+def test_identities(spark, odd_data, replay):
     replay.run(stream_identities, "log")
-    replay.check(identity.STREAM_IDENTITY_COMPONENTS_SQL)
+    assert_same_rows(live_identities(spark, replay.target), run_sql(identity.STREAM_IDENTITY_COMPONENTS_SQL, odd_data))
 
 
 def test_audience_entries(replay):
@@ -101,6 +117,33 @@ def test_audience_entries(replay):
     replay.check(audiences.STREAM_AUDIENCE_ENTRY_SQL)
 
 
+@pytest.mark.parametrize(
+    "stream",
+    [stream_identities, stream_tag_weights, stream_audience_entries, stream_lookup_queue, stream_replies_into_library],
+)
+def test_a_batch_of_one_row_does_not_shuffle_the_state(spark, tmp_path, stream):
+    """The one row touches a known device and cell, and gives the identity of all ids a smaller name."""
+
+    def row(number: int, device: int) -> dict:
+        place = {"longitude": device / 1000, "latitude": 0.0}
+        reply = {"reply_id": number, "geohash": bisect_geohash(**place), "fetched_at": NOON}
+        ids = {"imei": f"i{device}", "mac": "hub", "idfa": "a" if number < 0 else None}
+        return {"log_id": number, "sex": "F"} | ids | place | reply
+
+    data = Inputs(spark, write_tables(tmp_path, {"audience_rules": [{"segment_id": 1}]}))
+    parameters = signature(stream).parameters
+    source, spec = ("log", LOG) if "log" in parameters else ("replies", GEOCODER_REPLIES)
+    arguments = {name: data.location(name) for name in ("library", "rules") if name in parameters}
+    arguments |= {source: str(tmp_path / "arriving"), "target": str(tmp_path / "target")}
+    write(tmp_path / "arriving/many.parquet", spec, log_rows(*(row(number, number) for number in range(5000))))
+    with settings(spark, {"parquet.page.row.count.limit": "20", "parquet.page.size.row.check.min": "20"}):
+        stream(spark, **arguments)
+    write(tmp_path / "arriving/one.parquet", spec, log_rows(row(-1, 77)))
+    with rows_moved(spark) as moved:
+        stream(spark, **arguments)
+    assert 0 < moved["shuffled"] < 200 and moved["read"] < 2500
+
+
 def test_absent_and_published_sources_are_not_streamed(spark, tmp_path):
     source, target = str(tmp_path / "log"), str(tmp_path / "target")
     assert stream_identities(spark, source, target)["status"] == "skipped"
