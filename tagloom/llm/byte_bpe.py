@@ -38,6 +38,11 @@ class ByteVocabulary:
         self._pairs = pd.Index(list(merges), np.int64)
         self._pair_ranks = np.array([*merges.values(), self.size])
 
+    def spell(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of some 32-bit ids, and each id's offset among them. An unknown id is U+FFFD."""
+        with_unknown = pa.concat_arrays([self.tokens, pa.array(["\N{REPLACEMENT CHARACTER}".encode()])])
+        return from_binary(with_unknown.take(np.minimum(ids.view(np.uint32), self.size)))
+
     def merge(self, slices: pa.Array) -> pa.ListArray:
         """The ids of each of these byte strings, none of which is empty."""
         whole = pc.index_in(slices, self.tokens).fill_null(-1).to_numpy()
@@ -100,36 +105,35 @@ class ByteVocabulary:
         return [token for token in ids if token is not None]
 
 
-def encode_texts(docs: DataFrame, vocabulary: ByteVocabulary, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: ByteVocabulary, text: str = "text", decode: bool = False) -> DataFrame:
     """Add each text's token ``ids`` and their ``offsets``: the byte of the text at which each token starts.
 
-    The offsets tell which ids to decode for any part of the text. No token is special. Null and empty
-    texts get empty lists, and texts of any length are encoded whole. Every row is answered on its own,
-    repeated or not, and columns named like the added ones are replaced.
+    The offsets tell which ids to decode for any part of the text. With ``decode``, the same task also turns
+    the ids back into bytes, ``decoded``. No token is special. Null and empty texts get empty lists, and texts
+    of any length are encoded whole. Every row is answered on its own, repeated or not, and columns named like
+    the added ones are replaced.
     """
     pretokenizer, cache = Pretokenizer(), TokenCache(vocabulary.merge)
-    token_bytes = pc.binary_length(vocabulary.tokens).to_numpy()
+    fields = {"ids": "array<int>", "offsets": "array<int>"} | ({"decoded": "binary"} if decode else {})
 
     def encode(texts: pa.Array) -> pa.Array:
         slices, slice_offsets = pretokenizer.slices(texts)
         distinct = slices.dictionary_encode()
         ids, offsets = cache.ids(distinct.dictionary, distinct.indices.to_numpy(), slice_offsets)
-        in_chunk = offsets_of(token_bytes[ids])
-        in_text = in_chunk[:-1] - np.repeat(in_chunk[offsets[:-1]], np.diff(offsets))
-        return to_struct(ids=to_lists(ids, offsets), offsets=to_lists(in_text.astype(np.int32), offsets))
+        data, in_chunk = vocabulary.spell(ids)
+        in_text = (in_chunk[:-1] - np.repeat(in_chunk[offsets[:-1]], np.diff(offsets))).astype(np.int32)
+        columns = to_lists(ids, offsets), to_lists(in_text, offsets), to_binary(data, in_chunk[offsets])
+        return to_struct(**dict(zip(fields, columns)))
 
-    encoded = chunked_udf(encode, "ids array<int>, offsets array<int>", 2 * CHUNK_BYTES)(whole_text(text))
-    return docs.withColumns({"ids": encoded["ids"], "offsets": encoded["offsets"]})
+    encoded = chunked_udf(encode, ", ".join(map(" ".join, fields.items())), 2 * CHUNK_BYTES)(whole_text(text))
+    return docs.withColumns({name: encoded[name] for name in fields})
 
 
 def decoded(ids: str | Column, vocabulary: ByteVocabulary) -> Column:
     """The bytes that a list of ids stands for. A null list is empty; null and unknown ids give U+FFFD."""
-    unknown = vocabulary.size
-    tokens = pa.concat_arrays([vocabulary.tokens, pa.array(["�".encode()])])
 
     def decode(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().fill_null(unknown).to_numpy().view(np.uint32)
-        data, token_offsets = from_binary(tokens.take(np.minimum(values, unknown)))
+        data, token_offsets = vocabulary.spell(lists.flatten().fill_null(-1).to_numpy())
         return to_binary(data, token_offsets[offsets_of(lists.value_lengths().to_numpy())])
 
-    return F.arrow_udf(decode, "binary")(F.coalesce(ids, F.array()).try_cast("array<int>"))
+    return chunked_udf(decode, "binary")(F.coalesce(ids, F.array()).try_cast("array<int>"))

@@ -6,7 +6,7 @@ Queries that learn leave one fold of the documents out, so that their quality ca
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.byte_bpe import ByteVocabulary, decoded, encode_texts
+from tagloom.llm.byte_bpe import ByteVocabulary, encode_texts
 from tagloom.llm.language_id import identify_languages, learn_languages
 from tagloom.llm.language_model import score_texts, subword_ids, train_language_model
 from tagloom.llm.near_duplicates import near_duplicate_classes
@@ -56,11 +56,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = ByteVocabulary(tokenizer_file(BYTE_RANKS))
-    return encode_texts(input_table(spark, data_dir, "documents"), vocabulary).select(
+    return encode_texts(input_table(spark, data_dir, "documents"), vocabulary, decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

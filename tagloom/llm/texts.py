@@ -38,9 +38,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def chunks(rows: pa.Array | pa.RecordBatch, size: int = CHUNK_BYTES) -> Iterator[pa.Array | pa.RecordBatch]:
-    """Slices with about ``size`` bytes of whole texts. The texts of a batch are its first column."""
-    texts = rows.column(0) if isinstance(rows, pa.RecordBatch) else rows
-    for first, end in row_spans(offsets_of(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW), size):
+    """Slices of whole rows with about ``size`` bytes or list items. A batch is measured by its first column."""
+    values = rows.column(0) if isinstance(rows, pa.RecordBatch) else rows
+    lengths = values.value_lengths() if isinstance(values, pa.ListArray) else pc.binary_length(values)
+    for first, end in row_spans(offsets_of(lengths.to_numpy() + _BYTES_PER_ROW), size):
         yield rows.slice(first, end - first)
 
 
