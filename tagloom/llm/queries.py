@@ -100,6 +100,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rule_table(spark, URL_RULES), declared_aliases(pages))
 
 
+# For DuckDB, and for pages that declare no aliases.
+URL_VERDICTS_SQL = f"""
+    SELECT page_id, host, path, domain || prefix AS rule, coalesce(ruling, 'allow') AS verdict
+    FROM (SELECT page_id, coalesce(lower(regexp_extract(url, '://([^/?#]*)', 1)), '') AS host,
+                 coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path FROM pages)
+    LEFT JOIN (VALUES {", ".join(map(str, URL_RULES))}) rules(ruling, domain, prefix)
+        ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1"""
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's matches per fixed pattern with their digest, and all its secrets as ``kind:start:end``."""
 
