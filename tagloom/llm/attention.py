@@ -3,15 +3,20 @@
 One head attends over a window of token embeddings, with a learned bias for each distance. A hidden layer
 combines a position with what it attended to, and gives a logit for each class of next token. Embeddings and
 queries pass through tanh, which bounds the attention scores and so spares the softmax its search for a maximum.
+
+Arrays have one matrix per window, a size at which BLAS skips its packing. Logits are to base 2, whose powers
+numpy computes twice as fast as those of e.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-_LARGEST_LOGIT = 30
+# No logit's power may leave the range of single precision.
+_LARGEST_LOGIT = 60
 
 
 class Weights(NamedTuple):
@@ -24,9 +29,10 @@ class Weights(NamedTuple):
 
 
 class Activations(NamedTuple):
-    """What a forward pass computed, as one row per position; ``boosts`` are the exponentials of the logits."""
+    """What a forward pass computed. ``keys`` is ``embedded`` transposed, and ``boosts`` are 2 to the logits."""
 
     embedded: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     attention_total: np.ndarray
@@ -35,9 +41,14 @@ class Activations(NamedTuple):
     boosts: np.ndarray
 
 
-def row_totals(matrix: np.ndarray) -> np.ndarray:
-    """The sum of each row. For short rows, a matrix product is several times faster than ``sum``."""
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+def row_totals(rows: np.ndarray) -> np.ndarray:
+    """The sums along the last axis, which is kept. For short rows, a product is several times faster than ``sum``."""
+    return (rows.reshape(-1, rows.shape[-1]) @ np.ones(rows.shape[-1], rows.dtype)).reshape(*rows.shape[:-1], 1)
+
+
+def _through_tanh(derivative: np.ndarray, output: np.ndarray) -> np.ndarray:
+    slope = np.square(output)
+    return np.multiply(derivative, np.subtract(1, slope, out=slope), out=derivative)
 
 
 @dataclass(frozen=True)
@@ -50,10 +61,15 @@ class Network:
     width: int = 16
     hidden: int = 32
 
-    def _shapes(self) -> list[tuple[int, ...]]:
-        into_hidden = (self.width, self.hidden)
-        square = (self.width, self.width)
-        return [(self.inputs, self.width), square, (self.window,), into_hidden, into_hidden, (self.hidden, self.classes)]
+    def _shapes(self) -> Weights:
+        return Weights(
+            embeddings=(self.inputs, self.width),
+            query=(self.width, self.width),
+            distance=(self.window,),
+            own=(self.width, self.hidden),
+            value=(self.width, self.hidden),
+            output=(self.hidden, self.classes),
+        )
 
     def weights(self, parameters: np.ndarray) -> Weights:
         """Named views of a parameter vector."""
@@ -71,50 +87,51 @@ class Network:
         self.weights(parameters).distance[:] = -np.log1p(np.arange(self.window))
         return parameters
 
+    @cached_property
     def _distances(self) -> np.ndarray:
         """For each position of a window, how far back each other position lies; negative for later ones."""
         return np.subtract.outer(np.arange(self.window), np.arange(self.window))
 
-    def _by_window(self, rows: np.ndarray) -> np.ndarray:
-        return rows.reshape(-1, self.window, rows.shape[-1])
-
-    def forward(self, weights: Weights, windows: np.ndarray) -> Activations:
-        """Run a batch of windows of input numbers. No position sees those after it."""
-        distances = self._distances()
-        embedded = np.tanh(weights.embeddings.take(windows.ravel(), axis=0))
-        queries = np.tanh(embedded @ weights.query)
-        scores = self._by_window(queries) @ self._by_window(embedded).mT
-        scores += np.where(distances >= 0, weights.distance[distances], -np.inf)
-        attention = np.exp(scores, out=scores)
-        total = row_totals(attention.reshape(-1, self.window))[:, None]
-        context = (attention @ self._by_window(embedded)).reshape(-1, self.width) / total
-        hidden = embedded @ weights.own
+    def forward(self, weights: Weights, windows: np.ndarray, first: int = 0) -> Activations:
+        """Run a batch of windows of input numbers, from position ``first`` on. No position sees those after it."""
+        embedded = weights.embeddings.take(windows, axis=0)
+        keys = np.ascontiguousarray(np.tanh(embedded, out=embedded).mT)
+        queries = embedded[:, first:] @ weights.query
+        scores = np.tanh(queries, out=queries) @ keys
+        attention = np.exp2(scores, out=scores)
+        attention *= (np.exp2(weights.distance)[self._distances] * (self._distances >= 0))[first:]
+        total = row_totals(attention)
+        context = attention @ embedded
+        context /= total
+        hidden = embedded[:, first:] @ weights.own
         hidden += context @ weights.value
         logits = np.tanh(hidden, out=hidden) @ weights.output
-        boosts = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-        return Activations(embedded, queries, attention, total, context, hidden, boosts)
+        if np.abs(weights.output).sum(axis=0).max() > _LARGEST_LOGIT:
+            logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+        return Activations(embedded, keys, queries, attention, total, context, hidden, np.exp2(logits, out=logits))
 
     def gradient(self, weights: Weights, windows: np.ndarray, seen: Activations, d_logits: np.ndarray) -> np.ndarray:
-        """The loss's derivative by the parameter vector, given its derivative by the logits."""
-        by_window, embedded = self._by_window, seen.embedded
-        d_hidden = d_logits @ weights.output.T
-        d_hidden *= 1 - np.square(seen.hidden)
-        d_attended = d_hidden @ weights.value.T / seen.attention_total
-        d_scores = by_window(d_attended) @ by_window(embedded).mT
-        d_scores -= by_window(row_totals(d_attended * seen.context)[:, None])
+        """The loss's derivative by the parameter vector, given its derivative by the logits of all positions."""
+        d_hidden = _through_tanh(d_logits @ weights.output.T.copy(), seen.hidden)
+        d_attended = d_hidden @ weights.value.T.copy()
+        d_attended /= seen.attention_total
+        d_embedded = seen.attention.mT @ d_attended
+        d_attended *= math.log(2)
+        d_scores = d_attended @ seen.keys
+        d_scores -= row_totals(d_attended * seen.context)
         d_scores *= seen.attention
-        d_queries = (d_scores @ by_window(embedded)).reshape(embedded.shape) * (1 - np.square(seen.queries))
-
-        as_key_and_value = d_scores.mT @ by_window(seen.queries) + seen.attention.mT @ by_window(d_attended)
-        d_embedded = d_hidden @ weights.own.T + d_queries @ weights.query.T + as_key_and_value.reshape(embedded.shape)
-        d_embedded *= 1 - np.square(embedded)
-        d_embeddings = np.array([np.bincount(windows.ravel(), column, self.inputs) for column in d_embedded.T]).T
-        parts = Weights(
-            embeddings=d_embeddings,
-            query=embedded.T @ d_queries,
-            distance=np.bincount(self._distances().clip(0).ravel(), d_scores.sum(axis=0).ravel()),
-            own=embedded.T @ d_hidden,
-            value=seen.context.T @ d_hidden,
-            output=seen.hidden.T @ d_logits,
-        )
-        return np.concatenate(parts, axis=None, dtype=embedded.dtype)
+        d_queries = _through_tanh(d_scores @ seen.embedded, seen.queries)
+        d_embedded += d_scores.mT @ seen.queries
+        d_embedded += d_queries @ weights.query.T.copy()
+        d_embedded += d_hidden @ weights.own.T.copy()
+
+        gradient = np.zeros(sum(part.size for part in weights), d_logits.dtype)
+        parts = self.weights(gradient)
+        cells = np.arange(parts.embeddings.size).reshape(parts.embeddings.shape).take(windows, axis=0)
+        np.add.at(parts.embeddings.ravel(), cells.ravel(), _through_tanh(d_embedded, seen.embedded).ravel())
+        parts.distance[:] = np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel())
+        parts.query[:] = (seen.keys @ d_queries).sum(axis=0)
+        parts.own[:] = (seen.keys @ d_hidden).sum(axis=0)
+        parts.value[:] = (seen.context.mT @ d_hidden).sum(axis=0)
+        parts.output[:] = (seen.hidden.mT @ d_logits).sum(axis=0)
+        return gradient

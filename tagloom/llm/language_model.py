@@ -65,6 +65,10 @@ def context_windows(offsets: np.ndarray, window: int, overlap: int) -> tuple[np.
     return np.minimum(positions, offsets[-1] - 1, out=positions), predicted
 
 
+def _batches(windows: np.ndarray) -> Iterator[np.ndarray]:
+    return (windows[first : first + _WINDOWS_PER_STEP] for first in range(0, len(windows), _WINDOWS_PER_STEP))
+
+
 def _token_pairs(ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's predecessor, the tokens, and the texts' offsets. Every text ends alike, so rolling is right."""
     tokens, offsets = from_binary(ids, ID_TYPE)
@@ -91,29 +95,35 @@ class LanguageModel:
             raise ValueError("the overlap must be shorter than the network's window")
         return chunked_udf(partial(self.score, overlap=overlap), "double", CHUNK_BYTES // 2)(_or_only_end(ids))
 
+    def _class_weights(self, boosts: np.ndarray, previous: np.ndarray) -> np.ndarray:
+        """Turn the network's boosts, in place, into each class's part of the softmax's denominator."""
+        return np.multiply(boosts, self.prior.class_chances.take(previous, axis=0), out=boosts)
+
+    def _cells_of(self, tokens: np.ndarray) -> np.ndarray:
+        """Where each token's class lies among the flattened outputs of a batch."""
+        return np.arange(0, tokens.size * self.network.classes, self.network.classes) + self.prior.class_of.take(tokens)
+
     def score(self, ids: pa.Array, overlap: int) -> pa.Array:
         previous, tokens, offsets = _token_pairs(ids)
         positions, predicted = context_windows(offsets, self.network.window, overlap)
-        weights, classes = self.network.weights(self.parameters), self.prior.class_of[tokens]
-        lifts = np.empty(positions.shape, np.float32)
-        for first in range(0, len(positions), _WINDOWS_PER_STEP):
-            at = positions[first : first + _WINDOWS_PER_STEP].ravel()
-            boosts = self.network.forward(weights, self._input_of[previous[at]]).boosts
-            own = boosts.take(np.arange(0, boosts.size, self.network.classes) + classes[at])
-            boosts *= self.prior.class_chances.take(previous[at], axis=0)
-            lifts[first : first + _WINDOWS_PER_STEP].flat = own / row_totals(boosts)
+        weights, lifts = self.network.weights(self.parameters), np.empty(positions.shape, np.float32)
+        for first, windows in ((0, predicted[:, 0]), (overlap, ~predicted[:, 0])):
+            for batch in _batches(np.flatnonzero(windows)):
+                before, wanted = previous.take(positions[batch]), tokens.take(positions[batch, first:])
+                boosts = self.network.forward(weights, self._input_of.take(before), first).boosts
+                own = boosts.take(self._cells_of(wanted.ravel())).reshape(wanted.shape)
+                lifts[batch, first:] = own / row_totals(self._class_weights(boosts, before[:, first:]))[..., 0]
         return pa.array(row_sums(np.log10(self.prior.chance(previous, tokens) * lifts[predicted]), offsets))
 
     def loss_gradient(
         self, parameters: np.ndarray, previous: np.ndarray, tokens: np.ndarray, predicted: np.ndarray
     ) -> np.ndarray:
-        """The derivative of the negative log-likelihood of the predicted tokens of some windows."""
-        weights, inputs = self.network.weights(parameters), self._input_of[previous]
+        """The derivative of the bits that the predicted tokens of some windows cost."""
+        weights, inputs = self.network.weights(parameters), self._input_of.take(previous)
         seen = self.network.forward(weights, inputs)
-        d_logits = seen.boosts * self.prior.class_chances.take(previous.ravel(), axis=0)
-        d_logits *= (predicted.ravel() / row_totals(d_logits))[:, None]
-        own = np.arange(0, d_logits.size, self.network.classes) + self.prior.class_of[tokens.ravel()]
-        d_logits.ravel()[own] -= predicted.ravel()
+        d_logits = self._class_weights(seen.boosts, previous)
+        d_logits *= predicted[..., None] / row_totals(d_logits)
+        d_logits.ravel()[self._cells_of(tokens.ravel())] -= predicted.ravel()
         return self.network.gradient(weights, inputs, seen, d_logits)
 
     def improved_copy(self, batches: Iterator[pa.RecordBatch], learning_rate: float) -> Iterator[pa.RecordBatch]:
@@ -125,7 +135,7 @@ class LanguageModel:
                 previous, tokens, offsets = _token_pairs(ids)
                 positions, predicted = context_windows(offsets, self.network.window, 0)
                 n_tokens += len(tokens)
-                for chosen in np.array_split(shuffle(len(positions)), math.ceil(len(positions) / _WINDOWS_PER_STEP)):
+                for chosen in _batches(shuffle(len(positions))):
                     at, steps = positions[chosen], steps + 1
                     gradient = self.loss_gradient(parameters, previous[at], tokens[at], predicted[chosen])
                     squares += max(1 / steps, 0.02) * (np.square(gradient) + 1e-2 - squares)
