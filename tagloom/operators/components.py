@@ -21,22 +21,26 @@ from tagloom.operators.skew import lookup_join
 from tagloom.settings import rows_per_task
 from tagloom.sources.scratch import materialize
 
-_LABELS = "node string, component string"
+PIECES = "node string, component string"
 
 
-def _contract(graph: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Each ``node`` with its smallest piece as ``component``, and the graph of the links between pieces."""
+def _pieces(graph: DataFrame, seed: int) -> DataFrame:
+    """Deal the graph out and name each share's pieces."""
     # Rows go to their member with the smallest hash, which brings overlapping rows together. Rebalancing
     # splits the rows of a hub, and the full order gives a task that runs again the same shares.
     anchor = F.expr(f"array_min(transform(members, node -> xxhash64({seed}, node)))")
-    pieces = (
+    return (
         graph.select("members")
         .distinct()
         .withColumn("anchor", anchor)
         .hint("rebalance", "anchor")
         .sortWithinPartitions("anchor", "members")
-        .mapInArrow(partial(label_in_shares, share_size=rows_per_task(graph.sparkSession)), _LABELS)
+        .mapInArrow(partial(label_in_shares, share_size=rows_per_task(graph.sparkSession)), PIECES)
     )
+
+
+def _contract(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with its smallest piece as ``component``, and the graph of the links between pieces."""
     # A node has one row per share at most, which bounds this window.
     of_node = Window.partitionBy("node").orderBy("component").rowsBetween(Window.unboundedPreceding, 0)
     ranked = materialize(
@@ -54,16 +58,22 @@ def _contract(graph: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
 def connected_components(graph: DataFrame) -> DataFrame:
     """A stored table of each ``node`` and its ``component``, the smallest node connected to it."""
+    return joined_pieces(_pieces(graph, seed=0))
+
+
+def joined_pieces(pieces: DataFrame) -> DataFrame:
+    """The ``connected_components`` of a graph whose shares tasks have labelled already, as ``PIECES``."""
     passes = []
     while True:
-        nodes, graph = _contract(graph, seed=len(passes))
+        nodes, graph = _contract(pieces)
         passes.append(nodes)
         link_count = graph.count()
         if 2 * link_count <= rows_per_task(graph.sparkSession):
             break
+        pieces = _pieces(graph, seed=len(passes))
 
     # What is left of the graph now makes a single share.
-    labels = materialize(graph.repartition(1).mapInArrow(label_components, _LABELS)) if link_count else passes.pop()
+    labels = materialize(graph.repartition(1).mapInArrow(label_components, PIECES)) if link_count else passes.pop()
     for nodes in reversed(passes):
         merged = labels.where("node != component").toDF("piece", "component")
         relabelled = lookup_join(nodes.toDF("node", "piece"), merged, "piece", "left")
