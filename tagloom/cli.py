@@ -10,16 +10,13 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark import SparkConf, SparkContext
-from pyspark.sql import SparkSession
-
 import tagloom.plans
 import tagloom.queries.catalog
 import tagloom.streaming
 from tagloom.plans.audiences import Tag
 from tagloom.plans.job import JOBS
 from tagloom.plans.reports import REPORTS, Report
-from tagloom.settings import SESSION_DEFAULTS
+from tagloom.settings import session
 from tagloom.sources.spec import ConstraintViolation, SchemaMismatch
 
 # A parameter means the same in every job that has it.
@@ -79,15 +76,6 @@ def all_jobs() -> dict[str, Callable[..., dict]]:
     return {name.replace("_", "-"): JOBS[name] for name in sorted(JOBS)}
 
 
-def _new_session(job_name: str, serve_ui: bool) -> SparkSession:
-    # Only a running JVM knows what spark-submit was given.
-    SparkContext._ensure_initialized()
-    conf = SparkConf().setAppName(f"tagloom {job_name}").set("spark.ui.enabled", serve_ui)
-    for name, value in SESSION_DEFAULTS.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print its outcome as a line of JSON. The exit code is 1 if the job refused its input."""
     parser = argparse.ArgumentParser(prog="tagloom", description=tagloom.__doc__)
@@ -102,7 +90,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     options = vars(parser.parse_args(arguments))
     name, serve_ui = options.pop("job"), options.pop("ui")
-    spark = SparkSession.getActiveSession() or _new_session(name, serve_ui)
+    spark = session(name, serve_ui)
     try:
         outcome = jobs[name](spark, **options)
     except (SchemaMismatch, ConstraintViolation) as problem:

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK = "spark.tagloom.rowsPerTask"
 BROADCAST_BYTES = "spark.tagloom.broadcastBytes"
 
-# What the command line adds to a session, unless spark-submit or the cluster's defaults say otherwise.
+# What the command line adds to a session.
 SESSION_DEFAULTS = {
     # A job runs many short queries, whose generated classes don't fit Spark's cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -14,6 +14,12 @@ SESSION_DEFAULTS = {
 }
 
 
+def session(job_name: str, serve_ui: bool = False) -> SparkSession:
+    """The active session, or else a new one for a job that is run from the command line."""
+    builder = SparkSession.builder.appName(f"tagloom {job_name}").config(map=SESSION_DEFAULTS)
+    return SparkSession.getActiveSession() or builder.config("spark.ui.enabled", serve_ui).getOrCreate()
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one join key, or members of a graph, one task should handle."""
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
