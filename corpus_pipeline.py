@@ -5,16 +5,19 @@ All but the last return the columns that they were given, whatever those are cal
 passes through all stages.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm.language_id import learn_languages
 from tagloom.llm.near_duplicates import drop_near_duplicates
-from tagloom.llm.packing import cut_into_pieces, pack_pieces
+from tagloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tagloom.llm.queries import WORD_TOKENIZER, input_table
 from tagloom.llm.secret_scan import learn_secret_formats, redact_secrets
 from tagloom.llm.texts import tokenizer_file
 from tagloom.llm.toxicity import labelled_sample, train_toxicity
+from tagloom.settings import session
 from tagloom.sources.scratch import materialize
 
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents and labels")
+    parser.add_argument("target", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(session("corpus pipeline"), options.data_dir)).write.parquet(options.target)
