@@ -17,39 +17,23 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.arrays import combined_counts, from_binary, offsets_of, owners, ranges, row_sums, to_binary
+from tagloom.llm.arrays import combined_counts, from_binary, offsets_of, owners, ranges, row_sums
 from tagloom.llm.attention import Network, row_totals
-from tagloom.llm.byte_bpe import ByteVocabulary
-from tagloom.llm.texts import CHUNK_BYTES, TokenCache, chunked_udf, chunks, split_words, whole_text
+from tagloom.llm.subwords import END_ID, ID_TYPE, ONLY_END
+from tagloom.llm.texts import CHUNK_BYTES, chunked_udf, chunks
 from tagloom.llm.token_prior import TokenPrior
+from tagloom.llm.unigram import least_count_within
 from tagloom.sources.scratch import materialize
 
-# Ids are stored as 16-bit numbers. The largest ends a text, and is also what its first token follows.
-ID_TYPE, END_ID = "<u2", 2**16 - 1
-
 # Where the shares of training begin and end, in 32nds of the texts. The tasks' copies drift apart
 # fastest at the start, so they are averaged most often there.
 _SHARES = (0, 1, 4, 12, 32)
 _WINDOWS_PER_STEP = 96
 
 
-def subword_ids(text: str | Column, vocabulary: ByteVocabulary) -> Column:
-    """The packed ids of a text's words, with A-Z lower-cased and a space before each, and then ``END_ID``."""
-    if vocabulary.size > END_ID:
-        raise ValueError(f"the vocabulary may have {END_ID} tokens at most")
-    cache = TokenCache(lambda words: vocabulary.merge(pc.binary_join_element_wise("", words, " ").cast(pa.binary())))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, offsets = cache.ids(*split_words(pc.ascii_lower(texts)))
-        return to_binary(np.insert(ids.astype(ID_TYPE), offsets[1:], END_ID), offsets + np.arange(len(offsets)))
-
-    return chunked_udf(encode, "binary", 4 * CHUNK_BYTES)(whole_text(text))
-
-
 def context_windows(offsets: np.ndarray, window: int, overlap: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions of windows over each text, and which of them a window predicts.
 
@@ -90,10 +74,11 @@ class LanguageModel:
         return inputs
 
     def log10_probability(self, ids: str | Column, overlap: int = 8) -> Column:
-        """The probability of all ``subword_ids`` of a text. Each token sees at least ``overlap`` earlier ones."""
+        """The probability of all subword ids of a text. Each token sees at least ``overlap`` earlier ones."""
         if not 0 <= overlap < self.network.window:
             raise ValueError("the overlap must be shorter than the network's window")
-        return chunked_udf(partial(self.score, overlap=overlap), "double", CHUNK_BYTES // 2)(_or_only_end(ids))
+        scored = chunked_udf(partial(self.score, overlap=overlap), "double", CHUNK_BYTES // 8)
+        return scored(F.coalesce(ids, F.lit(ONLY_END)))
 
     def _class_weights(self, boosts: np.ndarray, previous: np.ndarray) -> np.ndarray:
         """Turn the network's boosts, in place, into each class's part of the softmax's denominator."""
@@ -145,10 +130,6 @@ class LanguageModel:
             yield pa.record_batch({"parameters": [np.append(parameters, np.float32(steps))], "tokens": [n_tokens]})
 
 
-def _or_only_end(ids: str | Column) -> Column:
-    return F.coalesce(ids, F.lit(np.array([END_ID], ID_TYPE).tobytes()))
-
-
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counts(ids: pa.Array) -> pa.Table:
         tokens = from_binary(ids, ID_TYPE)[0].astype(np.uint32)
@@ -163,12 +144,7 @@ def _count_prior(texts: DataFrame, classes: int, max_pairs: int) -> TokenPrior:
     pairs = materialize(pairs.groupBy("pair").agg(F.sum("count").alias("count")))
     tokens = pairs.groupBy(F.col("pair") % (END_ID + 1)).sum("count").toArrow()
     counts = np.bincount(tokens.column(0).to_numpy(), tokens.column(1).to_numpy(), END_ID + 1)
-    by_magnitude = pairs.groupBy(F.length(F.bin("count"))).count().collect()
-    held, least = 0, 2**62
-    for bits, n_pairs in sorted(by_magnitude, reverse=True):
-        if (held := held + n_pairs) <= max_pairs:
-            least = 2 ** (bits - 1)
-    kept = pairs.where(F.col("count") >= least).toArrow().sort_by("pair")
+    kept = pairs.where(F.col("count") >= least_count_within(pairs, F.lit(1), max_pairs)).toArrow().sort_by("pair")
     return TokenPrior(counts, kept["pair"].to_numpy(), kept["count"].to_numpy(), classes)
 
 
@@ -179,12 +155,12 @@ def train_language_model(
     learning_rate: float = 0.02,
     max_pairs: int = 1 << 21,
 ) -> LanguageModel:
-    """Learn from every token of a column of ``subword_ids``, once. It is read several times, so store it first.
+    """Learn from every token of some rows of ``encode_corpus``, once.
 
     All pairs of tokens are counted. The ``max_pairs`` most frequent get a bias of their own, which bounds the
     model's size. Repeated rows count again, and without any text all tokens are equally likely.
     """
-    texts = docs.select(_or_only_end(ids).alias("ids"))
+    texts = docs.select(F.coalesce(ids, F.lit(ONLY_END)).alias("ids"))
     model = LanguageModel(_count_prior(texts, network.classes, max_pairs), network, network.initial_parameters())
     for start, end in pairwise(_SHARES):
         share = texts.where(F.pmod(F.xxhash64("ids"), F.lit(_SHARES[-1])).between(start, end - 1))
@@ -203,7 +179,7 @@ def train_language_model(
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, ids: str = "ids") -> DataFrame:
-    """Add ``score``, the decimal logarithm of each text's probability, from its ``subword_ids``.
+    """Add ``score``, the decimal logarithm of each text's probability, to rows of ``encode_corpus``.
 
     Every token of a text of any length is scored once. A null or empty text consists of its end alone. Equal
     texts get equal scores, no row is added or dropped, and a column named ``score`` is replaced.

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.byte_bpe import ByteVocabulary, encode_texts
 from tagloom.llm.language_id import identify_languages, learn_languages
-from tagloom.llm.language_model import score_texts, subword_ids, train_language_model
+from tagloom.llm.language_model import score_texts, train_language_model
 from tagloom.llm.near_duplicates import near_duplicate_classes
 from tagloom.llm.packing import cut_into_pieces, pack_pieces
 from tagloom.llm.secret_scan import PATTERNS, learn_secret_formats, scan_secrets
+from tagloom.llm.subwords import encode_corpus
 from tagloom.llm.texts import tokenizer_file
 from tagloom.llm.top_k import top_k_by_inner_product
 from tagloom.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
-from tagloom.llm.unigram import unigram_scores, word_counts
+from tagloom.llm.unigram import count_words, unigram_scores
 from tagloom.llm.url_filter import declared_aliases, judge_urls, rule_table
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import require_table, table_location
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -67,10 +67,10 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under the attention model and under word counts, learned from six sevenths."""
     docs, held_out = input_table(spark, data_dir, "documents"), _in_fold(7, 2)
-    ids = subword_ids("text", ByteVocabulary(tokenizer_file(BYTE_RANKS)))
-    encoded = materialize(docs.select("doc_id", held_out.alias("held_out"), ids.alias("ids")))
+    counts = count_words(docs.where(~held_out))
+    encoded = encode_corpus(docs, counts, ByteVocabulary(tokenizer_file(BYTE_RANKS))).withColumn("held_out", held_out)
     scores = score_texts(encoded, train_language_model(encoded.where("NOT held_out")))
-    return scores.join(unigram_scores(docs, word_counts(docs.where(~held_out))), "doc_id").select(
+    return scores.join(unigram_scores(encoded, counts).drop("n_tokens"), "row").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 

@@ -1,16 +1,16 @@
 """The add-one unigram model over words: the yardstick that a language model's scores are read against."""
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.arrays import combined_counts, row_sums, to_lists, to_struct
-from tagloom.llm.texts import CHUNK_BYTES, chunked_udf, chunks, positions_in, split_words, whole_text
+from tagloom.llm.arrays import combined_counts
+from tagloom.llm.texts import CHUNK_BYTES, chunks, split_words, whole_text
 from tagloom.operators.skew import lookup_join
 from tagloom.sources.scratch import materialize
 
@@ -18,67 +18,63 @@ from tagloom.sources.scratch import materialize
 END_OF_TEXT = ""
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def word_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Like ``split_words``, with A-Z lower-cased and ``END_OF_TEXT`` after each text."""
     words, codes, offsets = split_words(pc.ascii_lower(texts))
     tokens = pa.concat_arrays([words, pa.array([END_OF_TEXT])])
     return tokens, np.insert(codes, offsets[1:], len(words)), offsets + np.arange(len(offsets))
 
 
+def least_count_within(counts: DataFrame, size: Column, limit: int) -> int:
+    """The smallest power of 2 for which the rows with at least that ``count`` have sizes that add up to the limit."""
+    held, least = 0, 2**62
+    for bits, total in sorted(counts.groupBy(F.length(F.bin("count"))).agg(F.sum(size)).collect(), reverse=True):
+        if (held := held + total) <= limit:
+            least = 2 ** (bits - 1)
+    return least
+
+
+@dataclass(frozen=True)
+class WordCounts:
+    """Every ``word`` with its ``count``. The ``frequent`` ones have a bounded size, so tasks can hold them."""
+
+    frequent: DataFrame
+    rare: DataFrame
+    tokens: int
+    distinct: int
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    split = (_tokens(texts) for batch in batches for texts in chunks(batch["text"], 8 * CHUNK_BYTES))
+    split = (word_tokens(texts) for batch in batches for texts in chunks(batch["text"], 8 * CHUNK_BYTES))
     return combined_counts(pa.table({"word": tokens, "count": np.bincount(codes)}) for tokens, codes, _ in split)
 
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """A stored table of every ``word`` of all whole texts, with A-Z lower-cased, and its ``count``."""
+def count_words(docs: DataFrame, text: str = "text", frequent_bytes: int = 24 << 20) -> WordCounts:
+    """Count the ``word_tokens`` of all whole texts. ``frequent_bytes`` divides the work and changes no result."""
     counted = docs.select(whole_text(text).alias("text")).mapInArrow(_count, "word string, count bigint")
-    return materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    is_frequent = F.col("count") >= least_count_within(counts, F.octet_length("word") + 12, frequent_bytes)
+    tokens, distinct = counts.agg(F.sum("count"), F.count("*")).first()
+    return WordCounts(counts.where(is_frequent), counts.where(~is_frequent), tokens or 0, distinct)
 
 
-def _score_frequent(words: pa.Array, logarithms: np.ndarray, texts: pa.Array) -> pa.Array:
-    tokens, codes, offsets = _tokens(texts)
-    places = positions_in(tokens, words)
-    rare = np.flatnonzero((places < 0).take(codes))
-    return to_struct(
-        n_tokens=np.diff(offsets),
-        frequent_sum=row_sums(logarithms[places].take(codes), offsets),
-        rare=to_lists(tokens.take(codes[rare]), np.searchsorted(rare, offsets)),
-    )
-
-
-def unigram_scores(
-    docs: DataFrame, counts: DataFrame, doc_id: str = "doc_id", text: str = "text", frequent_bytes: int = 24 << 20
-) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+def unigram_scores(encoded: DataFrame, counts: WordCounts) -> DataFrame:
+    """For each ``row`` of ``encode_corpus``: ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
-    The tokens of a text are its words and its end, so a null or empty text has one. The score is the sum of
-    ``log10((c + 1) / (N + V + 1))`` over them, where c is the token's count among the N counted tokens, V of
-    which are distinct. The most frequent words, up to ``frequent_bytes``, are looked up inside the tasks. All
-    others are joined, so the limit changes no result and the join has no hot key. Other columns are ignored.
+    The score is the sum of ``log10((c + 1) / (N + V + 1))`` over a text's words and its end, where c is the
+    token's count among the N counted tokens, V of which are distinct. Encoding has added up the frequent words.
+    The others are joined here, so the join has no hot key.
     """
-    size = F.sum(F.octet_length("word") + 12)
-    by_magnitude = counts.groupBy(F.length(F.bin("count"))).agg(F.sum("count"), F.count("*"), size).collect()
-    total, distinct, held, least = 0, 0, 0, 2**62
-    for bits, tokens, words, word_bytes in sorted(by_magnitude, reverse=True):
-        total, distinct, held = total + tokens, distinct + words, held + word_bytes
-        if held <= frequent_bytes:
-            least = 2 ** (bits - 1)
-    frequent = counts.where(F.col("count") >= least).toArrow()
-    logarithms = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)
-    score = partial(_score_frequent, frequent["word"].combine_chunks(), logarithms)
-
-    score = chunked_udf(score, "n_tokens bigint, frequent_sum double, rare array<string>", 8 * CHUNK_BYTES)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), score(whole_text(text)).alias("scored"))
-    rows = materialize(rows.select("doc_id", "scored.*", F.monotonically_increasing_id().alias("row")))
     rare = (
-        lookup_join(rows.select("row", F.explode("rare").alias("word")), counts.where(F.col("count") < least), "word")
+        lookup_join(encoded.select("row", F.explode("rare_words").alias("word")), counts.rare, "word")
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
     )
-    return rows.join(rare, "row", "left").selectExpr(
-        "doc_id",
+    denominator = f"log10({counts.tokens + counts.distinct + 1}L)"
+    return encoded.join(rare, "row", "left").selectExpr(
+        "row",
         "n_tokens",
-        "n_tokens - size(rare) + coalesce(rare_known, 0) AS n_known",
-        f"{total}L AS train_tokens",
-        f"frequent_sum + coalesce(rare_sum, 0) - n_tokens * log10({total + distinct + 1}L) AS base_score",
+        "n_tokens - size(rare_words) + coalesce(rare_known, 0) AS n_known",
+        f"{counts.tokens}L AS train_tokens",
+        f"frequent_sum + coalesce(rare_sum, 0) - n_tokens * {denominator} AS base_score",
     )
