@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm.byte_bpe import ByteVocabulary, encode_texts
+from tagloom.llm.fingerprints import fingerprint_texts
 from tagloom.llm.language_id import identify_languages, learn_languages
 from tagloom.llm.language_model import score_texts, train_language_model
 from tagloom.llm.near_duplicates import near_duplicate_classes
@@ -17,7 +18,7 @@ from tagloom.llm.texts import tokenizer_file
 from tagloom.llm.top_k import top_k_by_inner_product
 from tagloom.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
 from tagloom.llm.unigram import count_words, unigram_scores
-from tagloom.llm.url_filter import declared_aliases, judge_urls, rule_table
+from tagloom.llm.url_filter import declared_aliases, implied_aliases, judge_urls, rule_table
 from tagloom.sources.tables import require_table, table_location
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -53,6 +54,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(input_table(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of 128 bytes."""
+    return fingerprint_texts(input_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = ByteVocabulary(tokenizer_file(BYTE_RANKS))
@@ -95,12 +101,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict under ``URL_RULES``, with blocks extended over the aliases that the pages declare."""
+    """Each page's verdict under ``URL_RULES``, with blocks extended over declared and implied aliases."""
     pages = input_table(spark, data_dir, "pages")
-    return judge_urls(pages, rule_table(spark, URL_RULES), declared_aliases(pages))
+    return judge_urls(pages, rule_table(spark, URL_RULES), declared_aliases(pages).union(implied_aliases(pages)))
 
 
-# For DuckDB, and for pages that declare no aliases.
+# For DuckDB, and for pages whose aliases all have the same rule.
 URL_VERDICTS_SQL = f"""
     SELECT page_id, host, path, domain || prefix AS rule, coalesce(ruling, 'allow') AS verdict
     FROM (SELECT page_id, coalesce(lower(regexp_extract(url, '://([^/?#]*)', 1)), '') AS host,

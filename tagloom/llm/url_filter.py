@@ -16,6 +16,8 @@ from tagloom.operators.skew import lookup_join
 from tagloom.sources.scratch import materialize
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+# The query parameters that say where a visitor came from, and not which page is meant.
+_TRACKING = r"\A(utm_[a-z]+|gclid|fbclid|msclkid)="
 
 # The link and meta tags of a page's head. Comments, scripts and the body match without being captured.
 _HEAD_TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|body\b.*|((?:link|meta)\s[^<>]*)>)"
@@ -96,6 +98,20 @@ def declared_aliases(pages: DataFrame, url: str = "url", html: str = "html") ->
     )
 
 
+def implied_aliases(pages: DataFrame, url: str = "url") -> DataFrame:
+    """A row of ``url`` and ``target`` for each URL in a form that sites redirect from without saying so in the page.
+
+    The target has no ``www.`` or ``m.`` before its host, no closing slash or index file, and no tracking parameters.
+    """
+    host = F.regexp_replace(host_of(url), r"\A(www|m)\.(?=.*\.)", "")
+    path = F.regexp_replace(path_of(url), r"/(index\.html?)?\z", "")
+    parameters = F.split(F.substr(_part(url, 3), F.lit(2)), "&")
+    query = F.array_join(F.filter(parameters, lambda parameter: ~parameter.rlike(_TRACKING)), "&")
+    target = F.concat_ws("?", F.concat(F.lit("https://"), host, path), F.nullif(query, F.lit("")))
+    aliases = pages.select(F.col(url).alias("url"), F.explode(F.array(target)).alias("target"))
+    return aliases.where(address_of("url") != address_of("target"))
+
+
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few rules, each a ``verdict``, a ``host`` and a ``path``, as a table. Read long lists from files instead."""
     rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))

@@ -7,7 +7,7 @@ import pytest
 
 from tagloom.llm import queries
 from tagloom.llm.contraction import contracted_components
-from tagloom.llm.url_filter import declared_aliases, judge_urls, rule_table
+from tagloom.llm.url_filter import declared_aliases, implied_aliases, judge_urls, rule_table
 from tests.llm.corpus import table, with_clashes
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -94,6 +94,19 @@ def test_aliases_are_read_from_the_head_of_a_page(spark):
     assert [found.get(f"https://a.test/one/two/page?n={n}") for n in range(len(targets))] == list(targets.values())
 
 
+def test_usual_variants_of_a_url_are_aliases_of_its_plain_form(spark):
+    plain = {
+        "http://www.a.test/x/": "https://a.test/x",
+        "http://m.a.test/x/index.html?utm_source=feed&page=2#top": "https://a.test/x?page=2",
+        "http://a.test/x?gclid=1": "https://a.test/x",
+    }
+    others = ["http://a.test/x#top", "http://m.test/", "http://blog.a.test/x?my_utm_source=1", "a.test/", None]
+    aliases = implied_aliases(table(spark, "url string", zip([*plain, *others]))).collect()
+    assert dict(aliases) == plain
+    verdicts = judged(spark, [*plain, *others[:3]], aliases, [("block", "www.a.test", "/x")]).orderBy("page_id")
+    assert [row.verdict for row in verdicts.collect()] == ["block", "allow", "block", "block", "allow", "allow"]
+
+
 @pytest.mark.parametrize("salted", [False, True])
 def test_contraction_finds_chains_hubs_and_small_components(spark, request, salted):
     if salted:
