@@ -50,6 +50,18 @@ def with_cluster(vectors: DataFrame, clustered: DataFrame) -> DataFrame:
     return lookup_join(vectors, clustered.select("identity_id", "cluster_id"), "identity_id")
 
 
+def _means(vectors: DataFrame, clustered: DataFrame, sizes: dict[int, int], count: int) -> tuple[DataFrame, list[int]]:
+    """The next centres and their numbers. An empty cluster starts again at one of the worst served vectors."""
+    members = clustered.select("identity_id", "cluster_id")
+    if empty := [n for n in range(count) if n not in sizes]:
+        farthest = [row.identity_id for row in clustered.orderBy(F.desc("distance"), "identity_id").take(len(empty))]
+        number = F.element_at(F.lit(empty), F.array_position(F.lit(farthest), F.col("identity_id")).cast("int"))
+        members = members.union(members.where(F.col("identity_id").isin(farthest)).select("identity_id", number))
+        sizes = sizes | dict.fromkeys(empty[: len(farthest)], 1)
+    means = (F.expr(f"sum(if(cluster_id = {n}, x, 0)) DIV {size} AS c{n}") for n, size in sorted(sizes.items()))
+    return with_cluster(vectors, members).groupBy("tag").agg(*means), sorted(sizes)
+
+
 def cluster_vectors(vectors: DataFrame, count: int = 12, tolerance: float = TOLERANCE) -> DataFrame:
     """A stored table of each identity's ``keyword_count`` and ``cluster_id``, from 0 to ``count`` - 1.
 
@@ -66,9 +78,7 @@ def cluster_vectors(vectors: DataFrame, count: int = 12, tolerance: float = TOLE
         before, distances = distances, sum(total for *_, total in found)
         if before - distances <= tolerance * distances or not found:
             return clustered.drop("distance")
-        clusters = sorted(n for n, *_ in found)
-        means = (F.expr(f"sum(if(cluster_id = {n}, x, 0)) DIV {size} AS c{n}") for n, size, _ in sorted(found))
-        centres = with_cluster(vectors, clustered).groupBy("tag").agg(*means)
+        centres, clusters = _means(vectors, clustered, {n: size for n, size, _ in found}, count)
 
 
 def describe_clusters(vectors: DataFrame, clustered: DataFrame, keywords: int = 10) -> DataFrame:

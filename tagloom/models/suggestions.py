@@ -1,4 +1,4 @@
-"""Suggesting keywords that a person is likely to show next: people with interests like yours also have these."""
+"""Suggesting keywords that a person is likely to show next: the popular ones of the topics that they lean toward."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,37 +8,50 @@ from tagloom.operators.ordering import top_per_group, with_position
 from tagloom.operators.skew import lookup_join
 from tagloom.sources.scratch import materialize
 
-_EVERYBODY = -1
+# Everybody is taken to hold this many further tags, shared among the topics as all tags are.
+_PRIOR_TAGS = 1.5
 
 
-def _rankings(held: DataFrame) -> DataFrame:
-    """Each tag's ``place`` by its number of holders, within each ``cluster_id`` and among everybody."""
-    holders = held.selectExpr(f"explode(array(cluster_id, {_EVERYBODY})) AS cluster_id", "tag")
-    holders = materialize(holders.groupBy("cluster_id", "tag").count())
-    numbered = materialize(with_position(holders, ["cluster_id", F.desc("count"), "tag"], "position"))
-    # One row per cluster.
-    starts = F.broadcast(numbered.groupBy("cluster_id").agg(F.expr("min(position) - 1 AS start")))
-    return numbered.join(starts, "cluster_id").selectExpr("cluster_id", "position - start AS place", "tag")
+def _ranked_by_topic(held: DataFrame, topics: int) -> DataFrame:
+    """A stored table of each tag's ``topic``, its ``holders`` and its ``position`` by both.
 
+    People are clustered by all their tags, the rarer ones counting more. A tag's topic is the cluster with
+    most of its holders.
+    """
+    people = held.select("identity_id").distinct().count()
+    holders = materialize(held.groupBy("tag").agg(F.expr("count(*) AS holders")))
+    telling = F.expr(f"ceil(100 * weight * ln({people + 1} / holders))")
+    vectors = unit_vectors(lookup_join(held, holders, "tag").withColumn("weight", telling), min_keywords=1)
+    homes = (
+        with_cluster(held, cluster_vectors(vectors, topics))
+        .groupBy("tag", "cluster_id")
+        .count()
+        .groupBy("tag")
+        .agg(F.expr("max(struct(count, cluster_id)).cluster_id AS topic"), F.expr("sum(count) AS holders"))
+    )
+    return materialize(with_position(materialize(homes), ["topic", F.desc("holders"), "tag"], "position"))
 
-def suggest_keywords(weights: DataFrame, count: int = 5, interest_groups: int = 32) -> DataFrame:
+
+def suggest_keywords(weights: DataFrame, count: int = 5, topics: int = 16) -> DataFrame:
     """For each identity, ``count`` tags that it lacks, by ``tag_rank``; fewer only if there are no more.
 
-    People are grouped by all their keywords. Each is offered the tags that most people of their group hold,
-    and once those run out, the tags that most people hold at all. Every tag of every person counts and every
-    tag can be suggested, while the work stays linear in the profiles: no two tags are ever paired.
+    A tag's chance is the number of the person's tags in its topic, times its share of that topic. All people
+    thus rank a topic's tags alike, so the best of the whole vocabulary are among the first few of each topic.
+    Every tag of every person counts, and the work stays linear in the profiles.
     """
-    vectors = unit_vectors(weights, min_keywords=1)
-    grouped = cluster_vectors(vectors, interest_groups)
-    # Among that many places of a ranking, enough are sure to be new to the identity.
-    wanted = grouped.selectExpr("*", f"explode(sequence(1, keyword_count + {count})) AS place").selectExpr(
-        "identity_id", "place", f"explode(array(cluster_id, {_EVERYBODY})) AS cluster_id"
-    )
-    new_tags = (
-        lookup_join(wanted, _rankings(with_cluster(vectors, grouped)), ["cluster_id", "place"])
-        .groupBy("identity_id", "tag")
-        .agg(F.expr(f"min(struct(cluster_id = {_EVERYBODY}, place)) AS standing"))
-        .join(vectors, ["identity_id", "tag"], "left_anti")
+    held = materialize(weights.select("identity_id", "tag", "weight"))
+    ranked = _ranked_by_topic(held, topics)
+    sizes = ranked.groupBy("topic").agg(F.expr("min(position) AS first"), F.expr("sum(holders) AS size"))
+    owned = lookup_join(held, ranked.select("tag", "topic"), "tag")
+    per_topic = F.array(*(F.count_if(F.col("topic") == topic) for topic in range(topics)))
+    # Beyond as many tags as the person has in a topic, the next ones are sure to include enough new ones.
+    wanted = (
+        materialize(owned.groupBy("identity_id").agg(per_topic.alias("owned")))
+        .selectExpr("identity_id", "posexplode(owned) AS (topic, owned)")
+        .join(F.broadcast(sizes), "topic")
+        .selectExpr("*", f"explode(sequence(first, first + owned + {count - 1})) AS position")
     )
-    best = top_per_group(new_tags, ["identity_id"], ["standing"], count, "tag_rank")
+    chance = F.expr(f"holders * (owned / size + {_PRIOR_TAGS / max(held.count(), 1)}D)")
+    new_tags = lookup_join(wanted, ranked.drop("topic"), "position").join(held, ["identity_id", "tag"], "left_anti")
+    best = top_per_group(new_tags, ["identity_id"], [F.desc(chance), "tag"], count, "tag_rank")
     return best.select("identity_id", "tag_rank", "tag")

@@ -131,10 +131,10 @@ def suggest_keyword_tags(
     target: str,
     split_date: date,
     count: int = 5,
-    interest_groups: int = 32,
+    topics: int = 16,
     identities: str | None = None,
 ) -> None:
     """Publish a few new keyword tags for each person, learned from the rows before the split date."""
     rows = require_table(spark, log, LOG)
     weights = weights_of_kinds(rows.where(_before(split_date)), identities_for(spark, rows, identities), "KW")
-    publish(suggest_keywords(weights, count, interest_groups), target)
+    publish(suggest_keywords(weights, count, topics), target)

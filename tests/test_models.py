@@ -188,7 +188,7 @@ def test_a_persons_weakest_interests_inform_the_suggestions(spark):
     people |= {f"new-{kind}": common + tags[:3] for kind, tags in kinds.items()}
     rows = [(name, *entry) for name, entries in people.items() for entry in entries]
     weights = spark.createDataFrame(rows, "identity_id string, tag string, weight bigint")
-    suggested = suggest_keywords(weights, count=1, interest_groups=2).where("identity_id LIKE 'new%'")
+    suggested = suggest_keywords(weights, count=1).where("identity_id LIKE 'new%'")
     assert sorted(suggested.collect()) == [("new-cars", 1, "cars3"), ("new-pets", 1, "pets3")]
 
 
