@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.components import connected_components
+from tagloom.operators.array_tasks import label_in_shares
+from tagloom.operators.components import PIECES, joined_pieces
 from tagloom.operators.skew import lookup_join
+from tagloom.settings import rows_per_task
 from tagloom.sources.scratch import materialize
 
 # Takes a tile's rows and returns a function that picks, for one row, those among other rows that it is linked to.
@@ -48,23 +50,24 @@ def _connected(tile: pa.RecordBatch, relation: Relation) -> Iterator[list[int]]:
             yield sorted([*united, int(components[row])])
 
 
-def _links(placed: DataFrame, relation: Relation, compared: list[str]) -> DataFrame:
-    """Compare the rows of each tile, which a ``group`` and two of its blocks, ``block`` and ``other``, name."""
+def _pieces(placed: DataFrame, nodes: DataFrame, relation: Relation) -> DataFrame:
+    """Compare each node's ``block`` with each of the ``others`` of its ``group``, and name what is connected."""
+    share_size = rows_per_task(placed.sparkSession)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (members for tile in _tiles(batches) for members in _connected(tile, relation))
-        for lists in batched(found, 4096):
-            yield pa.record_batch({"members": pa.array(lists, pa.list_(pa.int64()))})
+        found = batched((members for tile in _tiles(batches) for members in _connected(tile, relation)), 4096)
+        graph = (pa.record_batch({"members": pa.array(lists).cast(pa.list_(pa.string()))}) for lists in found)
+        return label_in_shares(graph, share_size)
 
     # Two tiles with the same hash would only be compared as one.
     tile = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    tiles = placed.select(tile, "component", *compared).repartition("tile").sortWithinPartitions("tile", "component")
-    links = tiles.mapInArrow(compare, "members array<bigint>")
-    return materialize(links.select(F.col("members").cast("array<string>")))
+    rows = placed.join(nodes, "node").withColumn("other", F.explode("others")).where("other != block")
+    tiles = rows.select(tile, "component", *nodes.columns).repartition("tile")
+    return tiles.sortWithinPartitions("tile", "component", "node").mapInArrow(compare, PIECES)
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links).selectExpr("bigint(node) AS node", "bigint(component) AS component")
+def _numbered(labels: DataFrame) -> DataFrame:
+    return labels.selectExpr("bigint(node) AS node", "bigint(component) AS component")
 
 
 def _place_strays(members: DataFrame) -> DataFrame:
@@ -83,9 +86,9 @@ def _place_strays(members: DataFrame) -> DataFrame:
     )
     block = """if(component = largest,
                   stray_blocks + pmod(xxhash64(node), settled_blocks), pmod(xxhash64(node), stray_blocks))"""
-    others = "explode(sequence(0, stray_blocks + if(component = largest, 0, settled_blocks) - 1))"
-    placed = lookup_join(members, plans, "group").selectExpr("*", f"{block} AS block", f"{others} AS other")
-    return placed.where("block != other").select("group", "node", "component", "block", "other")
+    others = "sequence(0, stray_blocks + if(component = largest, 0, settled_blocks) - 1)"
+    placed = lookup_join(members, plans, "group")
+    return placed.selectExpr("group", "node", "component", f"{block} AS block", f"{others} AS others")
 
 
 def linked_components(
@@ -98,23 +101,18 @@ def linked_components(
     every link also lies within one of the ``subgroups``, the remaining nodes of a crowded group meet only
     there, so that a long chain isn't compared with itself. All three should be stored tables.
     """
-    compared = [name for name in nodes.columns if name != "node"]
     crowded = materialize(groups.groupBy("group").agg(F.ceil(F.sum("weight")).alias("blocks")).where("blocks > 2"))
-    placed = (
-        lookup_join(groups, crowded, "group", "left")
-        .withColumn("block", F.expr("coalesce(pmod(xxhash64(node), blocks), 1)"))
-        .withColumn("other", F.expr("explode(if(block = 0, sequence(1, blocks - 1), array(0)))"))
-        .withColumn("component", F.col("node"))
+    sized = lookup_join(groups, crowded, "group", "left")
+    placed = sized.withColumn("block", F.expr("coalesce(pmod(xxhash64(node), blocks), 1)")).selectExpr(
+        "group", "node", "node AS component", "block", "if(block = 0, sequence(1, blocks - 1), array(0)) AS others"
     )
-    links = _links(lookup_join(placed, nodes, "node"), relation, compared)
-    components = _components(links)
+    labels = joined_pieces(_pieces(placed, nodes, relation))
     if crowded.isEmpty():
-        return components
+        return _numbered(labels)
 
-    members = lookup_join(groups, crowded, "group", "left_semi")
+    members = sized.where("blocks IS NOT NULL").join(_numbered(labels), "node", "left")
+    members = members.selectExpr("group", "node", "weight", "coalesce(component, node) AS component")
     if subgroups is not None:
         members = members.join(subgroups.selectExpr("node", "group AS subgroup"), "node")
-        members = members.selectExpr("xxhash64(group, subgroup) AS group", "node", "weight")
-    members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = _place_strays(materialize(members))
-    return _components(links.union(_links(lookup_join(placed, nodes, "node"), relation, compared)))
+        members = members.withColumn("group", F.xxhash64("group", "subgroup")).drop("subgroup")
+    return _numbered(joined_pieces(labels.union(_pieces(_place_strays(materialize(members)), nodes, relation))))

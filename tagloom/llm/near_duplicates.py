@@ -42,15 +42,18 @@ class Similarity:
     block_nodes: int = 512
 
 
-def _sketches(texts: pa.Array, width: int) -> pa.Array:
-    shingles, offsets = shingle_sets(texts, width)
-    digests = pa.array(map(xxhash.xxh3_128_digest, np.split(shingles, offsets[1:-1])), pa.binary())
-    return to_struct(n_shingles=np.diff(offsets), digest=digests, registers=to_binary(sketch(shingles, offsets)))
+def _sketch_of(text: str, similarity: Similarity, whole_sets: bool = False) -> Column:
+    """The struct ``set``, with a text's ``n_shingles``, its ``registers``, and the ``shingles`` or their ``digest``."""
 
+    def sketches(texts: pa.Array) -> pa.Array:
+        shingles, offsets = shingle_sets(texts, similarity.shingle_words)
+        sketched = {"n_shingles": np.diff(offsets), "registers": to_binary(sketch(shingles, offsets))}
+        if whole_sets:
+            return to_struct(**sketched, shingles=to_lists(shingles.view(np.int64), offsets))
+        return to_struct(**sketched, digest=pa.array(map(xxhash.xxh3_128_digest, np.split(shingles, offsets[1:-1]))))
 
-def _sets(texts: pa.Array, width: int) -> pa.Array:
-    shingles, offsets = shingle_sets(texts, width)
-    return to_lists(shingles.view(np.int64), offsets)
+    returns = f"n_shingles bigint, registers binary, {'shingles array<bigint>' if whole_sets else 'digest binary'}"
+    return chunked_udf(sketches, returns)(whole_text(text)).alias("set")
 
 
 def _plausible(tile: pa.RecordBatch, lowest: float):
@@ -82,11 +85,11 @@ def _confirmed(tile: pa.RecordBatch, lowest: float, threshold: Fraction):
 
 
 def _with_shingles(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Read the text of each node again and add its set of ``shingles``."""
-    origins = materialize(nodes.select("node", "origin"))
-    found = lookup_join(texts, origins, "origin").select("node", "text").dropDuplicates(["node"])
-    shingles = chunked_udf(partial(_sets, width=similarity.shingle_words), "array<bigint>")
-    return found.select("node", shingles(whole_text("text")).alias("shingles"))
+    """Read the text of each node's ``origin`` again, and store the nodes with their ``shingles`` and sketch."""
+    nodes = materialize(nodes)
+    found = lookup_join(texts, nodes, "origin").select(*nodes.columns, _sketch_of("text", similarity, whole_sets=True))
+    found = materialize(found.select(*nodes.columns, "set.*"))
+    return found if found.count() == nodes.count() else materialize(found.dropDuplicates(["node"]))
 
 
 def _shared_buckets(entries: DataFrame) -> DataFrame:
@@ -122,7 +125,7 @@ def _thin_out_crowds(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, sim
     crowds = buckets.where(is_crowd)
     if crowds.isEmpty():
         return buckets
-    sets = materialize(_with_shingles(nodes.join(crowds, "node", "left_semi"), texts, similarity))
+    sets = _with_shingles(nodes.select("node", "origin").join(crowds, "node", "left_semi"), texts, similarity)
     entries = sets.select("node", F.explode("shingles").alias("group"))
     counted = entries.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("node"))
     rare = materialize(counted.where(~is_crowd))
@@ -131,7 +134,7 @@ def _thin_out_crowds(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, sim
     repeated = lookup_join(entries, rare.where("size > 1").drop("node"), "group").withColumn("shingles", F.lit(1))
     place = F.sum("shingles").over(Window.partitionBy("node").orderBy("size", "group"))
     shared, of = similarity.threshold.as_integer_ratio()
-    first_part = f"size(shingles) * {of - shared}L DIV {of}L + 1 AS first_part"
+    first_part = f"n_shingles * {of - shared}L DIV {of}L + 1 AS first_part"
     ranked = unique.unionByName(repeated, allowMissingColumns=True).withColumn("place", place)
     ranked = materialize(ranked.join(sets.selectExpr("node", first_part), "node"))
 
@@ -148,8 +151,7 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         nodes.select("node", "n_shingles", "registers"),
         partial(_plausible, lowest=lowest),
     )
-    candidates = nodes.join(clusters, "node")
-    candidates = materialize(_with_shingles(candidates, texts, similarity).join(candidates, "node"))
+    candidates = _with_shingles(nodes.select("node", "origin").join(clusters, "node"), texts, similarity)
     weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_NODE, F.lit(1)) / similarity.block_nodes
     return linked_components(
         candidates.select(F.col("component").alias("group"), "node", F.least(weight, F.lit(1)).alias("weight")),
@@ -168,10 +170,7 @@ def _origin(doc_id: str, text: str) -> Column:
 def _leaders(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -> DataFrame:
     """For each row, its ``origin``, its ``n_shingles`` and the smallest origin of its class, the ``leader``."""
     texts = docs.select(_origin(doc_id, text), F.col(text).alias("text"))
-    sketched = chunked_udf(
-        partial(_sketches, width=similarity.shingle_words), "n_shingles bigint, digest binary, registers binary"
-    )
-    rows = materialize(texts.select("origin", sketched(whole_text("text")).alias("set")).select("origin", "set.*"))
+    rows = materialize(texts.select("origin", _sketch_of("text", similarity)).select("origin", "set.*"))
     same_in_all = (F.first(name).alias(name) for name in ("n_shingles", "registers"))
     nodes = materialize(
         rows.where("n_shingles > 0")
