@@ -38,9 +38,10 @@ def row_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float64)
     return sums
 
 
-def row_spans(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of rows, each with fewer than ``limit`` values before its last row."""
-    firsts = np.flatnonzero(np.diff(offsets[:-1] // limit, prepend=-1))
+def row_spans(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of rows, each with about ``size`` values before its last row. No small rest is left over."""
+    parts = max(1, round(offsets[-1] / size))
+    firsts = np.flatnonzero(np.diff(offsets[:-1] * parts // max(offsets[-1], 1), prepend=-1))
     return pairwise([*firsts.tolist(), len(offsets) - 1])
 
 

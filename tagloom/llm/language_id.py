@@ -122,8 +122,7 @@ def _count_words(batches: Iterator[pa.RecordBatch], is_letter: np.ndarray) -> It
 
     return combined_counts(
         counts(language, docs["text"].filter(pc.equal(docs["lang"], language)))
-        for batch in batches
-        for docs in chunks(batch, 4 * CHUNK_BYTES)
+        for docs in chunks(batches, 4 * CHUNK_BYTES)
         for language in docs["lang"].unique()
     )
 

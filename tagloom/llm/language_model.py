@@ -115,17 +115,16 @@ class LanguageModel:
         """One pass of RMSProp over a task's texts, in shuffled windows."""
         parameters, squares = self.parameters.copy(), np.zeros_like(self.parameters)
         shuffle, steps, n_tokens = np.random.default_rng(0).permutation, 0, 0
-        for batch in batches:
-            for ids in chunks(batch.column(0)):
-                previous, tokens, offsets = _token_pairs(ids)
-                positions, predicted = context_windows(offsets, self.network.window, 0)
-                n_tokens += len(tokens)
-                for chosen in _batches(shuffle(len(positions))):
-                    at, steps = positions[chosen], steps + 1
-                    gradient = self.loss_gradient(parameters, previous[at], tokens[at], predicted[chosen])
-                    squares += max(1 / steps, 0.02) * (np.square(gradient) + 1e-2 - squares)
-                    gradient *= learning_rate / math.sqrt(1 + (self.steps + steps) / 50)
-                    parameters -= gradient / np.sqrt(squares)
+        for ids in chunks(batch["ids"] for batch in batches):
+            previous, tokens, offsets = _token_pairs(ids)
+            positions, predicted = context_windows(offsets, self.network.window, 0)
+            n_tokens += len(tokens)
+            for chosen in _batches(shuffle(len(positions))):
+                at, steps = positions[chosen], steps + 1
+                gradient = self.loss_gradient(parameters, previous[at], tokens[at], predicted[chosen])
+                squares += max(1 / steps, 0.02) * (np.square(gradient) + 1e-2 - squares)
+                gradient *= learning_rate / math.sqrt(1 + (self.steps + steps) / 50)
+                parameters -= gradient / np.sqrt(squares)
         if steps:
             yield pa.record_batch({"parameters": [np.append(parameters, np.float32(steps))], "tokens": [n_tokens]})
 
@@ -136,7 +135,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, count = np.unique(np.roll(tokens, 1) << 16 | tokens, return_counts=True)
         return pa.table({"pair": pairs.astype(np.int64), "count": count})
 
-    return combined_counts(counts(ids) for batch in batches for ids in chunks(batch.column(0), 8 * CHUNK_BYTES))
+    return combined_counts(map(counts, chunks((batch["ids"] for batch in batches), 8 * CHUNK_BYTES)))
 
 
 def _count_prior(texts: DataFrame, classes: int, max_pairs: int) -> TokenPrior:

@@ -75,22 +75,21 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_
         return to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     cache = TokenCache(tokenize)
-    for batch in batches:
-        for docs in chunks(batch, 4 * CHUNK_BYTES):
-            ids, offsets = cache.ids(*split_words(docs["text"]))
-            ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
-            counts = -(-sizes // capacity)
-            doc, piece = owners(offsets_of(counts)), ranges(0, counts)
-            lengths = np.minimum(sizes[doc] - piece * capacity, capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": docs["doc_id"].take(doc),
-                    "piece": piece.astype(np.int32),
-                    "start": piece * capacity,
-                    "length": lengths,
-                    "tokens": to_binary(ids, offsets_of(lengths)),
-                }
-            )
+    for docs in chunks(batches, 4 * CHUNK_BYTES):
+        ids, offsets = cache.ids(*split_words(docs["text"]))
+        ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
+        counts = -(-sizes // capacity)
+        doc, piece = owners(offsets_of(counts)), ranges(0, counts)
+        lengths = np.minimum(sizes[doc] - piece * capacity, capacity)
+        yield pa.record_batch(
+            {
+                "doc_id": docs["doc_id"].take(doc),
+                "piece": piece.astype(np.int32),
+                "start": piece * capacity,
+                "length": lengths,
+                "tokens": to_binary(ids, offsets_of(lengths)),
+            }
+        )
 
 
 def cut_into_pieces(

@@ -14,7 +14,7 @@ from tagloom.llm.near_duplicates import near_duplicate_classes
 from tagloom.llm.packing import cut_into_pieces, pack_pieces
 from tagloom.llm.secret_scan import PATTERNS, learn_secret_formats, scan_secrets
 from tagloom.llm.subwords import encode_corpus
-from tagloom.llm.texts import tokenizer_file
+from tagloom.llm.texts import limit_batches, tokenizer_file
 from tagloom.llm.top_k import top_k_by_inner_product
 from tagloom.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
 from tagloom.llm.unigram import count_words, unigram_scores
@@ -35,6 +35,7 @@ URL_RULES = [
 
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return require_table(spark, table_location(spark, str(data_dir), name))
 
 

@@ -129,15 +129,14 @@ def _gather_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Rows for the values that patterns find, then the task's symbol pairs in all the rest of its texts."""
     schema = pa.schema({"kind": pa.string(), "value": pa.string(), "pair": pa.int64(), "count": pa.int64()})
     counts = np.zeros(END * (END + 1), np.int64)
-    for batch in batches:
-        for texts in chunks(batch["text"]):
-            values, spans = [], defaultdict(list)
-            for number, span, value in sorted(_pattern_matches(texts), key=lambda match: (match[0], match[1][1])):
-                values.append({"kind": span[0], "value": value})
-                spans[number].append(span)
-            yield pa.RecordBatch.from_pylist(values, schema)
-            cleaned = pa.array([_masked(texts[number].as_py(), spans[number], " ") for number in spans], texts.type)
-            counts += _symbol_pairs(pc.replace_with_mask(texts, np.isin(np.arange(len(texts)), [*spans]), cleaned))
+    for texts in chunks(batch["text"] for batch in batches):
+        values, spans = [], defaultdict(list)
+        for number, span, value in sorted(_pattern_matches(texts), key=lambda match: (match[0], match[1][1])):
+            values.append({"kind": span[0], "value": value})
+            spans[number].append(span)
+        yield pa.RecordBatch.from_pylist(values, schema)
+        cleaned = pa.array([_masked(texts[number].as_py(), spans[number], " ") for number in spans], texts.type)
+        counts += _symbol_pairs(pc.replace_with_mask(texts, np.isin(np.arange(len(texts)), [*spans]), cleaned))
     pairs = [{"pair": pair, "count": counts[pair]} for pair in np.flatnonzero(counts)]
     yield pa.RecordBatch.from_pylist(pairs, schema)
 

@@ -5,13 +5,13 @@ Tasks take their texts in chunks, so their memory depends on the longest text an
 
 import os
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm.arrays import from_binary, from_lists, offsets_of, ranges, row_spans, scrambled, sorted_distinct
@@ -21,6 +21,9 @@ SHINGLE_WORDS = 5
 
 # Every text counts as this much longer, which also bounds the number of texts in a chunk.
 _BYTES_PER_ROW = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Rows = pa.Array | pa.RecordBatch
 
 
 def whole_text(text: str | Column) -> Column:
@@ -37,20 +40,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def chunks(rows: pa.Array | pa.RecordBatch, size: int = CHUNK_BYTES) -> Iterator[pa.Array | pa.RecordBatch]:
-    """Slices of whole rows with about ``size`` bytes or list items. A batch is measured by its first column."""
-    values = rows.column(0) if isinstance(rows, pa.RecordBatch) else rows
-    lengths = values.value_lengths() if isinstance(values, pa.ListArray) else pc.binary_length(values)
-    for first, end in row_spans(offsets_of(lengths.to_numpy() + _BYTES_PER_ROW), size):
-        yield rows.slice(first, end - first)
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand Python workers no more text at once than they work on, unless a limit is set already.
+
+    A batch is held several times over, in buffers that neither the JVM nor the worker gives back.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 8 * CHUNK_BYTES)
+
+
+def chunks(batches: Iterable[Rows], size: int = CHUNK_BYTES) -> Iterator[Rows]:
+    """Slices of whole rows with about ``size`` bytes or list items. A record batch is measured by its first column."""
+    for rows in batches:
+        values = rows.column(0) if isinstance(rows, pa.RecordBatch) else rows
+        lengths = values.value_lengths() if isinstance(values, pa.ListArray) else pc.binary_length(values)
+        for first, end in row_spans(offsets_of(lengths.to_numpy() + _BYTES_PER_ROW), size):
+            yield rows.slice(first, end - first)
+    # The worker lives on and runs other operators' tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def chunked_udf(function: Callable[[pa.Array], pa.Array], returns: str, size: int = CHUNK_BYTES) -> Callable:
     """A column function that applies ``function`` to one chunk after another of a column without nulls."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(function, chunks(batch, size))
+        return map(function, chunks(batches, size))
 
     return F.arrow_udf(apply, returns)
 

@@ -116,11 +116,10 @@ def labelled_sample(
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's texts of each class each hash occurs, as one row per range of hashes."""
     counts = np.zeros((_HASHES, 2), np.int32)
-    for batch in batches:
-        for examples in chunks(batch, _CHUNK_BYTES):
-            ngrams = sorted_distinct(_ngrams(examples["text"])[0])
-            cells = (ngrams & _HASHES - 1) * 2 + examples["toxic"].to_numpy()[ngrams >> _HASH_BITS]
-            np.add.at(counts.ravel(), cells, np.int32(1))
+    for examples in chunks(batches, _CHUNK_BYTES):
+        ngrams = sorted_distinct(_ngrams(examples["text"])[0])
+        cells = (ngrams & _HASHES - 1) * 2 + examples["toxic"].to_numpy()[ngrams >> _HASH_BITS]
+        np.add.at(counts.ravel(), cells, np.int32(1))
     rows = to_binary(counts.reshape(-1, 2 * _HASHES_PER_ROW))
     yield pa.record_batch({"first": np.arange(0, _HASHES, _HASHES_PER_ROW), "counts": rows})
 

@@ -45,7 +45,7 @@ class WordCounts:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    split = (word_tokens(texts) for batch in batches for texts in chunks(batch["text"], 8 * CHUNK_BYTES))
+    split = (word_tokens(docs["text"]) for docs in chunks(batches, 8 * CHUNK_BYTES))
     return combined_counts(pa.table({"word": tokens, "count": np.bincount(codes)}) for tokens, codes, _ in split)
 
 

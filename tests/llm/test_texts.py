@@ -32,10 +32,10 @@ def test_words_and_shingles(texts):
 
 def test_chunks_keep_texts_whole_and_in_order():
     texts = arrow_texts([*ODD_TEXTS, "x" * 5000, *[""] * 100])
-    parts = list(chunks(texts, 1000))
+    parts = list(chunks([texts], 1000))
     assert pa.concat_arrays(parts).equals(texts)
     assert max(map(len, parts)) <= 4
-    assert not list(chunks(texts[:0]))
+    assert not list(chunks([texts[:0]]))
 
 
 def test_the_cache_tokenizes_a_word_once_until_it_is_full():
