@@ -30,9 +30,7 @@ def _pieces(graph: DataFrame, seed: int) -> DataFrame:
     # splits the rows of a hub, and the full order gives a task that runs again the same shares.
     anchor = F.expr(f"array_min(transform(members, node -> xxhash64({seed}, node)))")
     return (
-        graph.select("members")
-        .distinct()
-        .withColumn("anchor", anchor)
+        graph.select("members", anchor.alias("anchor"))
         .hint("rebalance", "anchor")
         .sortWithinPartitions("anchor", "members")
         .mapInArrow(partial(label_in_shares, share_size=rows_per_task(graph.sparkSession)), PIECES)
@@ -57,7 +55,10 @@ def _contract(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def connected_components(graph: DataFrame) -> DataFrame:
-    """A stored table of each ``node`` and its ``component``, the smallest node connected to it."""
+    """A stored table of each ``node`` and its ``component``, the smallest node connected to it.
+
+    Repeated rows change nothing but are shuffled, so pass the distinct ones if there are many.
+    """
     return joined_pieces(_pieces(graph, seed=0))
 
 
@@ -70,7 +71,7 @@ def joined_pieces(pieces: DataFrame) -> DataFrame:
         link_count = graph.count()
         if 2 * link_count <= rows_per_task(graph.sparkSession):
             break
-        pieces = _pieces(graph, seed=len(passes))
+        pieces = _pieces(graph.distinct(), seed=len(passes))
 
     # What is left of the graph now makes a single share.
     labels = materialize(graph.repartition(1).mapInArrow(label_components, PIECES)) if link_count else passes.pop()

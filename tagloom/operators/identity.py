@@ -62,7 +62,8 @@ def id_tuples(log: DataFrame) -> DataFrame:
 
 def id_graph(log: DataFrame, typed: bool = False) -> DataFrame:
     """The graph in which each log row links its id values; if ``typed``, equal values of two types stay apart."""
-    return log.select(id_values(typed, distinct=False).alias("members"))
+    graph = log.select(id_values(typed, distinct=False).alias("members"))
+    return graph if STANDS_FOR in log.columns else graph.distinct()
 
 
 def link_all_ids(graph: DataFrame) -> DataFrame:
