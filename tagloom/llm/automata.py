@@ -22,6 +22,8 @@ END, WILDCARD = 128, 129
 _LITERAL_SHARE, _LITERAL_CHANCE = 0.3, 1e-5
 # The count that each character is given among the wildcard's before any is seen.
 _UNSEEN_COUNT = 0.01
+# Fewer strings than this, such as one huge one, are walked faster one by one.
+_LOCKSTEP_STRINGS = 32
 
 
 @dataclass(eq=False)
@@ -138,12 +140,22 @@ class Automaton:
             return cls(targets, np.log2(counts / counts.sum(axis=1, keepdims=True)))
 
     def log_likelihood(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The binary logarithm of the probability of each string ``data[start:end]``, all walked in lockstep."""
+        """The binary logarithm of the probability of each string ``data[start:end]``, walked in lockstep."""
         totals, walking = np.zeros(len(starts)), np.arange(len(starts))
         states, at = np.zeros(len(starts), np.int32), starts
-        while walking.size:
+        while walking.size >= _LOCKSTEP_STRINGS:
             symbols = np.where(at < ends[walking], data.take(at, mode="clip"), END)
             totals[walking] += self.bits[states, symbols]
             going_on = (symbols != END) & (totals[walking] > -np.inf)
             walking, states, at = walking[going_on], self.targets[states, symbols][going_on], at[going_on] + 1
+        for string, state, start in zip(walking, states.tolist(), at):
+            totals[string] += self._walk(state, data[start : ends[string]].tobytes())
         return totals
+
+    def _walk(self, state: int, rest: bytes) -> float:
+        total = 0.0
+        for symbol in rest:
+            total, state = total + self.bits.item(state, symbol), self.targets.item(state, symbol)
+            if total == -math.inf:
+                break
+        return total + self.bits.item(state, END)

@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from tagloom.llm import queries
-from tagloom.llm.automata import Automaton
+from tagloom.llm.arrays import from_binary
+from tagloom.llm.automata import END, Automaton
 from tagloom.llm.secret_scan import learn_secret_formats, redact_secrets, scan_secrets
-from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_TEXTS, documents, in_order, prose, table
+from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_TEXTS, arrow_texts, documents, in_order, prose, table
 from tests.support import write
 
 
@@ -42,6 +43,14 @@ def test_states_of_a_format_without_fixed_length_merge_into_a_loop():
     assert bits(automaton, "id-" + "7" * 201) - bits(automaton, "id-" + "7" * 200) == pytest.approx(-3.6, abs=0.3)
 
 
+def test_strings_walked_together_and_alone_are_equally_likely():
+    automaton = Automaton.of_pairs(np.random.default_rng(0).integers(9, size=(END, END + 1)))
+    strings = [made_up(seed, seed % 50) for seed in range(200)]
+    data, offsets = from_binary(arrow_texts(strings))
+    together = automaton.log_likelihood(data, offsets[:-1], offsets[1:])
+    assert together == pytest.approx([bits(automaton, string) for string in strings])
+
+
 def test_pattern_spans_equal_plain_matching(spark, tmp_path):
     def expected(doc_id: int, text: str | None) -> tuple:
         assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
