@@ -29,6 +29,7 @@ from tagloom.llm.arrays import (
     to_struct,
 )
 from tagloom.llm.texts import CHUNK_BYTES, all_characters, chunked_udf, chunks, code_points, hashed, padded, whole_text
+from tagloom.operators.skew import lookup_join
 from tagloom.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -169,11 +170,10 @@ def learn_languages(
         .groupBy("lang", "level", "feature")
         .agg(F.sum("count").alias("count"))
     )
-    # One row per language and level.
-    totals = F.broadcast(counts.groupBy("lang", "level").agg(F.sum("count").alias("total")))
+    totals = materialize(counts.groupBy("lang", "level").agg(F.sum("count").alias("total")))
     frequency = F.col("count") / F.col("total")
     known = (
-        counts.join(totals, ["lang", "level"])
+        lookup_join(counts, totals, ["lang", "level"])
         .where(frequency >= least_frequency)
         .select("lang", "level", "feature", F.log(frequency * 10 / least_frequency).cast("float").alias("gain"))
         .toArrow()
