@@ -21,6 +21,7 @@ from tagloom.llm.arrays import offsets_of, owners, ranges, to_binary, to_lists
 from tagloom.llm.texts import CHUNK_BYTES, TokenCache, chunks, split_words, whole_text
 
 SEQUENCE_TOKENS = 2048
+_DOCUMENTS_PER_STREAM = 20_000
 _WORDS_PER_CALL = 128
 
 
@@ -133,10 +134,15 @@ def _pack(batches: Iterator[pa.RecordBatch], capacity: int, open_bins: int) -> I
         yield placed.append_column("offset", pa.array(offsets))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = 4096) -> DataFrame:
+def stream_count(docs: DataFrame) -> int:
+    """How many streams to pack these documents in. Each ends with a few sequences that aren't full."""
+    return docs.count() // _DOCUMENTS_PER_STREAM + 1
+
+
+def pack_pieces(pieces: DataFrame, streams: int, capacity: int = SEQUENCE_TOKENS, open_bins: int = 4096) -> DataFrame:
     """Add to each piece, by its ``length``, a ``sequence_id`` and its ``offset`` there, without gaps.
 
-    The pieces are shuffled into evenly sized streams. A stream keeps ``open_bins`` sequences open, puts
+    The pieces are shuffled into evenly sized ``streams``. A stream keeps ``open_bins`` sequences open, puts
     each piece into the one where it leaves the least room, and closes the fullest when there is one too
     many. Each run of up to ``open_bins`` pieces arrives longest first, which leaves the short ones to fill gaps.
     A hash of the whole row orders the stream and breaks ties, so a task that runs again packs alike.
@@ -147,9 +153,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: i
     pieces = pieces.drop("sequence_id", "offset")
     hashable = [F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind]
     keyed = pieces.select(F.struct("*").alias("row")).withColumn("arrival", F.xxhash64(*hashable))
-    streams = keyed.hint("rebalance", "arrival").sortWithinPartitions("arrival").select("row.*")
+    dealt = keyed.repartition(streams, "arrival").sortWithinPartitions("arrival").select("row.*")
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return streams.mapInArrow(partial(_pack, capacity=capacity, open_bins=open_bins), schema)
+    return dealt.mapInArrow(partial(_pack, capacity=capacity, open_bins=open_bins), schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

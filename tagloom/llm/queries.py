@@ -11,7 +11,7 @@ from tagloom.llm.fingerprints import fingerprint_texts
 from tagloom.llm.language_id import identify_languages, learn_languages
 from tagloom.llm.language_model import score_texts, train_language_model
 from tagloom.llm.near_duplicates import near_duplicate_classes
-from tagloom.llm.packing import cut_into_pieces, pack_pieces
+from tagloom.llm.packing import cut_into_pieces, pack_pieces, stream_count
 from tagloom.llm.secret_scan import PATTERNS, learn_secret_formats, scan_secrets
 from tagloom.llm.subwords import encode_corpus
 from tagloom.llm.texts import limit_batches, tokenizer_file
@@ -84,8 +84,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = cut_into_pieces(input_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+    docs = input_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), stream_count(docs))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ LEAST_FREQUENCY = 0.002
 
 
 def features(word: str, level: int) -> list[str]:
-    return [f" {word} "[start : start + level] for start in range(len(word) + 3 - level)] if level else [word]
+    padded = f" {word} " if level > 1 else word
+    return [padded[start : start + level] for start in range(len(padded) + 1 - level)] if level else [word]
 
 
 def letter_words(text: str | None) -> list[str]:

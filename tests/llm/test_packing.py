@@ -68,7 +68,7 @@ def test_odd_long_and_repeated_documents_come_back_from_their_sequences(spark, p
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "a " * 127, LONG_TEXT[:300_000], *(prose(n, n) for n in range(30))]
     rows = [*enumerate(texts), (None, "no id"), (3, "a")]
     docs = with_clashes(table(spark, "doc_id bigint, text string", rows))
-    packed = pack_pieces(cut_into_pieces(docs, path, capacity=64), capacity=64, open_bins=4).cache()
+    packed = pack_pieces(cut_into_pieces(docs, path, capacity=64), streams=3, capacity=64, open_bins=4).cache()
     expected = expected_pieces(path, rows, 64)
     assert tuples(packed, "doc_id", "piece", "start", "length", "tokens") == sorted(expected, key=lambda p: str([*p]))
     assert max(sequence_lengths(packed)) == 64
@@ -79,14 +79,14 @@ def test_odd_long_and_repeated_documents_come_back_from_their_sequences(spark, p
         for doc_id, part in zip(sequence.doc_ids, np.split(np.frombuffer(sequence.tokens, "<u4"), sequence.offsets[1:]))
     ]
     assert sorted(unpacked, key=str) == sorted(((piece[0], piece[-1]) for piece in expected), key=str)
-    assert pack_pieces(cut_into_pieces(documents(spark, []), path)).isEmpty()
+    assert pack_pieces(cut_into_pieces(documents(spark, []), path), streams=1).isEmpty()
 
 
 def test_the_packing_does_not_depend_on_the_order_of_the_rows(spark):
     rng = random.Random(0)
     rows = [(number, rng.choice([None, 700, 700, *range(1, 2049, 97)])) for number in range(3000)]
     pieces = with_clashes(table(spark, "doc_id bigint, length bigint", rows)).selectExpr("*", "'clash' AS offset")
-    first, second = (pack_pieces(rows, open_bins=16) for rows in (pieces, pieces.repartition(5)))
+    first, second = (pack_pieces(rows, streams=2, open_bins=16) for rows in (pieces, pieces.repartition(5)))
     assert tuples(first) == tuples(second)
     assert max(sequence_lengths(first)) <= 2048
 
