@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.language_id import learn_languages
 from tagloom.llm.near_duplicates import drop_near_duplicates
-from tagloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from tagloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, stream_count
 from tagloom.llm.queries import WORD_TOKENIZER, input_table
 from tagloom.llm.secret_scan import learn_secret_formats, redact_secrets
 from tagloom.llm.texts import limit_batches, tokenizer_file
@@ -54,7 +54,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each row's text, with its tokens and its place in a sequence. Null counts as empty."""
-    return pack_pieces(cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER)))
+    return pack_pieces(cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER)), stream_count(docs))
 
 
 STAGES = [
