@@ -11,7 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +23,7 @@ from tagloom.llm.texts import CHUNK_BYTES, TokenCache, chunks, split_words, whol
 SEQUENCE_TOKENS = 2048
 _DOCUMENTS_PER_STREAM = 20_000
 _WORDS_PER_CALL = 128
+_CACHED_WORDS = 1_500_000
 
 
 class OpenBins:
@@ -59,7 +60,7 @@ class OpenBins:
         return number, self._capacity - room
 
 
-def _cut(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _word_cache(definition: str) -> TokenCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     # A call costs more than a word, so many words go into one text, each followed by a token that none contains.
@@ -75,9 +76,15 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_
         ends = np.flatnonzero(ids == separator)
         return to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
-    cache = TokenCache(tokenize)
-    for docs in chunks(batches, 4 * CHUNK_BYTES):
-        ids, offsets = cache.ids(*split_words(docs["text"]))
+    return TokenCache(tokenize, _CACHED_WORDS)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    # A worker keeps its copy of a broadcast from one task to the next, and so the words that it has tokenized.
+    if "cache" not in shared.value:
+        shared.value["cache"] = _word_cache(shared.value["definition"])
+    for docs in chunks(batches, 8 * CHUNK_BYTES):
+        ids, offsets = shared.value["cache"].ids(*split_words(docs["text"]))
         ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
         counts = -(-sizes // capacity)
         doc, piece = owners(offsets_of(counts)), ranges(0, counts)
@@ -113,8 +120,9 @@ def cut_into_pieces(
     if one + one != two:
         raise ValueError(f"{tokenizer_path} keeps white space, so words can't be tokenized on their own")
     rows = docs.select(whole_text(text).alias("text"), F.col(doc_id).cast("bigint").alias("doc_id"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     return rows.mapInArrow(
-        partial(_cut, definition=definition, capacity=capacity, end_id=end_id),
+        partial(_cut, shared=shared, capacity=capacity, end_id=end_id),
         "doc_id bigint, piece int, start bigint, length bigint, tokens binary",
     )
 
