@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tagloom.llm.arrays import from_binary, offsets_of, ranges, runs, to_struct
 from tagloom.llm.automata import END, Automaton
 from tagloom.llm.texts import chunked_udf, chunks, padded, whole_text
-from tagloom.operators.ordering import top_per_group
+from tagloom.operators.skew import lookup_join
 from tagloom.sources.scratch import materialize
 
 # The fixed patterns, each with the least length of its value: its last group, or else the whole match.
@@ -146,6 +146,17 @@ def _labelled_by_pattern(values: DataFrame) -> DataFrame:
     return values.select(F.concat_ws("_", "kind", F.coalesce(*fitting, F.lit("other"))).alias("format"), "value")
 
 
+def _draw(credentials: DataFrame, limit: int) -> dict[str, list[bytes]]:
+    """At most ``limit`` distinct values of each format. Their hashes decide, so no format is gathered in one task."""
+    distinct = materialize(credentials.distinct())
+    sized = lookup_join(distinct, materialize(distinct.groupBy("format").count()), "format")
+    drawn = sized.where(F.pmod(F.xxhash64("value"), "count") < limit).select(F.xxhash64("value"), "format", "value")
+    examples = defaultdict(list)
+    for _, name, value in sorted(drawn.collect()):
+        examples[name].append(value.encode())
+    return {name: values[:limit] for name, values in examples.items()}
+
+
 def learn_secret_formats(
     docs: DataFrame,
     credentials: DataFrame | None = None,
@@ -167,11 +178,7 @@ def learn_secret_formats(
     if credentials is not None:
         labelled = labelled.unionByName(credentials.select("format", "value"))
     usable = labelled.selectExpr("format", "trim(TRAILING '=.' FROM value) AS value").dropna()
-    usable = usable.where(F.col("value").rlike(_EXAMPLE)).distinct()
-    sample = top_per_group(usable, ["format"], [F.xxhash64("value"), "value"], examples_per_format, "place")
-    examples = defaultdict(list)
-    for row in sample.collect():
-        examples[row["format"]].append(row["value"].encode())
+    examples = _draw(usable.where(F.col("value").rlike(_EXAMPLE)), examples_per_format)
     formats = {name: Automaton.inferred(values) for name, values in examples.items() if len(values) >= least_examples}
 
     counts = np.zeros(END * (END + 1))
