@@ -26,6 +26,9 @@ from tagloom.sources.scratch import materialize
 # Takes a tile's rows and returns a function that picks, for one row, those among other rows that it is linked to.
 Relation = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
+# A node is sent to a tile per block of its group, or else to one per subgroup. It is in about this many of those.
+_BLOCKS_TILED_WHOLE = 32
+
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -98,7 +101,7 @@ def linked_components(
 
     ``groups`` has a row for each ``group`` and ``node``, with the share of a block that the node takes up as
     its ``weight``. ``nodes`` has a row for each ``node``, with the columns that the relation compares. If
-    every link also lies within one of the ``subgroups``, the remaining nodes of a crowded group meet only
+    every link also lies within one of the ``subgroups``, the remaining nodes of a huge group meet only
     there, so that a long chain isn't compared with itself. All three should be stored tables.
     """
     crowded = materialize(groups.groupBy("group").agg(F.ceil(F.sum("weight")).alias("blocks")).where("blocks > 2"))
@@ -111,8 +114,10 @@ def linked_components(
         return _numbered(labels)
 
     members = sized.where("blocks IS NOT NULL").join(_numbered(labels), "node", "left")
-    members = members.selectExpr("group", "node", "weight", "coalesce(component, node) AS component")
+    members = members.selectExpr("group", "node", "weight", "blocks", "coalesce(component, node) AS component")
     if subgroups is not None:
-        members = members.join(subgroups.selectExpr("node", "group AS subgroup"), "node")
-        members = members.withColumn("group", F.xxhash64("group", "subgroup")).drop("subgroup")
+        is_divided = F.col("blocks") > _BLOCKS_TILED_WHOLE
+        divided = members.where(is_divided).join(subgroups.selectExpr("node", "group AS subgroup"), "node")
+        divided = divided.withColumn("group", F.xxhash64("group", "subgroup")).drop("subgroup")
+        members = members.where(~is_divided).unionByName(divided)
     return _numbered(joined_pieces(labels.union(_pieces(_place_strays(materialize(members)), nodes, relation))))

@@ -36,11 +36,15 @@ class Similarity:
     most ``miss_rate``, and more similar pairs far less often. ``block_nodes`` only divides the work.
     """
 
-    threshold: Fraction = Fraction(3, 4)
+    threshold: float = 0.75
     shingle_words: int = SHINGLE_WORDS
     miss_rate: float = 2e-6
     block_nodes: int = 512
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
 
 def _sketch_of(text: str, similarity: Similarity, whole_sets: bool = False) -> Column:
     """The struct ``set``, with a text's ``n_shingles``, its ``registers``, and the ``shingles`` or their ``digest``."""
@@ -108,7 +112,7 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
 
 
 def _band_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    width = band_width(float(similarity.threshold), similarity.miss_rate)
+    width = band_width(similarity.threshold, similarity.miss_rate)
     bands = nodes.select("node", "registers", F.explode(F.lit(list(range(BUCKETS // width)))).alias("band"))
     group = F.xxhash64("band", F.substring("registers", F.col("band") * 2 * width + 1, 2 * width))
     return _shared_buckets(bands.select(group.alias("group"), "node"))
@@ -133,7 +137,7 @@ def _thin_out_crowds(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, sim
     unique = rare.where("size = 1").groupBy("node", "size").agg(F.count("*").alias("shingles"))
     repeated = lookup_join(entries, rare.where("size > 1").drop("node"), "group").withColumn("shingles", F.lit(1))
     place = F.sum("shingles").over(Window.partitionBy("node").orderBy("size", "group"))
-    shared, of = similarity.threshold.as_integer_ratio()
+    shared, of = similarity.exact_threshold.as_integer_ratio()
     first_part = f"n_shingles * {of - shared}L DIV {of}L + 1 AS first_part"
     ranked = unique.unionByName(repeated, allowMissingColumns=True).withColumn("place", place)
     ranked = materialize(ranked.join(sets.selectExpr("node", first_part), "node"))
@@ -144,7 +148,7 @@ def _thin_out_crowds(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, sim
 
 
 def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    lowest = lowest_estimate(float(similarity.threshold), similarity.miss_rate)
+    lowest = lowest_estimate(similarity.threshold, similarity.miss_rate)
     buckets = _thin_out_crowds(_band_buckets(nodes, similarity), nodes, texts, similarity)
     clusters = linked_components(
         buckets.withColumn("weight", F.lit(1 / similarity.block_nodes)),
@@ -156,7 +160,7 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     return linked_components(
         candidates.select(F.col("component").alias("group"), "node", F.least(weight, F.lit(1)).alias("weight")),
         candidates.select("node", "n_shingles", "registers", "shingles"),
-        partial(_confirmed, lowest=lowest, threshold=similarity.threshold),
+        partial(_confirmed, lowest=lowest, threshold=similarity.exact_threshold),
         subgroups=buckets,
     )
 
