@@ -49,13 +49,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and return them as a Parquet table without lineage.
 
     Unlike a checkpointed RDD, the table has a true size for join planning and lets each reader
-    skip columns and row groups.
+    skip columns, row groups and partitions.
     """
     spark = rows.sparkSession
     location = scratch_location(spark)
-    rows.write.parquet(location)
+    rows.write.partitionBy(*partition_by).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
