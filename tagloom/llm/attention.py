@@ -11,6 +11,7 @@ numpy computes twice as fast as those of e.
 import math
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -51,6 +52,12 @@ def _through_tanh(derivative: np.ndarray, output: np.ndarray) -> np.ndarray:
     return np.multiply(derivative, np.subtract(1, slope, out=slope), out=derivative)
 
 
+def _by_weights(inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
+    """The derivative by a layer's weights, summed over all positions, a few windows at a time."""
+    groups = len(inputs) // math.gcd(len(inputs), 4)
+    return (inputs.reshape(groups, -1, inputs.shape[2]).mT @ d_outputs.reshape(groups, -1, d_outputs.shape[2])).sum(0)
+
+
 @dataclass(frozen=True)
 class Network:
     """The network's sizes. Its parameters are a flat vector, which makes them easy to update and to average."""
@@ -61,8 +68,10 @@ class Network:
     width: int = 16
     hidden: int = 32
 
-    def _shapes(self) -> Weights:
-        return Weights(
+    @cached_property
+    def _layout(self) -> Weights:
+        """Where in the parameter vector each weight lies."""
+        shapes = Weights(
             embeddings=(self.inputs, self.width),
             query=(self.width, self.width),
             distance=(self.window,),
@@ -70,18 +79,16 @@ class Network:
             value=(self.width, self.hidden),
             output=(self.hidden, self.classes),
         )
+        spans = pairwise(accumulate(map(math.prod, shapes), initial=0))
+        return Weights(*(np.arange(*span).reshape(shape) for span, shape in zip(spans, shapes)))
 
     def weights(self, parameters: np.ndarray) -> Weights:
         """Named views of a parameter vector."""
-        parts, start = [], 0
-        for shape in self._shapes():
-            parts.append(parameters[start : start + math.prod(shape)].reshape(shape))
-            start += math.prod(shape)
-        return Weights(*parts)
+        return Weights(*(parameters[at.item(0) : at.item(-1) + 1].reshape(at.shape) for at in self._layout))
 
     def initial_parameters(self, seed: int = 0) -> np.ndarray:
         """Small random weights, but an output layer of zeros: the untrained network favours no class."""
-        size = sum(map(math.prod, self._shapes()))
+        size = sum(places.size for places in self._layout)
         parameters = np.random.default_rng(seed).normal(0, self.width**-0.5, size).astype(np.float32)
         self.weights(parameters).output[:] = 0
         self.weights(parameters).distance[:] = -np.log1p(np.arange(self.window))
@@ -127,11 +134,11 @@ class Network:
 
         gradient = np.zeros(sum(part.size for part in weights), d_logits.dtype)
         parts = self.weights(gradient)
-        cells = np.arange(parts.embeddings.size).reshape(parts.embeddings.shape).take(windows, axis=0)
-        np.add.at(parts.embeddings.ravel(), cells.ravel(), _through_tanh(d_embedded, seen.embedded).ravel())
+        cells = self._layout.embeddings.take(windows, axis=0)
+        np.add.at(gradient, cells.ravel(), _through_tanh(d_embedded, seen.embedded).ravel())
         parts.distance[:] = np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel())
-        parts.query[:] = (seen.keys @ d_queries).sum(axis=0)
-        parts.own[:] = (seen.keys @ d_hidden).sum(axis=0)
-        parts.value[:] = (seen.context.mT @ d_hidden).sum(axis=0)
-        parts.output[:] = (seen.hidden.mT @ d_logits).sum(axis=0)
+        parts.query[:] = _by_weights(seen.embedded, d_queries)
+        parts.own[:] = _by_weights(seen.embedded, d_hidden)
+        parts.value[:] = _by_weights(seen.context, d_hidden)
+        parts.output[:] = _by_weights(seen.hidden, d_logits)
         return gradient

@@ -13,7 +13,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +21,14 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.arrays import combined_counts, from_binary, offsets_of, owners, ranges, row_sums
 from tagloom.llm.attention import Network, row_totals
-from tagloom.llm.subwords import END_ID, ID_TYPE, ONLY_END
+from tagloom.llm.subwords import END_ID, ID_TYPE, ONLY_END, SHARE_ENDS
 from tagloom.llm.texts import CHUNK_BYTES, chunked_udf, chunks
 from tagloom.llm.token_prior import TokenPrior
 from tagloom.llm.unigram import least_count_within
 from tagloom.sources.scratch import materialize
 
-# Where the shares of training begin and end, in 32nds of the texts. The tasks' copies drift apart
-# fastest at the start, so they are averaged most often there.
-_SHARES = (0, 1, 4, 12, 32)
-_WINDOWS_PER_STEP = 96
+# Early steps are small, so that little text gives many of them. Later ones take up to three such batches at once.
+_WINDOWS_PER_STEP, _STEPS_PER_GROWTH, _MOST_GROWTH = 96, 100, 3
 
 
 def context_windows(offsets: np.ndarray, window: int, overlap: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,8 +46,9 @@ def context_windows(offsets: np.ndarray, window: int, overlap: int) -> tuple[np.
     return np.minimum(positions, offsets[-1] - 1, out=positions), predicted
 
 
-def _batches(windows: np.ndarray) -> Iterator[np.ndarray]:
-    return (windows[first : first + _WINDOWS_PER_STEP] for first in range(0, len(windows), _WINDOWS_PER_STEP))
+def _batches(windows: np.ndarray, growth: int) -> Iterator[np.ndarray]:
+    size = growth * _WINDOWS_PER_STEP
+    return (windows[first : first + size] for first in range(0, len(windows), size))
 
 
 def _token_pairs(ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,7 +75,7 @@ class LanguageModel:
         """The probability of all subword ids of a text. Each token sees at least ``overlap`` earlier ones."""
         if not 0 <= overlap < self.network.window:
             raise ValueError("the overlap must be shorter than the network's window")
-        scored = chunked_udf(partial(self.score, overlap=overlap), "double", CHUNK_BYTES // 8)
+        scored = chunked_udf(partial(self.score, overlap=overlap), "double", CHUNK_BYTES // 4)
         return scored(F.coalesce(ids, F.lit(ONLY_END)))
 
     def _class_weights(self, boosts: np.ndarray, previous: np.ndarray) -> np.ndarray:
@@ -93,12 +91,12 @@ class LanguageModel:
         positions, predicted = context_windows(offsets, self.network.window, overlap)
         weights, lifts = self.network.weights(self.parameters), np.empty(positions.shape, np.float32)
         for first, windows in ((0, predicted[:, 0]), (overlap, ~predicted[:, 0])):
-            for batch in _batches(np.flatnonzero(windows)):
+            for batch in _batches(np.flatnonzero(windows), _MOST_GROWTH):
                 before, wanted = previous.take(positions[batch]), tokens.take(positions[batch, first:])
                 boosts = self.network.forward(weights, self._input_of.take(before), first).boosts
                 own = boosts.take(self._cells_of(wanted.ravel())).reshape(wanted.shape)
                 lifts[batch, first:] = own / row_totals(self._class_weights(boosts, before[:, first:]))[..., 0]
-        return pa.array(row_sums(np.log10(self.prior.chance(previous, tokens) * lifts[predicted]), offsets))
+        return pa.array(row_sums(np.log10(self.prior.chance(previous, tokens)) + np.log10(lifts[predicted]), offsets))
 
     def loss_gradient(
         self, parameters: np.ndarray, previous: np.ndarray, tokens: np.ndarray, predicted: np.ndarray
@@ -119,10 +117,11 @@ class LanguageModel:
             previous, tokens, offsets = _token_pairs(ids)
             positions, predicted = context_windows(offsets, self.network.window, 0)
             n_tokens += len(tokens)
-            for chosen in _batches(shuffle(len(positions))):
-                at, steps = positions[chosen], steps + 1
+            growth = min(1 + int(self.steps + steps) // _STEPS_PER_GROWTH, _MOST_GROWTH)
+            for chosen in _batches(shuffle(len(positions)), growth):
+                at, steps = positions[chosen], steps + growth
                 gradient = self.loss_gradient(parameters, previous[at], tokens[at], predicted[chosen])
-                squares += max(1 / steps, 0.02) * (np.square(gradient) + 1e-2 - squares)
+                squares += growth * max(1 / steps, 0.02) * (np.square(gradient) / growth + 1e-2 - squares)
                 gradient *= learning_rate / math.sqrt(1 + (self.steps + steps) / 50)
                 parameters -= gradient / np.sqrt(squares)
         if steps:
@@ -148,21 +147,17 @@ def _count_prior(texts: DataFrame, classes: int, max_pairs: int) -> TokenPrior:
 
 
 def train_language_model(
-    docs: DataFrame,
-    ids: str = "ids",
-    network: Network = Network(),
-    learning_rate: float = 0.02,
-    max_pairs: int = 1 << 21,
+    encoded: DataFrame, network: Network = Network(), learning_rate: float = 0.02, max_pairs: int = 1 << 21
 ) -> LanguageModel:
     """Learn from every token of some rows of ``encode_corpus``, once.
 
     All pairs of tokens are counted. The ``max_pairs`` most frequent get a bias of their own, which bounds the
     model's size. Repeated rows count again, and without any text all tokens are equally likely.
     """
-    texts = docs.select(F.coalesce(ids, F.lit(ONLY_END)).alias("ids"))
+    texts = encoded.select(F.coalesce("ids", F.lit(ONLY_END)).alias("ids"), "share")
     model = LanguageModel(_count_prior(texts, network.classes, max_pairs), network, network.initial_parameters())
-    for start, end in pairwise(_SHARES):
-        share = texts.where(F.pmod(F.xxhash64("ids"), F.lit(_SHARES[-1])).between(start, end - 1))
+    for number in range(len(SHARE_ENDS)):
+        share = texts.where(F.col("share") == number)
         improve = partial(model.improved_copy, learning_rate=learning_rate)
         means = (
             share.mapInArrow(improve, "parameters array<float>, tokens bigint")

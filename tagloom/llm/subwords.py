@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.arrays import from_binary, from_lists, row_sums, to_binary, to_lists, to_struct
@@ -16,11 +16,21 @@ from tagloom.sources.scratch import materialize
 ID_TYPE, END_ID = "<u2", 2**16 - 1
 ONLY_END = np.array([END_ID], ID_TYPE).tobytes()
 
+# Where the shares of training end, in 32nds of the texts. The tasks' copies of the model drift apart
+# fastest at the start, so they are averaged most often there.
+SHARE_ENDS = (1, 4, 12, 32)
+
+
+def training_share(ids: str) -> Column:
+    """The number of the ``share`` of the texts with which a text is learned."""
+    place = F.pmod(F.xxhash64(ids), F.lit(SHARE_ENDS[-1]))
+    return sum((place >= end).cast("int") for end in SHARE_ENDS[:-1]).alias("share")
+
 
 def encode_corpus(
     docs: DataFrame, counts: WordCounts, vocabulary: ByteVocabulary, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """A stored table with a unique ``row``, the ``doc_id`` and the packed subword ``ids`` of each input row.
+    """A stored table with each input row's unique ``row``, ``doc_id``, packed subword ``ids`` and ``share``.
 
     The ids spell the whole text's words, with A-Z lower-cased and a space before each, and close with ``END_ID``.
     A null or empty text has that alone. Frequent words are merged once for all tasks, and looking them up also
@@ -55,4 +65,5 @@ def encode_corpus(
     returns = "ids binary, n_tokens bigint, frequent_sum double, rare_words array<string>"
     encoded = chunked_udf(encode, returns, 8 * CHUNK_BYTES)(whole_text(text))
     rows = docs.select(F.col(doc_id).alias("doc_id"), encoded.alias("encoded"))
-    return materialize(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "encoded.*"))
+    rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "encoded.*")
+    return materialize(rows.select("*", training_share("ids")), "share")

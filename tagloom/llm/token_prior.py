@@ -1,11 +1,14 @@
 """What counts of neighbouring token ids say about the next token, before any wider context is looked at."""
 
+from functools import cached_property
+
 import numpy as np
 import pandas as pd
 
 # Taken from every pair's count and given to the tokens in proportion to their own counts.
 _DISCOUNT = 0.75
 _CLUSTERING_STEPS = 6
+_COMMON_TOKENS = 1500
 
 
 class TokenPrior:
@@ -46,7 +49,24 @@ class TokenPrior:
             class_of[seeds] = np.arange(classes)
         return class_of
 
+    @cached_property
+    def _common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's place in a square table of the most frequent tokens' probabilities; NaN for all others."""
+        common, size = self.by_frequency[:_COMMON_TOKENS], len(self._alone)
+        place = np.full(size, len(common))
+        place[common] = np.arange(len(common))
+        sides = (np.append(side[common], np.nan).astype(np.float32) for side in (self._left_over, self._alone))
+        table = np.outer(*sides)
+        previous, following = np.divmod(self._pairs.to_numpy(), size)
+        table[place[previous], place[following]] += self._seen[:-1]
+        return place, table
+
     def chance(self, previous: np.ndarray, following: np.ndarray) -> np.ndarray:
         """The probability of each following token after its previous one."""
-        places = self._pairs.get_indexer(previous * len(self._alone) + following)
-        return self._seen[places] + self._left_over[previous] * self._alone[following]
+        place, table = self._common
+        chances = table.take(place.take(previous) * len(table) + place.take(following))
+        rare = np.flatnonzero(np.isnan(chances))
+        previous, following = previous[rare], following[rare]
+        seen = self._seen[self._pairs.get_indexer(previous * len(self._alone) + following)]
+        chances[rare] = seen + self._left_over[previous] * self._alone[following]
+        return chances

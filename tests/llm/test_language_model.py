@@ -15,7 +15,7 @@ from tagloom.llm.arrays import offsets_of
 from tagloom.llm.attention import Network
 from tagloom.llm.byte_bpe import ByteVocabulary
 from tagloom.llm.language_model import LanguageModel, context_windows, score_texts, train_language_model
-from tagloom.llm.subwords import END_ID, ID_TYPE, encode_corpus
+from tagloom.llm.subwords import END_ID, ID_TYPE, encode_corpus, training_share
 from tagloom.llm.texts import tokenizer_file
 from tagloom.llm.token_prior import TokenPrior
 from tagloom.llm.unigram import count_words, unigram_scores
@@ -93,7 +93,8 @@ def test_training_learns_a_dependency_that_pairs_cannot_show(spark):
 
     rng = random.Random(0)
     training = packed(*(text(number % 4, number % 4) for number in range(30_000)))
-    model = train_language_model(spark.createDataFrame(pa.table({"ids": training})).repartition(2))
+    encoded = spark.createDataFrame(pa.table({"ids": training})).select("ids", training_share("ids"))
+    model = train_language_model(encoded.repartition(2))
     for key in range(4):
         start = text(key, 0)[:-1]
         scores = model.score(packed(*([*start, 30 + echo] for echo in range(4))), overlap=8).to_numpy()
