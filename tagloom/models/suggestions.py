@@ -52,6 +52,6 @@ def suggest_keywords(weights: DataFrame, count: int = 5, topics: int = 16) -> Da
         .selectExpr("*", f"explode(sequence(first, first + owned + {count - 1})) AS position")
     )
     chance = F.expr(f"holders * (owned / size + {_PRIOR_TAGS / max(held.count(), 1)}D)")
-    new_tags = lookup_join(wanted, ranked.drop("topic"), "position").join(held, ["identity_id", "tag"], "left_anti")
+    new_tags = lookup_join(wanted, ranked, ["topic", "position"]).join(held, ["identity_id", "tag"], "left_anti")
     best = top_per_group(new_tags, ["identity_id"], [F.desc(chance), "tag"], count, "tag_rank")
     return best.select("identity_id", "tag_rank", "tag")
