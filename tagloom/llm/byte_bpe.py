@@ -110,8 +110,8 @@ def encode_texts(docs: DataFrame, vocabulary: ByteVocabulary, text: str = "text"
 
     The offsets tell which ids to decode for any part of the text. With ``decode``, the same task also turns
     the ids back into bytes, ``decoded``. No token is special. Null and empty texts get empty lists, and texts
-    of any length are encoded whole. Every row is answered on its own, repeated or not, and columns named like
-    the added ones are replaced.
+    of any length are encoded whole. Repeated rows get repeated answers, an empty table stays empty, and columns
+    named like the added ones are replaced.
     """
     pretokenizer, cache = Pretokenizer(), TokenCache(vocabulary.merge)
     fields = {"ids": "array<int>", "offsets": "array<int>"} | ({"decoded": "binary"} if decode else {})

@@ -89,6 +89,6 @@ class Fingerprinter:
 def fingerprint_texts(docs: DataFrame, method: Fingerprinter = Fingerprinter(), text: str = "text") -> DataFrame:
     """Add the binary ``fingerprint`` of each text, however long, replacing a column of that name.
 
-    Equal texts get equal fingerprints, and null counts as empty. No row is added or dropped.
+    Equal texts and repeated rows get equal fingerprints, null counts as empty, and an empty table stays empty.
     """
     return docs.withColumn("fingerprint", method.fingerprint(text))

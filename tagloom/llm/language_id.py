@@ -188,7 +188,8 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier, text: str = "
     """Add ``lang_pred`` and ``score`` for each whole text, replacing columns of those names.
 
     Texts that are null or have no letter get ``und`` and 0, as do all texts if nothing was learned. Ties,
-    as for a script that no language knows, go to the first language. No row is added or dropped.
+    as for a script that no language knows, go to the first language. Every word of a long text counts.
+    Repeated rows get repeated answers, and an empty table stays empty.
     """
     found = model.identify(text)
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})

@@ -176,6 +176,6 @@ def score_texts(docs: DataFrame, model: LanguageModel, ids: str = "ids") -> Data
     """Add ``score``, the decimal logarithm of each text's probability, to rows of ``encode_corpus``.
 
     Every token of a text of any length is scored once. A null or empty text consists of its end alone. Equal
-    texts get equal scores, no row is added or dropped, and a column named ``score`` is replaced.
+    texts and repeated rows get equal scores, an empty table stays empty, and a column named ``score`` is replaced.
     """
     return docs.withColumn("score", model.log10_probability(ids))

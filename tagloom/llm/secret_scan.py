@@ -192,7 +192,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text: str = "text") -> Dat
 
     A secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points. They are ordered by start, then
     as in ``KINDS``. All pattern matches are listed; a recognized candidate is added unless one of them covers
-    it. Null and empty texts have none. No row is added or dropped, and columns of those names are replaced.
+    it. Null and empty texts have none, and a long text is scanned to its end. Repeated rows get repeated answers,
+    an empty table stays empty, and columns named like the added ones are replaced.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

@@ -125,7 +125,8 @@ def top_k_by_inner_product(
     The score is the exact inner product of the ``fixed_point`` vectors, and ties go to the smaller id. A row
     with the query's own id is no candidate. Rows and queries without an id or a usable vector take no part;
     the components that a shorter vector lacks count as 0. Repeated rows are separate candidates, while of
-    queries with one id only the smallest vector is asked. Other columns are ignored.
+    queries with one id only the smallest vector is asked. Other columns are ignored. A query with fewer
+    than ``k`` candidates gets them all, so an empty table on either side gives no rows.
     """
 
     def usable(frame: DataFrame) -> DataFrame:

@@ -190,8 +190,9 @@ def train_toxicity(examples: DataFrame, max_features: int = 4096, penalty: float
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add each whole text's ``score`` and ``predicted``, which is 1 from a score of 0.5 on and else 0.
 
-    Null and empty texts have no n-grams and get the intercept's score. Equal texts get equal scores, no row
-    is added or dropped, and columns named like the added ones are replaced.
+    Null and empty texts have no n-grams and get the intercept's score; a long text is scored to its end. Equal
+    texts and repeated rows get equal scores, an empty table stays empty, and columns named like the added
+    ones are replaced.
     """
     scored = docs.withColumn("score", model.score(text))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -149,7 +149,8 @@ def judge_urls(
     blocks, crawled or not. ``blocked_alias`` then names the smallest such address. All other URLs are allowed.
 
     A URL that is null or lacks ``://`` has an empty host and path and no aliases. Rules without a host or
-    a verdict are ignored. Repeated rows get repeated answers, and other columns are ignored.
+    a verdict are ignored, as are other columns. URLs of any length are judged whole, repeated rows get repeated
+    answers, and no pages give no rows.
     """
     located = pages.select(F.col(page_id).alias("page_id"), *_located(url))
     links = materialize(aliases.select(*(F.struct(*_located(end)).alias(end) for end in ("url", "target"))))
