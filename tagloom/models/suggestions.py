@@ -41,6 +41,7 @@ def suggest_keywords(weights: DataFrame, count: int = 5, topics: int = 16) -> Da
     """
     held = materialize(weights.select("identity_id", "tag", "weight"))
     ranked = _ranked_by_topic(held, topics)
+    # One row per topic.
     sizes = ranked.groupBy("topic").agg(F.expr("min(position) AS first"), F.expr("sum(holders) AS size"))
     owned = lookup_join(held, ranked.select("tag", "topic"), "tag")
     per_topic = F.array(*(F.count_if(F.col("topic") == topic) for topic in range(topics)))
