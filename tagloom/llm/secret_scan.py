@@ -170,7 +170,7 @@ def learn_secret_formats(
     ``credentials`` has a ``format`` and a ``value`` per row. The values that the fixed patterns find in the
     texts are added, labelled by pattern and alphabet. A format is learned from at most ``examples_per_format``
     distinct values, drawn by hash, and not from fewer than ``least_examples``. Values that are null or have no
-    candidate's form are ignored. The model holds shared prefixes and frequencies, but no credential.
+    candidate's form are ignored. The model keeps whatever prefixes many examples share.
     """
     texts = docs.select(whole_text(text).alias("text"))
     evidence = materialize(texts.mapInArrow(_gather_evidence, "kind string, value string, pair bigint, count bigint"))
