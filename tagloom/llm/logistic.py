@@ -1,4 +1,4 @@
-"""Logistic regression with an L2 penalty on a sparse matrix that fits in memory."""
+"""Logistic regression with an L2 penalty in few passes over a sparse matrix."""
 
 from collections.abc import Callable
 
@@ -13,47 +13,68 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _solve_roughly(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
-    """Conjugate gradients, until a tenth of the residual is left."""
-    solution, residual, direction = np.zeros_like(target), target, target
-    while (error := residual @ residual) > 0.01 * (target @ target):
-        image = times(direction)
-        distance = error / (direction @ image)
-        solution, residual = solution + distance * direction, residual - distance * image
-        direction = residual + (residual @ residual) / error * direction
-    return solution
+def _fit_dense(
+    matrix: np.ndarray, labels: np.ndarray, importance: np.ndarray, penalty: float, fitted: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The weights and the loss for a matrix of few columns, by damped Newton steps from ``fitted`` on."""
 
+    def loss(weights: np.ndarray) -> float:
+        return importance @ np.logaddexp(0, (1 - 2 * labels) * (matrix @ weights)) + penalty / 2 * weights @ weights
 
-def fit_logistic(
-    matrix: tuple[np.ndarray, np.ndarray, np.ndarray],
+    before, after = np.inf, loss(fitted)
+    while before - after > _TOLERANCE**2 * after:
+        predicted = sigmoid(matrix @ fitted)
+        gradient = matrix.T @ (importance * (predicted - labels)) + penalty * fitted
+        hessian = matrix.T * (importance * predicted * (1 - predicted)) @ matrix + penalty * np.eye(len(fitted))
+        before, step = after, np.linalg.solve(hessian, gradient)
+        while (after := loss(fitted - step)) > before:
+            step /= 2
+        fitted = fitted - step
+    return fitted, after
+
+
+def fit_by_products(
+    times: Callable[[np.ndarray], np.ndarray],
+    transposed_times: Callable[[np.ndarray], np.ndarray],
     width: int,
     labels: np.ndarray,
     importance: np.ndarray,
     penalty: float,
 ) -> tuple[np.ndarray, float]:
-    """The weights and the intercept for a matrix of rows, columns and values, by damped Newton steps."""
-    rows, columns, values = matrix
-
-    def margins(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, values * weights[columns], len(labels)) + _INTERCEPT_SCALE * weights[-1]
-
-    def pulled_back(errors: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(columns, values * errors[rows], width), _INTERCEPT_SCALE * errors.sum())
+    """The weights and the intercept for a matrix that is known only by its products with vectors.
 
-    def loss(weights: np.ndarray) -> float:
-        return importance @ np.logaddexp(0, (1 - 2 * labels) * margins(weights)) + penalty / 2 * weights @ weights
+    Each step takes two products and finds the best weights in the span of all gradients so far. With the penalty,
+    the gradient's length bounds how far the loss is from its minimum, which tells when to stop.
+    """
+    directions, margins, mix = [], np.empty((len(labels), 0)), np.empty(0)
+    fitted, loss = np.zeros(width + 1), importance.sum() * np.log(2)
+    while True:
+        errors = importance * (sigmoid(margins @ mix) - labels)
+        gradient = np.append(transposed_times(errors), _INTERCEPT_SCALE * errors.sum()) + penalty * fitted
+        for direction in directions:
+            gradient -= direction * (direction @ gradient)
+        if gradient @ gradient / (2 * penalty) <= _TOLERANCE * loss:
+            return fitted[:-1], float(_INTERCEPT_SCALE * fitted[-1])
+        directions.append(new := gradient / np.linalg.norm(gradient))
+        margins = np.column_stack([margins, times(new[:-1]) + _INTERCEPT_SCALE * new[-1]])
+        mix, loss = _fit_dense(margins, labels, importance, penalty, np.append(mix, 0))
+        fitted = sum(share * direction for share, direction in zip(mix, directions))
 
-    def newton_step(weights: np.ndarray) -> np.ndarray:
-        predicted = sigmoid(margins(weights))
-        curvature = importance * predicted * (1 - predicted)
-        gradient = pulled_back(importance * (predicted - labels)) + penalty * weights
-        return _solve_roughly(lambda move: pulled_back(curvature * margins(move)) + penalty * move, gradient)
 
-    fitted = np.zeros(width + 1)
-    before, after = np.inf, loss(fitted)
-    while before - after > _TOLERANCE * after:
-        before, step = after, newton_step(fitted)
-        while (after := loss(fitted - step)) > before:
-            step /= 2
-        fitted -= step
-    return fitted[:-1], float(_INTERCEPT_SCALE * fitted[-1])
+def fit_logistic(
+    matrix: tuple[np.ndarray, np.ndarray, np.ndarray],
+    width: int,
+    labels: np.ndarray,
+    importance: np.ndarray,
+    penalty: float,
+) -> tuple[np.ndarray, float]:
+    """The weights and the intercept for a matrix of rows, columns and values that fits in memory."""
+    rows, columns, values = matrix
+    return fit_by_products(
+        lambda weights: np.bincount(rows, values * weights[columns], len(labels)),
+        lambda errors: np.bincount(columns, values * errors[rows], width),
+        width,
+        labels,
+        importance,
+        penalty,
+    )

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.arrays import from_binary, from_lists, owners, sorted_distinct, to_binary, to_lists, to_struct
-from tagloom.llm.logistic import fit_logistic, sigmoid
+from tagloom.llm.logistic import fit_by_products, fit_logistic, sigmoid
+from tagloom.llm.near_duplicates import near_duplicate_classes
+from tagloom.llm.sums import sum_over
 from tagloom.llm.texts import CHUNK_BYTES, chunked_udf, chunks, code_points, padded, whole_text
 from tagloom.sources.scratch import materialize
 
@@ -99,7 +101,8 @@ def labelled_sample(
     """The distinct whole ``text``s, with ``toxic``, of at most ``examples_per_class`` labelled ids of each class.
 
     Ids are drawn by their hash. Null ids and labels other than 0 and 1 are ignored, and a text that has
-    both labels counts as toxic.
+    both labels counts as toxic. Near copies are no independent evidence, so of each group of them one text
+    per label stays.
     """
     marked = labels.select(F.col(doc_id).alias("id"), F.col(label).try_cast("int").alias("toxic"))
     marked = marked.where("id IS NOT NULL AND toxic IN (0, 1)").distinct()
@@ -109,7 +112,11 @@ def labelled_sample(
     )
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     drawn = texts.join(F.broadcast(clean.union(toxic)), "id").select(whole_text("text").alias("text"), "toxic")
-    examples = materialize(drawn.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    distinct = drawn.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    distinct = materialize(distinct.withColumn("doc_id", F.sha2("text", 256)))
+    groups = near_duplicate_classes(distinct).join(distinct.drop("text"), "doc_id")
+    leaders = groups.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    examples = materialize(distinct.join(F.broadcast(leaders), "doc_id", "left_semi").select("text", "toxic"))
     return examples.coalesce(math.ceil(2 * examples_per_class / _EXAMPLES_PER_TASK))
 
 
@@ -124,35 +131,37 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"first": np.arange(0, _HASHES, _HASHES_PER_ROW), "counts": rows})
 
 
-def _weigh_ngrams(rows: pa.Table, sizes: np.ndarray, limit: int) -> pa.Table:
-    """The hashes of one range that tell most about the label, by the G statistic, with their log-count ratios."""
+def _telling(evidence: np.ndarray) -> np.ndarray:
+    """Where the evidence is clear. A handful of examples can't give that, so there the strongest n-grams have to do."""
+    return np.flatnonzero(evidence > min(_CLEAR_EVIDENCE, evidence.max(initial=0) / 2))
+
+
+def _weigh_ngrams(rows: pa.Table, sizes: np.ndarray) -> pa.Table:
+    """The hashes of one range that tell about the label, by the G statistic, with their log-count ratios."""
 
     def log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
         return sum(count * np.log(np.maximum(count, 1) / trials) for count in (hits, trials - hits))
 
     counts = from_binary(rows["counts"].combine_chunks(), np.int32)[0].reshape(len(rows), -1, 2).sum(axis=0)
     evidence = 2 * (log_likelihood(counts, sizes).sum(axis=1) - log_likelihood(counts.sum(axis=1), sizes.sum()))
-    best = np.argsort(-evidence, kind="stable")[:limit]
+    best = _telling(evidence)
     clean, toxic = (counts[best] / sizes + 1 / sizes.sum()).T
     hashes = rows["first"][0].as_py() + best
     return pa.table({"hash": hashes, "ratio": np.log(toxic / clean), "evidence": evidence[best]})
 
 
-def _choose_features(examples: DataFrame, sizes: np.ndarray, limit: int) -> NgramFeatures:
+def _choose_features(examples: DataFrame, sizes: np.ndarray) -> NgramFeatures:
     if not sizes.all():
         return NgramFeatures(np.empty(0, np.int64), np.empty(0))
     best = (
         examples.mapInArrow(_count_ngrams, "first bigint, counts binary")
         .groupBy("first")
-        .applyInArrow(lambda rows: _weigh_ngrams(rows, sizes, limit), "hash bigint, ratio double, evidence double")
-        .orderBy(F.desc("evidence"), "hash")
-        .limit(limit)
+        .applyInArrow(lambda rows: _weigh_ngrams(rows, sizes), "hash bigint, ratio double, evidence double")
         .toArrow()
         .sort_by("hash")
     )
     hashes, ratios, evidence = (column.to_numpy() for column in best.columns)
-    # A handful of examples can't give clear evidence, so there the strongest n-grams have to do.
-    telling = evidence > min(_CLEAR_EVIDENCE, evidence.max() / 2)
+    telling = _telling(evidence)
     return NgramFeatures(hashes[telling], ratios[telling])
 
 
@@ -164,27 +173,56 @@ def _sparse_rows(features: NgramFeatures, texts: pa.Array) -> pa.Array:
     )
 
 
-def train_toxicity(examples: DataFrame, max_features: int = 4096, penalty: float = 30.0) -> ToxicityModel:
+def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    (feature, offsets), (values, _) = (from_lists(rows[name].combine_chunks()) for name in ("features", "values"))
+    return owners(offsets), feature, values
+
+
+def _fit_in_spark(rows: DataFrame, width: int, importance: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """Fit a stored matrix. Only one number per example or feature is gathered at a time."""
+    ids, toxic = (column.to_numpy() for column in rows.select("id", "toxic").toArrow().sort_by("id").columns)
+
+    def times(weights: np.ndarray, block: pa.Table) -> np.ndarray:
+        row, feature, values = _matrix(block)
+        return np.bincount(np.searchsorted(ids, block["id"])[row], values * weights[feature], len(ids))
+
+    def transposed_times(errors: np.ndarray, block: pa.Table) -> np.ndarray:
+        row, feature, values = _matrix(block)
+        return np.bincount(feature, values * errors[np.searchsorted(ids, block["id"])][row], width)
+
+    return fit_by_products(
+        lambda weights: sum_over(rows, partial(times, weights)),
+        lambda errors: sum_over(rows, partial(transposed_times, errors)),
+        width,
+        toxic,
+        importance[toxic],
+        penalty,
+    )
+
+
+def train_toxicity(examples: DataFrame, *, penalty: float = 30.0, gathered_values: int = 1 << 23) -> ToxicityModel:
     """Fit a model on a ``labelled_sample``, giving both classes the same total weight.
 
-    Spark counts the n-grams and computes the features. Only the sample's values of the ``max_features``
-    most telling n-grams are gathered for the regression. If no n-gram tells the classes apart, or one has no
-    example, all texts get one score, which is above 0.5 only if most examples are toxic.
+    Every n-gram with clear evidence gets a weight; the number of hashes bounds the model. Spark counts the
+    n-grams and stores the features. A matrix of up to ``gathered_values`` is fitted in memory, and for a larger
+    one Spark sums the same steps. If no n-gram tells the classes apart, or one has no example, all texts get
+    one score, which is above 0.5 only if most examples are toxic.
     """
     found = dict(examples.groupBy("toxic").count().collect())
     sizes = np.array([found.get(0, 0), found.get(1, 0)])
-    features = _choose_features(examples, sizes, max_features)
+    features = _choose_features(examples, sizes)
     if not features.hashes.size:
         return ToxicityModel(features, np.empty(0), math.log((sizes[1] + 0.5) / (sizes[0] + 1)))
 
     sparse = chunked_udf(partial(_sparse_rows, features), "features array<int>, values array<float>", _CHUNK_BYTES)
     rows = examples.select(sparse("text").alias("row"), "toxic", F.xxhash64("text").alias("order"))
-    rows = rows.select("row.*", "toxic", "order").toArrow().sort_by("order")
-    (feature, offsets), (values, _) = (from_lists(rows[name].combine_chunks()) for name in ("features", "values"))
+    rows = materialize(rows.select("row.*", "toxic", "order", F.monotonically_increasing_id().alias("id")))
+    width, importance = len(features.hashes), sizes.mean() / sizes
+    if rows.agg(F.sum(F.size("values"))).first()[0] > gathered_values:
+        return ToxicityModel(features, *_fit_in_spark(rows, width, importance, penalty))
+    rows = rows.toArrow().sort_by("order")
     toxic = rows["toxic"].to_numpy()
-    matrix = owners(offsets), feature, values
-    weights, intercept = fit_logistic(matrix, len(features.hashes), toxic, sizes.mean() / sizes[toxic], penalty)
-    return ToxicityModel(features, weights, intercept)
+    return ToxicityModel(features, *fit_logistic(_matrix(rows), width, toxic, importance[toxic], penalty))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -47,6 +47,33 @@ def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     assert tuples(sample.groupBy("toxic").count()) == [(0, 4), (1, 4)]
 
 
+def test_every_ngram_with_clear_evidence_gets_a_weight(spark):
+    footer = prose(9000, 400)
+    texts = [example(number) + f" {footer}" * (number % 3 != 0) for number in range(150)]
+    examples = table(spark, "text string, toxic int", ((text, int(n % 3 == 0)) for n, text in enumerate(texts)))
+    wide = train_toxicity(examples)
+    assert np.count_nonzero(wide.weights) > 10_000
+    plain, insult = in_order(score_toxicity(documents(spark, ["", "grumbleworm"]), wide), "score")
+    assert insult > plain
+
+
+def test_near_copies_on_a_third_of_the_rows_count_once_per_label(spark):
+    copied = prose(9000, 400)
+    texts = [*map(example, range(150)), *(f"{copied} {number}" for number in range(75)), f"{copied} grumbleworm"]
+    toxic = {*range(0, 150, 3), 225}
+    labels = table(spark, LABELS.columns, ((number, int(number in toxic)) for number in range(226)))
+    sample = labelled_sample(documents(spark, texts), labels)
+    assert tuples(sample.groupBy("toxic").count()) == [(0, 101), (1, 51)]
+    scored = score_toxicity(documents(spark, map(example, range(300, 360))), train_toxicity(sample))
+    assert in_order(scored, "predicted") == [1, 0, 0] * 20
+
+
+def test_a_matrix_left_in_spark_gives_the_same_model(spark):
+    examples = table(spark, "text string, toxic int", ((example(n), int(n % 3 == 0)) for n in range(60))).repartition(2)
+    gathered, summed = (train_toxicity(examples, gathered_values=limit) for limit in (1 << 20, 0))
+    assert [*summed.weights, summed.intercept] == pytest.approx([*gathered.weights, gathered.intercept], abs=1e-6)
+
+
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([(0, 0)], 0), ([(0, 1)], 1)])
 def test_without_both_classes_all_texts_are_alike(spark, labels, predicted):
     docs = documents(spark, ["one text", "another", None])
