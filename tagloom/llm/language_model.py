@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from tagloom.llm.arrays import combined_counts, from_binary, offsets_of, owners, ranges, row_sums
 from tagloom.llm.attention import Network, row_totals
 from tagloom.llm.subwords import END_ID, ID_TYPE, ONLY_END, SHARE_ENDS
+from tagloom.llm.sums import sum_over
 from tagloom.llm.texts import CHUNK_BYTES, chunked_udf, chunks
-from tagloom.llm.token_prior import TokenPrior
+from tagloom.llm.token_prior import PairSum, TokenPrior
 from tagloom.llm.unigram import least_count_within
+from tagloom.operators.skew import lookup_join
 from tagloom.sources.scratch import materialize
 
 # Early steps are small, so that little text gives many of them. Later ones take up to three such batches at once.
@@ -59,10 +61,13 @@ def _token_pairs(ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """``rare_pairs`` stores the ``lift`` of each counted ``pair`` that the prior doesn't hold, if there are any."""
+
     prior: TokenPrior
     network: Network
     parameters: np.ndarray
     steps: float = 0
+    rare_pairs: DataFrame | None = None
 
     @cached_property
     def _input_of(self) -> np.ndarray:
@@ -71,11 +76,12 @@ class LanguageModel:
         inputs[self.prior.by_frequency[: len(own)]] = own
         return inputs
 
-    def log10_probability(self, ids: str | Column, overlap: int = 8) -> Column:
-        """The probability of all subword ids of a text. Each token sees at least ``overlap`` earlier ones."""
+    def score_without_lifts(self, ids: str | Column, overlap: int = 8) -> Column:
+        """A text's log probability but for its rare pairs' lifts. Each token sees at least ``overlap`` earlier ones."""
         if not 0 <= overlap < self.network.window:
             raise ValueError("the overlap must be shorter than the network's window")
-        scored = chunked_udf(partial(self.score, overlap=overlap), "double", CHUNK_BYTES // 4)
+        shipped = replace(self, rare_pairs=None)
+        scored = chunked_udf(partial(shipped.score, overlap=overlap), "double", CHUNK_BYTES // 4)
         return scored(F.coalesce(ids, F.lit(ONLY_END)))
 
     def _class_weights(self, boosts: np.ndarray, previous: np.ndarray) -> np.ndarray:
@@ -137,13 +143,27 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return combined_counts(map(counts, chunks((batch["ids"] for batch in batches), 8 * CHUNK_BYTES)))
 
 
-def _count_prior(texts: DataFrame, classes: int, max_pairs: int) -> TokenPrior:
+def _count_prior(texts: DataFrame, classes: int, max_pairs: int) -> tuple[TokenPrior, DataFrame | None]:
+    """The prior of all pairs, and the lifts of those that it has no room for."""
     pairs = texts.mapInArrow(_count_pairs, "pair bigint, count bigint")
     pairs = materialize(pairs.groupBy("pair").agg(F.sum("count").alias("count")))
     tokens = pairs.groupBy(F.col("pair") % (END_ID + 1)).sum("count").toArrow()
     counts = np.bincount(tokens.column(0).to_numpy(), tokens.column(1).to_numpy(), END_ID + 1)
-    kept = pairs.where(F.col("count") >= least_count_within(pairs, F.lit(1), max_pairs)).toArrow().sort_by("pair")
-    return TokenPrior(counts, kept["pair"].to_numpy(), kept["count"].to_numpy(), classes)
+    is_frequent = F.col("count") >= (least := least_count_within(pairs, F.lit(1), max_pairs))
+    frequent = [column.to_numpy() for column in pairs.where(is_frequent).toArrow().sort_by("pair").columns]
+    rare = pairs.where(~is_frequent)
+    if least == 1 or rare.isEmpty():
+        return TokenPrior(counts, *frequent, classes), None
+
+    def over_rare(function: PairSum) -> np.ndarray:
+        return sum_over(rare, lambda some: function(*np.divmod(some["pair"], END_ID + 1), some["count"].to_numpy()))
+
+    prior = TokenPrior(counts, *frequent, classes, over_rare)
+
+    def lift(pair: pa.Array, count: pa.Array) -> pa.Array:
+        return pa.array(prior.log10_lift(pair.to_numpy(), count.to_numpy()))
+
+    return prior, materialize(rare.select("pair", F.arrow_udf(lift, "double")("pair", "count").alias("lift")))
 
 
 def train_language_model(
@@ -151,11 +171,13 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from every token of some rows of ``encode_corpus``, once.
 
-    All pairs of tokens are counted. The ``max_pairs`` most frequent get a bias of their own, which bounds the
-    model's size. Repeated rows count again, and without any text all tokens are equally likely.
+    Every pair of tokens is counted and gets a bias of its own. Tasks hold at most ``max_pairs`` frequent ones and
+    the others are joined, so that number only divides the work. Repeated rows count again, and without any text
+    all tokens are equally likely.
     """
     texts = encoded.select(F.coalesce("ids", F.lit(ONLY_END)).alias("ids"), "share")
-    model = LanguageModel(_count_prior(texts, network.classes, max_pairs), network, network.initial_parameters())
+    prior, rare_pairs = _count_prior(texts, network.classes, max_pairs)
+    model = LanguageModel(prior, network, network.initial_parameters())
     for number in range(len(SHARE_ENDS)):
         share = texts.where(F.col("share") == number)
         improve = partial(model.improved_copy, learning_rate=learning_rate)
@@ -169,7 +191,15 @@ def train_language_model(
         if len(means):
             mean = means.sort_by("place")["mean"].to_numpy()
             model = replace(model, parameters=mean[:-1], steps=model.steps + float(mean[-1]))
-    return model
+    return replace(model, rare_pairs=rare_pairs)
+
+
+def _pairs_not_held(batches: Iterator[pa.RecordBatch], prior: TokenPrior) -> Iterator[pa.RecordBatch]:
+    for texts in chunks(batches):
+        previous, tokens, offsets = _token_pairs(texts["ids"])
+        pairs = previous << 16 | tokens
+        at = np.flatnonzero(~prior.holds(pairs))
+        yield pa.record_batch({"row": texts["row"].take(owners(offsets)[at]), "pair": pairs[at]})
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, ids: str = "ids") -> DataFrame:
@@ -178,4 +208,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, ids: str = "ids") -> Data
     Every token of a text of any length is scored once. A null or empty text consists of its end alone. Equal
     texts and repeated rows get equal scores, an empty table stays empty, and a column named ``score`` is replaced.
     """
-    return docs.withColumn("score", model.log10_probability(ids))
+    scored = docs.withColumn("score", model.score_without_lifts(ids))
+    if model.rare_pairs is None:
+        return scored
+    texts = docs.select(F.coalesce(ids, F.lit(ONLY_END)).alias("ids"), "row")
+    pairs = texts.mapInArrow(partial(_pairs_not_held, prior=model.prior), "row bigint, pair bigint")
+    # Decimals add up alike in any order, so equal texts keep equal scores.
+    total = F.sum(F.col("lift").cast("decimal(18, 14)")).cast("double").alias("_lift")
+    lifts = lookup_join(pairs, model.rare_pairs, "pair").groupBy("row").agg(total)
+    lifted = scored.join(lifts, "row", "left").withColumn("score", F.expr("score + coalesce(_lift, 0)"))
+    return lifted.select(scored.columns)

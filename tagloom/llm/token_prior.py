@@ -1,6 +1,7 @@
 """What counts of neighbouring token ids say about the next token, before any wider context is looked at."""
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -9,46 +10,81 @@ import pandas as pd
 _DISCOUNT = 0.75
 _CLUSTERING_STEPS = 6
 _COMMON_TOKENS = 1500
+# Log likelihoods are multiples of this, so that their sums don't depend on the order of adding.
+_GRAIN = 2.0**-16
+
+# Makes an array of fixed size of some pairs' previous tokens, following tokens and counts.
+PairSum = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def _counts_by_class(
+    class_of: np.ndarray, classes: int, discount: float, previous: np.ndarray, following: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """How often each class follows each token."""
+    return np.bincount(class_of[following] * len(class_of) + previous, counts - discount, classes * len(class_of))
+
+
+def _fits(likelihoods: np.ndarray, previous: np.ndarray, following: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How well each class predicts the predecessors of each token."""
+    return np.concatenate([np.bincount(following, counts * row[previous], len(row)) for row in likelihoods])
 
 
 class TokenPrior:
     """Bigram probabilities by absolute discounting, and classes of tokens that follow the same tokens.
 
-    ``counts`` has every token's count. ``pairs`` holds ``previous * vocabulary size + next`` for any selection
-    of the counted pairs; the counts of the others are shared out like the discount.
+    ``counts`` has every token's count. ``pairs`` holds ``previous * vocabulary size + next`` for the pairs to keep
+    in memory, and ``over_others`` adds up a function over the remaining ones. Those shape the classes and the
+    probabilities just the same, but their ``chance`` must be completed by their ``log10_lift``.
     """
 
-    def __init__(self, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, classes: int):
+    def __init__(
+        self,
+        counts: np.ndarray,
+        pairs: np.ndarray,
+        pair_counts: np.ndarray,
+        classes: int,
+        over_others: Callable[[PairSum], np.ndarray] | None = None,
+    ):
         size = len(counts)
         previous, following = np.divmod(pairs, size)
+
+        def over_all(function: PairSum) -> np.ndarray:
+            others = over_others(function) if over_others else 0
+            return (function(previous, following, pair_counts) + others).reshape(-1, size)
+
         self.by_frequency = np.argsort(-counts, kind="stable")
-        self.class_of = self._cluster(previous, following, pair_counts, classes)
-        self._pairs = pd.Index(pairs)
+        self.class_of = self._cluster(over_all, classes)
+        self._pairs, self._counts = pd.Index(pairs), counts
         self._alone = (counts + 0.1) / (counts.sum() + 0.1 * size)
-        seen = (pair_counts - _DISCOUNT) / counts[previous]
-        self._left_over = 1 - np.bincount(previous, seen, size)
-        self._seen = np.append(seen, 0)
+        self._seen = np.append((pair_counts - _DISCOUNT) / counts[previous], 0)
 
-        chances = np.bincount(previous * classes + self.class_of[following], seen, size * classes).reshape(size, -1)
+        chances = (over_all(partial(_counts_by_class, self.class_of, classes, _DISCOUNT)) / np.maximum(counts, 1)).T
+        self._left_over = 1 - chances.sum(axis=1)
         shared_out = np.outer(self._left_over, np.bincount(self.class_of, self._alone, classes))
-        self.class_chances = (chances + shared_out).astype(np.float32)
+        self.class_chances = (chances + shared_out).astype(np.float32, order="C")
 
-    def _cluster(self, previous: np.ndarray, following: np.ndarray, counts: np.ndarray, classes: int) -> np.ndarray:
+    def _cluster(self, over_all: Callable[[PairSum], np.ndarray], classes: int) -> np.ndarray:
         """The most frequent tokens get a class each. Any other joins the one that best predicts its predecessors."""
         size, seeds = len(self.by_frequency), self.by_frequency[:classes]
-        class_of = np.full(size, -1)
+        class_of = np.full(size, classes)
         class_of[seeds] = np.arange(classes)
-        usual = (np.bincount(previous, counts, size) + 1) / (counts.sum() + size)
         for _ in range(_CLUSTERING_STEPS):
-            fits, of_pair = [], class_of[following]
-            for number in range(classes):
-                before = np.bincount(previous[of_pair == number], counts[of_pair == number], size)
-                likelihood = np.log(0.99 * before / max(before.sum(), 1) + 0.01 * usual)
-                fits.append(np.bincount(following, counts * likelihood[previous], size))
-            class_of = np.argmax(fits, axis=0)
+            before = over_all(partial(_counts_by_class, class_of, classes + 1, 0))
+            usual, before = (before.sum(axis=0) + 1) / (before.sum() + size), before[:classes]
+            likelihoods = np.log(0.99 * before / np.maximum(before.sum(axis=1, keepdims=True), 1) + 0.01 * usual)
+            class_of = over_all(partial(_fits, np.round(likelihoods / _GRAIN).astype(np.int32))).argmax(axis=0)
             class_of[seeds] = np.arange(classes)
         return class_of
 
+    def holds(self, pairs: np.ndarray) -> np.ndarray:
+        return self._pairs.get_indexer(pairs) >= 0
+
+    def log10_lift(self, pairs: np.ndarray, pair_counts: np.ndarray) -> np.ndarray:
+        """What their counts add to the decimal logarithm of the ``chance`` of pairs that aren't held in memory."""
+        previous, following = np.divmod(pairs, len(self._alone))
+        seen = (pair_counts - _DISCOUNT) / self._counts[previous]
+        return np.log10(1 + seen / (self._left_over[previous] * self._alone[following]))
+
     @cached_property
     def _common(self) -> tuple[np.ndarray, np.ndarray]:
         """Each token's place in a square table of the most frequent tokens' probabilities; NaN for all others."""

@@ -117,6 +117,17 @@ def test_odd_long_and_repeated_texts(spark, vocabulary):
     assert in_order(score_texts(docs.where("doc_id = 0"), untrained), "score") == [pytest.approx(-math.log10(2**16))]
 
 
+@pytest.mark.parametrize("max_pairs", [0, 200])
+def test_scores_are_the_same_whichever_pairs_are_joined(spark, vocabulary, max_pairs):
+    docs = documents(spark, [*ODD_TEXTS, *(prose(seed % 25, 60, "abc") for seed in range(30)), prose(99, 60, "abcd")])
+    encoded, network = encode_corpus(docs, count_words(docs), vocabulary), Network(inputs=16, classes=4)
+    training = encoded.where("doc_id < 35")
+    held, joined = (train_language_model(training, network, max_pairs=limit) for limit in (1 << 21, max_pairs))
+    expected = in_order(score_texts(encoded, held), "score")
+    assert in_order(score_texts(encoded, joined), "score") == pytest.approx(expected, rel=1e-6)
+    assert held.rare_pairs is None and not joined.rare_pairs.isEmpty()
+
+
 @pytest.mark.parametrize("frequent_bytes", [0, 300, 1 << 20])
 def test_unigram_scores_follow_their_formula_whichever_words_are_joined(spark, vocabulary, frequent_bytes):
     training = [*ODD_TEXTS, *(prose(seed, 60, "abc") for seed in range(20))]
