@@ -71,12 +71,18 @@ def _gap(left: _State, right: _State) -> float:
     return max(abs(left.counts[symbol] / n - right.counts[symbol] / m) for symbol in {*left.counts, *right.counts})
 
 
+def _differ(left: _State, right: _State, significance: float) -> bool:
+    """Whether some symbol's share differs by Hoeffding's bound."""
+    margin = math.sqrt(math.log(2 / significance) / 2)
+    return _gap(left, right) > margin * (left.counts.total() ** -0.5 + right.counts.total() ** -0.5)
+
+
 def _compatible(kept: _State, tree: _State, significance: float) -> bool:
-    """Whether no symbol's share differs, by Hoeffding's bound, in these states or any pair of their successors."""
-    margin, pending = math.sqrt(math.log(2 / significance) / 2), [(kept, tree)]
+    """Whether neither these states nor any pair of their successors differ."""
+    pending = [(kept, tree)]
     while pending:
         left, right = pending.pop()
-        if _gap(left, right) > margin * (left.counts.total() ** -0.5 + right.counts.total() ** -0.5):
+        if _differ(left, right, significance):
             return False
         pending += [(left.children[edge], child) for edge, child in right.children.items() if edge in left.children]
     return True
@@ -94,15 +100,21 @@ def _fold(kept: _State, tree: _State) -> None:
 
 def _merged_states(root: _State, significance: float) -> dict[_State, int]:
     """Merge the tree's states, best supported first, each into the nearest compatible one. Numbers those left."""
-    kept = {root: 0}
+    kept, ruled_out = {root: 0}, {}
     while frontier := [(state, edge) for state in kept for edge, child in state.children.items() if child not in kept]:
         parent, symbol = max(frontier, key=lambda edge: edge[0].counts[edge[1]])
         tree = parent.children[symbol]
-        by_likeness = sorted(kept, key=partial(_gap, tree))
+        unlike = ruled_out.pop(tree, ())
+        by_likeness = sorted((state for state in kept if state not in unlike), key=partial(_gap, tree))
         if twin := next((state for state in by_likeness if _compatible(state, tree, significance)), None):
             parent.children[symbol] = twin
             _fold(twin, tree)
+            ruled_out.clear()
         else:
+            # A difference further down also parts the successors, so a long key needn't be walked again for them.
+            if len(tree.children) == 1:
+                [(edge, child)] = tree.children.items()
+                ruled_out[child] = {state.children[edge] for state in kept if not _differ(state, tree, significance)}
             kept[tree] = len(kept)
     return kept
 

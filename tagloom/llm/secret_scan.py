@@ -1,14 +1,15 @@
 """Finding credentials in text: by a few fixed patterns, and by formats inferred from labelled credentials.
 
-A candidate is any long run of the characters that keys are made of. It is a secret if the automaton of some
-format finds it far likelier than a Markov chain of the corpus's ordinary candidates does. A key is thus found
-wherever it stands, also without the name or prefix that a pattern would need.
+A candidate is a run of the characters that keys are made of, long enough to be one of the learned credentials.
+It is a secret if the automaton of some format finds it far likelier than a Markov chain of the corpus's ordinary
+candidates does. A key is thus found wherever it stands, also without the name or prefix that a pattern would need.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from string import ascii_letters, digits
 
@@ -32,10 +33,11 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "format")
 
-SHORTEST_CANDIDATE = 16
+# Runs of this length are candidates even if all learned credentials are longer.
+_ALWAYS_CANDIDATE = 16
 _KEY_CHARACTERS = bytes(chr(byte) in ascii_letters + digits + "+/_-" for byte in range(256))
-# The form of a candidate, up to the length that formats are learned from.
-_EXAMPLE = rf"\A[A-Za-z0-9+/_.-]{{{SHORTEST_CANDIDATE},256}}\z"
+# The form of a candidate.
+_EXAMPLE = r"\A[A-Za-z0-9+/_.-]+\z"
 
 # Values found by pattern are labelled with the first of these alphabets that holds all their characters.
 _ALPHABETS = {"digits": "0-9", "hex": "0-9a-f", "upper_hex": "0-9A-F", "upper": "0-9A-Z", "alphanumeric": "0-9A-Za-z"}
@@ -53,13 +55,13 @@ def _pattern_matches(texts: pa.Array) -> Iterator[tuple[int, Span, str]]:
                     yield number, (kind, *match.span()), value
 
 
-def _candidates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _candidates(texts: pa.Array, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The bytes and offsets of the padded texts, and where candidates start and end. Only inner dots count."""
     data, offsets = from_binary(padded(texts))
     inside = np.frombuffer(bytearray(data).translate(_KEY_CHARACTERS), bool)
     inside[1:-1] |= (data[1:-1] == ord(".")) & inside[:-2] & inside[2:]
     starts, ends = runs(inside)
-    long = np.flatnonzero(ends - starts >= SHORTEST_CANDIDATE)
+    long = np.flatnonzero(ends - starts >= shortest)
     return data, offsets, starts[long], ends[long]
 
 
@@ -87,9 +89,10 @@ class SecretModel:
     formats: dict[str, Automaton]
     background: Automaton
     least_bits: float
+    shortest: int
 
     def _likely(self, texts: pa.Array) -> dict[int, list[Span]]:
-        data, offsets, starts, ends = _candidates(texts)
+        data, offsets, starts, ends = _candidates(texts, self.shortest)
         bits = np.full(len(starts), -np.inf)
         for automaton in self.formats.values():
             bits = np.maximum(bits, automaton.log_likelihood(data, starts, ends))
@@ -116,16 +119,16 @@ class SecretModel:
         return [sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for found in spans], recognized
 
 
-def _symbol_pairs(texts: pa.Array) -> np.ndarray:
+def _symbol_pairs(texts: pa.Array, shortest: int) -> np.ndarray:
     """How often each symbol follows each character, or the start, in the texts' candidates."""
-    data, _, starts, ends = _candidates(texts)
+    data, _, starts, ends = _candidates(texts, shortest)
     at, offsets = ranges(starts, ends - starts + 1), offsets_of(ends - starts + 1)
     before, after = data[at - 1].astype(np.int64), data[at]
     before[offsets[:-1]], after[offsets[1:] - 1] = 0, END
     return np.bincount(before * (END + 1) + after, minlength=END * (END + 1))
 
 
-def _gather_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gather_evidence(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
     """Rows for the values that patterns find, then the task's symbol pairs in all the rest of its texts."""
     schema = pa.schema({"kind": pa.string(), "value": pa.string(), "pair": pa.int64(), "count": pa.int64()})
     counts = np.zeros(END * (END + 1), np.int64)
@@ -136,7 +139,8 @@ def _gather_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             spans[number].append(span)
         yield pa.RecordBatch.from_pylist(values, schema)
         cleaned = pa.array([_masked(texts[number].as_py(), spans[number], " ") for number in spans], texts.type)
-        counts += _symbol_pairs(pc.replace_with_mask(texts, np.isin(np.arange(len(texts)), [*spans]), cleaned))
+        ordinary = pc.replace_with_mask(texts, np.isin(np.arange(len(texts)), [*spans]), cleaned)
+        counts += _symbol_pairs(ordinary, shortest)
     pairs = [{"pair": pair, "count": counts[pair]} for pair in np.flatnonzero(counts)]
     yield pa.RecordBatch.from_pylist(pairs, schema)
 
@@ -170,10 +174,16 @@ def learn_secret_formats(
     ``credentials`` has a ``format`` and a ``value`` per row. The values that the fixed patterns find in the
     texts are added, labelled by pattern and alphabet. A format is learned from at most ``examples_per_format``
     distinct values, drawn by hash, and not from fewer than ``least_examples``. Values that are null or have no
-    candidate's form are ignored. The model keeps whatever prefixes many examples share.
+    candidate's form are ignored. Values of any length count, and the shortest that a format is learned from
+    is long enough for a candidate. The model keeps whatever prefixes many examples share.
     """
     texts = docs.select(whole_text(text).alias("text"))
-    evidence = materialize(texts.mapInArrow(_gather_evidence, "kind string, value string, pair bigint, count bigint"))
+
+    def gather(shortest: int) -> DataFrame:
+        columns = "kind string, value string, pair bigint, count bigint"
+        return texts.mapInArrow(partial(_gather_evidence, shortest=shortest), columns)
+
+    evidence = materialize(gather(_ALWAYS_CANDIDATE))
     labelled = _labelled_by_pattern(evidence.where("kind IS NOT NULL"))
     if credentials is not None:
         labelled = labelled.unionByName(credentials.select("format", "value"))
@@ -181,10 +191,14 @@ def learn_secret_formats(
     examples = _draw(usable.where(F.col("value").rlike(_EXAMPLE)), examples_per_format)
     formats = {name: Automaton.inferred(values) for name, values in examples.items() if len(values) >= least_examples}
 
+    shortest = min([_ALWAYS_CANDIDATE, *(len(value) for name in formats for value in examples[name])])
+    # The background must know the short ordinary words in order to reject them.
+    if shortest < _ALWAYS_CANDIDATE:
+        evidence = gather(shortest)
     counts = np.zeros(END * (END + 1))
     for pair, count in evidence.where("pair IS NOT NULL").groupBy("pair").sum("count").collect():
         counts[pair] = count
-    return SecretModel(formats, Automaton.of_pairs(counts.reshape(END, END + 1)), least_bits)
+    return SecretModel(formats, Automaton.of_pairs(counts.reshape(END, END + 1)), least_bits, shortest)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, text: str = "text") -> DataFrame:

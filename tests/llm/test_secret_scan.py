@@ -94,6 +94,17 @@ def test_learned_formats_find_bare_keys_and_leave_other_long_words_alone(spark):
     assert in_order(redact_secrets(docs, model), "text")[:3] == ["é😀 [SECRET]. Then ([SECRET])", *bare[1:]]
 
 
+@pytest.mark.parametrize("length", [8, 15, 257, 800])
+def test_short_and_long_keys_are_learned_and_found_bare(spark, length):
+    def key(seed: int) -> str:
+        return "ZK" + made_up(seed, length - 2, digits)
+
+    named = [f"{prose(seed, 200)} token={key(seed)}" for seed in range(40)]
+    ordinary = f"{prose(77, 200)} ABSOLUTE 20250303 internationally"
+    docs = documents(spark, [f"use {key(500)} here", ordinary, *named])
+    assert in_order(redact_secrets(docs, learn_secret_formats(docs)), "text")[:2] == ["use [SECRET] here", ordinary]
+
+
 def test_overlapping_secrets_get_one_mask_and_other_texts_stay(spark):
     texts = [f"a token={'0a' * 20} b AKIA{'Q' * 12}", *ODD_TEXTS, *ODD_TEXTS]
     nothing_learned = learn_secret_formats(documents(spark, []))
