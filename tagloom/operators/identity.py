@@ -72,11 +72,15 @@ def link_all_ids(graph: DataFrame) -> DataFrame:
 
 
 def link_main_ids(graph: DataFrame) -> DataFrame:
-    """Stricter identities, of only those values that stand first in some row of the graph."""
-    rows = materialize(graph.where("size(members) > 0").select("members").distinct())
-    pairs = rows.selectExpr("members[0] AS main_id", "explode(members) AS other")
-    links = lookup_join(pairs, materialize(rows.selectExpr("members[0] AS other").distinct()), "other", "left_semi")
-    return link_all_ids(links.selectExpr("array(main_id, other) AS members"))
+    """Stricter identities, of only those values that stand first in some row of the graph.
+
+    The graph is read more than once, so ``materialize`` one that is costly to compute.
+    """
+    rows = graph.where("size(members) > 0")
+    firsts = materialize(rows.selectExpr("members[0] AS other").distinct())
+    pairs = rows.selectExpr("members[0] AS main_id", "explode(members) AS other").where("other != main_id")
+    links = lookup_join(pairs, firsts, "other", "left_semi").selectExpr("array(main_id, other) AS members")
+    return link_all_ids(links.union(firsts.selectExpr("array(other)")))
 
 
 def resolve_identities(log: DataFrame) -> DataFrame:
@@ -86,7 +90,7 @@ def resolve_identities(log: DataFrame) -> DataFrame:
 
 def resolve_by_main_ids(log: DataFrame) -> DataFrame:
     """Stricter identities, in which only values that are some row's main id link anything."""
-    return link_main_ids(id_graph(log))
+    return link_main_ids(materialize(id_graph(log)))
 
 
 def require_main_ids(identities: DataFrame, log: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Merged profiles are kept in long form, one row per id and per tag. No row grows
 weights stay exact whatever their tags contain.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property, partial, reduce
 
@@ -16,10 +17,20 @@ from tagloom.operators.areas import with_area
 from tagloom.operators.history import Decay, decayed_weights
 from tagloom.operators.identity import explode_ids, id_graph, id_tuples
 from tagloom.operators.ownership import LinkMode, Ownership, resolve_ownership
-from tagloom.operators.skew import STANDS_FOR, lookup_join, spread
+from tagloom.operators.skew import STANDS_FOR, hot_keys, lookup_join, packed_tasks, spread, thinned
 from tagloom.operators.tagging import explode_tags
 from tagloom.sources.scratch import materialize
 
+# A step that selects and places rows once they have their ``identity_id``, before their tags are exploded.
+Arrange = Callable[[DataFrame], DataFrame]
+
+# Roughly how many tags a log row has. It only helps to tell which identities are too large for one task.
+_TAGS_PER_ROW = 10
+
+
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class TextProfiles:
@@ -27,9 +38,9 @@ class TextProfiles:
 
     rows: DataFrame
 
-    def _records(self) -> DataFrame:
-        listed = spread(self.rows, "profile_id").withColumn("members", profile_id_values())
-        return listed.withColumn("main_id", F.get("members", 0))
+    def _records(self, ownership: Ownership) -> DataFrame:
+        listed = self.rows.withColumn("members", profile_id_values())
+        return ownership.screened(listed.withColumn("main_id", F.get("members", 0)))
 
     def graph(self, denylist: DataFrame | None = None) -> DataFrame:
         """Each profile links all its ids, whichever of them are denied."""
@@ -38,14 +49,21 @@ class TextProfiles:
     def typed_ids(self) -> DataFrame:
         return self.rows.selectExpr("inline(ids)")
 
-    def remembered(self, ownership: Ownership, run_date: date, decay: Decay) -> DataFrame:
+    def tag_volumes(self, ownership: Ownership) -> DataFrame:
+        """Rows of a ``main_id`` and the number of tags that they stand for."""
+        return self._records(ownership).selectExpr("main_id", f"regexp_count(tags, ',') + 1 AS {STANDS_FOR}")
+
+    def remembered(
+        self, ownership: Ownership, run_date: date, decay: Decay, arrange: Arrange = _as_they_are
+    ) -> DataFrame:
         """What is left on the run date of each profile's weights, under its present ``identity_id``."""
-        faded = decayed_weights(ownership.owned(self._records()), run_date, decay, "identity_id")
+        faded = decayed_weights(arrange(ownership.owned(self._records(ownership))), run_date, decay, "identity_id")
         return faded.select("identity_id", "tag", "weight")
 
     def ownerless(self, ownership: Ownership) -> DataFrame:
         """The name and date of each ``profile`` that has no id left."""
-        return ownership.ownerless(self._records()).selectExpr("string(profile_id) AS profile", "profile_date")
+        lost = ownership.ownerless(self._records(ownership))
+        return lost.selectExpr("string(profile_id) AS profile", "profile_date")
 
 
 @dataclass(frozen=True)
@@ -53,6 +71,7 @@ class MergedProfiles:
     """A history as a merge saves it and ``MERGED_PROFILES`` declares it. A profile is an identity with a tag."""
 
     rows: DataFrame
+    _changes: dict[Ownership, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def weights(self) -> DataFrame:
         return self.rows.where("item = 'tag'").select("identity_id", "tag", "weight")
@@ -81,18 +100,29 @@ class MergedProfiles:
     def typed_ids(self) -> DataFrame:
         return self.ids.select("id_type", "id_value")
 
-    def _successors(self, ownership: Ownership) -> DataFrame:
-        present = ownership.identities.withColumnRenamed("identity_id", "successor")
-        by_profile = self.ids.join(present, "id_value", "left").groupBy("identity_id", "profile_date")
-        return by_profile.agg(F.min("successor").alias("successor"))
+    def tag_volumes(self, ownership: Ownership) -> DataFrame:
+        """Rows of a ``main_id`` and the number of tags that they stand for."""
+        tags = thinned(self.weights().selectExpr("identity_id", f"1 AS {STANDS_FOR}"), "identity_id")
+        renamed = lookup_join(tags, self._successors(ownership).drop("profile_date"), "identity_id", "left")
+        return renamed.selectExpr("coalesce(successor, identity_id) AS main_id", STANDS_FOR)
 
-    def remembered(self, ownership: Ownership, run_date: date, decay: Decay) -> DataFrame:
+    def _successors(self, ownership: Ownership) -> DataFrame:
+        """A stored table of the profiles whose name changes, with their ``successor``; null if they have no id left."""
+        if ownership not in self._changes:
+            present = ownership.identities.withColumnRenamed("identity_id", "successor")
+            by_profile = self.ids.join(present, "id_value", "left").groupBy("identity_id", "profile_date")
+            successors = by_profile.agg(F.min("successor").alias("successor"))
+            self._changes[ownership] = materialize(successors.where("NOT successor <=> identity_id"))
+        return self._changes[ownership]
+
+    def remembered(
+        self, ownership: Ownership, run_date: date, decay: Decay, arrange: Arrange = _as_they_are
+    ) -> DataFrame:
         """What is left on the run date of each profile's weights, under its present ``identity_id``."""
         faded = decay.faded_sql("weight", f"greatest(datediff(DATE '{run_date}', profile_date), 0)")
         left = self.rows.where("item = 'tag'").withColumn("weight", F.expr(faded)).where(decay.survives_sql("weight"))
-        renamed = self._successors(ownership).where("NOT successor <=> identity_id")
-        renamed = materialize(renamed.selectExpr("identity_id", "struct(successor) AS change"))
-        return (
+        renamed = self._successors(ownership).selectExpr("identity_id", "struct(successor) AS change")
+        return arrange(
             lookup_join(left, renamed, "identity_id", "left")
             .selectExpr("if(change IS NULL, identity_id, change.successor) AS identity_id", "tag", "weight")
             .where("identity_id IS NOT NULL")
@@ -100,7 +130,7 @@ class MergedProfiles:
 
     def ownerless(self, ownership: Ownership) -> DataFrame:
         """The name and date of each ``profile`` that has no id left, which only a denylist can bring about."""
-        lost = self._successors(ownership).where("false" if ownership.lists is None else "successor IS NULL")
+        lost = self._successors(ownership).where("successor IS NULL") if ownership.denies_ids else self.rows.limit(0)
         return lost.selectExpr("identity_id AS profile", "profile_date")
 
     def texts(self) -> DataFrame:
@@ -126,10 +156,6 @@ def added_up(weights: DataFrame) -> DataFrame:
     return weights.groupBy("identity_id", "tag").agg(weight_sum().alias("weight"))
 
 
-def _log_records(log: DataFrame) -> DataFrame:
-    return log.select("*", main_id(), id_values(distinct=False).alias("members"))
-
-
 class Merge:
     """A log and a history whose ids have been linked together, so that old and new identities unite."""
 
@@ -137,17 +163,41 @@ class Merge:
         self.log, self.history, self.tuples = log, history, id_tuples(log)
         self.ownership = resolve_ownership(id_graph(self.tuples).union(history.graph(denylist)), link, denylist)
 
+    def _records(self, log: DataFrame) -> DataFrame:
+        return self.ownership.screened(log.select("*", main_id(), id_values(distinct=False).alias("members")))
+
+    def _large_identities(self) -> DataFrame:
+        """The identities with more tags to add up than one task should get."""
+        fresh = self._records(self.tuples).selectExpr("main_id", f"{STANDS_FOR} * {_TAGS_PER_ROW} AS {STANDS_FOR}")
+        sample = thinned(fresh.union(self.history.tag_volumes(self.ownership)), "main_id")
+        ids = self.ownership.identities.withColumnRenamed("id_value", "main_id")
+        return hot_keys(lookup_join(ids, sample, "main_id"), ["identity_id"])
+
     def weights(self, library: DataFrame, run_date: date, decay: Decay) -> DataFrame:
-        """Per identity and tag text, the log's undecayed count plus the decayed stored weights."""
-        devices = spread(_log_records(self.log).where("main_id IS NOT NULL"), "log_id")
-        owned = self.ownership.owned(with_area(devices, library, self.tuples), keys_like=_log_records(self.tuples))
-        fresh = explode_tags(owned, ["identity_id"]).selectExpr("identity_id", "tag", "1D AS weight")
-        return added_up(fresh.unionByName(self.history.remembered(self.ownership, run_date, decay)))
+        """Per identity and tag text, the log's undecayed count plus the decayed stored weights.
+
+        An identity's rows and profiles are brought together whole, so its tags are added up without a shuffle.
+        Only large identities, such as a placeholder's, are added up tag by tag across tasks.
+        """
+        devices = spread(self._records(self.log).where("main_id IS NOT NULL"), "log_id")
+        owned = self.ownership.owned(with_area(devices, library, self.tuples), keys_like=self._records(self.tuples))
+        large, tasks = F.broadcast(self._large_identities()), packed_tasks(self.log, self.history.rows)
+
+        def sums(arrange: Arrange) -> DataFrame:
+            fresh = explode_tags(arrange(owned), ["identity_id"]).selectExpr("identity_id", "tag", "1D AS weight")
+            return added_up(fresh.unionByName(self.history.remembered(self.ownership, run_date, decay, arrange)))
+
+        usual = sums(lambda rows: rows.join(large, "identity_id", "left_anti").repartition(tasks, "identity_id"))
+        if large.isEmpty():
+            return usual
+        return usual.union(sums(lambda rows: rows.join(large, "identity_id", "left_semi")))
 
     def profiles(self, library: DataFrame, run_date: date, decay: Decay) -> DataFrame:
         """The rows of ``MERGED_PROFILES``. The main id has the best priority and, within it, the smallest value."""
         typed = explode_ids(self.tuples).select("id_type", "id_value").unionByName(self.history.typed_ids())
-        ids = self.ownership.identities.join(typed.where("id_type IS NOT NULL").distinct(), "id_value", "left")
+        types = typed.groupBy("id_value").agg(F.collect_set("id_type").alias("types"))
+        ids = self.ownership.identities.join(types, "id_value", "left")
+        ids = ids.withColumn("id_type", F.explode_outer("types")).drop("types")
         best = F.min(F.struct(priority_of("id_type"), "id_value", "id_type")).alias("best")
         items = {
             "main": ids.groupBy("identity_id").agg(best).select("identity_id", "best.id_type", "best.id_value"),
@@ -161,12 +211,12 @@ class Merge:
     def identity_sizes(self) -> DataFrame:
         """Per identity, its ``id_count`` of distinct values and its ``log_rows``."""
         ids = self.ownership.identities.selectExpr("identity_id", "1 AS ids", "0 AS rows")
-        rows = self.ownership.owned(_log_records(self.tuples)).selectExpr("identity_id", "0", STANDS_FOR)
+        rows = self.ownership.owned(self._records(self.tuples)).selectExpr("identity_id", "0", STANDS_FOR)
         return ids.union(rows).groupBy("identity_id").sum("ids", "rows").toDF("identity_id", "id_count", "log_rows")
 
     def rows_left_out(self) -> DataFrame:
         """The log rows that have no id, or only denied ones."""
-        return self.ownership.ownerless(_log_records(self.log)).select(*self.log.columns)
+        return self.ownership.ownerless(self._records(self.log)).select(*self.log.columns)
 
     def profiles_left_out(self) -> DataFrame:
         return self.history.ownerless(self.ownership)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.identity import join_identity, link_all_ids, link_main_ids
@@ -13,17 +13,37 @@ from tagloom.sources.scratch import materialize
 LinkMode = Literal["all_ids", "main_ids"]
 _LINKERS = {"all_ids": link_all_ids, "main_ids": link_main_ids}
 
+# A denylist of up to this many values is applied to each record where it lies. A longer one is joined.
+SHORT_DENYLIST = 1000
+
+
+def _allowed(denied: tuple[str, ...]) -> Column:
+    return F.filter("members", lambda value: ~value.isin(*denied))
+
 
 @dataclass(frozen=True)
 class Ownership:
-    """``identities`` has each ``id_value`` that takes part. ``lists`` is needed only where ids are denied.
+    """``identities`` has each ``id_value`` that takes part. Denied ids are known by ``denied`` or by ``lists``.
 
-    Records are rows with their ``members`` and the first of these as ``main_id``. Without a denylist that
-    id is enough to find the owner. With one it may be denied, so the whole list is looked up.
+    Records are rows with their ``members`` and the first of these as ``main_id``, passed through ``screened``.
+    That id is enough to find the owner, except with a long denylist, where the whole list is looked up.
     """
 
     identities: DataFrame
     lists: DataFrame | None = None
+    denied: tuple[str, ...] = ()
+
+    @property
+    def denies_ids(self) -> bool:
+        return self.lists is not None or bool(self.denied)
+
+    def screened(self, records: DataFrame) -> DataFrame:
+        """Replace each ``main_id`` in ``denied`` by the next allowed member, so that no shuffle carries the list."""
+        if not self.denied:
+            return records
+        first = F.col("main_id")
+        replaced = F.when(first.isin(*self.denied), F.get(_allowed(self.denied), 0))
+        return records.withColumn("main_id", replaced.otherwise(first))
 
     def owned(self, records: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
         """The records that have an id left, with their ``identity_id``."""
@@ -40,8 +60,11 @@ class Ownership:
 
 def resolve_ownership(graph: DataFrame, link: LinkMode = "all_ids", denylist: DataFrame | None = None) -> Ownership:
     """Link the records' ``members``, all of them or only main ids, as if the denied values weren't there."""
-    if denylist is None:
-        return Ownership(_LINKERS[link](graph))
+    head = [] if denylist is None else denylist.select("id_value").dropna().take(SHORT_DENYLIST + 1)
+    if len(head) <= SHORT_DENYLIST:
+        values = tuple(row.id_value for row in head)
+        kept = graph.select(_allowed(values).alias("members")) if values else graph
+        return Ownership(_LINKERS[link](kept), denied=values)
     lists = materialize(graph.distinct())
     listed = lists.selectExpr("members", "explode(members) AS id_value")
     hits = lookup_join(listed, denylist.select("id_value"), "id_value", "left_semi")

@@ -22,6 +22,9 @@ STANDS_FOR = "stands_for"
 _LEAST_TASK_BYTES = 128 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# The stored bytes whose rows still fit a task's memory once they are exploded.
+_PACKED_TASK_BYTES = 8 * 1024 * 1024
+
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """The room that a value takes in memory: a word, and its content if that has no fixed size."""
@@ -68,6 +71,23 @@ def spread(stored: DataFrame, row_id: str) -> DataFrame:
     return stored.repartition(tasks, row_id, F.spark_partition_id())
 
 
+def packed_tasks(*sources: DataFrame) -> int:
+    """How many tasks to deal rows from these tables to, if the rows are exploded after their shuffle.
+
+    Spark would choose the number by the size of the packed rows, and the tasks would then spill.
+    """
+    spark = sources[0].sparkSession
+    size = sum(file_sizes(spark, {file for rows in sources for file in rows.inputFiles()}))
+    return max(math.ceil(size / _PACKED_TASK_BYTES), spark.sparkContext.defaultParallelism)
+
+
+def thinned(summary: DataFrame, key: str) -> DataFrame:
+    """A stored sample of a summary's keys that stands for about as many rows, and so still shows what is hot."""
+    step = max(rows_per_task(summary.sparkSession) // _SAMPLED_ROWS_PER_TASK, 1)
+    drawn = summary.select(key, STANDS_FOR).where(f"rand(1234567) * {step} < {STANDS_FOR}")
+    return materialize(drawn.groupBy(key).agg(F.expr(f"sum(greatest({STANDS_FOR}, {step})) AS {STANDS_FOR}")))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than a task should get, and the ``_tasks`` that each needs.
 

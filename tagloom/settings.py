@@ -30,3 +30,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
     return int(spark.conf.get(BROADCAST_BYTES, str(16 * 1024 * 1024)))
+
+
+def table_codec(spark: SparkSession) -> str:
+    """The session's Parquet codec if it has chosen one. Spark's default can't shrink hexadecimal ids, and zstd can."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")

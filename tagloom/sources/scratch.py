@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.settings import table_codec
 from tagloom.sources.files import Files
 
 _run_folders: dict[tuple[str, str], str] = {}
@@ -57,5 +58,5 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     location = scratch_location(spark)
-    rows.write.partitionBy(*partition_by).parquet(location)
+    rows.write.partitionBy(*partition_by).parquet(location, compression=table_codec(spark))
     return spark.read.schema(rows.schema).parquet(location)

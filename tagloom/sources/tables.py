@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagloom.settings import table_codec
 from tagloom.sources.files import Files
 from tagloom.sources.spec import TableSpec, empty_frame
 
@@ -183,7 +184,7 @@ class Table:
         number = self._last_number + 1
         version = f"{_VERSION}={number:010d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.location}/{version}"
-        rows.write.partitionBy(*self.spec.partition_by).parquet(folder)
+        rows.write.partitionBy(*self.spec.partition_by).parquet(folder, compression=table_codec(self.spark))
 
         names = [_UNPARTITIONED]
         if self.spec.partition_by:
