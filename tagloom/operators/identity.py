@@ -4,6 +4,8 @@ Id values that share a log row are linked. An identity is a maximal linked set o
 by the smallest of them, so its name doesn't depend on the order of the rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,13 +124,19 @@ def resolve_typed(graph: DataFrame) -> DataFrame:
 
 
 def join_identity(
-    devices: DataFrame, identities: DataFrame, how: str = "inner", keys_like: DataFrame | None = None
+    devices: DataFrame,
+    identities: DataFrame,
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``identity_id`` to rows that have a ``main_id``; see ``lookup_join`` for the other arguments.
+    """Add ``identity_id`` and the identities' columns in ``keep`` to rows that have a ``main_id``.
 
-    All ids of a log row share an identity, so its main id is enough to find it.
+    All ids of a log row share an identity, so its main id is enough to find it. See ``lookup_join`` for the
+    other arguments.
     """
-    return lookup_join(devices, identities.selectExpr("id_value AS main_id", "identity_id"), "main_id", how, keys_like)
+    owners = identities.selectExpr("id_value AS main_id", "identity_id", *keep)
+    return lookup_join(devices, owners, "main_id", how, keys_like)
 
 
 def with_identity(log: DataFrame, identities: DataFrame, how: str = "inner") -> DataFrame:

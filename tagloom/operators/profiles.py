@@ -14,7 +14,7 @@ from tagloom.sources.scratch import materialize
 
 
 def with_area_and_identity(
-    log: DataFrame, library: DataFrame, identities: DataFrame, tuples: DataFrame | None = None
+    log: DataFrame, library: DataFrame, identities: DataFrame, tuples: DataFrame | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The log rows that have an id, ready for tagging. With the log's ``id_tuples``, it is read only once.
 
@@ -23,7 +23,7 @@ def with_area_and_identity(
     """
     devices = device_rows(log)
     located = with_area(spread(devices, "log_id"), library, tuples)
-    return join_identity(located, identities, keys_like=devices if tuples is None else device_rows(tuples))
+    return join_identity(located, identities, keys_like=devices if tuples is None else device_rows(tuples), keep=keep)
 
 
 def count_tags(rows: DataFrame, by: Sequence[str], kinds: Sequence[str] = TAG_KINDS) -> DataFrame:
@@ -32,10 +32,10 @@ def count_tags(rows: DataFrame, by: Sequence[str], kinds: Sequence[str] = TAG_KI
 
 
 def tag_weights(
-    log: DataFrame, library: DataFrame, identities: DataFrame, tuples: DataFrame | None = None
+    log: DataFrame, library: DataFrame, identities: DataFrame, tuples: DataFrame | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The long profile table: ``identity_id``, ``kind``, ``tag`` and ``weight``."""
-    return count_tags(with_area_and_identity(log, library, identities, tuples), ["identity_id"])
+    """The long profile table: ``identity_id``, ``kind``, ``tag``, ``weight`` and any identity columns in ``keep``."""
+    return count_tags(with_area_and_identity(log, library, identities, tuples, keep), ["identity_id", *keep])
 
 
 def weights_of_kinds(log: DataFrame, identities: DataFrame, *kinds: str, tuples: DataFrame | None = None) -> DataFrame:

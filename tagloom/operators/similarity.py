@@ -1,6 +1,7 @@
 """Identities with nearly the same typical tags, found by MinHash and checked exactly."""
 
 import math
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,18 +16,23 @@ from tagloom.sources.scratch import materialize
 BAND_WIDTH = 6
 _BANDS_PER_WAVE = 40
 _GROUP_SIZE = 100
+_PARITY_WORDS = 2
 
 
-def typical_tags(weights: DataFrame, described: DataFrame, min_share: float = 0.25, min_tags: int = 8) -> DataFrame:
+def with_row_counts(identities: DataFrame, described: DataFrame) -> DataFrame:
+    """A stored table of the identities' ids, each with the ``row_count`` of its whole identity."""
+    row_counts = materialize(described.select("identity_id", "row_count"))
+    return materialize(lookup_join(identities, row_counts, "identity_id"))
+
+
+def typical_tags(weights: DataFrame, min_share: float = 0.25, min_tags: int = 8) -> DataFrame:
     """Per identity that has enough of them, the ``tags`` on at least ``min_share`` of its rows.
 
     There are at most 1 / ``min_share`` times as many as on its average row, so heavy traffic doesn't
-    lengthen the list.
+    lengthen the list. The weights bring their identity's ``row_count``, so other tags go as soon as they are counted.
     """
-    row_counts = materialize(described.select("identity_id", "row_count"))
     return (
-        lookup_join(materialize(weights), row_counts, "identity_id")
-        .where(f"weight >= row_count * {min_share}D")
+        weights.where(f"weight >= row_count * {min_share}D")
         .groupBy("identity_id")
         .agg(F.expr("sort_array(collect_list(kind || ':' || tag)) AS tags"))
         .where(f"size(tags) >= {min_tags}")
@@ -50,15 +56,33 @@ def _groups(tag_sets: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(groups: DataFrame, bands: range, width: int) -> DataFrame:
-    """The pairs of groups that agree in one of these bands. Only the buckets that several share are stored."""
+def _hashed(groups: DataFrame) -> DataFrame:
+    """A stored table of each group's ``hashes``, its ``size``, and ``parity`` words in which each tag flips one bit."""
+    flipped = "if(pmod(shiftright(it, 6), {words}) = {word}, bits ^ shiftleft(1L, int(it & 63)), bits)"
+    parities = (
+        f"aggregate(hashes, 0L, (bits, it) -> {flipped.format(words=_PARITY_WORDS, word=word)}) AS parity{word}"
+        for word in range(_PARITY_WORDS)
+    )
+    hashed = groups.selectExpr("group", "transform(tags, tag -> xxhash64(tag)) AS hashes")
+    return materialize(hashed.selectExpr(*parities, "group", "size(hashes) AS size", "hashes"))
+
+
+def _candidates(hashed: DataFrame, bands: range, width: int, min_jaccard: float) -> DataFrame:
+    """The pairs of groups that agree in one of these bands, except those that can't reach the Jaccard index.
+
+    Two sets differ in at least as many tags as parity bits, which bounds their index from above. Chance meetings
+    grow with the square of the number of sets, and nearly all end at this bound, inside their task.
+    """
 
     @F.arrow_udf("array<bigint>")
     def buckets(hashes: pa.Array) -> pa.Array:
         return min_hash_bands(hashes, bands, width)
 
-    bucket = F.explode_outer(buckets(F.expr("transform(tags, tag -> xxhash64(tag))")))
-    return pairs_sharing(groups.select(bucket.alias("bucket"), "group"), "bucket", "group")
+    bits = " + ".join(f"bit_count(parity{word}_a ^ parity{word}_b)" for word in range(_PARITY_WORDS))
+    apart = f"greatest({bits}, abs(size_a - size_b))"
+    may_reach = f"(size_a + size_b - {apart}) / (size_a + size_b + {apart}) >= {min_jaccard}D"
+    placed = hashed.select(F.explode_outer(buckets("hashes")).alias("bucket"), *hashed.drop("hashes").columns)
+    return pairs_sharing(placed, "bucket", "group", may_reach)
 
 
 def similar_pairs(
@@ -72,11 +96,10 @@ def similar_pairs(
     """
     groups = _groups(tag_sets)
     with_itself = groups.where("size(identities) > 1").selectExpr("group AS group_a", "group AS group_b")
-    candidates, bands = with_itself, range(band_count(band_width, min_jaccard, miss_chance))
-    for first in bands[::_BANDS_PER_WAVE]:
-        found = _candidates(groups, bands[first : first + _BANDS_PER_WAVE], band_width)
-        candidates = materialize(candidates.unionByName(found).distinct())
-    compared = candidates
+    hashed, bands = _hashed(groups), range(band_count(band_width, min_jaccard, miss_chance))
+    waves = (bands[first : first + _BANDS_PER_WAVE] for first in bands[::_BANDS_PER_WAVE])
+    found = (materialize(_candidates(hashed, wave, band_width, min_jaccard)) for wave in waves)
+    compared = candidates = materialize(reduce(DataFrame.unionByName, found, with_itself).distinct())
     for side in "ab":
         details = groups.toDF(*(f"{name}_{side}" for name in groups.columns))
         compared = lookup_join(compared, details, f"group_{side}", keys_like=candidates)

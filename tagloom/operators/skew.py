@@ -14,6 +14,7 @@ from tagloom.sources.scratch import materialize
 # Bounds the broadcast of hot keys. A key beyond these holds less than 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 100
+_SAMPLED_ROWS_PER_BLOCK = 20
 
 # The column in which a summary tells how many rows each of its rows stands for.
 STANDS_FOR = "stands_for"
@@ -136,23 +137,33 @@ def lookup_join(
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def pairs_sharing(rows: DataFrame, key: str, item: str) -> DataFrame:
-    """The distinct pairs of items, ``<item>_a`` before ``<item>_b``, that share a key.
+def pairs_sharing(rows: DataFrame, key: str, item: str, condition: str = "true") -> DataFrame:
+    """The distinct pairs of items, ``<item>_a`` before ``<item>_b``, that share a key and meet the condition.
 
-    The items of a key are cut into blocks and each pair of blocks is a join key of its own, so the
-    work for a crowded key is shared among tasks and no pair is left out.
+    The condition is SQL over further columns of the two rows, as ``<column>_a`` and ``<column>_b``. It is tested
+    where they meet, so a pair that fails it is never shuffled. The items of a crowded key are cut into blocks
+    and each pair of blocks is a join key of its own, so the work is shared among tasks and no pair is left out.
+    The crowds are found in a sample, which only steers rows to tasks.
     """
-    block_size = math.isqrt(rows_per_task(rows.sparkSession))
-    shared = rows.groupBy(key).count().where("count > 1").selectExpr(key, f"ceil(count / {block_size}) AS blocks")
-    placed = materialize(lookup_join(rows, materialize(shared), key))
-
-    def side(own: str, other: str) -> DataFrame:
-        return placed.selectExpr(
-            key,
-            f"{item} AS {item}_{own}",
-            f"pmod(xxhash64({item}), blocks) AS block_{own}",
-            f"explode(sequence(0, blocks - 1)) AS block_{other}",
-        )
-
-    met = side("a", "b").join(side("b", "a").hint("merge"), [key, "block_a", "block_b"])
-    return met.where(f"{item}_a < {item}_b").select(f"{item}_a", f"{item}_b").distinct()
+    spark = rows.sparkSession
+    block_size = math.isqrt(rows_per_task(spark))
+    sampled = min(block_size, _SAMPLED_ROWS_PER_BLOCK)
+    sample = materialize(rows.select(key).where(f"rand(0) < {sampled / block_size}D"))
+    crowds = sample.groupBy(key).agg(F.expr(f"ceil(count(*) / {sampled}) AS _blocks")).where("_blocks > 1")
+    tasks = max(math.ceil(sample.count() / (sampled * block_size)), spark.sparkContext.defaultParallelism)
+    carried = [name for name in rows.columns if name != key]
+    tiles = (
+        lookup_join(rows, materialize(crowds), key, "left")
+        .fillna(1, ["_blocks"])
+        .selectExpr("*", f"pmod(xxhash64({item}), _blocks) AS _own", "explode(sequence(0, _blocks - 1)) AS _other")
+        .withColumn("_tile", F.expr("least(_own, _other) * _blocks + greatest(_own, _other)"))
+        .selectExpr(key, *carried, "int(sign(_own - _other)) AS _side", "_tile")
+        .repartition(tasks, key, "_tile")
+    )
+
+    def side(suffix: str) -> DataFrame:
+        return tiles.selectExpr(key, "_tile", *(f"{name} AS {name}_{suffix}" for name in (*carried, "_side")))
+
+    # Both sides read the same shuffle.
+    met = side("a").join(side("b").hint("merge"), [key, "_tile"]).where("_side_a + _side_b = 0")
+    return met.where(f"{item}_a < {item}_b AND ({condition})").select(f"{item}_a", f"{item}_b").distinct()

@@ -6,7 +6,7 @@ from tagloom.operators.areas import with_area
 from tagloom.operators.false_merges import MAX_PARTNERS, cut_values, guarded_graph, rows_left_out, with_guarded_identity
 from tagloom.operators.identity import describe_identities, describe_typed, id_tuples, resolve_typed
 from tagloom.operators.profiles import count_tags, profile_texts, tag_weights
-from tagloom.operators.similarity import BAND_WIDTH, similar_pairs, typical_tags
+from tagloom.operators.similarity import BAND_WIDTH, similar_pairs, typical_tags, with_row_counts
 from tagloom.plans.job import identities_for, job, side_by_side
 from tagloom.plans.log import set_aside_rows_without_id
 from tagloom.sources.schemas import AREA_LIBRARY, ID_DENYLIST, LOG
@@ -82,5 +82,6 @@ def find_similar_profiles(
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
     tuples = id_tuples(rows)
     resolved = identities_for(spark, tuples, identities)
-    tag_sets = typical_tags(tag_weights(rows, areas, resolved, tuples), describe_identities(tuples, resolved))
+    counted = with_row_counts(resolved, describe_identities(tuples, resolved))
+    tag_sets = typical_tags(tag_weights(rows, areas, counted, tuples, keep=["row_count"]))
     publish(similar_pairs(tag_sets, min_jaccard, band_width=band_width), target)

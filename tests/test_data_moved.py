@@ -9,6 +9,7 @@ import pytest
 from tagloom.operators.history import Decay
 from tagloom.operators.merging import Merge, TextProfiles
 from tagloom.operators.ownership import resolve_ownership
+from tagloom.operators.similarity import BAND_WIDTH, band_count, similar_pairs
 from tagloom.queries.catalog import QUERIES
 from tagloom.settings import BROADCAST_BYTES
 from tagloom.sources.schemas import AREA_LIBRARY, ID_DENYLIST, LOG, TEXT_PROFILES
@@ -61,3 +62,12 @@ def test_tables_are_compressed_with_zstd_unless_the_session_chooses(spark, tmp_p
     with settings(spark, chosen):
         for stored in (materialize(spark.range(3)), publish(spark.range(3), str(tmp_path / "table"))):
             assert {file.split(".")[-2] for file in stored.inputFiles()} == {codec}
+
+
+def test_profiles_that_meet_by_chance_are_not_shuffled_as_pairs(spark):
+    """All 600 sets share half of their tags, so tens of thousands of pairs meet in a band. Two sets share 15 of 20."""
+    tags = "transform(sequence(1, 20), n -> concat(if(n <= 10 OR (id < 2 AND n <= 15), -1, id), ':', n))"
+    sets = spark.range(600).selectExpr("string(id) AS identity_id", f"sort_array({tags}) AS tags")
+    with rows_moved(spark) as moved:
+        assert tuples(similar_pairs(sets)) == [("0", "1", 0.6)]
+    assert moved["shuffled"] < 1.1 * 600 * band_count(BAND_WIDTH, 0.6, 0.005)
