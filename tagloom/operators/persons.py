@@ -15,7 +15,7 @@ from tagloom.functions.text import is_filled
 from tagloom.operators.areas import with_area
 from tagloom.operators.components import connected_components
 from tagloom.operators.false_merges import pair_counts
-from tagloom.operators.skew import lookup_join, spread
+from tagloom.operators.skew import STANDS_FOR, lookup_join, packed_tasks, spread
 from tagloom.sources.scratch import materialize
 
 # SQL for each trait of a log row, and how much agreement in it counts toward a link's score. Values
@@ -29,36 +29,77 @@ TRAIT_WEIGHTS = {
 TOGETHER_WEIGHT = 0.2
 MIN_LINK_SCORE = 0.6
 
+# An id with up to this many trait values takes them along to its links. Those of other ids are looked up one by one.
+CARRIED_VALUES = 64
+_ROWS_PER_PART = 1000
 
-def id_traits(log: DataFrame, library: DataFrame) -> DataFrame:
-    """A stored table of the ``count`` of rows in which each ``id_value`` has each ``value`` of each ``trait``."""
-    stacked = ", ".join(f"{number}, {trait}" for number, trait in enumerate(TRAIT_WEIGHTS))
+
+def id_traits(log: DataFrame, library: DataFrame, row_counts: DataFrame) -> DataFrame:
+    """A stored table of each ``id_value`` with its ``rows``, its ``traits`` and their ``totals`` per trait.
+
+    ``traits`` maps a trait's number, followed by a value, to the count of the id's rows with that value. An id whose
+    ``row_count`` is large has its rows divided among numbered parts, which bounds the maps. Others have no ``part``.
+    """
+    columns = {f"trait{number}": F.expr(trait) for number, trait in enumerate(TRAIT_WEIGHTS)}
+    seen = (
+        with_area(spread(log.withColumn("ids", id_values()), "log_id"), library, log)
+        .withColumns(columns)
+        .select(F.explode_outer("ids").alias("id_value"), *columns)
+        .where("id_value IS NOT NULL")
+    )
+    busy = row_counts.selectExpr("id_value", f"ceil(row_count / {_ROWS_PER_PART}) AS parts").where("parts > 1")
+    parted = lookup_join(seen, busy, "id_value", "left", row_counts.withColumnRenamed("row_count", STANDS_FOR))
+    # The number of the input partition divides even rows that agree in all traits.
+    part = F.pmod(F.xxhash64(*columns, F.spark_partition_id()), "parts")
+    stacked = ", ".join(f"{number}, {column}" for number, column in enumerate(columns))
     return materialize(
-        with_area(spread(log.withColumn("ids", id_values()), "log_id"), library)
-        .selectExpr("ids", f"stack({len(TRAIT_WEIGHTS)}, {stacked}) AS (trait, value)")
+        parted.select("id_value", *columns, part.alias("part"))
+        .repartition(packed_tasks(log), "id_value", "part")
+        .selectExpr("id_value", "part", f"stack({len(columns) + 1}, {stacked}, NULL, 'any') AS (trait, value)")
         .where(is_filled("value"))
-        .withColumn("id_value", F.explode_outer("ids"))
-        .where("id_value IS NOT NULL")
-        .groupBy("id_value", "trait", "value")
+        .groupBy("id_value", "part", "trait", "value")
         .count()
+        .groupBy("id_value", "part")
+        .agg(
+            F.expr("sum(count) FILTER (WHERE trait IS NULL) AS rows"),
+            F.expr("map_from_entries(collect_list(struct(trait || value, count)) FILTER (WHERE trait >= 0)) AS traits"),
+            _per_trait("count").alias("totals"),
+        )
     )
 
 
+def _trait_rows(packed: DataFrame, *keep: str) -> DataFrame:
+    """One row per entry of ``traits``: its ``trait``, ``value`` and ``count``."""
+    entries = packed.selectExpr(*keep, "explode(traits) AS (entry, count)")
+    return entries.selectExpr(*keep, "int(left(entry, 1)) AS trait", "substring(entry, 2) AS value", "count")
+
+
 def _per_trait(term: str) -> Column:
     """An array with the exact sum of a term for each trait; null for a trait without rows."""
     return F.array(*(F.expr(f"double(sum({term}) FILTER (WHERE trait = {n}))") for n in range(len(TRAIT_WEIGHTS))))
 
 
+def _carried_agreements() -> Column:
+    """The ``_agreements`` of a link whose ends both carry their traits; null for any other link."""
+    pairs = "double(entry.value) * coalesce(try_element_at(dst_traits, entry.key), 0)"
+    sums = (
+        f"aggregate(map_entries(src_traits), 0D, (total, entry) -> total + if(entry.key LIKE '{n}%', {pairs}, 0))"
+        for n in range(len(TRAIT_WEIGHTS))
+    )
+    return F.expr(f"if(src_traits IS NULL OR dst_traits IS NULL, NULL, array({', '.join(sums)}))")
+
+
 def _agreements(links: DataFrame, traits: DataFrame) -> DataFrame:
     """Per link and trait, the ``agreeing`` pairs of a row of one end and a row of the other.
 
-    The end with fewer values looks them up at the other, so a placeholder's many values are never multiplied
-    by its many links.
+    The end that carries its ``traits``, or else the one with fewer values, looks them up at the other, so a
+    placeholder's many values are never multiplied by its many links.
     """
     ends = links.selectExpr(
-        "src", "dst", "if(src_values <= dst_values, src, dst) AS id_value", "if(id_value = src, dst, src) AS other"
+        "src", "dst", "traits", "if(src_asks, src, dst) AS id_value", "if(src_asks, dst, src) AS other"
     )
-    asked = materialize(lookup_join(ends, traits, "id_value").drop("id_value"))
+    fetched = lookup_join(ends.where("traits IS NULL"), traits, "id_value").drop("id_value", "traits")
+    asked = _trait_rows(ends, "src", "dst", "other").unionByName(materialize(fetched))
     met = lookup_join(asked, traits.toDF("other", "trait", "value", "other_count"), ["other", "trait", "value"])
     pairs = _per_trait("CAST(count AS DECIMAL(14)) * CAST(other_count AS DECIMAL(14))")
     return met.groupBy("src", "dst").agg(pairs.alias("agreeing"))
@@ -71,16 +112,29 @@ def link_scores(log: DataFrame, library: DataFrame, denylist: DataFrame) -> Data
     that both have, the chance that a row of one agrees with a row of the other. A value and its own
     digest are certain to be one device.
     """
-    pairs, traits = materialize(pair_counts(log)), id_traits(log, library)
+    pairs = materialize(pair_counts(log))
     values = pairs.where("src = dst").selectExpr("src AS id_value", "row_count")
-    allowed = lookup_join(values, denylist.select("id_value"), "id_value", "left_anti")
+    allowed = lookup_join(id_traits(log, library, values), denylist.select("id_value"), "id_value", "left_anti")
+    is_carried = F.expr(f"part IS NULL AND size(traits) <= {CARRIED_VALUES}")
+    varied = allowed.where(~is_carried)
+    counts = _trait_rows(varied, "id_value").groupBy("id_value", "trait", "value")
+    traits = materialize(counts.agg(F.sum("count").alias("count")))
     totals = traits.groupBy("id_value").agg(F.count("*").alias("values"), _per_trait("count").alias("totals"))
-    known = materialize(allowed.join(totals, "id_value", "left"))
+    rows = varied.groupBy("id_value").agg(F.sum("rows").alias("rows"))
+    looked_up = materialize(rows.join(totals, "id_value", "left"))
+    known = allowed.where(is_carried).drop("part").unionByName(looked_up, allowMissingColumns=True)
     links = every_link = pairs.where("src < dst")
     for end in ("src", "dst"):
-        of_end = known.toDF(end, f"{end}_rows", f"{end}_values", f"{end}_totals")
+        of_end = known.toDF(end, *(f"{end}_{name}" for name in known.columns[1:]))
         links = lookup_join(links, of_end, end, keys_like=every_link)
-    links = materialize(links)
+    links = materialize(
+        links.withColumn("agreeing", _carried_agreements())
+        .withColumn("src_asks", F.expr("coalesce(src_values, -1) <= coalesce(dst_values, -1)"))
+        .withColumn("traits", F.expr("if(agreeing IS NULL, coalesce(src_traits, dst_traits), NULL)"))
+        .drop("src_traits", "dst_traits", "src_values", "dst_values")
+    )
+    pending = links.where("agreeing IS NULL").drop("agreeing")
+    answered = pending.join(_agreements(pending, traits), ["src", "dst"], "left")
 
     evidence = [f"{TOGETHER_WEIGHT}D * row_count / (src_rows + dst_rows - row_count)"]
     possible = [f"{TOGETHER_WEIGHT}D"]
@@ -90,7 +144,7 @@ def link_scores(log: DataFrame, library: DataFrame, denylist: DataFrame) -> Data
         possible.append(f"if({compared} IS NULL, 0, {weight}D)")
     is_digest = "lower(dst) IN (md5(src), sha1(src)) OR lower(src) IN (md5(dst), sha1(dst))"
     score = f"if({is_digest}, 1, ({' + '.join(evidence)}) / ({' + '.join(possible)})) AS score"
-    return links.join(_agreements(links, traits), ["src", "dst"], "left").selectExpr("src", "dst", "row_count", score)
+    return links.where("agreeing IS NOT NULL").unionByName(answered).selectExpr("src", "dst", "row_count", score)
 
 
 def split_identities(identities: DataFrame, links: DataFrame, min_score: float = MIN_LINK_SCORE) -> DataFrame:

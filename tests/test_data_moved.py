@@ -9,8 +9,10 @@ import pytest
 from tagloom.operators.history import Decay
 from tagloom.operators.merging import Merge, TextProfiles
 from tagloom.operators.ownership import resolve_ownership
+from tagloom.operators.persons import link_scores
 from tagloom.operators.similarity import BAND_WIDTH, band_count, similar_pairs
 from tagloom.queries.catalog import QUERIES
+from tagloom.queries.inputs import Inputs
 from tagloom.settings import BROADCAST_BYTES
 from tagloom.sources.schemas import AREA_LIBRARY, ID_DENYLIST, LOG, TEXT_PROFILES
 from tagloom.sources.scratch import materialize
@@ -71,3 +73,21 @@ def test_profiles_that_meet_by_chance_are_not_shuffled_as_pairs(spark):
     with rows_moved(spark) as moved:
         assert tuples(similar_pairs(sets)) == [("0", "1", 0.6)]
     assert moved["shuffled"] < 1.1 * 600 * band_count(BAND_WIDTH, 0.6, 0.005)
+
+
+def test_links_are_not_shuffled_once_per_trait_value(spark, shuffled_joins):
+    """Each of 50 devices has 15 links between its six ids, and five rows with an age, city and cell of their own."""
+    kinds = ("imei", "imeimd5", "mac", "macmd5", "idfa", "openudid")
+    traits = [{"age": str(20 + n), "city": f"city{n}", "longitude": float(n), "latitude": 1.0} for n in range(5)]
+    rows = log_rows(*({kind: f"{kind}-{n}" for kind in kinds} | trait for n in range(50) for trait in traits))
+    with rows_moved(spark) as moved:
+        scores = link_scores(frame(spark, LOG, rows), AREA_LIBRARY.empty(spark), ID_DENYLIST.empty(spark))
+        assert tuples(scores, "score") == [(pytest.approx((0.2 + 0.65 / 5) / 0.85),)] * 750
+    assert moved["shuffled"] < 750 * 15
+
+
+def test_carried_and_looked_up_traits_give_the_same_scores(spark, odd_data):
+    data = Inputs(spark, odd_data)
+    with patch.multiple("tagloom.operators.persons", CARRIED_VALUES=4, _ROWS_PER_PART=3):
+        looked_up = link_scores(data.log, data.library, data.denylist)
+    assert_same_rows(looked_up, link_scores(data.log, data.library, data.denylist))
