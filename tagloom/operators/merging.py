@@ -86,7 +86,9 @@ class MergedProfiles:
     def ids(self) -> DataFrame:
         """The profiles' ids. A value has a row for each ``id_type`` that it was seen with, or one without a type."""
         every = self.rows.where("item = 'id'").select("identity_id", "id_type", "id_value", "profile_date")
-        return lookup_join(every, materialize(self.names()), "identity_id", "left_semi")
+        # Identities without tags are few, so their names can be broadcast where those of all others can't.
+        tagged = self.rows.where("item != 'main'").groupBy("identity_id").agg(F.expr("bool_or(item = 'tag') AS tagged"))
+        return lookup_join(every, materialize(tagged.where("NOT tagged").drop("tagged")), "identity_id", "left_anti")
 
     def graph(self, denylist: DataFrame | None = None) -> DataFrame:
         """Each id, standing first, is linked to one id of its profile that isn't denied."""

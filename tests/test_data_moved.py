@@ -7,14 +7,14 @@ from unittest.mock import patch
 import pytest
 
 from tagloom.operators.history import Decay
-from tagloom.operators.merging import Merge, TextProfiles
+from tagloom.operators.merging import Merge, MergedProfiles, TextProfiles
 from tagloom.operators.ownership import resolve_ownership
 from tagloom.operators.persons import link_scores
 from tagloom.operators.similarity import BAND_WIDTH, band_count, similar_pairs
 from tagloom.queries.catalog import QUERIES
 from tagloom.queries.inputs import Inputs
 from tagloom.settings import BROADCAST_BYTES
-from tagloom.sources.schemas import AREA_LIBRARY, ID_DENYLIST, LOG, TEXT_PROFILES
+from tagloom.sources.schemas import AREA_LIBRARY, ID_DENYLIST, LOG, MERGED_PROFILES, TEXT_PROFILES
 from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import publish
 from tests.support import assert_same_rows, frame, log_rows, rows_moved, run_sql, settings, statement_of, tuples
@@ -91,3 +91,12 @@ def test_carried_and_looked_up_traits_give_the_same_scores(spark, odd_data):
     with patch.multiple("tagloom.operators.persons", CARRIED_VALUES=4, _ROWS_PER_PART=3):
         looked_up = link_scores(data.log, data.library, data.denylist)
     assert_same_rows(looked_up, link_scores(data.log, data.library, data.denylist))
+
+
+def test_the_ids_of_saved_profiles_are_not_shuffled_for_each_reader(spark, shuffled_joins):
+    ids = [{"identity_id": digest(n), "item": "id", "id_value": digest(n)} for n in range(200)]
+    tags = [{"identity_id": digest(n), "item": "tag", "tag": "GDF", "weight": 1.0} for n in range(1, 200)]
+    saved = MergedProfiles(materialize(frame(spark, MERGED_PROFILES, ids + tags))).ids
+    with rows_moved(spark) as moved:
+        assert tuples(saved, "id_value") == sorted((digest(n),) for n in range(1, 200))
+    assert moved["shuffled"] == 0
