@@ -110,12 +110,16 @@ def membership_changes(before: DataFrame, after: DataFrame, rules: DataFrame) ->
 def member_ids(members: DataFrame, ids: DataFrame, denylist: DataFrame) -> DataFrame:
     """The device ids of each segment's members, from a stored table, except unknown types and denied values.
 
-    ``ids`` has one row per ``identity_id``, ``id_type`` and ``id_value``.
+    ``ids`` has one row per ``identity_id``, ``id_type`` and ``id_value``. The result is grouped into tasks by type.
+    An id is repeated for its segments only after that last shuffle.
     """
     typed = ids.where(F.col("id_type").isin(*ID_COLUMNS))
     allowed = lookup_join(typed, denylist.select("id_value"), "id_value", "left_anti")
-    exported = lookup_join(allowed, members.select("identity_id", "segment_id"), "identity_id")
-    return exported.select("segment_id", "id_type", "id_value")
+    listed = F.expr("sort_array(collect_list(struct(segment_id))) AS listed")
+    segments = materialize(members.groupBy("identity_id").agg(listed))
+    exported = lookup_join(allowed, segments, "identity_id").select("listed", "id_type", "id_value")
+    # Rebalancing gives rare types one task each and splits common ones among tasks.
+    return exported.hint("rebalance", "id_type").selectExpr("inline(listed)", "id_type", "id_value")
 
 
 def target_requests(requests: DataFrame, ids: DataFrame, members: DataFrame, denylist: DataFrame) -> DataFrame:

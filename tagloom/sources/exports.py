@@ -15,13 +15,13 @@ def export(rows: DataFrame, folder: str, *partition_by: str) -> None:
 
     They are written next to the folder and then take its place, so a stop while writing leaves the last export
     whole. That one isn't deleted but kept in <folder>_replaced. A folder with other files is refused.
+    The rows aren't shuffled: each task writes one file to every subfolder that it has rows for.
     """
     files, name, folder = Files(rows.sparkSession, folder), uuid.uuid4().hex, folder.rstrip("/")
     if files.has_content(folder) and not files.exists(f"{folder}/{_MARK}"):
         raise FileExistsError(f"{folder} holds other files; export to a folder of its own")
     draft = f"{beside(folder, 'drafts')}/{name}"
-    # Rebalancing gives small folders one file each and splits large ones among tasks.
-    rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(draft)
+    rows.write.partitionBy(*partition_by).parquet(draft)
     files.create_text(f"{draft}/{_MARK}", "")
     if files.exists(folder):
         files.move(folder, f"{beside(folder, 'replaced')}/{name}")

@@ -10,10 +10,12 @@ from tagloom.operators.history import Decay
 from tagloom.operators.merging import Merge, MergedProfiles, TextProfiles
 from tagloom.operators.ownership import resolve_ownership
 from tagloom.operators.persons import link_scores
+from tagloom.operators.segments import member_ids
 from tagloom.operators.similarity import BAND_WIDTH, band_count, similar_pairs
 from tagloom.queries.catalog import QUERIES
 from tagloom.queries.inputs import Inputs
 from tagloom.settings import BROADCAST_BYTES
+from tagloom.sources.exports import export
 from tagloom.sources.schemas import AREA_LIBRARY, ID_DENYLIST, LOG, MERGED_PROFILES, TEXT_PROFILES
 from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import publish
@@ -100,3 +102,13 @@ def test_the_ids_of_saved_profiles_are_not_shuffled_for_each_reader(spark, shuff
     with rows_moved(spark) as moved:
         assert tuples(saved, "id_value") == sorted((digest(n),) for n in range(1, 200))
     assert moved["shuffled"] == 0
+
+
+def test_an_exported_id_is_not_shuffled_once_per_segment(spark, tmp_path, shuffled_joins):
+    members = materialize(spark.range(200).selectExpr("id % 20 AS segment_id", "string(id DIV 20) AS identity_id"))
+    ids = spark.range(500).selectExpr("string(id % 10) AS identity_id", "'imei' AS id_type", "string(id) AS id_value")
+    with rows_moved(spark) as moved:
+        export(member_ids(members, ids, ID_DENYLIST.empty(spark)), str(tmp_path / "ids"), "segment_id", "id_type")
+    written = tuples(spark.read.parquet(str(tmp_path / "ids")), "segment_id", "id_value")
+    assert sorted(written) == sorted((segment, str(number)) for segment in range(20) for number in range(500))
+    assert moved["shuffled"] < 2000
