@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from tagloom.settings import table_codec
 from tagloom.sources.files import Files
 from tagloom.sources.tables import beside
 
@@ -21,7 +22,7 @@ def export(rows: DataFrame, folder: str, *partition_by: str) -> None:
     if files.has_content(folder) and not files.exists(f"{folder}/{_MARK}"):
         raise FileExistsError(f"{folder} holds other files; export to a folder of its own")
     draft = f"{beside(folder, 'drafts')}/{name}"
-    rows.write.partitionBy(*partition_by).parquet(draft)
+    rows.write.partitionBy(*partition_by).parquet(draft, compression=table_codec(rows.sparkSession))
     files.create_text(f"{draft}/{_MARK}", "")
     if files.exists(folder):
         files.move(folder, f"{beside(folder, 'replaced')}/{name}")

@@ -5,6 +5,7 @@ from datetime import date
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagloom.operators.history import Decay
 from tagloom.operators.merging import Merge, MergedProfiles, TextProfiles
@@ -112,3 +113,8 @@ def test_an_exported_id_is_not_shuffled_once_per_segment(spark, tmp_path, shuffl
     written = tuples(spark.read.parquet(str(tmp_path / "ids")), "segment_id", "id_value")
     assert sorted(written) == sorted((segment, str(number)) for segment in range(20) for number in range(500))
     assert moved["shuffled"] < 2000
+
+
+def test_exported_digests_take_much_less_room_than_their_text(spark, tmp_path):
+    export(spark.range(5000, numPartitions=1).select(F.sha1(F.col("id").cast("string"))), str(tmp_path / "ids"))
+    assert sum(file.stat().st_size for file in (tmp_path / "ids").glob("*.parquet")) < 0.7 * 5000 * 40
