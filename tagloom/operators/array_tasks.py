@@ -15,34 +15,57 @@ from pyspark import cloudpickle
 # The functions travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Labels leave a task in batches of this many rows, so their texts are never all in memory at once.
+_LABELS_PER_BATCH = 10_000
+
+
+def _ranked(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct texts, the indices that put them in code point order, and each text's position in that order."""
+    encoded = texts.cast(pa.large_string()).dictionary_encode().combine_chunks()
+    order = pc.sort_indices(encoded.dictionary).to_numpy().astype(np.int32)
+    position = np.empty_like(order)
+    position[order] = np.arange(len(order), dtype=np.int32)
+    return encoded.dictionary, order, position[encoded.indices.to_numpy()]
+
 
 def _numbered(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct texts in code point order, and each text's position among them."""
-    encoded = texts.cast(pa.large_string()).combine_chunks().dictionary_encode()
-    order = pc.sort_indices(encoded.dictionary).to_numpy()
-    position = np.empty(len(order), np.int64)
-    position[order] = np.arange(len(order))
-    return encoded.dictionary.take(order).cast(texts.type), position[encoded.indices.to_numpy()]
+    names, order, positions = _ranked(texts)
+    return names.take(order).cast(texts.type), positions.astype(np.int64)
 
 
-def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each ``node`` the smallest node that these rows connect it to, as ``component``."""
-    members = pa.chunked_array([batch["members"] for batch in batches] or [pa.array([], pa.list_(pa.string()))])
-    sizes = pc.list_value_length(members).to_numpy()
-    sizes = sizes[sizes > 0]
-    if not sizes.size:
-        return
-    names, nodes = _numbered(pc.list_flatten(members))
+def _smallest_connected(nodes: np.ndarray, sizes: np.ndarray, node_count: int) -> np.ndarray:
+    """For each node number, the smallest one that rows of these sizes connect it to."""
     left, right = nodes, np.repeat(nodes[np.cumsum(sizes) - sizes], sizes)
-
-    root = np.arange(len(names))
+    root = np.arange(node_count, dtype=nodes.dtype)
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(shortcut := root[root], root):
             root = shortcut
         left, right = root[left], root[right]
-    yield pa.record_batch({"node": names, "component": names.take(root)})
+    return root
+
+
+def _labels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    members = pa.chunked_array([batch["members"] for batch in batches] or [pa.array([], pa.list_(pa.string()))])
+    sizes = pc.list_value_length(members).to_numpy()
+    sizes = sizes[sizes > 0]
+    if not sizes.size:
+        return
+    names, order, nodes = _ranked(pc.list_flatten(members))
+    pa.default_memory_pool().release_unused()
+    places = {"node": order, "component": order[_smallest_connected(nodes, sizes, len(order))]}
+    for start in range(0, len(order), _LABELS_PER_BATCH):
+        rows = slice(start, start + _LABELS_PER_BATCH)
+        yield pa.record_batch({name: names.take(at[rows]).cast(members.type.value_type) for name, at in places.items()})
+
+
+def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each ``node`` the smallest node that these rows connect it to, as ``component``."""
+    yield from _labels(batches)
+    # Spark keeps idle workers, and each would otherwise hold on to the memory of its largest share.
+    pa.default_memory_pool().release_unused()
 
 
 def label_in_shares(batches: Iterable[pa.RecordBatch], share_size: int) -> Iterator[pa.RecordBatch]:

@@ -91,3 +91,14 @@ def test_distances_equal_a_plain_search_when_the_core_is_too_large_for_a_task(sp
     with settings(spark, {ROWS_PER_TASK: "120"}):
         found = nearest_source(graph(spark, rows), listed).collect()
     assert sorted(found) == sorted((node, *nearest) for node, nearest in search(rows, sources).items())
+
+
+def test_the_labels_of_a_share_are_not_all_in_memory_at_once():
+    rows = [[f"{number:040}", f"{number + 1:040}"] for number in range(0, 200_000, 2)]
+    share = pa.record_batch({"members": pa.array(rows)})
+    before, held, labels = pa.total_allocated_bytes(), 0, {}
+    for piece in label_in_shares([share], share_size=1_000_000):
+        held = max(held, pa.total_allocated_bytes() - before)
+        labels.update(zip(piece["node"].to_pylist(), piece["component"].to_pylist()))
+    assert labels == {node: row[0] for row in rows for node in row}
+    assert held < 1.6 * share.nbytes
