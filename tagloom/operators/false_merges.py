@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.device_ids import id_values, untyped_sql
+from tagloom.functions.device_ids import id_values, main_id, untyped_sql
 from tagloom.operators.distances import nearest_source
-from tagloom.operators.identity import describe_identities, id_graph, with_denied
+from tagloom.operators.identity import describe_identities, id_graph, rows_without_id, with_denied
 from tagloom.operators.skew import lookup_join
 from tagloom.sources.scratch import materialize
 
 MAX_PARTNERS = 20
 
+_MAIN_ID_IS_CUT = "NOT array_contains(members, ids[0])"
+
 
 def _count_pairs(log: DataFrame, with_itself: bool) -> DataFrame:
     """The ``row_count`` of each ``src`` <= ``dst`` in two id columns of a row, or ``with_itself`` also in one.
@@ -78,23 +80,41 @@ def guarded_graph(log: DataFrame, cut: DataFrame) -> DataFrame:
     return kept.groupBy("ids").agg(F.expr("sort_array(collect_list(node)) AS members"))
 
 
-def with_guarded_identity(rows: DataFrame, graph: DataFrame, identities: DataFrame, keys_like: DataFrame) -> DataFrame:
-    """The log rows that keep an id in the stored ``guarded_graph``, with the ``identity_id`` of that id.
+def _with_ids(log: DataFrame) -> DataFrame:
+    return log.select("*", id_values(typed=True, distinct=False).alias("ids"), main_id())
+
+
+def _by_cut_main_id(log: DataFrame, tuples: DataFrame, cut: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of the rows, with their typed ``ids``, on whether their main id is cut."""
+    return lookup_join(_with_ids(log), cut.selectExpr("id_value AS main_id"), "main_id", how, _with_ids(tuples))
+
 
-    A row's main id may have been cut, so rows are looked up by the whole list of their ids.
+def with_kept_id(log: DataFrame, tuples: DataFrame, graph: DataFrame, cut: DataFrame) -> DataFrame:
+    """The log rows that keep an id in the stored ``guarded_graph``, with one such id as ``node``.
+
+    That is the main id, unless it was cut. Only those rows are looked up by the whole list of their ids.
     """
+    whole = _by_cut_main_id(log, tuples, cut, "left_anti").where("main_id IS NOT NULL")
+    hit, hit_tuples = (_by_cut_main_id(rows, tuples, cut, "left_semi") for rows in (log, tuples))
+    stand_ins = graph.where(_MAIN_ID_IS_CUT).selectExpr("ids", "members[0] AS node")
+    replaced = lookup_join(hit, stand_ins, "ids", keys_like=hit_tuples)
+    return whole.withColumn("node", F.get("ids", 0)).unionByName(replaced).select(*log.columns, "node")
+
+
+def with_guarded_identity(rows: DataFrame, identities: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Add the ``identity_id`` of their ``node`` to the rows of ``with_kept_id``."""
     nodes = identities.selectExpr("id_type || ':' || id_value AS node", "identity_id")
-    owners = lookup_join(graph.selectExpr("ids", "members[0] AS node"), nodes, "node").drop("node")
-    ids = id_values(typed=True, distinct=False).alias("ids")
-    return lookup_join(rows.select("*", ids), owners, "ids", keys_like=keys_like.select("*", ids))
+    return lookup_join(rows, nodes, "node", keys_like=keys_like)
 
 
-def rows_left_out(log: DataFrame, tuples: DataFrame, graph: DataFrame) -> DataFrame:
+def rows_left_out(log: DataFrame, tuples: DataFrame, graph: DataFrame, cut: DataFrame) -> DataFrame:
     """The log rows that keep no id in the ``guarded_graph`` of their ``id_tuples``, with the ``reason``."""
-    ids = id_values(typed=True, distinct=False).alias("ids")
-    ownerless = materialize(tuples.select(ids).distinct().join(graph, "ids", "left_anti"))
-    rows = lookup_join(log.select("*", ids), ownerless, "ids", "left_semi", keys_like=tuples.select("*", ids))
-    return rows.selectExpr(*log.columns, "if(size(ids) = 0, 'no_id', 'only_cut_ids') AS reason")
+    hit, hit_tuples = (_by_cut_main_id(rows, tuples, cut, "left_semi") for rows in (log, tuples))
+    kept = graph.where(_MAIN_ID_IS_CUT)
+    ownerless = materialize(hit_tuples.select("ids").distinct().join(kept, "ids", "left_anti"))
+    only_cut = lookup_join(hit, ownerless, "ids", "left_semi", keys_like=hit_tuples)
+    without = rows_without_id(log).selectExpr(*log.columns, "'no_id' AS reason")
+    return without.union(only_cut.selectExpr(*log.columns, "'only_cut_ids'"))
 
 
 def size_distribution(log: DataFrame, identities: DataFrame) -> DataFrame:

@@ -3,7 +3,14 @@
 from pyspark.sql import SparkSession
 
 from tagloom.operators.areas import with_area
-from tagloom.operators.false_merges import MAX_PARTNERS, cut_values, guarded_graph, rows_left_out, with_guarded_identity
+from tagloom.operators.false_merges import (
+    MAX_PARTNERS,
+    cut_values,
+    guarded_graph,
+    rows_left_out,
+    with_guarded_identity,
+    with_kept_id,
+)
 from tagloom.operators.identity import describe_identities, describe_typed, id_tuples, resolve_typed
 from tagloom.operators.profiles import count_tags, profile_texts, tag_weights
 from tagloom.operators.similarity import BAND_WIDTH, similar_pairs, typical_tags, with_row_counts
@@ -50,15 +57,17 @@ def publish_guarded_profiles(
     """
     rows, areas = require_table(spark, log, LOG), require_table(spark, library, AREA_LIBRARY)
     denied, tuples = require_table(spark, denylist, ID_DENYLIST), id_tuples(rows)
-    graph = materialize(guarded_graph(tuples, materialize(cut_values(tuples, denied, max_partners))))
+    cut = materialize(cut_values(tuples, denied, max_partners))
+    graph = materialize(guarded_graph(tuples, cut))
 
     def profile() -> None:
         identities = resolve_typed(graph)
-        owned = with_guarded_identity(with_area(rows, areas, tuples), graph, identities, keys_like=tuples)
+        kept, kept_tuples = (with_kept_id(records, tuples, graph, cut) for records in (rows, tuples))
+        owned = with_guarded_identity(with_area(kept, areas, tuples), identities, keys_like=kept_tuples)
         publish(profile_texts(count_tags(owned, ["identity_id"]), describe_typed(identities)), target)
 
     def set_aside() -> dict:
-        rejected = publish(rows_left_out(rows, tuples, graph), beside(target, "rejected"))
+        rejected = publish(rows_left_out(rows, tuples, graph, cut), beside(target, "rejected"))
         counts = dict(rejected.groupBy("reason").count().collect())
         return {"rows_without_id": counts.get("no_id", 0), "rows_with_only_cut_ids": counts.get("only_cut_ids", 0)}
 

@@ -7,7 +7,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from tagloom.operators.false_merges import guarded_graph, with_kept_id
 from tagloom.operators.history import Decay
+from tagloom.operators.identity import id_tuples
 from tagloom.operators.merging import Merge, MergedProfiles, TextProfiles
 from tagloom.operators.ownership import resolve_ownership
 from tagloom.operators.persons import link_scores
@@ -118,3 +120,14 @@ def test_an_exported_id_is_not_shuffled_once_per_segment(spark, tmp_path, shuffl
 def test_exported_digests_take_much_less_room_than_their_text(spark, tmp_path):
     export(spark.range(5000, numPartitions=1).select(F.sha1(F.col("id").cast("string"))), str(tmp_path / "ids"))
     assert sum(file.stat().st_size for file in (tmp_path / "ids").glob("*.parquet")) < 0.7 * 5000 * 40
+
+
+def test_only_rows_whose_main_id_is_cut_are_shuffled_with_all_their_ids(spark, shuffled_joins):
+    ids = [{"imei": "shared" if n < 50 else digest(n), "mac": digest(-n)} for n in range(1000)]
+    log = frame(spark, LOG, log_rows(*ids, {"imei": "shared"}, {}))
+    summary, cut = id_tuples(log), materialize(frame(spark, ID_DENYLIST, [{"id_value": "shared"}]))
+    kept = with_kept_id(log, summary, materialize(guarded_graph(summary, cut)), cut)
+    with rows_moved(spark) as moved:
+        nodes = tuples(kept, "node")
+    assert nodes == sorted((f"mac:{digest(-n)}" if n < 50 else f"imei:{digest(n)}",) for n in range(1000))
+    assert moved["shuffled"] < 200
