@@ -4,20 +4,24 @@ One head attends over a window of token embeddings, with a learned bias for each
 combines a position with what it attended to, and gives a logit for each class of next token. Embeddings and
 queries pass through tanh, which bounds the attention scores and so spares the softmax its search for a maximum.
 
-Arrays have one matrix per window, a size at which BLAS skips its packing. Logits are to base 2, whose powers
-numpy computes twice as fast as those of e.
+The layers are so small that moving their arrays costs more than the arithmetic. So windows pass through in blocks
+that fit the processor's cache, and each input's embedding and query are computed once and looked up. Logits are to
+base 2.
 """
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
 # No logit's power may leave the range of single precision.
 _LARGEST_LOGIT = 60
+_CACHE_LINE_BYTES = 64
+_WINDOWS_PER_BLOCK = 24
 
 
 class Weights(NamedTuple):
@@ -29,35 +33,6 @@ class Weights(NamedTuple):
     output: np.ndarray
 
 
-class Activations(NamedTuple):
-    """What a forward pass computed. ``keys`` is ``embedded`` transposed, and ``boosts`` are 2 to the logits."""
-
-    embedded: np.ndarray
-    keys: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    attention_total: np.ndarray
-    context: np.ndarray
-    hidden: np.ndarray
-    boosts: np.ndarray
-
-
-def row_totals(rows: np.ndarray) -> np.ndarray:
-    """The sums along the last axis, which is kept. For short rows, a product is several times faster than ``sum``."""
-    return (rows.reshape(-1, rows.shape[-1]) @ np.ones(rows.shape[-1], rows.dtype)).reshape(*rows.shape[:-1], 1)
-
-
-def _through_tanh(derivative: np.ndarray, output: np.ndarray) -> np.ndarray:
-    slope = np.square(output)
-    return np.multiply(derivative, np.subtract(1, slope, out=slope), out=derivative)
-
-
-def _by_weights(inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
-    """The derivative by a layer's weights, summed over all positions, a few windows at a time."""
-    groups = len(inputs) // math.gcd(len(inputs), 4)
-    return (inputs.reshape(groups, -1, inputs.shape[2]).mT @ d_outputs.reshape(groups, -1, d_outputs.shape[2])).sum(0)
-
-
 @dataclass(frozen=True)
 class Network:
     """The network's sizes. Its parameters are a flat vector, which makes them easy to update and to average."""
@@ -94,51 +69,184 @@ class Network:
         self.weights(parameters).distance[:] = -np.log1p(np.arange(self.window))
         return parameters
 
-    @cached_property
-    def _distances(self) -> np.ndarray:
-        """For each position of a window, how far back each other position lies; negative for later ones."""
-        return np.subtract.outer(np.arange(self.window), np.arange(self.window))
-
-    def forward(self, weights: Weights, windows: np.ndarray, first: int = 0) -> Activations:
-        """Run a batch of windows of input numbers, from position ``first`` on. No position sees those after it."""
-        embedded = weights.embeddings.take(windows, axis=0)
-        keys = np.ascontiguousarray(np.tanh(embedded, out=embedded).mT)
-        queries = embedded[:, first:] @ weights.query
-        scores = np.tanh(queries, out=queries) @ keys
-        attention = np.exp2(scores, out=scores)
-        attention *= (np.exp2(weights.distance)[self._distances] * (self._distances >= 0))[first:]
-        total = row_totals(attention)
-        context = attention @ embedded
-        context /= total
-        hidden = embedded[:, first:] @ weights.own
-        hidden += context @ weights.value
-        logits = np.tanh(hidden, out=hidden) @ weights.output
-        if np.abs(weights.output).sum(axis=0).max() > _LARGEST_LOGIT:
-            logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
-        return Activations(embedded, keys, queries, attention, total, context, hidden, np.exp2(logits, out=logits))
-
-    def gradient(self, weights: Weights, windows: np.ndarray, seen: Activations, d_logits: np.ndarray) -> np.ndarray:
-        """The loss's derivative by the parameter vector, given its derivative by the logits of all positions."""
-        d_hidden = _through_tanh(d_logits @ weights.output.T.copy(), seen.hidden)
-        d_attended = d_hidden @ weights.value.T.copy()
-        d_attended /= seen.attention_total
-        d_embedded = seen.attention.mT @ d_attended
-        d_attended *= math.log(2)
-        d_scores = d_attended @ seen.keys
-        d_scores -= row_totals(d_attended * seen.context)
-        d_scores *= seen.attention
-        d_queries = _through_tanh(d_scores @ seen.embedded, seen.queries)
-        d_embedded += d_scores.mT @ seen.queries
-        d_embedded += d_queries @ weights.query.T.copy()
-        d_embedded += d_hidden @ weights.own.T.copy()
-
-        gradient = np.zeros(sum(part.size for part in weights), d_logits.dtype)
-        parts = self.weights(gradient)
-        cells = self._layout.embeddings.take(windows, axis=0)
-        np.add.at(gradient, cells.ravel(), _through_tanh(d_embedded, seen.embedded).ravel())
-        parts.distance[:] = np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel())
-        parts.query[:] = _by_weights(seen.embedded, d_queries)
-        parts.own[:] = _by_weights(seen.embedded, d_hidden)
-        parts.value[:] = _by_weights(seen.context, d_hidden)
-        parts.output[:] = _by_weights(seen.hidden, d_logits)
-        return gradient
+
+def _aligned(dtype: np.dtype, *shape: int) -> np.ndarray:
+    """An unfilled array that begins with a cache line, so that no vector instruction straddles two of them."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.empty(size + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
+
+
+def _blocks(windows: np.ndarray, dtype: type | np.dtype = np.intp) -> np.ndarray:
+    """A row for each block of windows. The last is filled up with zeros."""
+    blocks = np.zeros((-(-len(windows) // _WINDOWS_PER_BLOCK), _WINDOWS_PER_BLOCK * windows.shape[1]), dtype)
+    blocks.reshape(-1, windows.shape[1])[: len(windows)] = windows
+    return blocks
+
+
+def _fastest_power() -> tuple[np.ufunc, float]:
+    """An exponential function, and the factor that makes it give powers of 2. Often only ``exp`` is vectorized."""
+    target = opt_func_info("^exp2$").get("exp2", {}).get("ff", {}).get("current", "baseline")
+    return (np.exp, math.log(2)) if target.startswith("baseline") else (np.exp2, 1.0)
+
+
+class _Rows:
+    """A block's array with a row per position, seen as one matrix of ``all`` rows or as a matrix ``by_window``."""
+
+    def __init__(self, dtype: np.dtype, positions: int, width: int, reusing: "_Rows | None" = None):
+        shape = _WINDOWS_PER_BLOCK, positions, width
+        self.by_window = reusing.by_window if reusing and reusing.by_window.shape == shape else _aligned(dtype, *shape)
+        self.all, self.transposed = self.by_window.reshape(-1, width), self.by_window.mT
+        self._ones, self._two_ones = np.ones(width, dtype), np.ones((2, width), dtype)
+
+    def look_up(self, table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        # Only with a mode other than the default does ``take`` write straight to its output.
+        return table.take(numbers, 0, self.all, "clip")
+
+    def totals(self, out: np.ndarray) -> np.ndarray:
+        """Each row's sum. For short rows, a product is several times faster than ``sum``."""
+        return self.all.dot(self._ones, out)
+
+    def fill(self, pairs: np.ndarray) -> np.ndarray:
+        """Repeat the sum of a pair along each row. Unlike broadcasting or a single column, two go to BLAS."""
+        return np.matmul(pairs, self._two_ones, self.all)
+
+
+class Layers:
+    """A network at work on one block of windows after another, from position ``first`` of each window on.
+
+    All blocks use the same arrays, and no position sees those after it. ``class_chances`` has each class's chance
+    after each token, which the network's boosts, 2 to its logits, multiply.
+    """
+
+    def __init__(self, network: Network, class_chances: np.ndarray, dtype: np.dtype, first: int = 0):
+        self._network, self._first, self._class_chances = network, first, class_chances.astype(dtype, copy=False)
+        self._power, self._to_exponent = _fastest_power()
+        window, width, hidden, classes = network.window, network.width, network.hidden, network.classes
+        array, rows = partial(_aligned, dtype), partial(_Rows, dtype, window - first)
+        # For each position of a window, how far back each other position lies; negative for later ones.
+        distances = np.subtract.outer(np.arange(first, window), np.arange(window))
+        self._distances, self._is_seen = distances.clip(0), distances >= 0
+
+        self._embedding_of, self._query_of = array(2, network.inputs, width)
+        self._own, self._value, self._output = *array(2, width, hidden), array(hidden, classes)
+        self._embedded, self._keys = _Rows(dtype, window, width), array(_WINDOWS_PER_BLOCK, width, window)
+        self._queries, self._context, self._scale = rows(width), rows(width), rows(width)
+        self._biases, self._attention = rows(window), rows(window)
+        self._hidden, self._boosts, self._chances = rows(hidden), rows(classes), rows(classes)
+        self._from_context = rows(hidden, self._boosts)
+        # A number for each position, and the same numbers paired with zeros.
+        self._pairs = np.zeros((2, len(self._hidden.all)), dtype).T
+        self._numbers = self._pairs[:, 0]
+
+    def load(self, parameters: np.ndarray) -> None:
+        """Work with these parameters from now on."""
+        weights = self._weights = self._network.weights(parameters)
+        np.tanh(weights.embeddings, self._embedding_of)
+        np.tanh(np.matmul(self._embedding_of, weights.query, self._query_of), self._query_of)
+        self._query_of *= self._to_exponent
+        self._biases.by_window[:] = np.exp2(weights.distance).take(self._distances) * self._is_seen
+        self._own[:], self._value[:], self._output[:] = weights.own, weights.value, weights.output * self._to_exponent
+        self._may_overflow = np.abs(weights.output).sum(axis=0).max() > _LARGEST_LOGIT
+
+    def lifts(self, inputs: np.ndarray, previous: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The factor by which the network changes the chance of the given class at the positions of some windows."""
+        asked = np.s_[:, self._first :]
+        asking, before, cells = _blocks(inputs[asked]), _blocks(previous[asked]), self._cells(classes[asked])
+        own, totals = np.empty((2, *cells.shape), self._numbers.dtype)
+        for block, seen in enumerate(_blocks(inputs)):
+            self._forward(seen, asking[block]).take(cells[block], None, own[block], "clip")
+            self._weigh_classes(before[block], totals[block])
+        return (own / totals).reshape(-1, self._network.window - self._first)[: len(inputs)]
+
+    def _cells(self, classes: np.ndarray) -> np.ndarray:
+        """Where each position's class lies among the flattened boosts of its block."""
+        return _blocks(classes) + np.arange(0, self._boosts.all.size, self._network.classes)
+
+    def _forward(self, inputs: np.ndarray, asking: np.ndarray) -> np.ndarray:
+        embedded, attention, context, hidden = self._embedded, self._attention, self._context, self._hidden
+        embedded.look_up(self._embedding_of, inputs)
+        self._keys[:] = embedded.transposed
+        self._queries.look_up(self._query_of, asking)
+        np.matmul(self._queries.by_window, self._keys, attention.by_window)
+        self._power(attention.all, attention.all)
+        attention.all *= self._biases.all
+        np.matmul(attention.by_window, embedded.by_window, context.by_window)
+        np.reciprocal(attention.totals(self._numbers), self._numbers)
+        context.all *= self._scale.fill(self._pairs)
+        np.matmul(embedded.by_window[:, self._first :], self._own, hidden.by_window)
+        hidden.all += np.matmul(context.all, self._value, self._from_context.all)
+        logits = np.matmul(np.tanh(hidden.all, hidden.all), self._output, self._boosts.all)
+        if self._may_overflow:
+            logits.clip(-_LARGEST_LOGIT * self._to_exponent, _LARGEST_LOGIT * self._to_exponent, out=logits)
+        return self._power(logits, logits)
+
+    def _weigh_classes(self, previous: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Turn the boosts, in place, into each class's part of the softmax's denominator, and return that."""
+        self._boosts.all *= self._chances.look_up(self._class_chances, previous)
+        return self._boosts.totals(out)
+
+
+class LearningLayers(Layers):
+    """Layers that also go back through each block, overwriting what is no longer needed."""
+
+    def __init__(self, network: Network, class_chances: np.ndarray, dtype: np.dtype):
+        super().__init__(network, class_chances, dtype)
+        rows = partial(_Rows, dtype, network.window)
+        self._d_attended, self._d_embedded = rows(network.width), rows(network.width)
+        self._d_hidden = rows(network.hidden, self._chances)
+        self._d_scores, self._d_totals = rows(network.window, self._chances), rows(network.window, self._hidden)
+        # Scattered additions go one number at a time, and a complex number carries two.
+        self._cell_type = dtype if network.width % 2 else np.result_type(dtype, np.complex64)
+        self._cells_of = np.arange(self._embedding_of.view(self._cell_type).size).reshape(network.inputs, -1)
+
+    def gradient(
+        self, inputs: np.ndarray, previous: np.ndarray, classes: np.ndarray, predicted: np.ndarray
+    ) -> np.ndarray:
+        """The derivative, by the parameter vector, of the bits that the classes cost at the predicted positions."""
+        weights, dtype, numbers = self._weights, self._numbers.dtype, self._numbers
+        dense = weights.query / self._to_exponent, weights.own, weights.value, weights.output
+        query, own, value, output = (matrix.T.copy() for matrix in dense)
+        blocks = _blocks(inputs), _blocks(previous), self._cells(classes), _blocks(predicted, dtype)
+        d_embeddings, d_dense = np.zeros_like(weights.embeddings), []
+        totals, values = (rows.view(self._cell_type).ravel() for rows in (d_embeddings, self._d_embedded.all))
+        for seen, before, cells, counts in zip(*blocks):
+            d_logits = self._forward(seen, seen)
+            np.divide(counts, self._weigh_classes(before, numbers), numbers)
+            d_logits *= self._chances.fill(self._pairs)
+            np.subtract.at(d_logits.ravel(), cells, counts)
+            d_dense.append(self._back_through_hidden(own, value, output) + self._back_through_attention(query))
+            np.add.at(totals, self._cells_of.take(seen, 0).ravel(), values)
+        d_embeddings *= 1 - np.square(self._embedding_of)
+        d_own, d_value, d_output, d_query, d_biases = (np.sum(parts, axis=0) for parts in zip(*d_dense))
+        d_distance = np.bincount(self._distances.ravel(), d_biases) * self._to_exponent
+        parts = Weights(d_embeddings, d_query / self._to_exponent, d_distance, d_own, d_value, d_output)
+        return np.concatenate(parts, axis=None, dtype=dtype)
+
+    def _back_through_hidden(self, own: np.ndarray, value: np.ndarray, output: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The derivatives by these weights, given transposed. Those by the layer's inputs stay in its arrays."""
+        hidden, d_logits = self._hidden.all, self._boosts.all
+        d_output = hidden.T @ d_logits
+        d_hidden = np.matmul(d_logits, output, self._d_hidden.all)
+        d_hidden *= np.subtract(1, np.square(hidden, hidden), hidden)
+        np.matmul(d_hidden, own, self._d_embedded.all)
+        np.matmul(d_hidden, value, self._d_attended.all)
+        return self._embedded.all.T @ d_hidden, self._context.all.T @ d_hidden, d_output
+
+    def _back_through_attention(self, query: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The same for the query weights and the scores, whose units are those of ``_power``."""
+        embedded, queries, attention, part = self._embedded, self._queries, self._attention, self._context
+        d_attended, d_embedded, d_scores = self._d_attended, self._d_embedded, self._d_scores
+        d_attended.all *= self._scale.all
+        d_embedded.by_window += np.matmul(attention.transposed, d_attended.by_window, self._scale.by_window)
+        d_attended.all *= math.log(2) / self._to_exponent
+        part.all *= d_attended.all
+        part.totals(self._numbers)
+        np.matmul(d_attended.by_window, self._keys, d_scores.by_window)
+        d_scores.all -= self._d_totals.fill(self._pairs)
+        d_scores.all *= attention.all
+        d_embedded.by_window += np.matmul(d_scores.transposed, queries.by_window, part.by_window)
+        np.matmul(d_scores.by_window, embedded.by_window, part.by_window)
+        part.all *= np.subtract(self._to_exponent**2, np.square(queries.all, queries.all), queries.all)
+        d_embedded.all += np.matmul(part.all, query, queries.all)
+        return embedded.all.T @ part.all, np.add.reduce(d_scores.by_window).ravel()

@@ -16,11 +16,12 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.arrays import combined_counts, from_binary, offsets_of, owners, ranges, row_sums
-from tagloom.llm.attention import Network, row_totals
+from tagloom.llm.attention import Layers, LearningLayers, Network
 from tagloom.llm.subwords import END_ID, ID_TYPE, ONLY_END, SHARE_ENDS
 from tagloom.llm.sums import sum_over
 from tagloom.llm.texts import CHUNK_BYTES, chunked_udf, chunks
@@ -31,6 +32,7 @@ from tagloom.sources.scratch import materialize
 
 # Early steps are small, so that little text gives many of them. Later ones take up to three such batches at once.
 _WINDOWS_PER_STEP, _STEPS_PER_GROWTH, _MOST_GROWTH = 96, 100, 3
+_SCORED_AT_ONCE = 960
 
 
 def context_windows(offsets: np.ndarray, window: int, overlap: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,15 +50,19 @@ def context_windows(offsets: np.ndarray, window: int, overlap: int) -> tuple[np.
     return np.minimum(positions, offsets[-1] - 1, out=positions), predicted
 
 
-def _batches(windows: np.ndarray, growth: int) -> Iterator[np.ndarray]:
-    size = growth * _WINDOWS_PER_STEP
+def _batches(windows: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (windows[first : first + size] for first in range(0, len(windows), size))
 
 
+def _windows_from(values: np.ndarray, window: int) -> np.ndarray:
+    """A view of the window that begins at each position."""
+    return sliding_window_view(np.concatenate([values, np.zeros(window, values.dtype)]), window)
+
+
 def _token_pairs(ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's predecessor, the tokens, and the texts' offsets. Every text ends alike, so rolling is right."""
     tokens, offsets = from_binary(ids, ID_TYPE)
-    return np.roll(tokens, 1).astype(np.int64), tokens.astype(np.int64), offsets
+    return np.roll(tokens, 1), tokens, offsets
 
 
 @dataclass(frozen=True)
@@ -84,49 +90,52 @@ class LanguageModel:
         scored = chunked_udf(partial(shipped.score, overlap=overlap), "double", CHUNK_BYTES // 4)
         return scored(F.coalesce(ids, F.lit(ONLY_END)))
 
-    def _class_weights(self, boosts: np.ndarray, previous: np.ndarray) -> np.ndarray:
-        """Turn the network's boosts, in place, into each class's part of the softmax's denominator."""
-        return np.multiply(boosts, self.prior.class_chances.take(previous, axis=0), out=boosts)
-
-    def _cells_of(self, tokens: np.ndarray) -> np.ndarray:
-        """Where each token's class lies among the flattened outputs of a batch."""
-        return np.arange(0, tokens.size * self.network.classes, self.network.classes) + self.prior.class_of.take(tokens)
+    def _for_layers(self, previous: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The inputs, previous tokens and next classes of some windows."""
+        previous = previous.astype(np.intp)
+        return self._input_of.take(previous), previous, self.prior.class_of.take(tokens)
 
     def score(self, ids: pa.Array, overlap: int) -> pa.Array:
         previous, tokens, offsets = _token_pairs(ids)
         positions, predicted = context_windows(offsets, self.network.window, overlap)
-        weights, lifts = self.network.weights(self.parameters), np.empty(positions.shape, np.float32)
+        before, wanted = (_windows_from(values, self.network.window) for values in (previous, tokens))
+        lifts = np.empty(positions.shape, np.float32)
         for first, windows in ((0, predicted[:, 0]), (overlap, ~predicted[:, 0])):
-            for batch in _batches(np.flatnonzero(windows), _MOST_GROWTH):
-                before, wanted = previous.take(positions[batch]), tokens.take(positions[batch, first:])
-                boosts = self.network.forward(weights, self._input_of.take(before), first).boosts
-                own = boosts.take(self._cells_of(wanted.ravel())).reshape(wanted.shape)
-                lifts[batch, first:] = own / row_totals(self._class_weights(boosts, before[:, first:]))[..., 0]
-        return pa.array(row_sums(np.log10(self.prior.chance(previous, tokens)) + np.log10(lifts[predicted]), offsets))
+            layers = Layers(self.network, self.prior.class_chances, self.parameters.dtype, first)
+            layers.load(self.parameters)
+            for batch in _batches(np.flatnonzero(windows), _SCORED_AT_ONCE):
+                at = positions[batch, 0]
+                lifts[batch, first:] = layers.lifts(*self._for_layers(before[at], wanted[at]))
+        chances = self.prior.chance(previous.astype(np.int64), tokens.astype(np.int64))
+        return pa.array(row_sums(np.log10(chances) + np.log10(lifts[predicted]), offsets))
 
     def loss_gradient(
-        self, parameters: np.ndarray, previous: np.ndarray, tokens: np.ndarray, predicted: np.ndarray
+        self,
+        parameters: np.ndarray,
+        previous: np.ndarray,
+        tokens: np.ndarray,
+        predicted: np.ndarray,
+        layers: LearningLayers | None = None,
     ) -> np.ndarray:
-        """The derivative of the bits that the predicted tokens of some windows cost."""
-        weights, inputs = self.network.weights(parameters), self._input_of.take(previous)
-        seen = self.network.forward(weights, inputs)
-        d_logits = self._class_weights(seen.boosts, previous)
-        d_logits *= predicted[..., None] / row_totals(d_logits)
-        d_logits.ravel()[self._cells_of(tokens.ravel())] -= predicted.ravel()
-        return self.network.gradient(weights, inputs, seen, d_logits)
+        """The derivative of the bits that the predicted tokens of some windows cost. Calls can share ``layers``."""
+        layers = layers or LearningLayers(self.network, self.prior.class_chances, parameters.dtype)
+        layers.load(parameters)
+        return layers.gradient(*self._for_layers(previous, tokens), predicted)
 
     def improved_copy(self, batches: Iterator[pa.RecordBatch], learning_rate: float) -> Iterator[pa.RecordBatch]:
         """One pass of RMSProp over a task's texts, in shuffled windows."""
         parameters, squares = self.parameters.copy(), np.zeros_like(self.parameters)
         shuffle, steps, n_tokens = np.random.default_rng(0).permutation, 0, 0
+        layers = LearningLayers(self.network, self.prior.class_chances, parameters.dtype)
         for ids in chunks(batch["ids"] for batch in batches):
             previous, tokens, offsets = _token_pairs(ids)
             positions, predicted = context_windows(offsets, self.network.window, 0)
+            before, wanted = (_windows_from(values, self.network.window) for values in (previous, tokens))
             n_tokens += len(tokens)
             growth = min(1 + int(self.steps + steps) // _STEPS_PER_GROWTH, _MOST_GROWTH)
-            for chosen in _batches(shuffle(len(positions)), growth):
-                at, steps = positions[chosen], steps + growth
-                gradient = self.loss_gradient(parameters, previous[at], tokens[at], predicted[chosen])
+            for chosen in _batches(shuffle(len(positions)), growth * _WINDOWS_PER_STEP):
+                at, steps = positions[chosen, 0], steps + growth
+                gradient = self.loss_gradient(parameters, before[at], wanted[at], predicted[chosen], layers)
                 squares += growth * max(1 / steps, 0.02) * (np.square(gradient) / growth + 1e-2 - squares)
                 gradient *= learning_rate / math.sqrt(1 + (self.steps + steps) / 50)
                 parameters -= gradient / np.sqrt(squares)
@@ -197,7 +206,7 @@ def train_language_model(
 def _pairs_not_held(batches: Iterator[pa.RecordBatch], prior: TokenPrior) -> Iterator[pa.RecordBatch]:
     for texts in chunks(batches):
         previous, tokens, offsets = _token_pairs(texts["ids"])
-        pairs = previous << 16 | tokens
+        pairs = previous.astype(np.int64) << 16 | tokens
         at = np.flatnonzero(~prior.holds(pairs))
         yield pa.record_batch({"row": texts["row"].take(owners(offsets)[at]), "pair": pairs[at]})
 

@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +89,38 @@ def test_the_gradient_matches_finite_differences(random_model):
         assert gradient @ direction == pytest.approx(change, rel=1e-4)
 
 
+def test_the_activations_of_a_batch_are_not_all_in_memory_at_once():
+    rng, network = np.random.default_rng(0), Network()
+    previous, tokens = rng.integers(100, size=(2, 2000, network.window))
+    counts = np.bincount(previous.ravel(), minlength=END_ID + 1)
+    prior = TokenPrior(counts, *np.unique(previous << 16 | tokens, return_counts=True), network.classes)
+    model = LanguageModel(prior, network, rng.normal(0, 0.3, len(network.initial_parameters())).astype(np.float32))
+    batch = previous, tokens, rng.random(tokens.shape) < 0.9
+    tracemalloc.start()
+    try:
+        gradient, (_, peak) = model.loss_gradient(model.parameters, *batch), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    parts = zip(*(np.split(column, 100) for column in batch))
+    added = sum(model.loss_gradient(model.parameters, *part) for part in parts)
+    assert np.linalg.norm(gradient - added) < 1e-5 * np.linalg.norm(added)
+    assert peak < tokens.size * network.hidden * gradient.itemsize
+
+
+@pytest.mark.parametrize("scale", [1, 30])
+def test_powers_of_two_and_of_e_give_the_same_results(random_model, scale):
+    model = replace(random_model, parameters=random_model.parameters.copy())
+    model.network.weights(model.parameters).output[:] *= scale
+    previous, tokens = np.random.default_rng(2).integers(20, size=(2, 50, model.network.window))
+
+    def results(power: np.ufunc, factor: float) -> list[float]:
+        with patch("tagloom.llm.attention._fastest_power", return_value=(power, factor)):
+            scores = model.score(packed(*tokens.tolist()), overlap=2).to_pylist()
+            return [*scores, *model.loss_gradient(model.parameters, previous, tokens, tokens > 1)]
+
+    assert results(np.exp, math.log(2)) == pytest.approx(results(np.exp2, 1.0))
+
+
 def test_training_learns_a_dependency_that_pairs_cannot_show(spark):
     def text(key: int, echo: int) -> list[int]:
         return [key, *rng.choices(range(10, 13), k=rng.randint(2, 5)), 20, 30 + echo]
