@@ -10,6 +10,7 @@ base 2.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate, pairwise
@@ -21,7 +22,7 @@ from numpy.lib.introspect import opt_func_info
 # No logit's power may leave the range of single precision.
 _LARGEST_LOGIT = 60
 _CACHE_LINE_BYTES = 64
-_WINDOWS_PER_BLOCK = 24
+_WINDOWS_PER_BLOCK, _WINDOWS_PER_GROUP = 24, 4
 
 
 class Weights(NamedTuple):
@@ -90,6 +91,22 @@ def _fastest_power() -> tuple[np.ufunc, float]:
     return (np.exp, math.log(2)) if target.startswith("baseline") else (np.exp2, 1.0)
 
 
+def _tanh_slope(output: np.ndarray, scale: float = 1) -> np.ndarray:
+    """Overwrite ``scale`` times tanh with the square of ``scale`` times its slope."""
+    return np.subtract(scale**2, np.square(output, output), output)
+
+
+def _by_weights(inputs: np.ndarray, d_outputs: np.ndarray, out: np.ndarray) -> None:
+    """The derivative by a layer's weights, for as many equal groups of positions as ``out`` has matrices."""
+    np.matmul(inputs.reshape(len(out), -1, out.shape[1]).mT, d_outputs.reshape(len(out), -1, out.shape[2]), out)
+
+
+def _add_in_turn(total: np.ndarray, rows: np.ndarray) -> None:
+    """Add rows one by one, so that rounding doesn't depend on where blocks end. The first row is overwritten."""
+    rows[0] += total
+    np.add.reduce(rows, out=total)
+
+
 class _Rows:
     """A block's array with a row per position, seen as one matrix of ``all`` rows or as a matrix ``by_window``."""
 
@@ -131,7 +148,7 @@ class Layers:
         self._embedding_of, self._query_of = array(2, network.inputs, width)
         self._own, self._value, self._output = *array(2, width, hidden), array(hidden, classes)
         self._embedded, self._keys = _Rows(dtype, window, width), array(_WINDOWS_PER_BLOCK, width, window)
-        self._queries, self._context, self._scale = rows(width), rows(width), rows(width)
+        self._queries, self._context, self._totals = rows(width), rows(width), rows(width)
         self._biases, self._attention = rows(window), rows(window)
         self._hidden, self._boosts, self._chances = rows(hidden), rows(classes), rows(classes)
         self._from_context = rows(hidden, self._boosts)
@@ -172,8 +189,8 @@ class Layers:
         self._power(attention.all, attention.all)
         attention.all *= self._biases.all
         np.matmul(attention.by_window, embedded.by_window, context.by_window)
-        np.reciprocal(attention.totals(self._numbers), self._numbers)
-        context.all *= self._scale.fill(self._pairs)
+        attention.totals(self._numbers)
+        context.all /= self._totals.fill(self._pairs)
         np.matmul(embedded.by_window[:, self._first :], self._own, hidden.by_window)
         hidden.all += np.matmul(context.all, self._value, self._from_context.all)
         logits = np.matmul(np.tanh(hidden.all, hidden.all), self._output, self._boosts.all)
@@ -193,7 +210,8 @@ class LearningLayers(Layers):
     def __init__(self, network: Network, class_chances: np.ndarray, dtype: np.dtype):
         super().__init__(network, class_chances, dtype)
         rows = partial(_Rows, dtype, network.window)
-        self._d_attended, self._d_embedded = rows(network.width), rows(network.width)
+        self._d_attended, self._d_own = rows(network.width), rows(network.width)
+        self._d_embedded = rows(network.width, self._totals)
         self._d_hidden = rows(network.hidden, self._chances)
         self._d_scores, self._d_totals = rows(network.window, self._chances), rows(network.window, self._hidden)
         # Scattered additions go one number at a time, and a complex number carries two.
@@ -208,37 +226,50 @@ class LearningLayers(Layers):
         dense = weights.query / self._to_exponent, weights.own, weights.value, weights.output
         query, own, value, output = (matrix.T.copy() for matrix in dense)
         blocks = _blocks(inputs), _blocks(previous), self._cells(classes), _blocks(predicted, dtype)
-        d_embeddings, d_dense = np.zeros_like(weights.embeddings), []
-        totals, values = (rows.view(self._cell_type).ravel() for rows in (d_embeddings, self._d_embedded.all))
+        gradient = np.zeros(sum(part.size for part in weights), dtype)
+        parts, d_biases = self._network.weights(gradient), np.zeros(self._distances.shape, dtype)
+        totals, values = (rows.view(self._cell_type).ravel() for rows in (parts.embeddings, self._d_embedded.all))
+        # Each group of a few windows has a row with its derivatives by all dense weights.
+        groups = _WINDOWS_PER_BLOCK // math.gcd(len(inputs), _WINDOWS_PER_GROUP)
+        *cuts, size = accumulate(matrix.size for matrix in dense)
+        by_group, d_dense = _aligned(dtype, groups, size), np.zeros(size, dtype)
+        d_query, *d_layer = (rows.reshape(-1, *like.shape) for rows, like in zip(np.hsplit(by_group, cuts), dense))
+
         for seen, before, cells, counts in zip(*blocks):
             d_logits = self._forward(seen, seen)
             np.divide(counts, self._weigh_classes(before, numbers), numbers)
             d_logits *= self._chances.fill(self._pairs)
             np.subtract.at(d_logits.ravel(), cells, counts)
-            d_dense.append(self._back_through_hidden(own, value, output) + self._back_through_attention(query))
+            self._back_through_hidden((own, value, output), d_layer)
+            self._back_through_attention(query, d_query)
             np.add.at(totals, self._cells_of.take(seen, 0).ravel(), values)
-        d_embeddings *= 1 - np.square(self._embedding_of)
-        d_own, d_value, d_output, d_query, d_biases = (np.sum(parts, axis=0) for parts in zip(*d_dense))
-        d_distance = np.bincount(self._distances.ravel(), d_biases) * self._to_exponent
-        parts = Weights(d_embeddings, d_query / self._to_exponent, d_distance, d_own, d_value, d_output)
-        return np.concatenate(parts, axis=None, dtype=dtype)
-
-    def _back_through_hidden(self, own: np.ndarray, value: np.ndarray, output: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The derivatives by these weights, given transposed. Those by the layer's inputs stay in its arrays."""
+            _add_in_turn(d_biases, self._d_scores.by_window)
+            _add_in_turn(d_dense, by_group)
+
+        for part, total in zip((parts.query, parts.own, parts.value, parts.output), np.split(d_dense, cuts)):
+            part[:] = total.reshape(part.shape)
+        parts.query[:] /= self._to_exponent
+        parts.distance[:] = np.bincount(self._distances.ravel(), d_biases.ravel()) * self._to_exponent
+        return gradient
+
+    def _back_through_hidden(self, transposed: Sequence[np.ndarray], out: Sequence[np.ndarray]) -> None:
+        """Find the derivatives by the own, value and output weights, and by the layer's inputs."""
+        (own, value, output), (d_own, d_value, d_output) = transposed, out
         hidden, d_logits = self._hidden.all, self._boosts.all
-        d_output = hidden.T @ d_logits
+        _by_weights(hidden, d_logits, d_output)
         d_hidden = np.matmul(d_logits, output, self._d_hidden.all)
-        d_hidden *= np.subtract(1, np.square(hidden, hidden), hidden)
-        np.matmul(d_hidden, own, self._d_embedded.all)
+        d_hidden *= _tanh_slope(hidden)
+        np.matmul(d_hidden, own, self._d_own.all)
         np.matmul(d_hidden, value, self._d_attended.all)
-        return self._embedded.all.T @ d_hidden, self._context.all.T @ d_hidden, d_output
+        _by_weights(self._embedded.all, d_hidden, d_own)
+        _by_weights(self._context.all, d_hidden, d_value)
 
-    def _back_through_attention(self, query: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The same for the query weights and the scores, whose units are those of ``_power``."""
+    def _back_through_attention(self, transposed: np.ndarray, out: np.ndarray) -> None:
+        """The same for the query weights and the embeddings. Scores and queries are in the units of ``_power``."""
         embedded, queries, attention, part = self._embedded, self._queries, self._attention, self._context
         d_attended, d_embedded, d_scores = self._d_attended, self._d_embedded, self._d_scores
-        d_attended.all *= self._scale.all
-        d_embedded.by_window += np.matmul(attention.transposed, d_attended.by_window, self._scale.by_window)
+        d_attended.all /= self._totals.all
+        np.matmul(attention.transposed, d_attended.by_window, d_embedded.by_window)
         d_attended.all *= math.log(2) / self._to_exponent
         part.all *= d_attended.all
         part.totals(self._numbers)
@@ -247,6 +278,8 @@ class LearningLayers(Layers):
         d_scores.all *= attention.all
         d_embedded.by_window += np.matmul(d_scores.transposed, queries.by_window, part.by_window)
         np.matmul(d_scores.by_window, embedded.by_window, part.by_window)
-        part.all *= np.subtract(self._to_exponent**2, np.square(queries.all, queries.all), queries.all)
-        d_embedded.all += np.matmul(part.all, query, queries.all)
-        return embedded.all.T @ part.all, np.add.reduce(d_scores.by_window).ravel()
+        part.all *= _tanh_slope(queries.all, self._to_exponent)
+        _by_weights(embedded.all, part.all, out)
+        d_embedded.all += np.matmul(part.all, transposed, queries.all)
+        d_embedded.all += self._d_own.all
+        d_embedded.all *= _tanh_slope(embedded.all)
