@@ -17,6 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Labels leave a task in batches of this many rows, so their texts are never all in memory at once.
 _LABELS_PER_BATCH = 10_000
+# Labelling needs several times the memory of a share's names, in every worker of an executor at once.
+_SHARE_BYTES = 4 << 20
 
 
 def _ranked(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -68,16 +70,27 @@ def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     pa.default_memory_pool().release_unused()
 
 
+def _row_sizes(members: pa.ListArray) -> np.ndarray:
+    """Each row's number of members, and the bytes of their names."""
+    counts = pc.list_value_length(members).to_numpy()
+    lengths = pc.binary_length(members.flatten()).fill_null(0).to_numpy()
+    return np.column_stack([counts, np.diff(np.append(0, np.cumsum(lengths))[np.cumsum(counts)], prepend=0)])
+
+
 def label_in_shares(batches: Iterable[pa.RecordBatch], share_size: int) -> Iterator[pa.RecordBatch]:
-    """Apply ``label_components`` to one run of rows after another, each ending once it has that many members."""
-    share, room = [], share_size
+    """Apply ``label_components`` to one run of rows after another.
+
+    A run ends once it has ``share_size`` members, or their names fill ``_SHARE_BYTES``.
+    """
+    limits = np.array([share_size, _SHARE_BYTES])
+    share, room = [], limits
     for batch in batches:
-        sizes = pc.list_value_length(batch["members"]).to_numpy()
-        while (fitting := np.searchsorted(np.cumsum(sizes), room) + 1) <= len(sizes):
+        sizes = _row_sizes(batch["members"])
+        while (fitting := (sizes.cumsum(axis=0) < room).all(axis=1).sum() + 1) <= len(sizes):
             yield from label_components([*share, batch.slice(0, fitting)])
-            share, room, batch, sizes = [], share_size, batch.slice(fitting), sizes[fitting:]
+            share, room, batch, sizes = [], limits, batch.slice(fitting), sizes[fitting:]
         share.append(batch)
-        room -= sizes.sum()
+        room = room - sizes.sum(axis=0)
     yield from label_components(share)
 
 

@@ -3,10 +3,10 @@
 A graph is a frame with a column ``members`` of type ``array<string>``: each row links all its nodes.
 An edge is a row of two members and a lone node a row of one.
 
-Each pass deals the rows out to tasks, which work through them in shares of about ``rows_per_task``
-members. Whatever a share connects is merged into a piece, named by its smallest node. A node that lies
-in several shares links their pieces, and these links are the next, smaller graph. Small components
-disappear in the first passes and even a chain shrinks by a third per pass, so the work falls
+Each pass deals the rows out to tasks, which work through them in shares of at most about ``rows_per_task``
+members and a few megabytes. Whatever a share connects is merged into a piece, named by its smallest node.
+A node that lies in several shares links their pieces, and these links are the next, smaller graph. Small
+components disappear in the first passes and even a chain shrinks by a third per pass, so the work falls
 geometrically. A hub costs nothing extra: its rows are split like any others, and it leaves each share
 as a single row.
 """

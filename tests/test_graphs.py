@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given
 from hypothesis import settings as search_settings
@@ -102,3 +103,19 @@ def test_the_labels_of_a_share_are_not_all_in_memory_at_once():
         labels.update(zip(piece["node"].to_pylist(), piece["component"].to_pylist()))
     assert labels == {node: row[0] for row in rows for node in row}
     assert held < 1.6 * share.nbytes
+
+
+@pytest.mark.parametrize("length", [100, 1000])
+def test_a_task_holds_a_few_megabytes_however_long_the_names_are(length):
+    def batches():
+        for batch in range(60):
+            names = [f"{batch}-{number}".rjust(length) for number in range(1_000_000 // length)]
+            yield pa.record_batch({"members": pa.array(zip(names[::2], names[1::2]))})
+
+    before, held, labels, roots = pa.total_allocated_bytes(), 0, 0, 0
+    for piece in label_in_shares(batches(), share_size=1_000_000):
+        held = max(held, pa.total_allocated_bytes() - before)
+        labels += piece.num_rows
+        roots += pc.equal(piece["node"], piece["component"]).true_count
+    assert labels == 2 * roots == 60_000_000 // length
+    assert held < 20_000_000
