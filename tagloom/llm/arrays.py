@@ -89,6 +89,12 @@ def to_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow's allocator and the C library's would each keep their own."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def combined_counts(parts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
     """Add up the last column of equal rows within a task, in bounded memory. Spark finishes the sums."""
 

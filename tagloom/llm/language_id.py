@@ -22,6 +22,7 @@ from tagloom.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    release_memory,
     row_sums,
     runs,
     scrambled,
@@ -181,6 +182,7 @@ def learn_languages(
     languages = known["lang"].unique().sort()
     known = known.append_column("language", pc.index_in(known["lang"], languages)).drop_columns("lang")
     by_level = {level: _Level(known.filter(pc.equal(known["level"], level))) for level in levels}
+    release_memory()
     return LanguageIdentifier(languages.to_pylist(), by_level, is_letter)
 
 

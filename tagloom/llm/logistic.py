@@ -7,6 +7,7 @@ import numpy as np
 # The intercept is a feature of this value, which makes its penalty negligible and its fit finite.
 _INTERCEPT_SCALE = 10.0
 _TOLERANCE = 1e-4
+_VALUES_AT_ONCE = 1 << 16
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -61,6 +62,15 @@ def fit_by_products(
         fitted = sum(share * direction for share, direction in zip(mix, directions))
 
 
+def _product(targets: np.ndarray, sources: np.ndarray, values: np.ndarray, vector: np.ndarray, size: int) -> np.ndarray:
+    """A sparse matrix times a vector, slice by slice, because the terms take more memory than the matrix."""
+    sums = np.zeros(size)
+    for start in range(0, len(values), _VALUES_AT_ONCE):
+        part = slice(start, start + _VALUES_AT_ONCE)
+        np.add.at(sums, targets[part], values[part] * vector.take(sources[part]))
+    return sums
+
+
 def fit_logistic(
     matrix: tuple[np.ndarray, np.ndarray, np.ndarray],
     width: int,
@@ -71,8 +81,8 @@ def fit_logistic(
     """The weights and the intercept for a matrix of rows, columns and values that fits in memory."""
     rows, columns, values = matrix
     return fit_by_products(
-        lambda weights: np.bincount(rows, values * weights[columns], len(labels)),
-        lambda errors: np.bincount(columns, values * errors[rows], width),
+        lambda weights: _product(rows, columns, values, weights, len(labels)),
+        lambda errors: _product(columns, rows, values, errors, width),
         width,
         labels,
         importance,

@@ -16,7 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.arrays import from_binary, from_lists, owners, sorted_distinct, to_binary, to_lists, to_struct
+from tagloom.llm.arrays import (
+    from_binary,
+    from_lists,
+    offsets_of,
+    owners,
+    release_memory,
+    sorted_distinct,
+    to_binary,
+    to_lists,
+    to_struct,
+)
 from tagloom.llm.logistic import fit_by_products, fit_logistic, sigmoid
 from tagloom.llm.near_duplicates import near_duplicate_classes
 from tagloom.llm.sums import sum_over
@@ -178,6 +188,20 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owners(offsets), feature, values
 
 
+def _fit_in_memory(rows: DataFrame, width: int, importance: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """Fit a single copy of a stored matrix. One partition arrives at a time, and each row goes straight to its place."""
+    index = rows.select("id", "toxic", F.size("values"), "order").toArrow().sort_by("order")
+    ids, toxic, sizes, _ = (column.to_numpy() for column in index.columns)
+    offsets = offsets_of(sizes)
+    starts = dict(zip(ids.tolist(), offsets.tolist()))
+    features, values = np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.float32)
+    for row in rows.select("id", "features", "values").toLocalIterator():
+        place = slice(starts[row.id], starts[row.id] + len(row.values))
+        features[place], values[place] = row.features, row.values
+    examples = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), sizes)
+    return fit_logistic((examples, features, values), width, toxic, importance[toxic], penalty)
+
+
 def _fit_in_spark(rows: DataFrame, width: int, importance: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Fit a stored matrix. Only one number per example or feature is gathered at a time."""
     ids, toxic = (column.to_numpy() for column in rows.select("id", "toxic").toArrow().sort_by("id").columns)
@@ -218,11 +242,10 @@ def train_toxicity(examples: DataFrame, *, penalty: float = 30.0, gathered_value
     rows = examples.select(sparse("text").alias("row"), "toxic", F.xxhash64("text").alias("order"))
     rows = materialize(rows.select("row.*", "toxic", "order", F.monotonically_increasing_id().alias("id")))
     width, importance = len(features.hashes), sizes.mean() / sizes
-    if rows.agg(F.sum(F.size("values"))).first()[0] > gathered_values:
-        return ToxicityModel(features, *_fit_in_spark(rows, width, importance, penalty))
-    rows = rows.toArrow().sort_by("order")
-    toxic = rows["toxic"].to_numpy()
-    return ToxicityModel(features, *fit_logistic(_matrix(rows), width, toxic, importance[toxic], penalty))
+    fit = _fit_in_spark if rows.agg(F.sum(F.size("values"))).first()[0] > gathered_values else _fit_in_memory
+    model = ToxicityModel(features, *fit(rows, width, importance, penalty))
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

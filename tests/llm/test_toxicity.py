@@ -1,5 +1,8 @@
 """The toxicity classifier. The insults and all other texts built here are made up for the tests."""
 
+import tracemalloc
+from collections.abc import Callable
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 from tagloom.llm import queries
 from tagloom.llm.logistic import fit_logistic, sigmoid
 from tagloom.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
-from tests.llm.corpus import DOCUMENTS, LABELS, LONG_TEXT, ODD_TEXTS, documents, in_order, prose, table
+from tests.llm.corpus import DOCUMENTS, LABELS, LONG_TEXT, ODD_TEXTS, arrow_texts, documents, in_order, prose, table
 from tests.support import tuples, write
 
 
@@ -17,6 +20,14 @@ def example(number: int) -> str:
     return f"{prose(number, 15)} {insult} {prose(number + 5000, 15)}"
 
 
+def with_peak_bytes(function: Callable, *arguments) -> tuple:
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     labels = table(spark, LABELS.columns, ((number, int(number % 3 == 0)) for number in range(150)))
@@ -96,6 +107,24 @@ def test_the_regression_reaches_its_optimum():
     assert np.abs(gradient / np.maximum(dense.std(axis=0), 1)).max() < 0.5
 
 
+def test_the_regression_needs_little_memory_beside_its_matrix():
+    dense = np.random.default_rng(0).normal(size=(2000, 1000))
+    matrix, labels = (*np.nonzero(dense), dense[dense != 0]), (dense[:, -1] > 0).astype(int)
+    (weights, _), peak = with_peak_bytes(fit_logistic, matrix, 1000, labels, np.ones(2000), 30)
+    assert weights.argmax() == 999
+    assert peak < dense.nbytes / 4
+
+
+def test_training_holds_one_copy_of_a_gathered_matrix(spark):
+    footer = prose(9000, 100)
+    texts = [example(number) + f" {footer}" * (number % 3 != 0) for number in range(1500)]
+    examples = table(spark, "text string, toxic int", ((text, int(n % 3 == 0)) for n, text in enumerate(texts)))
+    fitted, peak = with_peak_bytes(train_toxicity, examples)
+    values = len(fitted.features.of(arrow_texts(texts))[0])
+    assert values > 2_000_000
+    assert peak < 22 * values
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path):
     def scores(folder, flipped: set[int]):
         write(folder / "documents.parquet", DOCUMENTS, ({"doc_id": n, "text": example(n)} for n in range(60)))
