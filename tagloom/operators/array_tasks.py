@@ -70,6 +70,11 @@ def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     pa.default_memory_pool().release_unused()
 
 
+def fits_one_share(members: int, name_bytes: int, share_size: int) -> bool:
+    """Whether a graph with so many members, and so many bytes in their names, may be labelled at once."""
+    return members <= share_size and name_bytes <= _SHARE_BYTES
+
+
 def _row_sizes(members: pa.ListArray) -> np.ndarray:
     """Each row's number of members, and the bytes of their names."""
     counts = pc.list_value_length(members).to_numpy()

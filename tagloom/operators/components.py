@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.operators.array_tasks import label_components, label_in_shares
+from tagloom.operators.array_tasks import fits_one_share, label_components, label_in_shares
 from tagloom.operators.skew import lookup_join
 from tagloom.settings import rows_per_task
 from tagloom.sources.scratch import materialize
@@ -68,8 +68,8 @@ def joined_pieces(pieces: DataFrame) -> DataFrame:
     while True:
         nodes, graph = _contract(pieces)
         passes.append(nodes)
-        link_count = graph.count()
-        if 2 * link_count <= rows_per_task(graph.sparkSession):
+        link_count, name_bytes = graph.selectExpr("count(*)", "sum(octet_length(array_join(members, '')))").first()
+        if fits_one_share(2 * link_count, name_bytes or 0, rows_per_task(graph.sparkSession)):
             break
         pieces = _pieces(graph.distinct(), seed=len(passes))
 

@@ -9,8 +9,8 @@ from hypothesis import given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 
-from tagloom.operators.array_tasks import label_in_shares
-from tagloom.operators.components import connected_components, vertex_components
+from tagloom.operators.array_tasks import label_components, label_in_shares
+from tagloom.operators.components import connected_components, joined_pieces, vertex_components
 from tagloom.operators.distances import nearest_source
 from tagloom.settings import ROWS_PER_TASK
 from tagloom.sources.spec import TableSpec
@@ -119,3 +119,18 @@ def test_a_task_holds_a_few_megabytes_however_long_the_names_are(length):
         roots += pc.equal(piece["node"], piece["component"]).true_count
     assert labels == 2 * roots == 60_000_000 // length
     assert held < 20_000_000
+
+
+def test_few_links_with_long_names_are_not_left_to_one_task(spark, monkeypatch):
+    def label_a_few_megabytes(batches):
+        batches = list(batches)
+        if sum(batch.nbytes for batch in batches) > 5_000_000:
+            raise MemoryError("one task holds too much of the graph")
+        return label_components(batches)
+
+    monkeypatch.setattr("tagloom.operators.components.label_components", label_a_few_megabytes)
+    # Each node lies in its own piece and in that of the first of its three.
+    pieces = spark.range(9000).selectExpr("id", "explode(array(id, id - id % 3)) AS piece")
+    labels = joined_pieces(pieces.selectExpr("lpad(id, 1000, '0') AS node", "lpad(piece, 1000, '0') AS component"))
+    numbers = labels.selectExpr("bigint(node)", "bigint(component)").collect()
+    assert sorted(numbers) == [(node, node - node % 3) for node in range(9000)]
